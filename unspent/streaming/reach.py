@@ -1,0 +1,40 @@
+"""How far back a batch of new payments or lessons can change the ledger."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from unspent.functions.columns import summarise
+from unspent.functions.dates import days
+from unspent.models.graph import Models
+from unspent.params import Params
+
+
+class Reach:
+    """The cycles that a batch may have changed, and the records needed to work them out again.
+
+    An event can't change another student's cycles, or any that had expired by its time. A cycle's
+    charges depend on the lessons in its own window and its predecessor's, so on none that are more
+    than two cycle lengths older than its end. A student's older lessons are left alone.
+    """
+
+    def __init__(self, events: DataFrame, time: str, params: Params) -> None:
+        self.params = params
+        timed = events.dropna(subset=["student_id", time])
+        self._earliest = summarise(timed, ["student_id AS touched_id"], since=f"min({time})")
+
+    def models(self, raw_payments: DataFrame, raw_lessons: DataFrame) -> Models:
+        """Models whose figures are right for the cycles within reach, though not for older ones."""
+        recent = f"booking_ts >= since - {days(2 * self.params.cycle_days)}"
+        needed = {"raw_payments": self.students_among(raw_payments), "raw_lessons": self._where(raw_lessons, recent)}
+        return Models(needed, self.params)
+
+    def cycles_among(self, cycles: DataFrame) -> DataFrame:
+        """The cycles within reach."""
+        return self._where(cycles, "valid_to > since")
+
+    def students_among(self, rows: DataFrame) -> DataFrame:
+        """All rows of the students in the batch."""
+        return self._where(rows, "since IS NOT NULL")
+
+    def _where(self, rows: DataFrame, condition: str) -> DataFrame:
+        return rows.join(self._earliest, F.expr(f"student_id = touched_id AND {condition}"), "left_semi")
