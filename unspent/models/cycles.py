@@ -36,7 +36,7 @@ def cycle_windows(payments: DataFrame, params: Params) -> DataFrame:
 
 def payment_timeline(windows: DataFrame) -> Timeline:
     """The order of a student's payments: by time, those without one last, ties by id."""
-    return Timeline.measure(windows, "student_id", ["valid_from IS NULL", "valid_from", "payment_id"])
+    return Timeline.measure(windows, "student_id", ["valid_from NULLS LAST", "payment_id"])
 
 
 def number_cycles(windows: DataFrame, timeline: Timeline) -> DataFrame:

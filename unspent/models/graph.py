@@ -47,10 +47,12 @@ class Models:
         setattr(self, PUBLISHED[name], stored)
         if name == "student_paid_hours":
             self.windows = stored
+            self.usable_cycles = cycles.usable(stored)
         elif name == "dim_student":
             self.known_students = stored
         elif name == "lesson_allocations":
             self.charges = ledger.charges_in(stored)
+            self.cycle_usage = usage.with_usage(self.usable_cycles, self.charges, self.params)
 
     @cached_property
     def staged_students(self) -> DataFrame:
@@ -92,6 +94,11 @@ class Models:
         """One numbered cycle per payment."""
         return cycles.number_cycles(self.windows, self.payment_timeline)
 
+    @cached_property
+    def usable_cycles(self) -> DataFrame:
+        """The cycles that lessons can fall in. The others never rank before them, so they needn't be numbered."""
+        return cycles.number_cycles(cycles.usable(self.windows), self.payment_timeline.without_null_key())
+
     @cached_property
     def students(self) -> DataFrame:
         """One row per student, with their subscription status."""
@@ -105,7 +112,7 @@ class Models:
     @cached_property
     def roster(self) -> DataFrame:
         """Every cycle of the mart with its student and latest day but no figures, so no lesson is read."""
-        return mart.on_days(self.of_known_students(usage.reported(self.cycles, self.params)), mart.LATEST_DAY)
+        return mart.on_days(self.of_known_students(usage.reported(self.usable_cycles, self.params)), mart.LATEST_DAY)
 
     @cached_property
     def lessons(self) -> DataFrame:
@@ -125,23 +132,22 @@ class Models:
     @cached_property
     def splits(self) -> DataFrame:
         """One row per chargeable lesson, with the share of the older cycle."""
-        turns = ledger.cycle_turns(self.cycles, self.ranking)
-        return ledger.split_lessons(self.lessons, turns, self.lesson_timeline)
+        return self.lesson_timeline.apart(self._splits, self.lessons, self.usable_cycles)
 
     @cached_property
     def charges(self) -> DataFrame:
         """One row per lesson and cycle that pays for it."""
-        return ledger.charge_cycles(self.splits, self.lesson_timeline)
+        return self.lesson_timeline.apart(self._charges, self.lessons, self.usable_cycles)
 
     @cached_property
     def ledger(self) -> DataFrame:
         """The charges with running balances."""
-        return ledger.build_ledger(self.charges, self.lesson_timeline, self.params)
+        return self.lesson_timeline.apart(self._ledger, self.lessons, self.usable_cycles)
 
     @cached_property
     def cycle_usage(self) -> DataFrame:
         """One row per usable cycle, with its usage through each day."""
-        return usage.with_usage(self.cycles, self.charges, self.params)
+        return self.lesson_timeline.apart(self._usage, self.lessons, self.usable_cycles)
 
     @cached_property
     def settled(self) -> DataFrame:
@@ -181,3 +187,17 @@ class Models:
     def of_known_students(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of students that the mart covers, and add those students' attributes."""
         return rows.join(self.known_students, "student_id")
+
+    def _splits(self, timeline: Timeline, lessons: DataFrame, paid: DataFrame) -> DataFrame:
+        return ledger.split_lessons(lessons, ledger.cycle_turns(paid, self.ranking), timeline)
+
+    def _charges(self, timeline: Timeline, lessons: DataFrame, paid: DataFrame) -> DataFrame:
+        return ledger.charge_cycles(self._splits(timeline, lessons, paid), timeline)
+
+    def _ledger(self, timeline: Timeline, lessons: DataFrame, paid: DataFrame) -> DataFrame:
+        return ledger.build_ledger(self._charges(timeline, lessons, paid), timeline, self.params)
+
+    def _usage(self, timeline: Timeline, lessons: DataFrame, paid: DataFrame) -> DataFrame:
+        used = usage.with_usage(paid, self._charges(timeline, lessons, paid), self.params)
+        # A busy account is down to its few cycles by now. Placing those by student spares all others a shuffle.
+        return used.repartition("student_id") if timeline.hot_keys and not self.ranking.hot_keys else used

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from unspent.functions.columns import add_columns, project
 from unspent.functions.dates import days
 from unspent.functions.hours import to_hours, to_hundredths
-from unspent.models.cycles import usable, with_open_cycles
+from unspent.models.cycles import with_open_cycles
 from unspent.operators.ordered import Ranking, Timeline
-from unspent.operators.relational import union_all
+from unspent.operators.relational import hashed_if_small, union_all
 from unspent.params import Params
 
 MAX_CYCLES_PER_LESSON = 2
@@ -29,10 +29,10 @@ def lesson_timeline(lessons: DataFrame) -> Timeline:
 
 
 def cycle_turns(cycles: DataFrame, ranking: Ranking) -> DataFrame:
-    """Each cycle that has a turn, with the turn's bounds and the cycle's successor."""
+    """Each usable cycle that has a turn, with the turn's bounds and the cycle's successor."""
     in_order = f"OVER ({ranking.window()})"
     turns = ranking.neighbours(
-        usable(cycles),
+        cycles,
         reach=MAX_CYCLES_PER_LESSON,
         turn_start=f"greatest(valid_from, lag(valid_to) {in_order})",
         turn_end=f"least(valid_to, lead(valid_from, {MAX_CYCLES_PER_LESSON}) {in_order})",
@@ -50,9 +50,9 @@ def split_lessons(lessons: DataFrame, turns: DataFrame, timeline: Timeline) -> D
     of ``needed`` goes to the successor. A cycle that has a lesson to itself pays even if overdrawn.
     """
     lessons = timeline.spread(lessons.filter(HAS_STUDENT_AND_TIME))
-    in_turn = timeline.join(lessons, turns).filter("booked_at >= turn_start AND booked_at < turn_end")
+    candidates = timeline.join(lessons, turns if timeline.hot_keys else hashed_if_small(turns))
     in_turn = add_columns(
-        in_turn,
+        candidates.filter("booked_at >= turn_start AND booked_at < turn_end"),
         needed=f"coalesce({to_hundredths('hours_booked')}, 0)",
         is_shared="coalesce(booked_at >= next_valid_from, false)",
     )
@@ -132,6 +132,6 @@ def list_matches(lessons: DataFrame, windows: DataFrame, cycles: DataFrame, time
     """One row per lesson and cycle that it falls in, or one without a cycle if there is none."""
     placed, unplaced = _counted_in_two_parts(lessons, windows)
     matches = add_columns(placed, payment_rk="explode_outer(IF(n_cycles > 0, sequence(first_rk, last_rk), NULL))")
-    plans = project(usable(cycles), "student_id", "payment_rk", "hours_purchased")
+    plans = project(cycles, "student_id", "payment_rk", "hours_purchased")
     every_lesson = union_all([timeline.join(matches, plans, ["payment_rk"], "left"), unplaced])
     return project(every_lesson, *LESSON_COLUMNS, "payment_rk", "hours_purchased", "n_cycles")

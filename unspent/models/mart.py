@@ -87,17 +87,6 @@ def with_daily_usage(days: DataFrame) -> DataFrame:
     )
 
 
-def with_actual_revenue(settled: DataFrame, params: Params) -> DataFrame:
-    """Add the final dollars of closed cycles, and the floating-point amounts that they are made from."""
-    return add_columns(
-        settled,
-        purchased="CAST(hours_purchased AS DOUBLE)",
-        price="CAST(price_per_hour_usd AS DOUBLE)",
-        unused="CAST(actual_breakage AS DOUBLE)",
-        **revenue_columns("actual", "unused", "purchased", "price", params.commission_rate),
-    )
-
-
 def daily_figures(cycles: DataFrame, which: str, params: Params) -> DataFrame:
     """Usage, prediction and revenue on the chosen days of settled cycles that have their historic pace.
 
@@ -106,7 +95,7 @@ def daily_figures(cycles: DataFrame, which: str, params: Params) -> DataFrame:
     rate = params.commission_rate
     is_early = f"days_elapsed_in_cycle < {params.pace_switch_day}"
     return add_columns(
-        with_daily_usage(on_days(with_actual_revenue(cycles, params), which)),
+        with_daily_usage(on_days(cycles, which)),
         current_cycle_avg_hours_per_day="used_so_far / 100 / days_elapsed_in_cycle",
         prediction_source=f"IF({is_early}, 'historic_cycle_average', 'current_cycle_pace')",
         effective_avg_hours_per_day=f"IF({is_early}, {PAST_PACE}, {OWN_PACE})",

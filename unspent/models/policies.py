@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.columns import add_columns, project, summarise
 from unspent.functions.hours import to_hours, to_hundredths
-from unspent.models.cycles import USABLE_HUNDREDTHS, most_payments, usable, with_open_cycles
+from unspent.models.cycles import USABLE_HUNDREDTHS, most_payments, with_open_cycles
 from unspent.models.graph import Models
 from unspent.models.ledger import HAS_STUDENT_AND_TIME
 from unspent.models.usage import CYCLE_KEY
@@ -35,7 +35,7 @@ def allocate_first_in_first_out(models: Models) -> DataFrame:
             IF(draw_end > draw_start, sequence(draw_start DIV {BUCKET}, (draw_end - 1) DIV {BUCKET}), array()),
             IF(uncovered > 0, array(IF(lesson_id < 0, lesson_id, ~lesson_id)), array())))""",
     )
-    on_line = models.ranking.running(usable(models.cycles), line_end=USABLE_HUNDREDTHS).filter("hours_purchased > 0")
+    on_line = models.ranking.running(models.usable_cycles, line_end=USABLE_HUNDREDTHS).filter("hours_purchased > 0")
     cycle_pieces = project(
         add_columns(on_line, line_start=f"line_end - {USABLE_HUNDREDTHS}"),
         "student_id AS payer_id",

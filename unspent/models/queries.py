@@ -84,7 +84,7 @@ def rebuild_with_parameters(
 def lesson_cycle_matches(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """List every cycle that could pay for each lesson, to show how much cycles overlap."""
     models = Models.read(spark, data_dir, params)
-    return ledger.list_matches(models.lessons, models.windows, models.cycles, models.lesson_timeline)
+    return ledger.list_matches(models.lessons, models.windows, models.usable_cycles, models.lesson_timeline)
 
 
 def overlap_fifo_split(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -95,7 +95,7 @@ def overlap_fifo_split(spark: SparkSession, data_dir: str, params: Params = DEFA
 def cycle_day_spine(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """List the days of every cycle so far, the frame on which all daily figures hang."""
     models = Models.read(spark, data_dir, params)
-    days = mart.on_days(usage.reported(models.cycles, params), mart.EVERY_DAY)
+    days = mart.on_days(usage.reported(models.usable_cycles, params), mart.EVERY_DAY)
     return project(mart.with_periods(days, models.calendar), *mart.SPINE_COLUMNS)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from unspent.functions.columns import add_columns, project, summarise
 from unspent.functions.dates import date_literal, date_of, midnight
-from unspent.functions.hours import HOURS, to_dollars, to_hours
-from unspent.models.cycles import usable
+from unspent.functions.forecast import revenue_columns
+from unspent.functions.hours import to_dollars, to_hours, to_hundredths
 from unspent.operators.ordered import Ranking
 from unspent.operators.relational import union_all
 from unspent.params import Params
@@ -57,7 +57,7 @@ def with_usage(cycles: DataFrame, charges: DataFrame, params: Params) -> DataFra
     student, and the fixed-width sums shrink even the busiest cycle to one row per task.
     """
     spent = project(charges.filter(counts_as_usage(params)), *CYCLE_KEY, "charged", day_no=DAY_OF_CHARGE)
-    bought = project(usable(cycles), *CYCLE_KEY, *_PAYMENT_COLUMNS, charged="0L", day_no="0")
+    bought = project(cycles, *CYCLE_KEY, *_PAYMENT_COLUMNS, charged="0L", day_no="0")
     through_each_day = ", ".join(f"sum(IF(day_no <= {day}, charged, 0))" for day in range(1, params.cycle_days + 1))
     return summarise(
         union_all([bought, spent]),
@@ -69,13 +69,13 @@ def with_usage(cycles: DataFrame, charges: DataFrame, params: Params) -> DataFra
 
 def without_usage(cycles: DataFrame, params: Params) -> DataFrame:
     """What ``with_usage`` gives before any lesson is known."""
-    return project(usable(cycles), *CYCLE_KEY, *_PAYMENT_COLUMNS, used_by_day=f"array_repeat(0L, {params.cycle_days})")
+    return project(cycles, *CYCLE_KEY, *_PAYMENT_COLUMNS, used_by_day=f"array_repeat(0L, {params.cycle_days})")
 
 
 def reported(cycles: DataFrame, params: Params) -> DataFrame:
-    """The cycles with at least one day to report. Those days are ``first_day`` through ``last_day``."""
+    """The usable cycles with at least one day to report. Those days are ``first_day`` through ``last_day``."""
     dated = add_columns(
-        usable(cycles),
+        cycles,
         cycle_start_date=date_of("valid_from"),
         cycle_end_date=date_of("valid_to"),
         is_cycle_closed=f"valid_to <= {midnight(params.as_of)}",
@@ -87,16 +87,26 @@ def reported(cycles: DataFrame, params: Params) -> DataFrame:
 
 
 def settle(cycles: DataFrame, params: Params) -> DataFrame:
-    """The reported cycles with their hours used and, once closed, their breakage in hours and dollars.
+    """The reported cycles with their hours used and, once closed, their breakage and revenue.
 
     Usage is the highest cumulative figure reached, so a later refund of hours doesn't lower it.
+    ``used`` and ``left_over`` are hundredths; ``purchased``, ``unused`` and ``price`` are the
+    floating-point hours and dollars from which all inexact figures are made.
     """
-    return add_columns(
+    measured = add_columns(
         reported(cycles, params),
-        used="array_max(slice(used_by_day, first_day, last_day - first_day + 1))",
+        used="array_max(IF(first_day = 1, used_by_day, slice(used_by_day, first_day, total_cycle_days)))",
+        left_over=f"IF(is_cycle_closed, greatest({to_hundredths('hours_purchased')} - used, 0), NULL)",
+        purchased="CAST(hours_purchased AS DOUBLE)",
+        price="CAST(price_per_hour_usd AS DOUBLE)",
+    )
+    return add_columns(
+        measured,
         hours_used=to_hours("used"),
-        actual_breakage=f"CAST(IF(is_cycle_closed, greatest(hours_purchased - hours_used, 0), NULL) AS {HOURS})",
+        actual_breakage=to_hours("left_over"),
         exact_breakage_usd=to_dollars("actual_breakage * price_per_hour_usd"),
+        unused="left_over / 100",
+        **revenue_columns("actual", "unused", "purchased", "price", params.commission_rate),
     )
 
 
@@ -115,11 +125,11 @@ def with_historic_pace(settled: DataFrame, ranking: Ranking) -> DataFrame:
 
 def with_trailing_breakage(settled: DataFrame, ranking: Ranking) -> DataFrame:
     """Add the mean breakage of the previous 1, 3 and 6 cycles, each only if all of those are closed."""
-    averages = {}
+    averages, in_order = {}, f"OVER ({ranking.window()})"
     for length, ending in TRAILING_WINDOWS.items():
         previous = f"OVER ({ranking.window()} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING)"
-        for unit, amount in (("", "actual_breakage"), ("_usd", "exact_breakage_usd")):
-            averages[f"avg_actual_breakage{unit}_{ending}"] = (
-                f"IF(count(actual_breakage) {previous} = {length}, avg(CAST({amount} AS DOUBLE)) {previous}, NULL)"
-            )
+        # Cycles close in order, so all of the previous ones have if the last of them has.
+        are_closed = f"lag(is_cycle_closed) {in_order} AND lag(is_cycle_closed, {length}) {in_order}"
+        for unit, amount in (("", "unused"), ("_usd", "actual_breakage_usd")):
+            averages[f"avg_actual_breakage{unit}_{ending}"] = f"IF({are_closed}, avg({amount}) {previous}, NULL)"
     return ranking.neighbours(settled, reach=max(TRAILING_WINDOWS), **averages)

@@ -1,35 +1,39 @@
 """Ordered windows that stay parallel when one key holds much of the data.
 
-Spark gives all rows of a window's key to one task. Here a key with very many rows, a *hot* key, is
-cut into consecutive *slices* of its order. Each slice is windowed on its own, and what the earlier
-slices add up to is carried in afterwards, so results are exactly those of the plain window. Where
-no key is hot, the plain window is what runs.
+Spark gives all rows of a window's key to one task. Here a *hot* key, one with more rows than a whole
+shuffle partition should get, is cut into consecutive *slices* of its order. Each slice is windowed
+on its own, and what the earlier slices add up to is carried in afterwards, so results are exactly
+those of the plain window. Where no key is hot, the plain window is what runs.
 
 ``Timeline`` cuts at points that it finds by sampling and suits any order. ``Ranking`` cuts rows that
 are already numbered, and can therefore also look at a row's neighbours.
+
+Slices grow with the input, so their number follows from ``spark.sql.shuffle.partitions`` alone. That
+bounds everything which is fetched or broadcast here: the sample, the cut points and the carries.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import add_columns, project, summarise
-from unspent.operators.relational import estimated_bytes, join_null_safe, materialize
-
-SLICE_ROWS_SETTING = "spark.unspent.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+from unspent.operators.relational import estimated_bytes, join_null_safe, materialize, shuffle_partitions
 
-# Slices grow with the input so that there are at most this many, or two per shuffle partition if
-# that is more. This bounds the sample and the broadcast cut points whatever the size of the data.
-MAX_SLICES = 4096
-SAMPLES_PER_SLICE = 16
+# However small the partitions, a key with fewer rows than this is not worth slicing.
+HOT_ROWS_SETTING = "spark.unspent.minHotRows"
+MIN_HOT_ROWS = 250_000
 
-# An input with fewer bytes than a slice has at this row width is not worth sampling.
+# An input with fewer bytes than that many rows of this width is not worth sampling.
 ROW_BYTES = 64
 
+SLICES_PER_PARTITION = 8
+SAMPLES_PER_SLICE = 8
+MIN_SAMPLE = 20_000
+
 SLICE = "_slice"
+NULLS_LAST = " NULLS LAST"
 
 # How a slice's own result is combined with the result of the slices before it.
 _MERGE = {
@@ -44,7 +48,7 @@ class _KeyedOrder:
     key: str
     order: tuple[str, ...]
     hot_keys: tuple = ()
-    slice_rows: int = DEFAULT_SLICE_ROWS
+    slice_rows: int = 1
 
     @property
     def groups(self) -> list[str]:
@@ -69,17 +73,18 @@ class _KeyedOrder:
             " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         )
         carries = project(
-            summarise(self._of_hot_keys(rows), slices, **aggregates),
+            summarise(rows.filter(self._is_hot()), slices, **aggregates),
             *slices,
             **{carried[name]: f"{how}({name}) {earlier_slices}" for name in values},
         ).dropna(how="all", subset=list(carried.values()))
         merged = {name: F.expr(_MERGE[how].format(own=name, carried=carried[name])) for name in values}
-        return join_null_safe(in_slice, materialize(carries), slices, "left").withColumns(merged).drop(*carried.values())
+        with_carries = join_null_safe(in_slice, F.broadcast(carries), slices, "left")
+        return with_carries.withColumns(merged).drop(*carried.values())
 
-    def _of_hot_keys(self, rows: DataFrame) -> DataFrame:
+    def _is_hot(self) -> Column:
         key = F.col(self.key)
-        is_hot = key.isin([value for value in self.hot_keys if value is not None])
-        return rows.filter(is_hot | key.isNull() if None in self.hot_keys else is_hot)
+        is_listed = key.isin([value for value in self.hot_keys if value is not None])
+        return key.isNull() | is_listed if None in self.hot_keys else key.isNotNull() & is_listed
 
 
 @dataclass(frozen=True)
@@ -87,10 +92,10 @@ class Ranking(_KeyedOrder):
     """Windows over rows whose one ``order`` column numbers them within their key."""
 
     def running(self, rows: DataFrame, *, within: Sequence[str] = (), how: str = "sum", **values: str) -> DataFrame:
-        """Add the sum, min or max of each value over the key's rows up to and including this one."""
-        if self.hot_keys:
-            rows = rows.withColumn(SLICE, F.expr(self._slice_at(0)))
-        return self._running(rows, values, within, how).drop(SLICE)
+        """Like ``Timeline.running``, but the rows needn't be spread."""
+        if not self.hot_keys:
+            return self._running(rows, values, within, how)
+        return self._running(rows.withColumn(SLICE, self._slice_at(0)), values, within, how).drop(SLICE)
 
     def neighbours(self, rows: DataFrame, reach: int, **columns: str) -> DataFrame:
         """Add columns computed ``OVER (self.window())`` that look at most ``reach`` rows either way.
@@ -99,20 +104,21 @@ class Ranking(_KeyedOrder):
         """
         if not self.hot_keys:
             return add_columns(rows, **columns)
-        lent = rows.withColumn(SLICE, F.expr(f"explode(sequence({self._slice_at(-reach)}, {self._slice_at(reach)}))"))
-        return add_columns(lent, **columns).filter(f"{SLICE} = {self._slice_at(0)}").drop(SLICE)
+        lent = rows.withColumn(SLICE, F.explode(F.sequence(self._slice_at(-reach), self._slice_at(reach))))
+        return add_columns(lent, **columns).filter(F.col(SLICE) == self._slice_at(0)).drop(SLICE)
 
-    def _slice_at(self, offset: int) -> str:
-        return f"greatest({self.order[0]} + {offset}, 0) DIV {self.slice_rows}"
+    def _slice_at(self, offset: int) -> Column:
+        by_position = F.expr(f"greatest({self.order[0]} + {offset}, 0) DIV {self.slice_rows}")
+        return F.when(self._is_hot(), by_position).otherwise(0)
 
 
 @dataclass(frozen=True)
 class Timeline(_KeyedOrder):
-    """Windows over a key's rows in ascending ``order``, which must leave no ties but exact copies.
+    """Windows over a key's rows in an ``order`` that leaves no ties but exact copies.
 
-    Rows are ``spread`` once; ``drop_copies``, ``running`` and ``join`` then need no further shuffle
-    of them. Cut points affect balance only, never results, so a timeline measured on one frame
-    serves any frame with the same key and order columns.
+    The order is ascending, and each of its expressions may end in ``NULLS LAST``. Rows are ``spread``
+    once; ``drop_copies``, ``running`` and ``join`` then need no further shuffle of them. Cut points
+    affect balance only, never results, so a timeline serves any frame with the same key and order.
     """
 
     cuts: DataFrame | None = None
@@ -121,56 +127,75 @@ class Timeline(_KeyedOrder):
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Timeline":
-        """Find the hot keys of ``rows`` and where to cut them. Unless they are few, this reads them twice."""
-        spark, order = rows.sparkSession, tuple(order)
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if estimated_bytes(rows) <= slice_rows * ROW_BYTES:
-            return cls(key, order)
-
-        n_slices = max(MAX_SLICES, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        slice_rows = max(slice_rows, rows.count() // n_slices)
-        per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = project(rows, key, point=_point(order)).sample(per_slice / slice_rows, seed=0)
+        """Find the hot keys of ``rows`` and where to cut them. Unless they are few, they are counted and sampled."""
+        spark, plain = rows.sparkSession, cls(key, tuple(order))
+        min_hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+        if estimated_bytes(rows) <= min_hot_rows * ROW_BYTES or (n_rows := rows.count()) < min_hot_rows:
+            return plain
+
+        hot_rows = max(min_hot_rows, n_rows // shuffle_partitions(spark))
+        slice_rows = max(hot_rows // SLICES_PER_PARTITION, 1)
+        rate = min(max(SAMPLES_PER_SLICE / slice_rows, MIN_SAMPLE / n_rows), 1.0)
+        per_slice = round(slice_rows * rate)
+        sample = project(rows.sample(rate, seed=0), key, point=plain._point())
         sampled = summarise(sample, [key], points="sort_array(collect_list(point))")
         cuts = project(
-            sampled.filter(f"size(points) >= {2 * per_slice}"),
+            sampled.filter(f"size(points) >= {hot_rows * rate}"),
             key,
-            _cuts=f"array_distinct(filter(points, (point, i) -> i > 0 AND i % {per_slice} = 0))",
+            _cuts=f"array_distinct(filter(points, (point, n) -> n > 0 AND n % {per_slice} = 0))",
             n_cuts="size(_cuts)",
             has_copies=f"n_cuts < (size(points) - 1) DIV {per_slice}",
         )
         found = cuts.toArrow()
         if not found.num_rows:
-            return cls(key, order)
-        return cls(
-            key,
-            order,
+            return plain
+        return replace(
+            plain,
             hot_keys=tuple(found[key].to_pylist()),
             slice_rows=slice_rows,
-            cuts=F.broadcast(spark.createDataFrame(found, cuts.schema).select(key, "_cuts")),
+            cuts=F.broadcast(project(spark.createDataFrame(found, cuts.schema), key, "_cuts")),
             most_cuts=max(found["n_cuts"].to_pylist()),
             has_hot_copies=any(found["has_copies"].to_pylist()),
         )
 
-    def ranking(self, position: str) -> Ranking:
-        """The same keys, once their rows are numbered by ``position`` and those of the null key left out."""
+    def without_null_key(self) -> "Timeline":
+        """The timeline for the same rows once those of the null key are left out."""
         hot_keys = tuple(value for value in self.hot_keys if value is not None)
-        return Ranking(self.key, (position,), hot_keys, self.slice_rows)
+        return replace(self, hot_keys=hot_keys) if hot_keys else Timeline(self.key, self.order)
+
+    def ranking(self, position: str) -> Ranking:
+        """The same non-null keys, once their rows are numbered by ``position``."""
+        return Ranking(self.key, (position,), self.without_null_key().hot_keys, self.slice_rows)
+
+    def apart(self, job: Callable[..., DataFrame], *frames: DataFrame) -> DataFrame:
+        """Run ``job(timeline, *frames)`` for the hot keys and for the rest, so that the rest don't pay for slices."""
+        if not self.hot_keys:
+            return job(self, *frames)
+        ordinary = job(Timeline(self.key, self.order), *(rows.filter(~self._is_hot()) for rows in frames))
+        return ordinary.unionByName(job(self, *(rows.filter(self._is_hot()) for rows in frames)).drop(SLICE))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows by key and slice.
 
         No cut can separate copies of one row. If they would fill a slice, they are merged first.
         """
-        return self._with_slice(rows.distinct() if self.has_hot_copies else rows).repartition(*self.groups)
+        if not self.hot_keys:
+            return rows.repartition(self.key)
+        sliced = self._with_slice(rows.distinct() if self.has_hot_copies else rows)
+        # One key's rows compress so well that adaptive execution, left to choose, would merge the slices again.
+        return sliced.repartition(shuffle_partitions(rows.sparkSession), *self.groups)
 
     def drop_copies(self, rows: DataFrame, identity: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
         """Keep one of the spread rows that share the ``identity`` columns and must therefore be copies."""
-        as_before = " AND ".join(f"{name} <=> lag({name}) OVER ({self.window(within)})" for name in identity)
-        return add_columns(rows, _is_copy=as_before).filter("NOT _is_copy").drop("_is_copy")
+        as_before = " AND ".join(f"{name} = lag({name}) OVER ({self.window(within)})" for name in identity)
+        return add_columns(rows, _is_copy=as_before).filter("_is_copy IS NOT TRUE").drop("_is_copy")
 
     def running(self, rows: DataFrame, *, within: Sequence[str] = (), how: str = "sum", **values: str) -> DataFrame:
-        """Add the sum, min or max of each value over the key's spread rows up to and including this one."""
+        """Add the sum, min or max of each value over the key's spread rows up to and including this one.
+
+        ``within`` restarts it for each group of those columns. Each group that spans a cut adds a
+        carry, so only a few groups may be under way at any one point of the order.
+        """
         return self._running(rows, values, within, how)
 
     def number(self, rows: DataFrame, position: str, identity: Sequence[str] = ()) -> DataFrame:
@@ -191,16 +216,19 @@ class Timeline(_KeyedOrder):
         """A row's slice is the number of its key's cuts at or before it, found by binary search."""
         if not self.hot_keys:
             return rows
-        rows = join_null_safe(rows, self.cuts, [self.key], "left").withColumn(SLICE, F.lit(0))
+        rows = add_columns(join_null_safe(rows, self.cuts, [self.key], "left"), _point=self._point(), **{SLICE: "0"})
         for step in (2**power for power in reversed(range(self.most_cuts.bit_length()))):
-            is_past_cut = f"get(_cuts, {SLICE} + {step - 1}) <= {_point(self.order)}"
-            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({is_past_cut}, {step}, 0)"))
-        return rows.drop("_cuts")
-
-
-def _point(order: Sequence[str]) -> str:
-    fields = ", ".join(f"'by_{n}', {expression}" for n, expression in enumerate(order))
-    return f"named_struct({fields})"
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF(get(_cuts, {SLICE} + {step - 1}) <= _point, {step}, 0)"))
+        return rows.drop("_cuts", "_point")
+
+    def _point(self) -> str:
+        """A row's place in the order as one value that can be compared."""
+        parts = []
+        for expression in self.order:
+            value = expression.removesuffix(NULLS_LAST)
+            parts += [value] if value == expression else [f"({value}) IS NULL", value]
+        fields = ", ".join(f"'by_{n}', {part}" for n, part in enumerate(parts))
+        return f"named_struct({fields})"
 
 
 def number_within(rows: DataFrame, key: str, order: Sequence[str], position: str) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from unspent.functions.columns import project
 from unspent.sources.files import scratch_folder
 
+# Measured like Spark's broadcast threshold, in compressed input, and no larger than its default.
+MAX_HASHED_PARTITION_BYTES = 10 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
@@ -47,6 +50,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hashed_if_small(rows: DataFrame) -> DataFrame:
+    """Have a join hash each partition of these evenly spread rows if it is small, so the other side isn't sorted."""
+    is_small = estimated_bytes(rows) <= MAX_HASHED_PARTITION_BYTES * shuffle_partitions(rows.sparkSession)
+    return rows.hint("shuffle_hash") if is_small else rows
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. They travel as Arrow, so reading them needs no Python worker."""
     struct = StructType.fromDDL(schema)

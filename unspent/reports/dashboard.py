@@ -159,7 +159,7 @@ def segment_breakdown(snapshot: DataFrame) -> DataFrame:
         breakage_pct="try_divide(sum(actual_breakage_usd), CAST(sum(plan_value) AS DOUBLE))",
         chart="concat(cycle_end_month, dimension)",
     )
-    highest_first = ["avg_breakage_usd IS NULL", "0 - round(avg_breakage_usd, 6)", "segment"]
+    highest_first = ["0 - round(avg_breakage_usd, 6) NULLS LAST", "segment"]
     return number_within(figures, "chart", highest_first, "position").drop("chart")
 
 

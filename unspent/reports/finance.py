@@ -63,7 +63,7 @@ def outstanding_hours(models: Models) -> DataFrame:
         ["date_day", "price_per_hour_usd"],
         n_rows="count(*)",
         n_oldest="count_if(previous_end IS NULL OR previous_end <= date_day)",
-        left_over=f"sum(greatest({to_hundredths('hours_purchased')} - used_so_far, 0))",
+        owed=f"sum(greatest({to_hundredths('hours_purchased')} - used_so_far, 0))",
         predicted="sum(predicted_breakage_usd)",
     )
     return summarise(
@@ -71,8 +71,8 @@ def outstanding_hours(models: Models) -> DataFrame:
         ["date_day"],
         n_cycles="sum(n_rows)",
         n_students="sum(n_oldest)",
-        unused_hours=to_hours("sum(left_over)"),
-        unused_usd=to_dollars(total(_worth("left_over"))),
+        unused_hours=to_hours("sum(owed)"),
+        unused_usd=to_dollars(total(_worth("owed"))),
         predicted_breakage_usd=total("predicted"),
     )
 

@@ -9,7 +9,6 @@ from unspent.functions.hours import HOURS, to_dollars, to_hundredths
 from unspent.models.calendar import dates_between
 from unspent.models.cycles import usable
 from unspent.models.graph import Models
-from unspent.models.mart import with_actual_revenue
 from unspent.operators.markov import discounted_values
 from unspent.operators.ordered import Timeline
 from unspent.operators.relational import materialize, union_all
@@ -79,7 +78,7 @@ def spells(models: Models) -> DataFrame:
     """Each student's runs of cycles that touch or overlap."""
     ranking = models.ranking
     cycles = ranking.neighbours(
-        usable(models.cycles), reach=1, continues=f"valid_from <= lag(valid_to) OVER ({ranking.window()})"
+        models.usable_cycles, reach=1, continues=f"valid_from <= lag(valid_to) OVER ({ranking.window()})"
     )
     return summarise(
         ranking.running(cycles, spell_no="IF(continues, 0, 1)"),
@@ -127,7 +126,7 @@ def survival(models: Models) -> DataFrame:
 
 def renewal_by_breakage(renewals: DataFrame) -> DataFrame:
     """Renewals and plan changes of closed cycles, by the tenths of their hours that they left unused."""
-    tenths = f"{BREAKAGE_BANDS} * {to_hundredths('actual_breakage')} DIV {to_hundredths('hours_purchased')}"
+    tenths = f"{BREAKAGE_BANDS} * left_over DIV {to_hundredths('hours_purchased')}"
     return summarise(
         renewals.filter("is_cycle_closed AND hours_purchased > 0"),
         [f"CAST(least({tenths}, {BREAKAGE_BANDS}) AS INT) AS breakage_band"],
@@ -144,7 +143,7 @@ def plan_values(models: Models, discount: float = DISCOUNT_PER_CYCLE) -> DataFra
     closed = models.renewals.filter("is_cycle_closed AND hours_purchased > 0 AND price_per_hour_usd IS NOT NULL")
     moves = materialize(
         summarise(
-            with_actual_revenue(models.of_known_students(closed), models.params),
+            models.of_known_students(closed),
             ["hours_purchased AS state", "IF(is_renewed, next_hours_purchased, NULL) AS next_state"],
             n_moves="count(*)",
             n_renewed="count_if(is_renewed)",

@@ -28,7 +28,7 @@ class BreakageEstimates(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         if not self.usage.exists():
-            subscribed = restricted(self.static.cycles, self.static.roster.filter("NOT is_cycle_closed"), "student_id")
+            subscribed = restricted(self.static.usable_cycles, self.static.roster.filter("NOT is_cycle_closed"), "student_id")
             self.usage.replace(without_usage(subscribed, self.static.params))
         if not self.estimates.exists():
             self.estimates.replace(self._estimates(self.usage.read()))
@@ -74,7 +74,7 @@ class BreakageAlerts(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         if not self.alerts.exists():
-            self.alerts.replace(self._alerts(without_usage(self.static.cycles, self.static.params)))
+            self.alerts.replace(self._alerts(without_usage(self.static.usable_cycles, self.static.params)))
         return arrivals
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -84,7 +84,7 @@ class BreakageAlerts(StreamJob):
             reach = Reach(self.log.last_written(), "booking_ts", self.static.params)
             models = reach.models(self.static.raw["raw_payments"], self.log.read())
             alerts = self._alerts(reach.cycles_among(models.cycle_usage))
-            self.alerts.upsert(alerts, CYCLE_KEY, replacing=reach.cycles_among(models.cycles), batch_id=batch_id)
+            self.alerts.upsert(alerts, CYCLE_KEY, replacing=reach.cycles_among(models.usable_cycles), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

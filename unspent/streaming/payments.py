@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from unspent.functions.columns import add_columns, project, summarise, total
 from unspent.functions.dates import date_of
 from unspent.functions.hours import to_hours, to_hundredths
-from unspent.models.cycles import cycle_windows, usable
+from unspent.models.cycles import cycle_windows
 from unspent.models.ledger import lesson_timeline
 from unspent.models.staging import lesson_deliveries, payment_deliveries
 from unspent.models.students import LATEST_CYCLE_END, student_status
@@ -150,7 +150,7 @@ class CycleBalances(StreamJob):
         events, reach = self.log.read(), Reach(self.log.last_written(), "at", self.params)
         models = reach.models(_payments_among(events), _lessons_among(events))
         cycles = summarise(
-            union_all([usable(models.cycles), project(models.charges, *CYCLE_KEY, "charged")]),
+            union_all([models.usable_cycles, project(models.charges, *CYCLE_KEY, "charged")]),
             CYCLE_KEY,
             **{name: f"max({name})" for name in ("payment_id", "valid_to", "hours_purchased")},
             n_lessons="count(charged)",
