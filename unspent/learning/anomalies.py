@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 
 from unspent.functions.columns import add_columns, project, stacked, summarise, total
 from unspent.functions.dates import date_of
+from unspent.functions.hours import to_hundredths
 from unspent.models.graph import Models
 from unspent.models.ledger import MAX_CYCLES_PER_LESSON
 from unspent.operators.relational import materialize, union_all
 
-# Counts are damped by the root of the opportunities, so one slip in two is no worse than ten in fifty.
+# Shares are taken as if each account had a few more ordinary records, so one slip in two isn't an extreme.
 SIGNALS = {
-    "double_charges": "n_double / sqrt(greatest(n_payments, 1))",
-    "early_renewals": "n_early / sqrt(greatest(n_payments, 1))",
-    "faulty_payments": "n_faulty_payments / sqrt(greatest(n_payments, 1))",
+    "double_charges": "n_double / (n_payments + 3)",
+    "early_renewals": "n_early / (n_payments + 3)",
+    "faulty_payments": "n_faulty_payments / (n_payments + 3)",
     "price_swing": "price_ratio",
     "plan_size": "largest_plan",
     "busiest_day": "most_in_a_day",
     "overdraft": "greatest(booked - bought, 0) / greatest(bought, 1)",
-    "uncharged_lessons": "n_uncharged / sqrt(greatest(n_lessons, 1))",
-    "faulty_lessons": "n_faulty_lessons / sqrt(greatest(n_lessons, 1))",
+    "uncharged_lessons": "n_uncharged / (n_lessons + 10)",
+    "faulty_lessons": "n_faulty_lessons / (n_lessons + 10)",
     "unknown_student": "1 - n_registered",
 }
 
@@ -65,7 +66,7 @@ def _booking(models: Models) -> DataFrame:
         n="count(*)",
         uncharged=f"count_if(n_cycles NOT BETWEEN 1 AND {MAX_CYCLES_PER_LESSON})",
         faulty="count_if((booked_at IS NOT NULL AND hours_booked > 0) IS NOT TRUE)",
-        hours="sum(greatest(CAST(hours_booked * 100 AS BIGINT), 0))",
+        hours=f"sum(greatest({to_hundredths('hours_booked')}, 0))",
     )
     return summarise(
         by_day,

@@ -9,10 +9,7 @@ import logging
 from datetime import date
 
 from pyspark.ml import Estimator
-from pyspark.ml.regression import (
-    GeneralizedLinearRegression,
-    GeneralizedLinearRegressionModel,
-)
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 
 from unspent.functions.columns import add_columns, project
@@ -60,7 +57,7 @@ def forecast_breakage(models: Models, cutoff: date, folder: str | None = None) -
         "actual_breakage",
         "purchased",
         "used_share",
-        label="least(unused / purchased, IF(is_cycle_closed, 1, NULL))",
+        label="IF(is_cycle_closed, least(unused / purchased, 1), NULL)",
         inputs=feature_array(BREAKAGE_FEATURES),
     )
     store = ModelStore(examples.sparkSession, GeneralizedLinearRegressionModel, "breakage_model", folder)

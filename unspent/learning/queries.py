@@ -34,7 +34,7 @@ def learned_renewal_risk(
 
 
 def usage_shape_clusters(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, n_clusters: int = 3) -> DataFrame:
-    """Sort closed cycles into early, steady and late users. The pace rule suits only the steady ones."""
+    """Sort closed cycles by how early or late their hours go, which the pace rule takes to be evenly."""
     return shapes.cluster_shapes(shapes.usage_shapes(Models.read(spark, data_dir, params).settled, params), n_clusters)
 
 

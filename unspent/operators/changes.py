@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from unspent.functions.columns import add_columns, project
+from unspent.operators.relational import excluding
 
 
 def best_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int = 1, position: str | None = None) -> DataFrame:
@@ -26,6 +27,5 @@ def winning_updates(updates: DataFrame, key: str) -> DataFrame:
 
 def corrected(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The rows as they are after the updates: replaced whole, added or deleted."""
-    untouched = rows.join(project(updates, key).distinct(), key, "left_anti")
     replacements = winning_updates(updates, key).filter("NOT is_deleted")
-    return untouched.unionByName(project(replacements, *rows.columns))
+    return excluding(rows, updates, key).unionByName(project(replacements, *rows.columns))

@@ -29,9 +29,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def restricted(rows: DataFrame, to: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``to``. Adaptive execution splits a hot key of ``rows`` between tasks."""
-    return project(rows.join(project(to, key).distinct(), key, "left_semi"), *rows.columns)
+def restricted(rows: DataFrame, to: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``to``."""
+    return project(rows.join(_keys_of(to, key), list(key), "left_semi"), *rows.columns)
+
+
+def excluding(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` doesn't occur in ``others``."""
+    return project(rows.join(_keys_of(others, key), list(key), "left_anti"), *rows.columns)
+
+
+def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Distinct keys to join with. Adaptive execution splits a skewed join only if both sides come
+    straight from a shuffle, so the keys give up the partitioning that ``distinct`` left them with."""
+    return project(rows, *key).distinct().hint("rebalance")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from unspent.reports.finance import breakage_as_of
 from unspent.sources.raw import Tables
 from unspent.sources.table import Table
 
+MONTH_END_TABLE = "month_end_breakage"
+
 # One pass over the data serves many dates. This many are stored together, and lost together in a crash.
 DATES_PER_PASS = 24
 

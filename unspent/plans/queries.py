@@ -113,7 +113,7 @@ def warehouse_build_resume(
 
 def warehouse_database_sync(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Seed the database that the environment names, publish cycles and students there, and read them back."""
-    database = Database.from_environment(spark)
+    database = Database.from_environment(spark, or_embedded=True)
     database_sync.seed(database, RawTables(spark, data_dir))
     database_sync.publish(database, params)
     cycles = database.read("student_paid_hours", split_on="payment_id")
@@ -203,7 +203,7 @@ def month_end_backfill(
     redo: Collection[date] = (),
 ) -> DataFrame:
     """Store the breakage known at each past month end, for comparison with what was booked then."""
-    table = Table.named(spark, "month_end_breakage", output)
+    table = Table.named(spark, backfill.MONTH_END_TABLE, output)
     backfill.backfill(table, RawTables(spark, data_dir), dates, params, redo)
     return table.read()
 

@@ -145,6 +145,11 @@ class Table:
         """A table for bookkeeping about this one, which starts afresh whenever this one is replaced."""
         return Table(self.spark, f"{self.path}/{name}-{self._existing().origin}")
 
+    def folders(self) -> list[str]:
+        """The folders holding the rows. Other tools can read them as plain Parquet if there was no upsert since
+        the last ``replace`` or ``compact``."""
+        return [f"{self.path}/{folder}" for part in self._existing().parts for folder in part.folders]
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, for a retention job to clear away."""
         used = {folder for part in self._latest().parts for folder in (*part.folders, part.replaces)}

@@ -1,15 +1,16 @@
 """Input tables as streams of files."""
 
 import math
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from unspent.operators.relational import estimated_bytes
 from unspent.sources.raw import RawTables
 from unspent.sources.schemas import id_of, schema_of
 from unspent.sources.table import Table
 
 REPLAY_BATCHES = 3
+BYTES_PER_FILE = 8 * 2**20
 
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -20,18 +21,14 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch:
 def replay(raw: RawTables, table: str, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """A whole table as a stream of about ``n_batches`` batches, to bring a new job up to the present.
 
-    A folder of enough files is streamed where it lies. Anything else is first copied to ``folder``,
-    once, in ranges of ids, which follow the order of arrival.
+    A Parquet folder of enough files is streamed where it lies. Anything else is first copied to
+    ``folder``, once and row for row, in ranges of ids, which follow the order of arrival.
     """
-    files = raw[table].inputFiles()
-    if len(files) < n_batches or len(_folders_of(files)) > 1:
+    rows, source = raw[table], raw.path_of(table)
+    if len(rows.inputFiles()) < n_batches or not source.endswith(".parquet"):
         landing = Table.named(raw.spark, f"{table}_arrivals", folder)
         if not landing.exists():
-            n_files = n_batches * math.ceil(max(raw[table].rdd.getNumPartitions(), 1) / n_batches)
-            landing.replace(raw[table].repartitionByRange(n_files, id_of(table)))
-        files = landing.read().inputFiles()
-    return read_arrivals(raw.spark, table, _folders_of(files).pop(), math.ceil(len(files) / n_batches))
-
-
-def _folders_of(files: list[str]) -> set[str]:
-    return {unquote(file.rpartition("/")[0]) for file in files}
+            files_per_batch = estimated_bytes(rows) // (n_batches * BYTES_PER_FILE) + 1
+            landing.replace(rows.repartitionByRange(n_batches * files_per_batch, id_of(table)))
+        rows, (source,) = landing.read(), landing.folders()
+    return read_arrivals(raw.spark, table, source, math.ceil(len(rows.inputFiles()) / n_batches))

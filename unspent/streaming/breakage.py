@@ -8,8 +8,8 @@ from unspent.models.mart import DAY_KEY, LATEST_DAY, daily_figures
 from unspent.models.usage import CYCLE_KEY, settle, with_historic_pace, without_usage
 from unspent.operators.relational import restricted
 from unspent.reports.forecasts import waste_alerts
-from unspent.streaming.job import StreamJob, lacks
-from unspent.streaming.reach import Reach
+from unspent.streaming.events import LoggedBatch, Reach, as_events
+from unspent.streaming.job import StreamJob, cached, lacks
 
 
 class BreakageEstimates(StreamJob):
@@ -32,18 +32,17 @@ class BreakageEstimates(StreamJob):
             self.usage.replace(without_usage(subscribed, self.static.params))
         if not self.estimates.exists():
             self.estimates.replace(self._estimates(self.usage.read()))
-        return arrivals
+        return as_events(arrivals)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.log, batch_id):
-            # Only students with an open cycle have an estimate that a lesson could change.
-            self.log.append(restricted(batch, self.estimates.read(), "student_id"), batch_id=batch_id)
-        reach = Reach(self.log.last_written(), "booking_ts", self.static.params)
+        # Only students with an open cycle have an estimate that a lesson could change.
+        relevant = restricted(batch, self.estimates.read(), "student_id")
+        events = LoggedBatch(self.log, relevant, batch_id, self.static.params)
         if lacks(self.usage, batch_id):
-            models = reach.models(self.static.raw["raw_payments"], self.log.read())
-            self.usage.upsert(reach.cycles_among(models.cycle_usage), CYCLE_KEY, batch_id=batch_id)
+            reach = Reach(events, self.static.raw["raw_payments"])
+            self.usage.upsert(reach.cycles_among(reach.models.cycle_usage), CYCLE_KEY, batch_id=batch_id)
         if lacks(self.estimates, batch_id):
-            changed = self._estimates(reach.students_among(self.usage.read()))
+            changed = self._estimates(restricted(self.usage.read(), events.new, "student_id"))
             self.estimates.upsert(changed, CYCLE_KEY, batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -75,16 +74,15 @@ class BreakageAlerts(StreamJob):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         if not self.alerts.exists():
             self.alerts.replace(self._alerts(without_usage(self.static.usable_cycles, self.static.params)))
-        return arrivals
+        return as_events(arrivals)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.log, batch_id):
-            self.log.append(batch, batch_id=batch_id)
+        events = LoggedBatch(self.log, batch, batch_id, self.static.params)
         if lacks(self.alerts, batch_id):
-            reach = Reach(self.log.last_written(), "booking_ts", self.static.params)
-            models = reach.models(self.static.raw["raw_payments"], self.log.read())
-            alerts = self._alerts(reach.cycles_among(models.cycle_usage))
-            self.alerts.upsert(alerts, CYCLE_KEY, replacing=reach.cycles_among(models.usable_cycles), batch_id=batch_id)
+            reach = Reach(events, self.static.raw["raw_payments"])
+            judged = reach.cycles_among(reach.models.cycle_usage)
+            with cached(judged):
+                self.alerts.upsert(self._alerts(judged), CYCLE_KEY, replacing=judged, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -9,6 +9,7 @@ No job sets a watermark: records arrive weeks late, and billing must not drop an
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -58,7 +60,7 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger such as ``processingTime="1 minute"``."""
         writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _STARTING, _defaults(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:

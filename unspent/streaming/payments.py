@@ -3,37 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.functions.columns import add_columns, project, summarise, total
-from unspent.functions.dates import date_of
-from unspent.functions.hours import to_hours, to_hundredths
+from unspent.functions.hours import HOURS, to_hours, to_hundredths
 from unspent.models.cycles import cycle_windows
-from unspent.models.ledger import lesson_timeline
+from unspent.models.ledger import LESSON_COLUMNS, lesson_timeline
 from unspent.models.staging import lesson_deliveries, payment_deliveries
 from unspent.models.students import LATEST_CYCLE_END, student_status
 from unspent.models.usage import CYCLE_KEY
 from unspent.operators.relational import restricted, union_all
 from unspent.params import Params
+from unspent.streaming.events import LoggedBatch, Reach, lessons_among, near, payments_among, period_of
 from unspent.streaming.job import StreamJob, lacks
-from unspent.streaming.reach import Reach
-
-
-def payments_and_lessons(raw_payments: DataFrame, raw_lessons: DataFrame) -> DataFrame:
-    """Two streams as one of events, so that a single checkpoint covers both.
-
-    Events without a student or a time concern no cycle and are left out.
-    """
-    payments = project(
-        raw_payments, "student_id", "hours", "price_per_hour_usd", is_payment="true", id="payment_id", at="payment_ts"
-    )
-    lessons = project(raw_lessons, "student_id", "hours_booked", is_payment="false", id="lesson_id", at="booking_ts")
-    return union_all([payments, lessons]).dropna(subset=["student_id", "at"])
-
-
-def _payments_among(events: DataFrame) -> DataFrame:
-    return events.filter("is_payment").withColumnsRenamed({"id": "payment_id", "at": "payment_ts"})
-
-
-def _lessons_among(events: DataFrame) -> DataFrame:
-    return events.filter("NOT is_payment").withColumnsRenamed({"id": "lesson_id", "at": "booking_ts"})
 
 
 class StudentStatus(StreamJob):
@@ -68,10 +47,14 @@ class StudentStatus(StreamJob):
 class CycleMatches(StreamJob):
     """Stores each pair of a lesson and a cycle that it falls in, with the batch that completes the pair.
 
-    Takes the stream of ``payments_and_lessons``. Earlier events wait in a table rather than in the
-    state of a stream-stream join, which would keep all of a busy account's lessons under one key.
+    Takes both streams ``as_events``. Earlier events wait in a table rather than in the state of a
+    stream-stream join, which would keep all of a busy account's lessons under one key.
     """
 
+    SCHEMA = """
+        lesson_id bigint, payment_id bigint, student_id bigint, booked_at timestamp_ntz, hours_booked decimal(10,2),
+        valid_from timestamp_ntz, valid_to timestamp_ntz, price_per_hour_usd decimal(12,4)"""
+
     def __init__(self, spark: SparkSession, folder: str, params: Params) -> None:
         super().__init__(spark, folder)
         self.params = params
@@ -79,52 +62,43 @@ class CycleMatches(StreamJob):
         self.pairs = self.table("lesson_cycle_pairs")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        events = self.log.create(add_columns(arrivals, batch_id="0L").schema).read()
-        if not self.pairs.exists():
-            self.pairs.create(self._pairs(events, events).schema)
+        self.pairs.create(self.SCHEMA)
         return arrivals.dropDuplicates(["is_payment", "id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.log, batch_id):
-            self.log.append(add_columns(batch, batch_id=f"{batch_id}L"), batch_id=batch_id)
+        events = LoggedBatch(self.log, batch, batch_id, self.params)
         if lacks(self.pairs, batch_id):
-            events, new = self.log.read(), self.log.last_written()
-            earlier = events.filter(f"batch_id < {batch_id}")
-            self.pairs.append(self._pairs(new, events).union(self._pairs(earlier, new)), batch_id=batch_id)
+            payers = events.all.filter(near(events.lesson_periods, before=1, after=0))
+            waiting = events.all.filter(near(events.payment_periods, before=0, after=1)).filter(f"batch_id < {batch_id}")
+            completed = self._pairs(events.new, payers).union(self._pairs(waiting, events.new))
+            self.pairs.append(completed, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
     def _pairs(self, lessons_from: DataFrame, payments_from: DataFrame) -> DataFrame:
-        """Time is cut into periods of one cycle length, so a lesson only meets cycles that touch its period."""
-
-        def period_of(time: str) -> str:
-            return f"floor(unix_date({date_of(time)}) / {self.params.cycle_days})"
-
-        lessons = add_columns(lesson_deliveries(_lessons_among(lessons_from)), period=period_of("booked_at"))
+        """A lesson meets only the student's cycles that touch its period."""
+        own_period, start_period = period_of("booked_at", self.params), period_of("valid_from", self.params)
+        lessons = add_columns(lesson_deliveries(lessons_among(lessons_from)), period=own_period)
         windows = add_columns(
-            cycle_windows(payment_deliveries(_payments_among(payments_from)), self.params),
-            period=f"explode(array({period_of('valid_from')}, {period_of('valid_to')}))",
-        )
-        return project(
-            lesson_timeline(lessons).join(lessons, windows, ["period"]).filter("booked_at >= valid_from AND booked_at < valid_to"),
-            "lesson_id",
-            "payment_id",
-            "student_id",
-            "booked_at",
-            "hours_booked",
-            "valid_from",
-            "valid_to",
-            "price_per_hour_usd",
+            cycle_windows(payment_deliveries(payments_among(payments_from)), self.params),
+            period=f"explode(array({start_period}, {start_period} + 1))",
         )
+        candidates = lesson_timeline(lessons).join(lessons, windows, ["period"])
+        matches = candidates.filter("booked_at >= valid_from AND booked_at < valid_to")
+        return project(matches, *LESSON_COLUMNS, "payment_id", "valid_from", "valid_to", "price_per_hour_usd")
 
 
 class CycleBalances(StreamJob):
-    """Keeps each cycle's rank, charged hours and remaining hours. Takes the stream of ``payments_and_lessons``.
+    """Keeps each cycle's rank, charged hours and remaining hours. Takes both streams ``as_events``.
 
     The ledger counts copies once, so this job needs no state beyond its log of events.
     """
 
+    SCHEMA = f"""
+        payment_id bigint, student_id bigint, payment_rk bigint, hours_purchased decimal(10,2),
+        n_lessons bigint, hours_allocated {HOURS}, remaining_hours {HOURS}"""
+
     def __init__(self, spark: SparkSession, folder: str, params: Params) -> None:
         super().__init__(spark, folder)
         self.params = params
@@ -132,31 +106,22 @@ class CycleBalances(StreamJob):
         self.balances = self.table("cycle_balances")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        self.log.create(arrivals.schema)
-        if not self.balances.exists():
-            self.balances.create(self._changed_balances().schema)
+        self.balances.create(self.SCHEMA)
         return arrivals
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.log, batch_id):
-            self.log.append(batch, batch_id=batch_id)
-        if lacks(self.balances, batch_id):
-            self.balances.upsert(self._changed_balances(), ["payment_id"], batch_id=batch_id)
-
-    def result(self) -> DataFrame:
-        return self.balances.read()
-
-    def _changed_balances(self) -> DataFrame:
-        events, reach = self.log.read(), Reach(self.log.last_written(), "at", self.params)
-        models = reach.models(_payments_among(events), _lessons_among(events))
+        events = LoggedBatch(self.log, batch, batch_id, self.params)
+        if not lacks(self.balances, batch_id):
+            return
+        reach = Reach(events, payments_among(events.all))
         cycles = summarise(
-            union_all([models.usable_cycles, project(models.charges, *CYCLE_KEY, "charged")]),
+            union_all([reach.models.usable_cycles, project(reach.models.charges, *CYCLE_KEY, "charged")]),
             CYCLE_KEY,
-            **{name: f"max({name})" for name in ("payment_id", "valid_to", "hours_purchased")},
+            **{name: f"max({name})" for name in ("payment_id", "valid_from", "hours_purchased")},
             n_lessons="count(charged)",
             spent=total("charged"),
         )
-        return project(
+        changed = project(
             reach.cycles_among(cycles),
             "payment_id",
             *CYCLE_KEY,
@@ -165,3 +130,7 @@ class CycleBalances(StreamJob):
             hours_allocated=to_hours("spent"),
             remaining_hours=to_hours(f"{to_hundredths('hours_purchased')} - spent"),
         )
+        self.balances.upsert(changed, ["payment_id"], batch_id=batch_id)
+
+    def result(self) -> DataFrame:
+        return self.balances.read()

@@ -15,7 +15,8 @@ from unspent.sources.raw import RawTables
 from unspent.streaming.arrivals import replay
 from unspent.streaming.bookings import CorrectedUsage, DailyBookings, LessonIngest
 from unspent.streaming.breakage import BreakageAlerts, BreakageEstimates
-from unspent.streaming.payments import CycleBalances, CycleMatches, StudentStatus, payments_and_lessons
+from unspent.streaming.events import as_events
+from unspent.streaming.payments import CycleBalances, CycleMatches, StudentStatus
 
 
 def _open(spark: SparkSession, data_dir: str, output: str | None) -> tuple[RawTables, str]:
@@ -24,7 +25,7 @@ def _open(spark: SparkSession, data_dir: str, output: str | None) -> tuple[RawTa
 
 def _replay_events(raw: RawTables, folder: str) -> DataFrame:
     streams = concurrently(raw.spark, lambda table: replay(raw, table, folder), ["raw_payments", "raw_lessons"])
-    return payments_and_lessons(**streams)
+    return as_events(**streams)
 
 
 def stream_lesson_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
