@@ -19,7 +19,6 @@ SETTINGS = {
     "spark.driver.memory": "8g",
     # Thousands of tiny jobs spend their time compiling and allocating, not computing.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.buffer.pageSize": "1m",
 }
 TESTS_AT_ONCE = 7

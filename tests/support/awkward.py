@@ -122,8 +122,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def someone() -> int | None:
         return make.sometimes(make.random.randint(1, 12), (None, *UNKNOWN_STUDENTS))
 
-    def some_time() -> datetime:
-        return make.later(datetime(2025, 3, 10), 400)
+    def some_payment() -> tuple:
+        return make.payment(someone(), make.later(datetime(2025, 3, 10), 400))
+
+    def some_lesson() -> tuple:
+        return make.lesson(someone(), make.later(datetime(2025, 3, 10), 400))
 
     student_updates = make.updates(students, lambda: make.student(0), 24, deletes=False)
     student_updates.append((10_000, datetime(2025, 5, 1), *make.student(UNKNOWN_STUDENTS[0])))
@@ -134,8 +137,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_payments": make.delivered(payments),
         "raw_lessons": make.delivered(lessons),
         "student_updates": make.delivered(student_updates),
-        "payment_updates": make.delivered(make.updates(payments, lambda: make.payment(someone(), some_time()), 45, True)),
-        "lesson_updates": make.delivered(make.updates(lessons, lambda: make.lesson(someone(), some_time()), 90, True)),
+        "payment_updates": make.delivered(make.updates(payments, some_payment, 45, deletes=True)),
+        "lesson_updates": make.delivered(make.updates(lessons, some_lesson, 90, deletes=True)),
     }
     views = [
         (1, date(2026, 4, 1), date(2026, 3, 16), [], [], [], []),

@@ -21,10 +21,28 @@ LOADED = {
     "1,2,2024-02-29 23:59:59,8,-1.33335": (1, 2, datetime(2024, 2, 29, 23, 59, 59), 8, Decimal("-1.3334")),
     f"1,2,{TIME},8,99999999.99994": (1, 2, AT, 8, Decimal("99999999.9999")),
 }
-MISSHAPEN = [f"1,2,{TIME},8", f"1,2,{TIME},8,1,", f"1;2;{TIME};8;1", f'1,2,"{TIME},8,1', f'1,2",{TIME},8,1', f'"1" ,2,{TIME},8,1', " "]
+MISSHAPEN = [
+    f"1,2,{TIME},8",
+    f"1,2,{TIME},8,1,",
+    f"1;2;{TIME};8;1",
+    f'1,2,"{TIME},8,1',
+    f'1,2",{TIME},8,1',
+    f'"1" ,2,{TIME},8,1',
+    " ",
+]
 MISFITS = {
     "payment_id": ["+1", " 1", "1.0", "2.6E+10", "١", "9223372036854775808", "1\n", "payment_id"],
-    "payment_ts": ["2025-06-02", "2025-06-02T17:40:05", "2025-02-29 00:00:00", "2025-06-02 24:00:00", "2025-06-02 23:59:60", f"{TIME}.", f"{TIME}.1234567", f"{TIME}Z", "0000-01-01 00:00:00"],
+    "payment_ts": [
+        "2025-06-02",
+        "2025-06-02T17:40:05",
+        "2025-02-29 00:00:00",
+        "2025-06-02 24:00:00",
+        "2025-06-02 23:59:60",
+        "0000-01-01 00:00:00",
+        f"{TIME}.",
+        f"{TIME}.1234567",
+        f"{TIME}Z",
+    ],
     "hours": ["2147483648", "8.5"],
     "price_per_hour_usd": [".5", "5.", "NaN", "$18", '"1,5"', "1e2", "99999999.99995"],
 }

@@ -100,7 +100,8 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
 
 
 def test_regression_equals_a_fit_on_all_rows(spark, awkward_dir):
-    rows = defined("latest_snapshot", awkward_dir).to_pandas().astype({"hours_purchased": float, "price_per_hour_usd": float})
+    rows = defined("latest_snapshot", awkward_dir).to_pandas()
+    rows = rows.astype({"hours_purchased": float, "price_per_hour_usd": float})
     rows = rows[rows.is_cycle_closed & (rows.hours_purchased > 0) & (rows.price_per_hour_usd > 0)]
     terms = {
         "log_hours": np.log(rows.hours_purchased),
@@ -114,7 +115,8 @@ def test_regression_equals_a_fit_on_all_rows(spark, awkward_dir):
     fitted = np.linalg.lstsq(np.column_stack(list(varying.values())).astype(float), target)[0]
     found = QUERIES["breakage_driver_regression"](spark, awkward_dir).collect()
     assert {row.n_cycles for row in found} == {len(rows)}
-    assert {row.term: row.coefficient for row in found} == pytest.approx(dict.fromkeys(terms) | dict(zip(varying, fitted)))
+    expected = dict.fromkeys(terms) | dict(zip(varying, fitted, strict=True))
+    assert {row.term: row.coefficient for row in found} == pytest.approx(expected)
 
 
 def test_regression_copes_with_collinear_and_constant_terms(spark):
@@ -126,7 +128,8 @@ def test_regression_copes_with_collinear_and_constant_terms(spark):
 
 def test_planted_anomalies_score_highest_and_for_the_right_reason(spark):
     ids, start = count(), datetime(2025, 6, 1)
-    payments = [(next(ids), who, start + timedelta(28 * n), 4 + who % 3 * 4, 20) for who in range(300) for n in range(3)]
+    renewal_times = [start + timedelta(28 * n) for n in range(3)]
+    payments = [(next(ids), who, moment, 4 + who % 3 * 4, 20) for who in range(300) for moment in renewal_times]
     lessons = [(next(ids), who, start + timedelta(9 * n), 1) for who in range(300) for n in range(3 + who % 6)]
     payments += [(next(ids), 1, start, 8, 20), (next(ids), 2, start + timedelta(84), 8, 2000)]
     lessons += [(next(ids), 5, start + timedelta(3), 0.5) for _ in range(20)]

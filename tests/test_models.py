@@ -11,7 +11,8 @@ from unspent.models.calendar import build_calendar
 from unspent.params import DEFAULTS, Params
 from unspent.quality import audits
 
-(PLAIN, TOPS_UP, STACKS, LAST_MORNING, ENDS_AT_MIDNIGHT, ENDS_LATER, NEWCOMER, GOES_QUIET, REGULAR, NEVER_PAYS, TWICE) = range(1, 12)
+PLAIN, TOPS_UP, STACKS, LAST_MORNING, ENDS_AT_MIDNIGHT, ENDS_LATER = range(1, 7)
+NEWCOMER, GOES_QUIET, REGULAR, NEVER_PAYS, TWICE = range(7, 12)
 UNKNOWN = 99
 
 PAYMENTS = [

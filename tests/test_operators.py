@@ -10,7 +10,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import values
-from unspent.functions.columns import add_columns, project
+from unspent.functions.columns import add_columns, project, summarise
 from unspent.functions.hours import plan_label
 from unspent.operators import checks
 from unspent.operators.clamped import BLOCK, clamped_total
@@ -29,9 +29,9 @@ PLAIN_WINDOW = "PARTITION BY owner ORDER BY moment NULLS LAST, id"
 def skewed(slicing_spark):
     """A third of the rows belong to owner 1, mostly at one instant, and a third have no owner."""
     chance = random.Random(1)
-    owners = [1, None, 0] * 1000
+    owners = [owner for _ in range(1000) for owner in (1, None, chance.randint(2, 12))]
     rows = [
-        (n, chance.randint(2, 12) if owner == 0 else owner, chance.choice([5, 5, 5, None, n % 9]), chance.choice([None, -3, 1, 8]))
+        (n, owner, chance.choice([5, 5, 5, None, n % 9]), chance.choice([None, -3, 1, 8]))
         for n, owner in enumerate(owners)
     ]
     return small_frame(slicing_spark, rows, "id bigint, owner bigint, moment int, amount bigint")
@@ -65,9 +65,13 @@ def test_sliced_ranking_equals_the_plain_window(skewed, timeline):
         return {"behind": f"lag(id, 3) OVER ({window})", "ahead": f"lead(id) OVER ({window})"}
 
     owned, ranking = skewed.filter("owner IS NOT NULL"), timeline.ranking("place")
-    sliced = ranking.running(ranking.neighbours(timeline.number(owned, "place"), 3, **looks(ranking.window())), so_far="amount")
+    looked = ranking.neighbours(timeline.number(owned, "place"), 3, **looks(ranking.window()))
+    sliced = ranking.running(looked, so_far="amount")
     plain = add_columns(
-        owned, place=f"count(*) OVER ({PLAIN_WINDOW})", **looks(PLAIN_WINDOW), so_far=f"sum(amount) OVER ({PLAIN_WINDOW})"
+        owned,
+        place=f"count(*) OVER ({PLAIN_WINDOW})",
+        **looks(PLAIN_WINDOW),
+        so_far=f"sum(amount) OVER ({PLAIN_WINDOW})",
     )
     assert_same_rows(sliced, plain)
 
@@ -98,7 +102,8 @@ def test_exact_quantiles_equal_sorting(skewed):
     for owner, value in values(rows.dropna()):
         groups[owner].append(value)
     shares = {"low": Fraction(1, 10), "high": Fraction(9, 10), "top": Fraction(1)}
-    assert values(exact_quantiles(rows, "owner", "value", shares)) == [
+    counts = summarise(rows.dropna(), rows.columns, n_equal="count(*)")
+    assert values(exact_quantiles(counts, "owner", "value", shares)) == [
         (owner, len(group), *(group[math.ceil(share * len(group)) - 1] for share in shares.values()))
         for owner, group in groups.items()
     ]

@@ -48,10 +48,17 @@ def test_selectors_read_no_lessons(unbroadcast, awkward_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["lesson_cycle_matches", "fifo_allocation_any_overlap", "saved_view_cohorts", "student_status_daily", "pace_switch_backtest"],
+    [
+        "lesson_cycle_matches",
+        "fifo_allocation_any_overlap",
+        "saved_view_cohorts",
+        "student_status_daily",
+        "pace_switch_backtest",
+    ],
 )
 def test_no_join_without_keys_and_no_python_in_tasks(unbroadcast, awkward_dir, name):
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan_of(QUERIES[name](unbroadcast, awkward_dir)))
+    plan = plan_of(QUERIES[name](unbroadcast, awkward_dir))
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
 
 
 def test_busy_accounts_are_recognised(slicing_spark, awkward_dir):

@@ -26,7 +26,8 @@ def served_one_by_one(data_dir):
     for cycle in defined("student_paid_hours", data_dir).sort_by("payment_rk").to_pylist():
         if cycle["valid_from"]:
             cycles[cycle["student_id"]].append({**cycle, "balance": max(cycle["hours_purchased"] or 0, 0)})
-    for lesson in defined("stg_lessons", data_dir).drop_null().sort_by([("booked_at", "ascending"), ("lesson_id", "ascending")]).to_pylist():
+    lessons = defined("stg_lessons", data_dir).drop_null().to_pylist()
+    for lesson in sorted(lessons, key=lambda row: (row["booked_at"], row["lesson_id"])):
         needed = lesson["hours_booked"]
         for cycle in cycles[lesson["student_id"]]:
             draw = min(needed, cycle["balance"])
@@ -46,7 +47,8 @@ def test_strict_allocation_equals_serving_lessons_one_by_one(spark, slicing_spar
 
 
 def test_plan_values_satisfy_their_equation(spark, awkward_dir):
-    renewals = {(row["student_id"], row["payment_rk"]): row for row in defined("cycle_renewals", awkward_dir).to_pylist()}
+    closed = defined("cycle_renewals", awkward_dir).to_pylist()
+    renewals = {(row["student_id"], row["payment_rk"]): row for row in closed}
     cycles = defaultdict(list)
     for row in defined("latest_snapshot", awkward_dir).to_pylist():
         renewal = renewals.get((row["student_id"], row["payment_rk"]))
@@ -67,7 +69,8 @@ def test_few_active_students_are_counted_exactly(spark, awkward, awkward_dir):
     for _, student_id, moment, _ in awkward["raw_lessons"]:
         for age in range(28) if student_id is not None and moment else ():
             active[moment.date() + timedelta(age)].add(student_id)
-    expected = sorted((day, len(ids)) for day, ids in active.items() if DEFAULTS.calendar_start <= day <= DEFAULTS.as_of)
+    days = sorted(day for day in active if DEFAULTS.calendar_start <= day <= DEFAULTS.as_of)
+    expected = [(day, len(active[day])) for day in days]
     assert values(QUERIES["approx_active_students"](spark, awkward_dir)) == expected
 
 

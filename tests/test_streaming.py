@@ -90,7 +90,8 @@ def test_job_loses_and_doubles_nothing_across_a_crash(spark, awkward, awkward_di
 def test_late_records_reach_the_cycles_around_them_and_no_others(spark, tmp_path):
     landing, job = Landing(spark, tmp_path, BOTH), CycleBalances(spark, tmp_path / "job", DEFAULTS)
     columns = ("payment_id", "payment_rk", "hours_allocated")
-    landing.deliver("raw_payments", [(1, 1, "2025-01-01", 4, 10), (3, 1, "2026-01-28", 4, 10), (4, 2, "2026-01-01", 4, 10)])
+    payments = [(1, 1, "2025-01-01", 4, 10), (3, 1, "2026-01-28", 4, 10), (4, 2, "2026-01-01", 4, 10)]
+    landing.deliver("raw_payments", payments)
     landing.deliver("raw_lessons", [(1, 1, "2025-01-02", 1), (2, 1, "2026-01-28 12:00", 2)])
     assert values(job.catch_up(landing.stream()), *columns) == [(1, 1, 1), (3, 2, 2), (4, 1, 0)]
 

@@ -120,7 +120,8 @@ def test_command_line_goes_from_csv_files_to_the_dashboard(spark, tmp_path):
     assert main(["build", folder, folder, "--as-of", "2026-01-10"]) == 0
     assert main(["advance", folder, folder, "--to", "2026-02-01"]) == 0
     assert main(["dashboard", folder]) == 0
-    assert values(Table.named(spark, "quarantined_lines", folder).read(), "line_no", "bad_column") == [(3, "payment_ts")]
+    quarantine = Table.named(spark, "quarantined_lines", folder).read()
+    assert values(quarantine, "line_no", "bad_column") == [(3, "payment_ts")]
     kpis = Table.named(spark, "overview_kpis", folder).read()
     assert values(kpis, "cycle_end_month", "actual_breakage_usd", "total_revenue_usd") == [(date(2026, 1, 1), 20, 32)]
 

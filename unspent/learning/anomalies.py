@@ -52,7 +52,7 @@ def _paying(models: Models) -> DataFrame:
         n_payments="count(*)",
         n_double="count_if(is_double)",
         n_early="count_if(is_early AND NOT is_double)",
-        n_faulty_payments="count_if((valid_from IS NOT NULL AND hours_purchased > 0 AND price_per_hour_usd > 0) IS NOT TRUE)",
+        n_faulty_payments=f"count_if(valid_from IS NULL OR coalesce(hours_purchased, 0) <= 0 OR {price} IS NULL)",
         price_ratio=f"max({price}) / min({price}) - 1",
         largest_plan="CAST(greatest(max(hours_purchased), 0) AS DOUBLE)",
         bought="CAST(sum(greatest(hours_purchased, 0)) AS DOUBLE)",
@@ -81,7 +81,8 @@ def _booking(models: Models) -> DataFrame:
 
 def account_signals(models: Models) -> DataFrame:
     """The signals of every student id that is registered, pays or books."""
-    facts = union_all([_paying(models), _booking(models), project(models.staged_students, "student_id", n_registered="1")])
+    registered = project(models.staged_students, "student_id", n_registered="1")
+    facts = union_all([_paying(models), _booking(models), registered])
     accounts = summarise(facts, ["student_id"], **{name: total(name) for name in facts.columns[1:]})
     signals = {name: f"CAST({signal} AS DOUBLE)" for name, signal in SIGNALS.items()}
     return project(accounts, "student_id", "n_payments", "n_lessons", **signals)

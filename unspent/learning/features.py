@@ -22,7 +22,7 @@ SEGMENT_INDICATORS = tuple(
 
 def _share(hundredths: str) -> str:
     """Usage as a share of the purchase, kept between 0 and 1 so that faulty rows can't dominate a fit."""
-    return f"IF(hours_purchased > 0, least(greatest(({hundredths}) / 100 / CAST(hours_purchased AS DOUBLE), 0), 1), NULL)"
+    return f"IF(purchased > 0, least(greatest(({hundredths}) / 100 / purchased, 0), 1), NULL)"
 
 
 def known_on_day(models: Models, day: int) -> DataFrame:

@@ -89,7 +89,9 @@ def forecast_renewal(models: Models, cutoff: date, folder: str | None = None) ->
     return project(scored, *CYCLE_KEY, "prediction AS renewal_probability", "renewed")
 
 
-def _train_and_score(examples: DataFrame, cutoff: date, estimator: Estimator, store: ModelStore, fallback: str) -> DataFrame:
+def _train_and_score(
+    examples: DataFrame, cutoff: date, estimator: Estimator, store: ModelStore, fallback: str
+) -> DataFrame:
     """Fit on the earlier examples and store the fit; give the later ones the stored model's ``prediction``."""
     examples = with_vector(materialize(examples))
     earlier = examples.filter(f"cycle_end_date < {date_literal(cutoff)} AND label IS NOT NULL")

@@ -33,7 +33,9 @@ def learned_renewal_risk(
     return predictors.forecast_renewal(Models.read(spark, data_dir, params), cutoff, output)
 
 
-def usage_shape_clusters(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, n_clusters: int = 3) -> DataFrame:
+def usage_shape_clusters(
+    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, n_clusters: int = 3
+) -> DataFrame:
     """Sort closed cycles by how early or late their hours go, which the pace rule takes to be evenly."""
     return shapes.cluster_shapes(shapes.usage_shapes(Models.read(spark, data_dir, params).settled, params), n_clusters)
 

@@ -31,7 +31,8 @@ def least_squares(rows: DataFrame, target: str, terms: Mapping[str, str]) -> tup
     values = {f"x{n}": f"CAST({value} AS DOUBLE)" for n, value in enumerate(["1", *terms.values(), target])}
     products = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(values, 2))
     varies = ", ".join(f"min({name}) < max({name})" for name in list(values)[1:-1])
-    sums = summarise(project(rows, **values), [], n="count(*)", products=f"array({products})", varies=f"array({varies})").first()
+    design = project(rows, **values)
+    sums = summarise(design, [], n="count(*)", products=f"array({products})", varies=f"array({varies})").first()
 
     coefficients: dict[str, float | None] = dict.fromkeys(["intercept", *terms])
     if sums.n:

@@ -39,7 +39,8 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int) -> DataFrame:
     )
     centres = sorted(fitted.clusterCenters(), key=lambda centre: centre @ range(len(SHARES)))
     distances = ", ".join(
-        " + ".join(f"pow({name} - {float(at)}D, 2)" for name, at in zip(SHARES, centre, strict=True)) for centre in centres
+        " + ".join(f"pow({name} - {float(at)}D, 2)" for name, at in zip(SHARES, centre, strict=True))
+        for centre in centres
     )
     nearest = "CAST(array_position(distances, array_min(distances)) - 1 AS INT)"
     return add_columns(shapes, distances=f"array({distances})", cluster=nearest).drop("distances")

@@ -113,7 +113,8 @@ def build_ledger(charges: DataFrame, timeline: Timeline, params: Params) -> Data
 
 def charges_in(ledger: DataFrame) -> DataFrame:
     """The charges that a stored ledger records."""
-    return project(ledger, "student_id", "payment_rk", "booked_at", "valid_from", charged=to_hundredths("hours_allocated"))
+    charged = to_hundredths("hours_allocated")
+    return project(ledger, "student_id", "payment_rk", "booked_at", "valid_from", charged=charged)
 
 
 def _counted_in_two_parts(lessons: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from unspent.models.graph import Models
 from unspent.models.ledger import HAS_STUDENT_AND_TIME
 from unspent.models.usage import CYCLE_KEY
 from unspent.operators.clamped import clamped_total
+from unspent.operators.relational import materialize
 
 # Draws meet cycles in stretches of the line this many hundredths long, so no join key is crowded.
 BUCKET = 6400
@@ -45,7 +46,8 @@ def allocate_first_in_first_out(models: Models) -> DataFrame:
         line_bucket=f"explode(sequence(line_start DIV {BUCKET}, (line_end - 1) DIV {BUCKET}))",
     )
     start, end = "greatest(draw_start, line_start)", "least(draw_end, line_end)"
-    meet = F.expr(f"student_id = payer_id AND bucket = line_bucket AND {start} < {end} AND {start} DIV {BUCKET} = bucket")
+    overlap_starts_here = f"{start} < {end} AND {start} DIV {BUCKET} = bucket"
+    meet = F.expr(f"student_id = payer_id AND bucket = line_bucket AND {overlap_starts_here}")
     return project(
         pieces.join(cycle_pieces, meet, "left").filter("payment_rk IS NOT NULL OR bucket < 0"),
         "lesson_id",
@@ -69,7 +71,7 @@ def _draws(models: Models) -> DataFrame:
         needed=to_hundredths("hours_booked"),
     )
     placed = with_open_cycles(lessons, "booked_at", "lesson_id", models.windows, demand="needed")
-    placed = add_columns(placed, phase="first_rk + last_rk")
+    placed = materialize(project(placed, *lessons.columns, "demand", "granted", "lapsed", phase="first_rk + last_rk"))
     phases = summarise(
         placed,
         ["student_id", "phase"],

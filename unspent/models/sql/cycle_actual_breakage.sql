@@ -9,7 +9,8 @@ WITH used AS (
 )
 SELECT
     *,
-    CAST(CASE WHEN NOT is_cycle_closed THEN NULL WHEN hours_purchased > hours_used THEN hours_purchased - hours_used ELSE 0 END
+    CAST(CASE WHEN NOT is_cycle_closed THEN NULL WHEN hours_purchased > hours_used THEN hours_purchased - hours_used
+        ELSE 0 END
         AS DECIMAL(18, 4)) AS actual_breakage,
     CAST(CAST(actual_breakage AS DECIMAL(20, 4)) * price_per_hour_usd AS DECIMAL(28, 6)) AS actual_breakage_usd
 FROM used

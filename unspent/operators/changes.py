@@ -8,7 +8,9 @@ from unspent.functions.columns import add_columns, project
 from unspent.operators.relational import excluding
 
 
-def best_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int = 1, position: str | None = None) -> DataFrame:
+def best_per_key(
+    rows: DataFrame, key: Sequence[str], order: str, count: int = 1, position: str | None = None
+) -> DataFrame:
     """The first ``count`` rows of each key in the SQL ``order``, numbered as ``position`` if that is given.
 
     Spark cuts each group down before the shuffle, so a hot key costs ``count`` rows per task.

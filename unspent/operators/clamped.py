@@ -50,5 +50,6 @@ def clamped_total(steps: DataFrame, key: str, position: str, last_position: int)
         reduced = project(blocks, key, "block", f"inline(array({_BLOCK_AS_ONE_STEP}))")
         solved = clamped_total(reduced, key, "block", last_position // BLOCK)
         blocks = blocks.join(project(solved, key, "block", opening="total_before"), [key, "block"])
-    unpacked = project(add_columns(blocks, totals=_TOTALS_THROUGH_BLOCK), key, "totals", "posexplode(steps) AS (n, step)")
+    followed = add_columns(blocks, totals=_TOTALS_THROUGH_BLOCK)
+    unpacked = project(followed, key, "totals", "posexplode(steps) AS (n, step)")
     return project(unpacked, key, "step.*", total_before="totals[n]", total_after="totals[n + 1]")

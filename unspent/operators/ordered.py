@@ -26,10 +26,10 @@ HOT_ROWS_SETTING = "spark.unspent.minHotRows"
 MIN_HOT_ROWS = 250_000
 
 # An input with fewer bytes than that many rows of this width is not worth sampling.
-ROW_BYTES = 64
+ROW_BYTES = 32
 
-SLICES_PER_PARTITION = 8
-SAMPLES_PER_SLICE = 8
+SLICES_PER_PARTITION = 16
+SAMPLES_PER_SLICE = 4
 MIN_SAMPLE = 20_000
 
 SLICE = "_slice"
@@ -218,7 +218,8 @@ class Timeline(_KeyedOrder):
             return rows
         rows = add_columns(join_null_safe(rows, self.cuts, [self.key], "left"), _point=self._point(), **{SLICE: "0"})
         for step in (2**power for power in reversed(range(self.most_cuts.bit_length()))):
-            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF(get(_cuts, {SLICE} + {step - 1}) <= _point, {step}, 0)"))
+            is_past_cut = f"get(_cuts, {SLICE} + {step - 1}) <= _point"
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({is_past_cut}, {step}, 0)"))
         return rows.drop("_cuts", "_point")
 
     def _point(self) -> str:

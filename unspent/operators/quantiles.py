@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame
 
 from unspent.functions.columns import summarise
 from unspent.operators.ordered import Timeline
-from unspent.operators.relational import materialize
 
 
-def exact_quantiles(rows: DataFrame, key: str, value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
-    """Each non-null key's ``n_values`` and, for each named quantile q, its value at the rank q * n rounded up.
+def exact_quantiles(counts: DataFrame, key: str, value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
+    """Each key's ``n_values`` and, for each named quantile q, its value at the rank q * n rounded up.
 
-    Spark's own exact percentile holds a whole group in memory. Here equal values are counted, and a
-    running total over the counts, in slices if need be, finds the value at each rank.
+    Spark's own exact percentile holds a whole group in memory. Here a running total, in slices if
+    need be, finds the value at each rank. ``counts`` has one row per non-null key and value, with
+    its frequency as ``n_equal``, and is read several times.
     """
-    counts = materialize(summarise(rows.filter(f"{value} IS NOT NULL"), [key, value], n_equal="count(*)"))
     ascending = Timeline.measure(counts, key, [value])
     ranked = ascending.running(ascending.spread(counts), last_rank="n_equal")
     sized = ascending.join(ranked, summarise(counts, [key], group_size="sum(n_equal)"))

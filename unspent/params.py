@@ -1,4 +1,4 @@
-"""The parameters of a run. Nothing in the library reads the clock."""
+"""The parameters of a run. No result depends on the clock."""
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields

@@ -76,7 +76,8 @@ def warehouse_build(
         (name, "view" if name in VIEWS else "table", tests.row_count, len(tests.outcomes), tests.n_failed)
         for name, tests in report.tests.models.items()
     )
-    return small_frame(spark, rows, "model string, stored_as string, row_count bigint, n_tests bigint, n_failed_tests bigint")
+    columns = "model string, stored_as string, row_count bigint, n_tests bigint, n_failed_tests bigint"
+    return small_frame(spark, rows, columns)
 
 
 def warehouse_build_gated(
@@ -92,7 +93,8 @@ def warehouse_build_gated(
         tests = tested[name]
         return name, "failed" if tests.n_failed else "passed", tests.row_count, tests.n_failed
 
-    return small_frame(spark, map(outcome, MODELS), "model string, status string, row_count bigint, n_failed_tests bigint")
+    columns = "model string, status string, row_count bigint, n_failed_tests bigint"
+    return small_frame(spark, map(outcome, MODELS), columns)
 
 
 def warehouse_build_resume(
@@ -155,7 +157,9 @@ def lesson_merge(spark: SparkSession, data_dir: str, output: str | None = None)
     return merges.live_records(table)
 
 
-def payment_merge(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output: str | None = None) -> DataFrame:
+def payment_merge(
+    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Store the cycle table, apply ``payment_updates``, and give it with each payment's rank beforehand."""
     models, table = Models.read(spark, data_dir, params), Table.named(spark, "student_paid_hours", output)
     before = table.replace(models.cycles, params=params.as_text()).read()

@@ -19,7 +19,8 @@ pieces AS (
 ),
 fields AS (
     SELECT line_id, field_no, string_agg(piece, ',' ORDER BY piece_no) AS written
-    FROM (SELECT *, count(*) FILTER (starts_field) OVER (PARTITION BY line_id ORDER BY piece_no) AS field_no FROM pieces)
+    FROM (SELECT *, count(*) FILTER (starts_field) OVER (PARTITION BY line_id ORDER BY piece_no) AS field_no
+        FROM pieces)
     GROUP BY line_id, field_no
 ),
 judged AS (
@@ -31,8 +32,10 @@ judged AS (
         CASE kinds[field_no]
             WHEN 'id' THEN regexp_full_match(field, '-?[0-9]+') AND TRY_CAST(field AS BIGINT) IS NOT NULL
             WHEN 'count' THEN regexp_full_match(field, '-?[0-9]+') AND TRY_CAST(field AS INT) IS NOT NULL
-            WHEN 'price' THEN regexp_full_match(field, '-?[0-9]+(\.[0-9]+)?') AND abs(TRY_CAST(field AS DECIMAL(30, 4))) < 100000000
-            WHEN 'hours' THEN regexp_full_match(field, '-?[0-9]+(\.[0-9]+)?') AND abs(TRY_CAST(field AS DECIMAL(30, 2))) < 100000000
+            WHEN 'price' THEN regexp_full_match(field, '-?[0-9]+(\.[0-9]+)?')
+                AND abs(TRY_CAST(field AS DECIMAL(30, 4))) < 100000000
+            WHEN 'hours' THEN regexp_full_match(field, '-?[0-9]+(\.[0-9]+)?')
+                AND abs(TRY_CAST(field AS DECIMAL(30, 2))) < 100000000
             WHEN 'time' THEN regexp_full_match(field, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
                 AND year(TRY_CAST(field AS TIMESTAMP)) >= 1
             ELSE true

@@ -16,7 +16,8 @@ seen AS (
 paced AS (
     SELECT
         *,
-        avg(most_used / $cycle_days) FILTER (is_closed) OVER (PARTITION BY as_of_date, student_id ORDER BY payment_rk) AS past,
+        avg(most_used / $cycle_days) FILTER (is_closed) OVER (PARTITION BY as_of_date, student_id ORDER BY payment_rk)
+            AS past,
         if(day_no < $pace_switch_day AND past IS NOT NULL, past, used / day_no) AS pace
     FROM seen
 )

@@ -3,7 +3,8 @@ WITH upstream (model, ancestors) AS (VALUES
     ('dim_student', ['stg_students', 'stg_payments', 'student_paid_hours']),
     ('lesson_allocations', ['stg_payments', 'stg_lessons', 'student_paid_hours']),
     ('student_breakage_daily',
-        ['stg_students', 'stg_payments', 'stg_lessons', 'dim_date', 'student_paid_hours', 'dim_student', 'lesson_allocations'])
+        ['stg_students', 'stg_payments', 'stg_lessons', 'dim_date', 'student_paid_hours', 'dim_student',
+            'lesson_allocations'])
 ),
 blocked AS (
     SELECT DISTINCT u.model, true AS is_blocked

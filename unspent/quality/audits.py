@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from unspent.functions.columns import add_columns, project, summarise, total
+from unspent.functions.columns import project, summarise, total
 from unspent.functions.dates import date_literal, date_of
 from unspent.functions.hours import to_hours
 from unspent.models.cycles import usable, with_open_cycles
@@ -110,9 +110,10 @@ def cycles_beyond_calendar(cycles: DataFrame, params: Params) -> DataFrame:
         cycle_start_date=date_of("valid_from"),
         latest_date=f"least({date_of('valid_to')} - 1, {date_literal(params.as_of)})",
         n_days="greatest(datediff(latest_date, cycle_start_date) + 1, 0)",
-        n_missing_days=f"n_days - greatest(datediff(least(latest_date, {last}), greatest(cycle_start_date, {first})) + 1, 0)",
+        n_covered=f"greatest(datediff(least(latest_date, {last}), greatest(cycle_start_date, {first})) + 1, 0)",
+        n_missing_days="n_days - n_covered",
     )
-    return spans.filter("n_missing_days > 0").drop("latest_date")
+    return spans.filter("n_missing_days > 0").drop("latest_date", "n_covered")
 
 
 def off_rhythm_payments(models: Models) -> DataFrame:
@@ -133,6 +134,6 @@ def off_rhythm_payments(models: Models) -> DataFrame:
         "student_id",
         "previous_payment_id",
         gap_days=f"CAST(gap_seconds AS DOUBLE) / {SECONDS_PER_DAY}",
-        kind=f"CASE WHEN gap_seconds = 0 THEN 'same_instant' WHEN gap_seconds < {cycle_seconds} THEN 'early' ELSE 'late' END",
+        kind=f"IF(gap_seconds = 0, 'same_instant', IF(gap_seconds < {cycle_seconds}, 'early', 'late'))",
         n_valid_cycles="n_cycles",
     )

@@ -22,7 +22,8 @@ def data_test_suite(spark: SparkSession, data_dir: str, params: Params = DEFAULT
     models = Models.read(spark, data_dir, params)
     built = {name: project(models.published(name), *tests.columns) for name, tests in suite.DECLARED.items()}
     # Several tests read each model, so the costly ones are computed once, in just the tested columns.
-    built |= concurrently(spark, lambda name: materialize(built[name]), ["lesson_allocations", "student_breakage_daily"])
+    costly = ["lesson_allocations", "student_breakage_daily"]
+    built |= concurrently(spark, lambda name: materialize(built[name]), costly)
     report = suite.check_models(built, models.students)
     report.log()
     if strict and not report.passed:

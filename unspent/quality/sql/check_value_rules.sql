@@ -11,7 +11,8 @@ WITH broken AS (
     SELECT 'prediction_within_purchase' AS rule, predicted_hours_used_by_cycle_end AS value, *
     FROM student_breakage_daily WHERE value >= hours_purchased + 1e-9
     UNION ALL BY NAME
-    SELECT 'predicted_not_negative' AS rule, predicted_breakage AS value, * FROM student_breakage_daily WHERE value <= -1e-9
+    SELECT 'predicted_not_negative' AS rule, predicted_breakage AS value, * FROM student_breakage_daily
+    WHERE value <= -1e-9
     UNION ALL BY NAME
     SELECT 'actual_not_negative' AS rule, actual_breakage AS value, * FROM student_breakage_daily WHERE value < 0
 )

@@ -9,7 +9,8 @@ WITH cells AS (
     UNION ALL SELECT 'lesson_allocations', 'lesson_id', lesson_id FROM lesson_allocations
     UNION ALL SELECT 'lesson_allocations', 'student_id', student_id FROM lesson_allocations
     UNION ALL SELECT 'lesson_allocations', 'payment_rk', payment_rk FROM lesson_allocations
-    UNION ALL SELECT 'lesson_allocations', 'lesson_id,payment_rk', concat_ws(' ', lesson_id, payment_rk) FROM lesson_allocations
+    UNION ALL SELECT 'lesson_allocations', 'lesson_id,payment_rk', concat_ws(' ', lesson_id, payment_rk)
+    FROM lesson_allocations
     UNION ALL SELECT 'student_breakage_daily', 'student_id', student_id FROM student_breakage_daily
     UNION ALL SELECT 'student_breakage_daily', 'payment_rk', payment_rk FROM student_breakage_daily
     UNION ALL SELECT 'student_breakage_daily', 'date_day', date_day FROM student_breakage_daily
@@ -37,7 +38,8 @@ declared (model, column_name, test_names) AS (VALUES
     ('student_breakage_daily', 'payment_rk', ['not_null']),
     ('student_breakage_daily', 'date_day', ['not_null']),
     ('student_breakage_daily', 'student_id,payment_rk,date_day', ['unique_combination']),
-    ('student_breakage_daily', 'predicted_hours_used_by_cycle_end', ['prediction_covers_usage', 'prediction_within_purchase']),
+    ('student_breakage_daily', 'predicted_hours_used_by_cycle_end',
+        ['prediction_covers_usage', 'prediction_within_purchase']),
     ('student_breakage_daily', 'predicted_breakage', ['predicted_not_negative']),
     ('student_breakage_daily', 'actual_breakage', ['actual_not_negative'])
 ),
@@ -56,4 +58,5 @@ found AS (
     LEFT JOIN counted USING (model, column_name)
     GROUP BY t.model, test_name, column_name
 )
-SELECT model, test_name, column_name, CAST(coalesce(n_found, 0) AS BIGINT) AS failures, failures = 0 AS passed FROM found
+SELECT model, test_name, column_name, CAST(coalesce(n_found, 0) AS BIGINT) AS failures, failures = 0 AS passed
+FROM found

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.functions.columns import project, stacked, summarise, total
+from unspent.functions.columns import project, summarise, total
 from unspent.functions.forecast import TOLERANCE
 from unspent.models.ledger import MAX_CYCLES_PER_LESSON
 from unspent.models.mart import DAY_KEY
@@ -188,12 +188,14 @@ class SuiteReport:
             (model, outcome.test_name, outcome.column_name, outcome.failures, outcome.failures == 0)
             for model, outcome in self._outcomes()
         )
-        return small_frame(spark, rows, "model string, test_name string, column_name string, failures bigint, passed boolean")
+        columns = "model string, test_name string, column_name string, failures bigint, passed boolean"
+        return small_frame(spark, rows, columns)
 
 
 def check_models(models: Mapping[str, DataFrame], students: DataFrame) -> SuiteReport:
     """Run the declared tests of the given models side by side."""
-    return SuiteReport(concurrently(students.sparkSession, lambda name: check_model(name, models[name], students), models))
+    spark = students.sparkSession
+    return SuiteReport(concurrently(spark, lambda name: check_model(name, models[name], students), models))
 
 
 def broken_value_rules(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -201,10 +203,13 @@ def broken_value_rules(models: Mapping[str, DataFrame]) -> DataFrame:
 
     def broken_in(name: str, rows: DataFrame) -> DataFrame:
         rules = DECLARED[name].value_rules
-        offences = {rule.name: f"IF(NOT ({rule.holds}), CAST({rule.column} AS DOUBLE), NULL)" for rule in rules}
+        offences = ", ".join(
+            f"named_struct('rule', '{rule.name}', 'value', IF(NOT ({rule.holds}), double({rule.column}), NULL))"
+            for rule in rules
+        )
+        is_faulty = " OR ".join(f"NOT ({rule.holds})" for rule in rules)
         identity = [column for column in (*CYCLE_KEY, "lesson_id", "date_day") if column in rows.columns]
-        faulty = checks.breaking(rows, " AND ".join(rule.holds for rule in rules))
-        return project(faulty, *identity, stacked("rule", "value", offences)).filter("value IS NOT NULL")
+        return project(rows, *identity, f"inline(IF({is_faulty}, array({offences}), NULL))").dropna(subset=["value"])
 
     broken = union_all(broken_in(name, rows) for name, rows in models.items())
     return project(broken, "rule", *CYCLE_KEY, "lesson_id", "date_day", "value")

@@ -9,10 +9,11 @@ from unspent.functions.columns import add_columns, project, summarise
 from unspent.functions.dates import date_literal
 from unspent.functions.forecast import zero_if_tiny
 from unspent.functions.hours import to_hours, to_hundredths
-from unspent.models.mart import EVERY_DAY, LATEST_DAY, OWN_PACE, PAST_PACE, daily_figures, use_at_pace
+from unspent.models.mart import OWN_PACE, PAST_PACE, daily_figures, use_at_pace
 from unspent.models.usage import CYCLE_KEY, used_through
 from unspent.operators.changes import best_per_key
 from unspent.operators.quantiles import exact_quantiles
+from unspent.operators.relational import materialize
 from unspent.params import Params
 
 ERROR_BAND = {"low": Fraction(1, 10), "high": Fraction(9, 10)}
@@ -80,10 +81,17 @@ def top_risks(latest: DataFrame, params: Params, per_country: int) -> DataFrame:
 
 def error_bands(student_cycles: DataFrame, params: Params) -> DataFrame:
     """Each open cycle's estimate, with the range that held 80% of closed cycles' outcomes on the same day."""
-    past = daily_figures(student_cycles.filter(_SCORED), EVERY_DAY, params)
-    residuals = project(past, "days_elapsed_in_cycle", residual="(unused - predicted_breakage) / purchased")
-    bands = exact_quantiles(residuals, "days_elapsed_in_cycle", "residual", ERROR_BAND)
-    running = daily_figures(student_cycles.filter("NOT is_cycle_closed AND hours_purchased > 0"), LATEST_DAY, params)
+    # One pass yields both the frequencies of the closed cycles' residuals and the open cycles' latest rows.
+    needed_days = "explode(sequence(IF(is_cycle_closed, first_day, last_day), last_day))"
+    days = project(
+        daily_figures(student_cycles.filter("hours_purchased > 0"), needed_days, params),
+        "days_elapsed_in_cycle",
+        residual="(unused - predicted_breakage) / purchased",
+        estimate="IF(is_cycle_closed, NULL, struct(student_id, payment_rk, purchased, predicted_breakage))",
+    )
+    counted = materialize(summarise(days, days.columns, n_equal="count(*)"))
+    bands = exact_quantiles(counted.filter("residual IS NOT NULL"), "days_elapsed_in_cycle", "residual", ERROR_BAND)
+    running = project(counted.filter("residual IS NULL"), "days_elapsed_in_cycle", "estimate.*")
 
     def bound(side: str) -> str:
         within_purchase = f"least(greatest(predicted_breakage + purchased * {side}, 0D), purchased)"

@@ -13,7 +13,8 @@ entries AS (
 months AS (
     SELECT
         CAST(date_trunc('month', booked_on) AS DATE) AS month_start,
-        coalesce(sum(sum(sold - used - expired)) OVER (ORDER BY month_start ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW), 0)
+        coalesce(sum(sum(sold - used - expired))
+            OVER (ORDER BY month_start ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW), 0)
             AS opening_usd,
         sum(sold) AS sold_usd, sum(used) AS used_usd, sum(expired) AS expired_usd,
         opening_usd + sold_usd - used_usd - expired_usd AS closing_usd

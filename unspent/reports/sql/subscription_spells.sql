@@ -3,7 +3,8 @@ openers AS (
     SELECT student_id, payment_rk, row_number() OVER (PARTITION BY student_id ORDER BY payment_rk) AS spell_no
     FROM timed c
     WHERE NOT EXISTS (
-        SELECT 1 FROM timed p WHERE p.student_id = c.student_id AND p.payment_rk < c.payment_rk AND p.valid_to >= c.valid_from)
+        SELECT 1 FROM timed p WHERE p.student_id = c.student_id AND p.payment_rk < c.payment_rk
+            AND p.valid_to >= c.valid_from)
 )
 SELECT
     c.student_id, spell_no, min(valid_from) AS spell_start, max(valid_to) AS spell_end, count(*) AS n_payments,

@@ -30,9 +30,12 @@ def status_by_day(students: DataFrame, windows: DataFrame, params: Params) -> Da
         ["student_id", f"{first_midnight_from('valid_from')} AS first_covered"],
         last_covered=f"max({date_of('valid_to')})",
     )
-    covered = add_columns(covered, covered_before="lag(last_covered) OVER (PARTITION BY student_id ORDER BY first_covered)")
+    in_order = "OVER (PARTITION BY student_id ORDER BY first_covered)"
+    covered = add_columns(covered, covered_before=f"lag(last_covered) {in_order}")
     members = project(
-        students, "student_id", counted_from=f"greatest({first_midnight_from('joined_at')}, {date_literal(params.calendar_start)})"
+        students,
+        "student_id",
+        counted_from=f"greatest({first_midnight_from('joined_at')}, {date_literal(params.calendar_start)})",
     )
     stretches = add_columns(
         members.join(covered, "student_id", "left"),

@@ -68,7 +68,9 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     records = lines.filter(f"startswith(file_name, '{table}/') AND line_no <> 1 AND line_text <> ''")
     texts = _once_per_row(records, "texts", _field_texts(len(columns)))
     values = ", ".join(f"'{name}', {_typed(f'texts[{n}]', kind)}" for n, (name, kind) in enumerate(columns.items()))
-    misfits = " ".join(f"WHEN texts[{n}] <> '' AND typed.{name} IS NULL THEN '{name}'" for n, name in enumerate(columns))
+    misfits = " ".join(
+        f"WHEN texts[{n}] <> '' AND typed.{name} IS NULL THEN '{name}'" for n, name in enumerate(columns)
+    )
     return project(
         _once_per_row(texts, "typed", f"named_struct({values})"),
         *LINE_COLUMNS,

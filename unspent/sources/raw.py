@@ -28,8 +28,10 @@ class RawTables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             schema, path = schema_of(name), self.path_of(name)
-            is_plain = path.endswith(".parquet")
-            self._opened[name] = self.spark.read.schema(schema).parquet(path) if is_plain else Table(self.spark, path).read()
+            if path.endswith(".parquet"):
+                self._opened[name] = self.spark.read.schema(schema).parquet(path)
+            else:
+                self._opened[name] = Table(self.spark, path).read()
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

@@ -8,7 +8,7 @@ from unspent.functions.hours import HOURS
 from unspent.models.staging import lesson_deliveries
 from unspent.operators.relational import restricted, union_all
 from unspent.sources.schemas import COLUMNS
-from unspent.streaming.job import StreamJob, add_to_totals, cached, lacks
+from unspent.streaming.job import StreamJob, add_to_totals, cached, first_deliveries, lacks
 
 _PROBLEM = """
     CASE WHEN student_id IS NULL THEN 'no_student'
@@ -26,7 +26,7 @@ class LessonIngest(StreamJob):
         self.quarantine = self.table("quarantined_lessons")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        judged = add_columns(lesson_deliveries(arrivals).dropDuplicates(["lesson_id"]), problem=_PROBLEM)
+        judged = add_columns(lesson_deliveries(first_deliveries(arrivals)), problem=_PROBLEM)
         self.lessons.create(judged.schema)
         self.quarantine.create(judged.schema)
         return judged
@@ -53,7 +53,7 @@ class DailyBookings(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         self.totals.create(f"booking_date date, country_code string, n_lessons bigint, hours_booked {HOURS}")
-        return arrivals.filter("booking_ts IS NOT NULL").dropDuplicates(["lesson_id"])
+        return first_deliveries(arrivals.filter("booking_ts IS NOT NULL"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks(self.totals, batch_id):

@@ -28,7 +28,8 @@ class BreakageEstimates(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         if not self.usage.exists():
-            subscribed = restricted(self.static.usable_cycles, self.static.roster.filter("NOT is_cycle_closed"), "student_id")
+            open_cycles = self.static.roster.filter("NOT is_cycle_closed")
+            subscribed = restricted(self.static.usable_cycles, open_cycles, "student_id")
             self.usage.replace(without_usage(subscribed, self.static.params))
         if not self.estimates.exists():
             self.estimates.replace(self._estimates(self.usage.read()))

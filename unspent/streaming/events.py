@@ -87,7 +87,8 @@ class Reach:
         may_matter = near(batch.lesson_periods, before=2, after=2)
         if batch.payment_periods:
             may_matter |= F.col("period") >= min(batch.payment_periods) - 2
-        lessons = restricted(lessons_among(batch.all).filter(may_matter), _widened(self._starts), "student_id", "period")
+        nearby = lessons_among(batch.all).filter(may_matter)
+        lessons = restricted(nearby, _widened(self._starts), "student_id", "period")
         return Models({"raw_payments": self._payments, "raw_lessons": lessons}, batch.params)
 
     def cycles_among(self, cycles: DataFrame) -> DataFrame:

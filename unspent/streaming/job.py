@@ -14,7 +14,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from unspent.functions.columns import project
+from unspent.functions.columns import add_columns, project, summarise
 from unspent.functions.hours import HOURS
 from unspent.operators.relational import join_null_safe
 from unspent.sources.table import Table
@@ -33,8 +33,6 @@ _STARTING = Lock()
 class StreamJob(ABC):
     """A stream that maintains tables in ``folder``. Started again on that folder, it goes on where it stopped."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
@@ -59,7 +57,7 @@ class StreamJob(ABC):
 
     def start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.prepare(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = self.prepare(arrivals).writeStream.outputMode("update").foreachBatch(self._on_batch)
         with _STARTING, _defaults(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -75,6 +73,18 @@ class StreamJob(ABC):
         self.absorb(batch, batch_id)
 
 
+def first_deliveries(arrivals: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the first batch that brings it.
+
+    ``dropDuplicates`` would send every copy to the one task that holds the row's state, whereas an
+    aggregation merges copies before the shuffle. The timestamp only labels the batch: Spark fixes it
+    per batch, also for a rerun, and a row is new as long as it has been seen under a single label.
+    """
+    labelled = add_columns(arrivals, batch_label="current_timestamp()")
+    seen = summarise(labelled, arrivals.columns, is_new="min(batch_label) = max(batch_label)")
+    return seen.filter("is_new").drop("is_new")
+
+
 def lacks(table: Table, batch_id: int) -> bool:
     """Whether the table has yet to be written with ``batch_id=batch_id``."""
     return table.properties.get("batch_id", -1) < batch_id

@@ -9,17 +9,15 @@ from unspent.models.ledger import LESSON_COLUMNS, lesson_timeline
 from unspent.models.staging import lesson_deliveries, payment_deliveries
 from unspent.models.students import LATEST_CYCLE_END, student_status
 from unspent.models.usage import CYCLE_KEY
-from unspent.operators.relational import restricted, union_all
+from unspent.operators.relational import union_all
 from unspent.params import Params
 from unspent.streaming.events import LoggedBatch, Reach, lessons_among, near, payments_among, period_of
-from unspent.streaming.job import StreamJob, lacks
+from unspent.streaming.job import StreamJob, first_deliveries, lacks
 
 
 class StudentStatus(StreamJob):
     """Keeps every known student's number of payments and subscription status."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, students: DataFrame, params: Params) -> None:
         super().__init__(spark, folder)
         self.students = students
@@ -27,22 +25,30 @@ class StudentStatus(StreamJob):
         self.statuses = self.table("student_status")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        status = student_status(self.params)
         if not self.statuses.exists():
             unpaid = {"n_payments": "0L", "latest_cycle_end_date": "CAST(NULL AS TIMESTAMP_NTZ)"}
-            self.statuses.replace(project(self.students, "student_id", **unpaid, student_status=status))
-        payments = payment_deliveries(arrivals.filter("student_id IS NOT NULL")).dropDuplicates(["payment_id"])
-        windows = cycle_windows(payments, self.params)
-        payers = summarise(windows, ["student_id"], n_payments="count(*)", latest_cycle_end_date=LATEST_CYCLE_END)
-        return add_columns(payers, student_status=status)
+            self.statuses.replace(self._with_status(project(self.students, "student_id", **unpaid)))
+        return cycle_windows(payment_deliveries(first_deliveries(arrivals)), self.params)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.statuses, batch_id):
-            self.statuses.upsert(restricted(batch, self.students, "student_id"), ["student_id"], batch_id=batch_id)
+        if not lacks(self.statuses, batch_id):
+            return
+        news = summarise(batch, ["student_id"], n_new="count(*)", new_end=LATEST_CYCLE_END)
+        end_is_unknown = "new_end IS NULL OR (n_payments > 0 AND latest_cycle_end_date IS NULL)"
+        changed = project(
+            news.join(self.statuses.read(), "student_id"),
+            "student_id",
+            n_payments="n_payments + n_new",
+            latest_cycle_end_date=f"IF({end_is_unknown}, NULL, greatest(latest_cycle_end_date, new_end))",
+        )
+        self.statuses.upsert(self._with_status(changed), ["student_id"], batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.statuses.read()
 
+    def _with_status(self, students: DataFrame) -> DataFrame:
+        return add_columns(students, student_status=student_status(self.params))
+
 
 class CycleMatches(StreamJob):
     """Stores each pair of a lesson and a cycle that it falls in, with the batch that completes the pair.
@@ -63,13 +69,14 @@ class CycleMatches(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         self.pairs.create(self.SCHEMA)
-        return arrivals.dropDuplicates(["is_payment", "id"])
+        return first_deliveries(arrivals)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.params)
         if lacks(self.pairs, batch_id):
             payers = events.all.filter(near(events.lesson_periods, before=1, after=0))
-            waiting = events.all.filter(near(events.payment_periods, before=0, after=1)).filter(f"batch_id < {batch_id}")
+            earlier = events.all.filter(f"batch_id < {batch_id}")
+            waiting = earlier.filter(near(events.payment_periods, before=0, after=1))
             completed = self._pairs(events.new, payers).union(self._pairs(waiting, events.new))
             self.pairs.append(completed, batch_id=batch_id)
 

@@ -9,7 +9,8 @@ WITH days AS (
 )
 SELECT
     student_id, payment_rk, min(date_day) FILTER (is_at_risk) AS alert_date,
-    arg_min(cumulative_hours_used, date_day) FILTER (is_at_risk) AS hours_used, arg_max(is_at_risk, date_day) AS still_at_risk
+    arg_min(cumulative_hours_used, date_day) FILTER (is_at_risk) AS hours_used,
+    arg_max(is_at_risk, date_day) AS still_at_risk
 FROM days
 GROUP BY student_id, payment_rk
 HAVING bool_or(is_at_risk)
