@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
-from unspent.operators.ordered import HOT_ROWS_SETTING
+from unspent.operators.sizing import HOT_ROWS_SETTING, SMALL_BYTES_SETTING
 from unspent.session import get_spark
 from unspent.sources.schemas import COLUMNS
 
@@ -65,9 +65,10 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats small data like large: keys are hot from 16 rows on, and nothing is broadcast unasked."""
+    """A session that treats small data like large: keys are hot from 16 rows on, and nothing counts as small."""
     session = spark.newSession()
     session.conf.set(HOT_ROWS_SETTING, "16")
+    session.conf.set(SMALL_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -15,6 +15,7 @@ from unspent.functions.hours import plan_label
 from unspent.operators import checks
 from unspent.operators.clamped import BLOCK, clamped_total
 from unspent.operators.markov import discounted_values
+from unspent.operators.membership import excluding, restricted
 from unspent.operators.ordered import SLICE, Timeline
 from unspent.operators.quantiles import exact_quantiles
 from unspent.operators.relational import small_frame
@@ -82,6 +83,16 @@ def test_a_flood_of_copies_is_merged_before_the_shuffle(slicing_spark):
     assert timeline.spread(rows).count() == 2001
 
 
+@pytest.mark.parametrize(("operator", "condition"), [(restricted, "{}"), (excluding, "NOT ({})")])
+@pytest.mark.parametrize("listed", [(1, 3, 3), (None, 4)])
+def test_salted_membership_equals_a_filter_and_spreads_hot_keys(skewed, operator, condition, listed):
+    keys = small_frame(skewed.sparkSession, zip(listed), "owner bigint")
+    found = operator(skewed.repartition(16, "id"), keys, "owner")
+    is_listed = " OR ".join(f"owner <=> {'NULL' if owner is None else owner}" for owner in listed)
+    assert_same_rows(found, skewed.filter(condition.format(is_listed)))
+    assert "_salt" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("spacing", [1, 5, BLOCK * 3])
 def test_clamped_total_equals_a_loop_at_any_depth_of_blocks(spark, spacing):
     chance, steps, expected = random.Random(spacing), [], []

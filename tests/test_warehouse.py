@@ -131,6 +131,13 @@ def test_command_line_reports_failed_tests_in_its_exit_status(spark, awkward_dir
     assert main(["build", awkward_dir, str(tmp_path), "--gated"]) == 1
 
 
+def test_command_line_builds_from_and_into_a_database(spark, tmp_path, monkeypatch):
+    database = Database.embedded(spark)
+    monkeypatch.setenv("UNSPENT_JDBC_URL", database.options["url"])
+    assert main(["publish", "--seed", write_tables(tmp_path, CLEAN)]) == 0
+    assert set(values(database.read(MART, "student_id"), "actual_total_revenue_usd")) == {(32,)}
+
+
 def test_command_line_lists_every_query(capsys):
     assert main(["list"]) == 0
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

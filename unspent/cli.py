@@ -14,6 +14,7 @@ from unspent.plans import backfill, csv_load, database_sync
 from unspent.plans.mart_upkeep import StoredMart
 from unspent.plans.warehouse import MART, MODELS, VIEWS, WarehouseBuild, refresh_dashboard
 from unspent.quality.queries import data_test_suite
+from unspent.quality.suite import check_models
 from unspent.session import get_spark
 from unspent.sources.csv_export import read_export
 from unspent.sources.database import Database
@@ -88,12 +89,14 @@ def fill_month_ends(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Build all tables from the raw tables in the database that the environment names, and store them there."""
+    """Build all tables from and into the database that the environment names, and test them."""
     database = Database.from_environment(spark)
     if args.seed:
         database_sync.seed(database, RawTables(spark, args.seed), RAW_TABLES)
-    database_sync.publish(database, _params(args), RAW_TABLES, [name for name in MODELS if name not in VIEWS])
-    return 0
+    tables = database_sync.publish(database, _params(args), RAW_TABLES, [name for name in MODELS if name not in VIEWS])
+    tests = check_models(tables, tables["dim_student"])
+    tests.log()
+    return 0 if tests.passed else 1
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> int:

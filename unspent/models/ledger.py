@@ -15,7 +15,8 @@ from unspent.functions.dates import days
 from unspent.functions.hours import to_hours, to_hundredths
 from unspent.models.cycles import with_open_cycles
 from unspent.operators.ordered import Ranking, Timeline
-from unspent.operators.relational import hashed_if_small, union_all
+from unspent.operators.relational import union_all
+from unspent.operators.sizing import is_small, shuffle_partitions
 from unspent.params import Params
 
 MAX_CYCLES_PER_LESSON = 2
@@ -50,9 +51,11 @@ def split_lessons(lessons: DataFrame, turns: DataFrame, timeline: Timeline) -> D
     of ``needed`` goes to the successor. A cycle that has a lesson to itself pays even if overdrawn.
     """
     lessons = timeline.spread(lessons.filter(HAS_STUDENT_AND_TIME))
-    candidates = timeline.join(lessons, turns if timeline.hot_keys else hashed_if_small(turns))
+    # No student has many turns, so they spread evenly. Hashing a partition's worth spares the lessons a sort.
+    if not timeline.hot_keys and is_small(turns, n_pieces=shuffle_partitions(turns.sparkSession)):
+        turns = turns.hint("shuffle_hash")
     in_turn = add_columns(
-        candidates.filter("booked_at >= turn_start AND booked_at < turn_end"),
+        timeline.join(lessons, turns).filter("booked_at >= turn_start AND booked_at < turn_end"),
         needed=f"coalesce({to_hundredths('hours_booked')}, 0)",
         is_shared="coalesce(booked_at >= next_valid_from, false)",
     )

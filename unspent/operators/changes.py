@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from unspent.functions.columns import add_columns, project
-from unspent.operators.relational import excluding
+from unspent.operators.membership import excluding
 
 
 def best_per_key(
@@ -27,7 +27,11 @@ def winning_updates(updates: DataFrame, key: str) -> DataFrame:
     return best_per_key(updates, [key], "changed_ts DESC, update_id DESC")
 
 
+def replacements(updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The updated records that still exist afterwards."""
+    return project(winning_updates(updates, key).filter("NOT is_deleted"), *columns)
+
+
 def corrected(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The rows as they are after the updates: replaced whole, added or deleted."""
-    replacements = winning_updates(updates, key).filter("NOT is_deleted")
-    return excluding(rows, updates, key).unionByName(project(replacements, *rows.columns))
+    return excluding(rows, updates, key).unionByName(replacements(updates, key, rows.columns))

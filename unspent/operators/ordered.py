@@ -1,9 +1,8 @@
 """Ordered windows that stay parallel when one key holds much of the data.
 
-Spark gives all rows of a window's key to one task. Here a *hot* key, one with more rows than a whole
-shuffle partition should get, is cut into consecutive *slices* of its order. Each slice is windowed
-on its own, and what the earlier slices add up to is carried in afterwards, so results are exactly
-those of the plain window. Where no key is hot, the plain window is what runs.
+Spark gives all rows of a window's key to one task. Here a hot key is cut into consecutive *slices*
+of its order. Each slice is windowed on its own, and what the earlier slices add up to is carried in
+afterwards, so results are exactly those of the plain window. Where no key is hot, that is what runs.
 
 ``Timeline`` cuts at points that it finds by sampling and suits any order. ``Ranking`` cuts rows that
 are already numbered, and can therefore also look at a row's neighbours.
@@ -19,18 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import add_columns, project, summarise
-from unspent.operators.relational import estimated_bytes, join_null_safe, materialize, shuffle_partitions
-
-# However small the partitions, a key with fewer rows than this is not worth slicing.
-HOT_ROWS_SETTING = "spark.unspent.minHotRows"
-MIN_HOT_ROWS = 250_000
-
-# An input with fewer bytes than that many rows of this width is not worth sampling.
-ROW_BYTES = 32
-
-SLICES_PER_PARTITION = 16
-SAMPLES_PER_SLICE = 4
-MIN_SAMPLE = 20_000
+from unspent.operators.relational import join_null_safe, materialize
+from unspent.operators.sizing import SkewProbe, shuffle_partitions
 
 SLICE = "_slice"
 NULLS_LAST = " NULLS LAST"
@@ -128,23 +117,16 @@ class Timeline(_KeyedOrder):
     @classmethod
     def measure(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Timeline":
         """Find the hot keys of ``rows`` and where to cut them. Unless they are few, they are counted and sampled."""
-        spark, plain = rows.sparkSession, cls(key, tuple(order))
-        min_hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-        if estimated_bytes(rows) <= min_hot_rows * ROW_BYTES or (n_rows := rows.count()) < min_hot_rows:
+        plain, probe = cls(key, tuple(order)), SkewProbe.of(rows)
+        if probe is None:
             return plain
-
-        hot_rows = max(min_hot_rows, n_rows // shuffle_partitions(spark))
-        slice_rows = max(hot_rows // SLICES_PER_PARTITION, 1)
-        rate = min(max(SAMPLES_PER_SLICE / slice_rows, MIN_SAMPLE / n_rows), 1.0)
-        per_slice = round(slice_rows * rate)
-        sample = project(rows.sample(rate, seed=0), key, point=plain._point())
-        sampled = summarise(sample, [key], points="sort_array(collect_list(point))")
+        sampled = summarise(probe.sample, [key], points=f"sort_array(collect_list({plain._point()}))")
         cuts = project(
-            sampled.filter(f"size(points) >= {hot_rows * rate}"),
+            sampled.filter(f"size(points) >= {probe.hot_from}"),
             key,
-            _cuts=f"array_distinct(filter(points, (point, n) -> n > 0 AND n % {per_slice} = 0))",
+            _cuts=f"array_distinct(filter(points, (point, n) -> n > 0 AND n % {probe.per_slice} = 0))",
             n_cuts="size(_cuts)",
-            has_copies=f"n_cuts < (size(points) - 1) DIV {per_slice}",
+            has_copies=f"n_cuts < (size(points) - 1) DIV {probe.per_slice}",
         )
         found = cuts.toArrow()
         if not found.num_rows:
@@ -152,8 +134,8 @@ class Timeline(_KeyedOrder):
         return replace(
             plain,
             hot_keys=tuple(found[key].to_pylist()),
-            slice_rows=slice_rows,
-            cuts=F.broadcast(project(spark.createDataFrame(found, cuts.schema), key, "_cuts")),
+            slice_rows=probe.slice_rows,
+            cuts=F.broadcast(project(rows.sparkSession.createDataFrame(found, cuts.schema), key, "_cuts")),
             most_cuts=max(found["n_cuts"].to_pylist()),
             has_hot_copies=any(found["has_copies"].to_pylist()),
         )

@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from unspent.functions.columns import project
 from unspent.sources.files import scratch_folder
 
-# Measured like Spark's broadcast threshold, in compressed input, and no larger than its default.
-MAX_HASHED_PARTITION_BYTES = 10 * 2**20
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
@@ -29,22 +25,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def restricted(rows: DataFrame, to: DataFrame, *key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``to``."""
-    return project(rows.join(_keys_of(to, key), list(key), "left_semi"), *rows.columns)
-
-
-def excluding(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
-    """The rows whose ``key`` doesn't occur in ``others``."""
-    return project(rows.join(_keys_of(others, key), list(key), "left_anti"), *rows.columns)
-
-
-def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Distinct keys to join with. Adaptive execution splits a skewed join only if both sides come
-    straight from a shuffle, so the keys give up the partitioning that ``distinct`` left them with."""
-    return project(rows, *key).distinct().hint("rebalance")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder, and read them back.
 
@@ -56,23 +36,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the frame's size, which costs no job and errs on the large side."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle has before adaptive execution merges small ones."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hashed_if_small(rows: DataFrame) -> DataFrame:
-    """Have a join hash each partition of these evenly spread rows if it is small, so the other side isn't sorted."""
-    is_small = estimated_bytes(rows) <= MAX_HASHED_PARTITION_BYTES * shuffle_partitions(rows.sparkSession)
-    return rows.hint("shuffle_hash") if is_small else rows
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. They travel as Arrow, so reading them needs no Python worker."""
     struct = StructType.fromDDL(schema)

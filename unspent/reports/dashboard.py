@@ -6,7 +6,6 @@ Windows without a partition run over one row per month, which the calendar bound
 """
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +14,7 @@ from unspent.functions.dates import date_literal, monday_of, month_of
 from unspent.functions.hours import plan_label
 from unspent.models.usage import CYCLE_KEY, TRAILING_WINDOWS
 from unspent.operators.ordered import number_within
+from unspent.operators.relational import materialize
 from unspent.reports.selection import EVERYTHING, Selection
 
 CYCLE_END_MONTH = f"{month_of('cycle_end_date')} AS cycle_end_month"
@@ -167,6 +167,7 @@ class Dashboard:
     """The dashboard's data sets, read from a stored mart and nothing else.
 
     A selection's filters reach the Parquet scan. The current month is always the whole mart's.
+    ``for_many`` data sets, each cycle's latest row is set aside first, so that the mart isn't scanned for each.
     """
 
     DATA_SETS = (
@@ -181,15 +182,12 @@ class Dashboard:
         "segment_breakdown",
     )
 
-    def __init__(self, mart: DataFrame) -> None:
+    def __init__(self, mart: DataFrame, for_many: bool = False) -> None:
         self.mart = mart
         self.as_of: date | None = as_of_date(mart).first().as_of_date
-
-    @cached_property
-    def latest(self) -> DataFrame:
-        """Each cycle's latest row. It is on the cycle's last day or the mart's, so a filter finds it."""
-        reached = date_literal(self.as_of or date.max)
-        return self.mart.filter(f"date_day = least(cycle_end_date - 1, {reached})")
+        # A cycle's latest row is on its own last day or the mart's, so a filter finds it without a shuffle.
+        latest = mart.filter(f"date_day = least(cycle_end_date - 1, {date_literal(self.as_of or date.max)})")
+        self.latest = materialize(latest) if for_many else latest
 
     def filter_options(self) -> DataFrame:
         """The values that the filters offer."""

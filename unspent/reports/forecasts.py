@@ -110,17 +110,20 @@ def error_bands(student_cycles: DataFrame, params: Params) -> DataFrame:
 
 
 def waste_alerts(settled: DataFrame, params: Params) -> DataFrame:
-    """The cycles whose own pace, once it is trusted, has pointed to half their hours going unused.
+    """For each cycle, whether its own pace, once trusted, has pointed to half its hours going unused.
 
-    The alert dates from the first such day, and is ``still_at_risk`` if the latest day is one too.
+    ``alert_date`` is the first such day, or null. The cycle is ``still_at_risk`` if its latest day is one too.
     """
-    is_at_risk = f"day >= {params.pace_switch_day} AND 2 * total_cycle_days * {used_through('day')} <= bought * day"
-    watched = add_columns(settled.filter("hours_purchased > 0"), bought=to_hundredths("hours_purchased"))
-    flagged = add_columns(watched, risky_days=f"filter(sequence(first_day, last_day), day -> {is_at_risk})")
+    is_at_risk = f"2 * total_cycle_days * {used_through('day')} <= bought * day"
+    watched = add_columns(
+        settled.filter(f"hours_purchased > 0 AND last_day >= {params.pace_switch_day}"),
+        bought=to_hundredths("hours_purchased"),
+        trusted_days=f"sequence(greatest(first_day, {params.pace_switch_day}), last_day)",
+    )
     return project(
-        flagged.filter("size(risky_days) > 0"),
+        add_columns(watched, risky_days=f"filter(trusted_days, day -> {is_at_risk})"),
         *CYCLE_KEY,
-        alert_date="date_add(cycle_start_date, risky_days[0] - 1)",
-        hours_used=to_hours(used_through("risky_days[0]")),
-        still_at_risk="element_at(risky_days, -1) = last_day",
+        alert_date="date_add(cycle_start_date, array_min(risky_days) - 1)",
+        hours_used=to_hours("get(used_by_day, array_min(risky_days) - 1)"),
+        still_at_risk="array_contains(risky_days, last_day)",
     )

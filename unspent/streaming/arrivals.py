@@ -3,8 +3,9 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from unspent.operators.relational import estimated_bytes
+from unspent.operators.sizing import estimated_bytes
 from unspent.sources.raw import RawTables
 from unspent.sources.schemas import id_of, schema_of
 from unspent.sources.table import Table
@@ -29,6 +30,7 @@ def replay(raw: RawTables, table: str, folder: str, n_batches: int = REPLAY_BATC
         landing = Table.named(raw.spark, f"{table}_arrivals", folder)
         if not landing.exists():
             files_per_batch = estimated_bytes(rows) // (n_batches * BYTES_PER_FILE) + 1
-            landing.replace(rows.repartitionByRange(n_batches * files_per_batch, id_of(table)))
+            # The input partition breaks ties, so that even the copies of one record can fill several files.
+            landing.replace(rows.repartitionByRange(n_batches * files_per_batch, id_of(table), F.spark_partition_id()))
         rows, (source,) = landing.read(), landing.folders()
     return read_arrivals(raw.spark, table, source, math.ceil(len(rows.inputFiles()) / n_batches))

@@ -1,14 +1,17 @@
 """Streaming jobs on lessons alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.functions.columns import add_columns, project, summarise, total
 from unspent.functions.dates import date_of, month_of
 from unspent.functions.hours import HOURS
 from unspent.models.staging import lesson_deliveries
-from unspent.operators.relational import restricted, union_all
+from unspent.operators.membership import restricted
+from unspent.operators.relational import join_null_safe, union_all
 from unspent.sources.schemas import COLUMNS
-from unspent.streaming.job import StreamJob, add_to_totals, cached, first_deliveries, lacks
+from unspent.streaming.job import StreamJob, cached, first_deliveries, lacks
 
 _PROBLEM = """
     CASE WHEN student_id IS NULL THEN 'no_student'
@@ -17,6 +20,17 @@ _PROBLEM = """
 """
 
 
+def _new_totals(totals: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``n_lessons`` and ``hours_booked`` that the changed keys have once the changes are added."""
+    stored = project(totals, *key, stored_lessons="n_lessons", stored_hours="hours_booked")
+    return project(
+        join_null_safe(changes, stored, key, "left"),
+        *key,
+        n_lessons="n_lessons + coalesce(stored_lessons, 0)",
+        hours_booked=f"CAST(hours_booked + coalesce(stored_hours, 0) AS {HOURS})",
+    )
+
+
 class LessonIngest(StreamJob):
     """Stores each arriving lesson once: in the lesson table, or with its ``problem`` in the quarantine."""
 
@@ -64,7 +78,7 @@ class DailyBookings(StreamJob):
         )
         located = per_student.join(self.countries, "student_id", "left")
         changes = summarise(located, self.KEY, n_lessons="sum(n)", hours_booked=total("hours"))
-        add_to_totals(self.totals, changes, self.KEY, batch_id)
+        self.totals.upsert(_new_totals(self.totals.read(), changes, self.KEY), self.KEY, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -103,7 +117,9 @@ class CorrectedUsage(StreamJob):
         )
         moves = project(project(winners, "stack(2, -1, earlier, 1, now) AS (sign, version)"), "sign", "version.*")
         changes = self._monthly(moves.filter("is_deleted IS NOT TRUE"))
-        add_to_totals(self.totals, changes.filter("n_lessons <> 0 OR hours_booked <> 0"), self.KEY, batch_id)
+        changed = _new_totals(self.totals.read(), changes.filter("n_lessons <> 0 OR hours_booked <> 0"), self.KEY)
+        with cached(changed):
+            self.totals.upsert(changed.filter("n_lessons > 0"), self.KEY, replacing=changed, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -6,10 +6,10 @@ from unspent.functions.columns import project
 from unspent.models.graph import Models
 from unspent.models.mart import DAY_KEY, LATEST_DAY, daily_figures
 from unspent.models.usage import CYCLE_KEY, settle, with_historic_pace, without_usage
-from unspent.operators.relational import restricted
+from unspent.operators.membership import restricted
 from unspent.reports.forecasts import waste_alerts
 from unspent.streaming.events import LoggedBatch, Reach, as_events
-from unspent.streaming.job import StreamJob, cached, lacks
+from unspent.streaming.job import StreamJob, lacks
 
 
 class BreakageEstimates(StreamJob):
@@ -40,7 +40,7 @@ class BreakageEstimates(StreamJob):
         relevant = restricted(batch, self.estimates.read(), "student_id")
         events = LoggedBatch(self.log, relevant, batch_id, self.static.params)
         if lacks(self.usage, batch_id):
-            reach = Reach(events, self.static.raw["raw_payments"])
+            reach = Reach(events.new, events.all, self.static.raw["raw_payments"], self.static.params)
             self.usage.upsert(reach.cycles_among(reach.models.cycle_usage), CYCLE_KEY, batch_id=batch_id)
         if lacks(self.estimates, batch_id):
             changed = self._estimates(restricted(self.usage.read(), events.new, "student_id"))
@@ -64,7 +64,10 @@ class BreakageEstimates(StreamJob):
 
 
 class BreakageAlerts(StreamJob):
-    """Keeps an alert for each cycle on course to waste half its hours, withdrawing those that lessons disprove."""
+    """Keeps an alert for each cycle on course to waste half its hours.
+
+    An alert that late lessons disprove is withdrawn: its stored row gives way to one without a date.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, static: Models) -> None:
         super().__init__(spark, folder)
@@ -80,13 +83,12 @@ class BreakageAlerts(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.static.params)
         if lacks(self.alerts, batch_id):
-            reach = Reach(events, self.static.raw["raw_payments"])
-            judged = reach.cycles_among(reach.models.cycle_usage)
-            with cached(judged):
-                self.alerts.upsert(self._alerts(judged), CYCLE_KEY, replacing=judged, batch_id=batch_id)
+            reach = Reach(events.new, events.all, self.static.raw["raw_payments"], self.static.params)
+            judged = self._alerts(reach.cycles_among(reach.models.cycle_usage))
+            self.alerts.upsert(judged, CYCLE_KEY, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().filter("alert_date IS NOT NULL")
 
     def _alerts(self, usage: DataFrame) -> DataFrame:
         return waste_alerts(settle(usage, self.static.params), self.static.params)

@@ -4,16 +4,14 @@ Time is cut into *periods* of one cycle length. A batch touches few periods, eve
 records, so a job reads those periods of its history and leaves the rest on disk.
 """
 
-from collections.abc import Iterable
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import add_columns, project, summarise
 from unspent.functions.dates import date_of
 from unspent.models.graph import Models
-from unspent.operators.relational import restricted, union_all
+from unspent.operators.membership import restricted
+from unspent.operators.relational import materialize, union_all
 from unspent.params import Params
 from unspent.sources.table import Table
 from unspent.streaming.job import lacks
@@ -46,9 +44,20 @@ def period_of(time: str, params: Params) -> str:
     return f"CAST(floor(unix_date({date_of(time)}) / {params.cycle_days}) AS INT)"
 
 
-def near(periods: Iterable[int], before: int, after: int) -> Column:
-    """Whether a logged event lies close to any of the periods. Parquet's statistics skip the others."""
-    return F.col("period").isin(sorted({period + step for period in periods for step in range(-before, after + 1)}))
+def in_periods_of(events: DataFrame, others: DataFrame) -> DataFrame:
+    """The logged events whose ``period`` occurs in ``others``.
+
+    The periods are fetched, so that Parquet's statistics can skip the rest of the log. There are
+    about thirteen a year.
+    """
+    periods = summarise(others, [], periods="collect_set(period)").first().periods
+    return events.filter(F.col("period").isin(sorted(periods)))
+
+
+def around(events: DataFrame, before: int, after: int) -> DataFrame:
+    """The student of each event with every ``period`` near the event's, and the ``offset`` between the two."""
+    offsets = add_columns(events, offset=f"explode(sequence({-before}, {after}))")
+    return project(offsets, "student_id", "offset", period="period + offset")
 
 
 class LoggedBatch:
@@ -58,57 +67,31 @@ class LoggedBatch:
         if lacks(log, batch_id):
             tagged = add_columns(batch, period=period_of("at", params), batch_id=f"{batch_id}L")
             log.append(tagged.sortWithinPartitions("is_payment", "period"), batch_id=batch_id)
-        self.params = params
         self.new = log.last_written()
         self.all = log.read()
-        self.payment_periods, self.lesson_periods = summarise(
-            self.new,
-            [],
-            payments="collect_set(period) FILTER (WHERE is_payment)",
-            lessons="collect_set(period) FILTER (WHERE NOT is_payment)",
-        ).first()
 
 
 class Reach:
-    """The cycles that a batch may have changed, and the models that work them out again.
+    """The cycles that new events may have changed, and ``models`` whose figures are right for just those.
 
     A cycle's charges depend on the lessons in its own window and its predecessor's, all of which
-    lie at most one period from its start. A payment also renumbers the student's later cycles.
+    lie at most one period from its start. So a change reaches the student's cycles that start
+    within one period of it, and those need the ``logged`` lessons within two.
     """
 
-    def __init__(self, batch: LoggedBatch, raw_payments: DataFrame) -> None:
-        self._batch = batch
-        self._payments = restricted(raw_payments, batch.new, "student_id")
-
-    @cached_property
-    def models(self) -> Models:
-        """Models whose figures are right for the cycles within reach, though not for others."""
-        batch = self._batch
-        may_matter = near(batch.lesson_periods, before=2, after=2)
-        if batch.payment_periods:
-            may_matter |= F.col("period") >= min(batch.payment_periods) - 2
-        nearby = lessons_among(batch.all).filter(may_matter)
-        lessons = restricted(nearby, _widened(self._starts), "student_id", "period")
-        return Models({"raw_payments": self._payments, "raw_lessons": lessons}, batch.params)
+    def __init__(self, changes: DataFrame, logged: DataFrame, raw_payments: DataFrame, params: Params) -> None:
+        self._params = params
+        nearby = around(project(changes, "student_id", "period").distinct(), before=2, after=2)
+        self._periods = materialize(summarise(nearby, ["student_id", "period"], distance="min(abs(offset))"))
+
+        lessons = lessons_among(in_periods_of(logged, self._periods))
+        needed = {
+            "raw_payments": restricted(raw_payments, self._periods, "student_id"),
+            "raw_lessons": restricted(lessons, self._periods, "student_id", "period"),
+        }
+        self.models = Models(needed, params)
 
     def cycles_among(self, cycles: DataFrame) -> DataFrame:
         """The cycles within reach."""
-        started = add_columns(cycles, period=period_of("valid_from", self._batch.params))
-        return restricted(started, self._starts, "student_id", "period").drop("period")
-
-    @cached_property
-    def _starts(self) -> DataFrame:
-        """The students and periods in which cycles within reach can start."""
-        batch = self._batch
-        by_lessons = _widened(lessons_among(batch.new))
-        if not batch.payment_periods:
-            return by_lessons
-        paid = project(self._payments, "student_id", period=period_of("payment_ts", batch.params))
-        earliest = summarise(payments_among(batch.new), ["student_id"], first_new="min(period)")
-        by_payments = paid.distinct().join(earliest, "student_id").filter("period >= first_new - 1")
-        return by_lessons.unionByName(by_payments.drop("first_new"))
-
-
-def _widened(rows: DataFrame) -> DataFrame:
-    """The students and periods of the rows, and the periods next to those."""
-    return project(rows, "student_id", period="explode(sequence(period - 1, period + 1))")
+        started = add_columns(cycles, period=period_of("valid_from", self._params))
+        return started.join(self._periods.filter("distance <= 1"), ["student_id", "period"], "left_semi").drop("period")

@@ -7,16 +7,14 @@ No job sets a watermark: records arrive weeks late, and billing must not drop an
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from unspent.functions.columns import add_columns, project, summarise
-from unspent.functions.hours import HOURS
-from unspent.operators.relational import join_null_safe
+from unspent.functions.columns import add_columns, summarise
 from unspent.sources.table import Table
 
 # State has an entry for every id ever seen, so it belongs on disk, with only its changes uploaded.
@@ -90,19 +88,6 @@ def lacks(table: Table, batch_id: int) -> bool:
     return table.properties.get("batch_id", -1) < batch_id
 
 
-def add_to_totals(totals: Table, changes: DataFrame, key: Sequence[str], batch_id: int) -> None:
-    """Add to the stored ``n_lessons`` and ``hours_booked`` of each key, and remove keys left without lessons."""
-    stored = project(totals.read(), *key, stored_lessons="n_lessons", stored_hours="hours_booked")
-    added = project(
-        join_null_safe(changes, stored, key, "left"),
-        *key,
-        n_lessons="n_lessons + coalesce(stored_lessons, 0)",
-        hours_booked=f"CAST(hours_booked + coalesce(stored_hours, 0) AS {HOURS})",
-    )
-    with cached(added):
-        totals.upsert(added.filter("n_lessons > 0"), key, replacing=added, batch_id=batch_id)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep rows that several writes of one batch read. A lost copy is computed again."""

@@ -9,9 +9,10 @@ from unspent.models.ledger import LESSON_COLUMNS, lesson_timeline
 from unspent.models.staging import lesson_deliveries, payment_deliveries
 from unspent.models.students import LATEST_CYCLE_END, student_status
 from unspent.models.usage import CYCLE_KEY
+from unspent.operators.membership import restricted
 from unspent.operators.relational import union_all
 from unspent.params import Params
-from unspent.streaming.events import LoggedBatch, Reach, lessons_among, near, payments_among, period_of
+from unspent.streaming.events import LoggedBatch, Reach, around, in_periods_of, lessons_among, payments_among, period_of
 from unspent.streaming.job import StreamJob, first_deliveries, lacks
 
 
@@ -74,9 +75,9 @@ class CycleMatches(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.params)
         if lacks(self.pairs, batch_id):
-            payers = events.all.filter(near(events.lesson_periods, before=1, after=0))
+            payers = in_periods_of(events.all, around(lessons_among(events.new), before=1, after=0))
             earlier = events.all.filter(f"batch_id < {batch_id}")
-            waiting = earlier.filter(near(events.payment_periods, before=0, after=1))
+            waiting = in_periods_of(earlier, around(payments_among(events.new), before=0, after=1))
             completed = self._pairs(events.new, payers).union(self._pairs(waiting, events.new))
             self.pairs.append(completed, batch_id=batch_id)
 
@@ -120,7 +121,8 @@ class CycleBalances(StreamJob):
         events = LoggedBatch(self.log, batch, batch_id, self.params)
         if not lacks(self.balances, batch_id):
             return
-        reach = Reach(events, payments_among(events.all))
+        changes = union_all([events.new, self._renumbered(events)])
+        reach = Reach(changes, events.all, payments_among(events.all), self.params)
         cycles = summarise(
             union_all([reach.models.usable_cycles, project(reach.models.charges, *CYCLE_KEY, "charged")]),
             CYCLE_KEY,
@@ -141,3 +143,11 @@ class CycleBalances(StreamJob):
 
     def result(self) -> DataFrame:
         return self.balances.read()
+
+    @staticmethod
+    def _renumbered(events: LoggedBatch) -> DataFrame:
+        """The students and periods of the cycles whose rank a new payment may shift: all from its own period on."""
+        new_payments = payments_among(events.new)
+        paid = project(restricted(payments_among(events.all), new_payments, "student_id"), "student_id", "period")
+        earliest = summarise(new_payments, ["student_id"], first_new="min(period)")
+        return paid.distinct().join(earliest, "student_id").filter("period >= first_new")
