@@ -59,29 +59,29 @@ def parsed(spark, table: str, texts: list[str]):
 
 
 @pytest.fixture(scope="module")
-def verdicts(spark):
+def outcomes(spark):
     misfits = [line_with(column, text) for column, texts in MISFITS.items() for text in texts]
     return {row.line_text: row for row in parsed(spark, "raw_payments", [*LOADED, *MISSHAPEN, *misfits]).collect()}
 
 
-def test_headers_and_empty_lines_are_skipped(verdicts):
-    assert not {"the header", ""} & set(verdicts)
+def test_headers_and_empty_lines_are_skipped(outcomes):
+    assert not {"the header", ""} & set(outcomes)
 
 
 @pytest.mark.parametrize("line", LOADED)
-def test_well_formed_line_loads_exactly(verdicts, line):
-    assert tuple(verdicts[line])[4:] == (*LOADED[line], None, None)
+def test_well_formed_line_loads_exactly(outcomes, line):
+    assert tuple(outcomes[line])[4:] == (*LOADED[line], None, None)
 
 
 @pytest.mark.parametrize("line", MISSHAPEN)
-def test_misshapen_line_is_rejected(verdicts, line):
-    assert (verdicts[line].reason, verdicts[line].bad_column) == ("shape", None)
+def test_misshapen_line_is_rejected(outcomes, line):
+    assert (outcomes[line].reason, outcomes[line].bad_column) == ("shape", None)
 
 
 @pytest.mark.parametrize(("column", "text"), [(column, text) for column, texts in MISFITS.items() for text in texts])
-def test_leftmost_value_that_does_not_fit_is_named(verdicts, column, text):
-    verdict = verdicts[line_with(column, text)]
-    assert (verdict.reason, verdict.bad_column) == ("value", column)
+def test_leftmost_value_that_does_not_fit_is_named(outcomes, column, text):
+    outcome = outcomes[line_with(column, text)]
+    assert (outcome.reason, outcome.bad_column) == ("value", column)
 
 
 def test_any_text_survives_a_round_trip(spark):

@@ -8,11 +8,13 @@ from tests.support.compare import assert_same_rows, defined
 from tests.support.faults import stop_after_next_write, stop_before_next_write
 from tests.support.tables import as_arrow, models_of, values
 from unspent.models.graph import Models
-from unspent.params import DEFAULTS
-from unspent.streaming.arrivals import read_arrivals
+from unspent.params import DEFAULTS, Params
+from unspent.sources.raw import RawTables
+from unspent.streaming.arrivals import read_arrivals, replay
 from unspent.streaming.bookings import CorrectedUsage, DailyBookings, LessonIngest
 from unspent.streaming.breakage import BreakageAlerts, BreakageEstimates
 from unspent.streaming.events import as_events
+from unspent.streaming.job import STATE_SETTINGS
 from unspent.streaming.payments import CycleBalances, CycleMatches, StudentStatus
 
 pytestmark = pytest.mark.side_by_side
@@ -109,3 +111,40 @@ def test_a_late_booking_withdraws_an_alert(spark, tmp_path):
     alerts = job.catch_up(landing.deliver("raw_lessons", [(1, 1, "2026-01-20", 6)]).stream())
     assert values(alerts, "day(alert_date)", "hours_used", "still_at_risk") == [(15, 0, False)]
     assert job.catch_up(landing.deliver("raw_lessons", [(2, 1, "2026-01-03", 3)]).stream()).isEmpty()
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    session = spark.newSession()
+    landing = Landing(session, tmp_path, LESSONS).deliver("raw_lessons", [(1, 1, "2026-01-20", 6)])
+    LessonIngest(session, tmp_path / "job").catch_up(landing.stream())
+    assert list(tmp_path.rglob("*.changelog"))
+    assert all(session.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_tables_that_are_ahead_of_the_checkpoint_stop_the_job(spark, tmp_path):
+    landing = Landing(spark, tmp_path, LESSONS).deliver("raw_lessons", [(1, 1, "2026-01-20", 6)])
+    job = LessonIngest(spark, tmp_path / "job")
+    job.lessons.replace(spark.range(1), batch_id=5)
+    with pytest.raises(StreamingQueryException, match="checkpoint lost"):
+        job.catch_up(landing.stream())
+
+
+def test_a_job_is_not_resumed_with_other_parameters(spark, tmp_path):
+    landing = Landing(spark, tmp_path, BOTH).deliver("raw_lessons", [(1, 1, "2026-01-20", 6)])
+    CycleMatches(spark, tmp_path / "job", DEFAULTS).catch_up(landing.stream())
+    landing.deliver("raw_payments", [(1, 1, "2026-01-01", 8, 10)])
+    with pytest.raises(StreamingQueryException, match="other parameters"):
+        CycleMatches(spark, tmp_path / "job", Params(cycle_days=30)).catch_up(landing.stream())
+
+
+@pytest.mark.parametrize("is_folder", [False, True])
+def test_a_table_is_replayed_whole_in_three_batches(spark, awkward, awkward_dir, tmp_path, is_folder):
+    (tmp_path / "raw_lessons.parquet").mkdir()
+    for part in range(6):
+        rows = as_arrow("raw_lessons", awkward["raw_lessons"][part::6])
+        pq.write_table(rows, tmp_path / "raw_lessons.parquet" / f"{part}.parquet")
+    raw, job = RawTables(spark, tmp_path if is_folder else awkward_dir), LessonIngest(spark, tmp_path / "job")
+    stored = job.catch_up(replay(raw, "raw_lessons", job.folder))
+    assert_same_rows(stored, defined("stream_lesson_ingest", awkward_dir))
+    assert job.lessons.properties["batch_id"] == 2
+    assert (tmp_path / "job" / "raw_lessons_arrivals").exists() != is_folder

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.tables import values
 from unspent.operators.relational import materialize, small_frame
-from unspent.sources import files, table as table_module
+from unspent.sources import files
 from unspent.sources.table import Table
 
 
@@ -57,7 +57,7 @@ def test_upserts_by_different_keys_apply_in_order(table, rows):
 
 
 def test_many_upserts_are_compacted_without_losing_properties(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPSERTS", 2)
+    monkeypatch.setattr("unspent.sources.table.MAX_UPSERTS", 2)
     table.replace(rows((0, 0, "kept")), origin="first")
     for n in range(3):
         table.upsert(rows((1, n, "changing")), ["owner"], last=n)
@@ -71,6 +71,16 @@ def test_a_companion_outlives_compaction_but_not_replacement(table, rows):
     assert not table.replace(rows()).companion("log").exists()
 
 
+def test_the_latest_of_any_number_of_notes_is_found_and_none_is_overwritten(spark, tmp_path):
+    notes = files.VersionNotes(spark, str(tmp_path))
+    assert notes.latest() is None
+    for number in range(1, 20):
+        notes.add(number, {"says": number})
+        assert (notes.count(), notes.latest()) == (number, {"says": number})
+    with pytest.raises(FileExistsError):
+        notes.add(19, {"says": "a second writer"})
+
+
 def test_rows_with_other_columns_are_refused(table, rows):
     with pytest.raises(ValueError, match="holds struct"):
         table.create("owner bigint, part int, text string").append(rows())

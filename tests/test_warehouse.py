@@ -120,6 +120,9 @@ def test_command_line_goes_from_csv_files_to_the_dashboard(spark, tmp_path):
     assert main(["build", folder, folder, "--as-of", "2026-01-10"]) == 0
     assert main(["advance", folder, folder, "--to", "2026-02-01"]) == 0
     assert main(["dashboard", folder]) == 0
+    assert main(["show", folder, "segment_breakdown", "--month", "2026-01-01", "--plan-sizes", "8"]) == 0
+    assert main(["fill-month-ends", folder, folder, "--since", "2025-12-01", "--as-of", "2026-02-01"]) == 0
+    assert values(Table.named(spark, "month_end_breakage", folder).read(), "actual_breakage_usd") == [(0,), (20,)]
     quarantine = Table.named(spark, "quarantined_lines", folder).read()
     assert values(quarantine, "line_no", "bad_column") == [(3, "payment_ts")]
     kpis = Table.named(spark, "overview_kpis", folder).read()

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ from unspent.plans.mart_upkeep import StoredMart
 from unspent.plans.warehouse import MART, MODELS, VIEWS, WarehouseBuild, refresh_dashboard
 from unspent.quality.queries import data_test_suite
 from unspent.quality.suite import check_models
+from unspent.reports.dashboard import Dashboard
+from unspent.reports.selection import Selection
 from unspent.session import get_spark
 from unspent.sources.csv_export import read_export
 from unspent.sources.database import Database
@@ -67,6 +70,14 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show one of the dashboard's data sets for a selection, straight from the stored mart."""
+    selection = Selection(**{field.name: getattr(args, field.name) for field in fields(Selection)})
+    data_set = getattr(Dashboard(Table.named(spark, MART, args.output).read()), args.data_set)
+    data_set(selection).show(SHOWN_ROWS)
+    return 0
+
+
 def advance(spark: SparkSession, args: argparse.Namespace) -> int:
     """Move the stored mart forward to a later date."""
     _stored_mart(spark, args).advance(args.to)
@@ -134,6 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--resume", action="store_true", help="keep the tables that an identical run finished")
     command(check, "input", with_params=True)
     command(dashboard, "output")
+    options = command(show, "output")
+    options.add_argument("data_set", choices=Dashboard.SELECTABLE)
+    for name in ("--month", "--cohort-week"):
+        options.add_argument(name, type=date.fromisoformat, metavar="DATE", help="any day of it")
+    for name in ("--countries", "--personas", "--channels"):
+        options.add_argument(name, nargs="+", default=())
+    options.add_argument("--plan-sizes", type=float, nargs="+", default=(), metavar="HOURS")
     command(advance, "input", "output").add_argument("--to", type=date.fromisoformat, required=True, metavar="DATE")
     command(apply_updates, "input", "output").add_argument("--updates", help="folder of the feeds, if not the input")
     options = command(fill_month_ends, "input", "output", with_params=True)

@@ -2,8 +2,8 @@
 
 Each account gets a few *signals*, all 0 or small for an ordinary student. A signal's *surprise* is
 the negative decimal logarithm of the share of accounts whose signal is about as high or higher, so
-3 means one in a thousand. The score is the sum of the surprises. It needs no labels, assumes no
-distribution and can be explained signal by signal.
+3 means one in a thousand. The score is the root of the summed squared surprises, so one extreme
+signal outweighs several mild ones. It needs no labels and can be explained signal by signal.
 """
 
 from pyspark.sql import DataFrame
@@ -33,8 +33,8 @@ SIGNALS = {
 # Signals are compared in this many steps per doubling, which bounds the histogram at any size.
 STEPS_PER_DOUBLING = 8
 
-# An account this surprising on a single signal, one in two hundred, is worth a look.
-REVIEW_SURPRISE = 2.3
+# An account is worth a look from the score that a single signal gives to one in 250.
+REVIEW_SCORE = 2.4
 
 
 def _paying(models: Models) -> DataFrame:
@@ -102,10 +102,10 @@ def score_accounts(models: Models) -> DataFrame:
     scores = summarise(
         readings.join(F.broadcast(surprises), ["signal", "step"]),
         ["student_id"],
-        anomaly_score="sum(surprise)",
+        anomaly_score="sqrt(sum(surprise * surprise))",
         top="max(struct(surprise, signal))",
     )
     explained = add_columns(
-        scores, main_reason="IF(top.surprise > 0, top.signal, NULL)", needs_review=f"top.surprise >= {REVIEW_SURPRISE}"
+        scores, main_reason="IF(top.surprise > 0, top.signal, NULL)", needs_review=f"anomaly_score >= {REVIEW_SCORE}"
     )
     return explained.drop("top").join(accounts, "student_id")

@@ -6,7 +6,7 @@ from typing import Generic, TypeVar
 from pyspark.ml import Model
 from pyspark.sql import SparkSession
 
-from unspent.sources.files import Location, scratch_folder
+from unspent.sources.files import VersionNotes, scratch_folder
 
 Fitted = TypeVar("Fitted", bound=Model)
 
@@ -18,20 +18,15 @@ class ModelStore(Generic[Fitted]):
         self.spark = spark
         self.kind = kind
         self.path = f"{folder or scratch_folder(spark, 'model')}/{name}"
+        self._notes = VersionNotes(spark, self.path)
 
     def save(self, model: Fitted) -> None:
         """Make ``model`` the latest fit. Earlier ones stay."""
         folder = f"fit-{uuid.uuid4().hex}"
         model.write().session(self.spark).save(f"{self.path}/{folder}")
-        Location(self.spark, f"{self.path}/_versions/{len(self._notes()) + 1:012d}.txt").create_text(folder)
+        self._notes.add(self._notes.count() + 1, {"folder": folder})
 
     def load(self) -> Fitted | None:
         """The latest fit, if there is any."""
-        notes = self._notes()
-        if not notes:
-            return None
-        folder = Location(self.spark, f"{self.path}/_versions/{notes[-1]}").read_text()
-        return self.kind.read().session(self.spark).load(f"{self.path}/{folder}")
-
-    def _notes(self) -> list[str]:
-        return [name for name in Location(self.spark, f"{self.path}/_versions").names() if name.endswith(".txt")]
+        note = self._notes.latest()
+        return self.kind.read().session(self.spark).load(f"{self.path}/{note['folder']}") if note else None

@@ -26,7 +26,7 @@ class Models:
     """The models over one set of raw tables, as lazy DataFrames.
 
     Each is declared on first use, so a report opens only the tables and plans only the steps that
-    it needs. Without hot keys the whole way to the mart shuffles each raw table once, by student.
+    it needs. Without hot keys the whole way to the mart shuffles only raw rows, by student.
     """
 
     def __init__(self, raw: Tables, params: Params = DEFAULTS) -> None:

@@ -12,7 +12,10 @@ SMALL_BYTES = 10 * 2**20
 HOT_ROWS_SETTING = "spark.unspent.minHotRows"
 MIN_HOT_ROWS = 250_000
 
-# An input with fewer bytes than that many rows of this width is not worth sampling.
+# A key within one core's share of the rows delays nothing, and is left whole up to this multiple of the minimum.
+TOLERATED_MULTIPLE = 4
+
+# An input with fewer bytes than the minimum of rows at this width is not worth sampling.
 ROW_BYTES = 32
 
 SLICES_PER_PARTITION = 16
@@ -62,7 +65,8 @@ class SkewProbe:
         min_hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
         if estimated_bytes(rows) <= min_hot_rows * ROW_BYTES or (n_rows := rows.count()) < min_hot_rows:
             return None
-        hot_rows = max(min_hot_rows, n_rows // shuffle_partitions(spark))
+        tolerated = min(n_rows // spark.sparkContext.defaultParallelism, TOLERATED_MULTIPLE * min_hot_rows)
+        hot_rows = max(min_hot_rows, tolerated, n_rows // shuffle_partitions(spark))
         slice_rows = max(hot_rows // SLICES_PER_PARTITION, 1)
         rate = min(max(SAMPLES_PER_SLICE / slice_rows, MIN_SAMPLE / n_rows), 1.0)
         return cls(rows.sample(rate, seed=0), round(hot_rows * rate), round(slice_rows * rate), slice_rows)

@@ -142,18 +142,24 @@ class ModelReport:
 def check_model(name: str, rows: DataFrame, students: DataFrame) -> ModelReport:
     """Run all tests declared on a model as one job, whatever any of them finds."""
     tests = DECLARED[name]
-    broken = {f"{rule.name} {rule.column}": f"count_if(NOT ({rule.holds}))" for rule in tests.row_rules}
-    counts = [summarise(rows, [], row_count="count(*)", **broken)]
+    rules = ", ".join(_outcome(rule.name, rule.column, f"count_if(NOT ({rule.holds}))") for rule in tests.row_rules)
+    summaries = [summarise(rows, [], row_count="count(*)", outcomes=f"array({rules})")]
     for test in tests.occurrences:
-        counts.append(summarise(test.failing(rows), [], **{f"{test.name} {','.join(test.columns)}": "count(*)"}))
+        outcome = _outcome(test.name, ",".join(test.columns), "count(*)")
+        summaries.append(summarise(test.failing(rows), [], outcomes=f"array({outcome})"))
     if tests.refers_to_students:
-        unknown = checks.orphans(rows, "student_id", students)
-        counts.append(summarise(unknown, [], **{"relationships student_id": total("n_rows")}))
+        outcome = _outcome("relationships", "student_id", total("n_rows"))
+        summaries.append(summarise(checks.orphans(rows, "student_id", students), [], outcomes=f"array({outcome})"))
 
-    # Each count is a single row, with one column per test, labelled with the test's name and column.
-    found = {label: n for row in union_all(counts).collect() for label, n in row.asDict().items() if n is not None}
-    row_count = found.pop("row_count")
-    return ModelReport(row_count, tuple(Outcome(*label.split(), failures) for label, failures in found.items()))
+    found = union_all(summaries).collect()
+    return ModelReport(
+        row_count=next(summary.row_count for summary in found if summary.row_count is not None),
+        outcomes=tuple(Outcome(*outcome) for summary in found for outcome in summary.outcomes),
+    )
+
+
+def _outcome(test_name: str, column_name: str, failures: str) -> str:
+    return f"struct('{test_name}', '{column_name}', {failures})"
 
 
 @dataclass(frozen=True)

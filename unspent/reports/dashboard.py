@@ -70,7 +70,7 @@ def available_months(latest: DataFrame) -> DataFrame:
 def cohort_weeks(latest: DataFrame) -> DataFrame:
     """The weeks in which cycles start, with how many do."""
     weeks = summarise(latest, [COHORT_WEEK], n_cycles="count(*)")
-    return project(weeks, "cohort_week", "CAST(cohort_week AS STRING) AS week_label", "n_cycles")
+    return project(weeks, "cohort_week", "CAST(cohort_week AS STRING) AS week_label", "n_cycles").orderBy("cohort_week")
 
 
 def snapshot_of(latest: DataFrame) -> DataFrame:
@@ -139,7 +139,8 @@ def cohort_evolution(days: DataFrame) -> DataFrame:
         avg_actual_breakage_usd="avg(actual_breakage_usd)",
         n_cycles="count(*)",
     )
-    return add_columns(curves, cohort_size="max(n_cycles) OVER (PARTITION BY cohort_week)")
+    sized = add_columns(curves, cohort_size="max(n_cycles) OVER (PARTITION BY cohort_week)")
+    return sized.orderBy("cohort_week", "days_elapsed_in_cycle")
 
 
 def segment_breakdown(snapshot: DataFrame) -> DataFrame:
@@ -170,10 +171,7 @@ class Dashboard:
     ``for_many`` data sets, each cycle's latest row is set aside first, so that the mart isn't scanned for each.
     """
 
-    DATA_SETS = (
-        "filter_options",
-        "available_months",
-        "cohort_weeks",
+    SELECTABLE = (
         "latest_snapshot",
         "overview_kpis",
         "overview_benchmarks",
@@ -181,6 +179,7 @@ class Dashboard:
         "cohort_evolution",
         "segment_breakdown",
     )
+    DATA_SETS = ("filter_options", "available_months", "cohort_weeks", *SELECTABLE)
 
     def __init__(self, mart: DataFrame, for_many: bool = False) -> None:
         self.mart = mart

@@ -95,6 +95,13 @@ def saved_view_cohorts(spark: SparkSession, data_dir: str, params: Params = DEFA
     return views.view_cohorts(daily_figures(viewed, EVERY_DAY, params), saved)
 
 
+def saved_view_trends(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Compute the monthly trend of every saved dashboard view. The current month is the unfiltered mart's."""
+    models = Models.read(spark, data_dir, params)
+    reached = dashboard.as_of_date(models.roster).first().as_of_date or params.as_of
+    return views.view_trends(dashboard.snapshot_of(models.latest_days), models.raw["dashboard_views"], reached)
+
+
 def breakage_segment_cube(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output: str | None = None
 ) -> DataFrame:

@@ -4,12 +4,14 @@ Cycles are first added up into *cells*, one per period and combination of the fo
 Selections and subtotals then work on the cells, so no cycle is ever repeated for each of them.
 """
 
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from unspent.functions.columns import add_columns, named_columns, project, summarise, total
-from unspent.functions.dates import monday_of, month_of
+from unspent.functions.dates import date_literal, monday_of, month_of
+from unspent.operators.relational import join_null_safe
 from unspent.reports.dashboard import COHORT_WEEK, KPIS
 from unspent.reports.selection import FILTERED_COLUMNS
 
@@ -70,3 +72,24 @@ def segment_cube(snapshot: DataFrame) -> DataFrame:
     grouped = _monthly_cells(snapshot).groupingSets(subsets, "cycle_end_month", *_SEGMENT)
     cube = grouped.agg(*named_columns(rolled_up="CAST(grouping_id() AS INT)", **_KPIS_OF_CELLS))
     return project(cube, "cycle_end_month", "rolled_up", *_SEGMENT, *KPIS)
+
+
+def view_trends(snapshot: DataFrame, views: DataFrame, as_of: date) -> DataFrame:
+    """Each saved view's cycles and breakage dollars in every month through that of ``as_of``.
+
+    A trend has no month to join on, so each combination of a view's choices is looked up in the cube.
+    """
+    current_month = month_of(date_literal(as_of))
+    bits = (f"IF(array_size({chosen}) > 0, 0, {2**bit})" for bit, chosen in enumerate(reversed(FILTERED_COLUMNS)))
+    choices = add_columns(views, rolled_up=" + ".join(bits))
+    for chosen, column in FILTERED_COLUMNS.items():
+        values = f"IF(array_size({chosen}) > 0, array_distinct(array_compact({chosen})), array(NULL))"
+        choices = add_columns(choices, **{column: f"explode({values})"})
+    cube = segment_cube(snapshot.filter(f"cycle_end_month <= {current_month}"))
+    trends = summarise(
+        join_null_safe(cube, choices, ["rolled_up", *_SEGMENT], "inner"),
+        ["view_id", "cycle_end_month AS breakage_month"],
+        n_cycles="sum(n_cycles)",
+        total_breakage_usd="sum(total_breakage_usd)",
+    )
+    return add_columns(trends, is_current_month=f"breakage_month = {current_month}")

@@ -8,7 +8,7 @@ schema is turned into patterns that each line and field has to match before it i
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.functions.columns import add_columns, project, summarise
-from unspent.operators.relational import union_all
+from unspent.operators.relational import materialize, union_all
 from unspent.sources.files import Location
 from unspent.sources.schemas import COLUMNS, RAW_TABLES
 
@@ -27,7 +27,7 @@ _NOTATIONS = {
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files in a folder, in the columns of ``export_lines``.
+    """The lines of the CSV files in a folder, set aside in the columns of ``export_lines``.
 
     Each raw table is the file ``<table>.csv`` or a folder ``<table>`` of files. Large files are read
     in parallel pieces, and a line's number is its place in its piece plus the lines of earlier ones.
@@ -49,13 +49,14 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         last_id="sum(n_lines) OVER (ORDER BY file_name, piece)",
         last_no="sum(n_lines) OVER (PARTITION BY file_name ORDER BY piece)",
     )
-    return project(
+    numbered = project(
         lines.join(pieces, ["file_name", "piece"]),
         "last_id - (last_serial - serial) AS line_id",
         "file_name",
         "CAST(last_no - (last_serial - serial) AS INT) AS line_no",
         "line_text",
     )
+    return materialize(numbered)
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:

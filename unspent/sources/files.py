@@ -1,7 +1,10 @@
 """Small files and scratch folders on any file system that Spark can reach."""
 
+import json
 import tempfile
 import uuid
+from bisect import bisect_left
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +61,33 @@ class Location:
         self._files.deleteOnExit(self._path)
 
 
+class VersionNotes:
+    """JSON notes numbered from 1 in a folder's ``_versions``. The latest says what is current in the folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def count(self) -> int:
+        """How many notes there are. A stream leaves very many, so they are searched by halving, not listed."""
+        present, absent = 0, 1
+        while self._note(absent).exists():
+            present, absent = absent, 2 * absent
+        return present + bisect_left(range(present + 1, absent), True, key=lambda n: not self._note(n).exists())
+
+    def latest(self) -> dict[str, Any] | None:
+        """The last note, if there is any."""
+        count = self.count()
+        return json.loads(self._note(count).read_text()) if count else None
+
+    def add(self, number: int, note: dict[str, Any]) -> None:
+        """Write the next note. If another writer has taken its ``number``, that is an error."""
+        self._note(number).create_text(json.dumps(note))
+
+    def _note(self, number: int) -> Location:
+        return Location(self._spark, f"{self._folder}/_versions/{number:012d}.json")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     master = spark.sparkContext.master

@@ -8,7 +8,6 @@ new one. An upsert writes only the changed rows; reading hides the rows they rep
 A table has one writer at a time. Nothing is ever deleted: see ``Table.unused_folders``.
 """
 
-import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -19,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from unspent.functions.columns import add_columns, project
 from unspent.operators.relational import join_null_safe, small_frame, union_all
-from unspent.sources.files import Location, scratch_folder
+from unspent.sources.files import Location, VersionNotes, scratch_folder
 
-# Reading slows down with every upsert, so the table is rewritten in one piece after this many.
+# Every write slows reading a little, an upsert more than an append. After this many, the table is rewritten.
 MAX_UPSERTS = 32
+MAX_WRITES = 1000
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,10 @@ class _Version:
     parts: list[_Part] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        return [folder for part in self.parts for folder in part.folders]
+
 
 class Table:
     """A stored table. The ``properties`` given to a write are recorded together with its rows."""
@@ -51,6 +55,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._notes = VersionNotes(spark, self.path)
 
     @classmethod
     def named(cls, spark: SparkSession, name: str, folder: str | None = None) -> "Table":
@@ -64,7 +69,7 @@ class Table:
     @property
     def version(self) -> int:
         """How many writes have been completed."""
-        return self._latest().number
+        return self._notes.count()
 
     @property
     def properties(self) -> dict[str, Any]:
@@ -76,7 +81,7 @@ class Table:
         version = self._existing()
         keys = sorted({tuple(part.key) for part in version.parts if part.key})
         if not keys:
-            return self._scan(version, [folder for part in version.parts for folder in part.folders])
+            return self._scan(version, version.folders)
         numbered = list(enumerate(version.parts))
         rows = union_all(add_columns(self._scan(version, part.folders), _part=str(n)) for n, part in numbered)
         for key in keys:
@@ -111,10 +116,9 @@ class Table:
 
     def append(self, rows: DataFrame, **properties: Any) -> "Table":
         """Add rows, creating the table if necessary."""
-        version = self._latest()
-        if not version.number:
+        if not self.exists():
             return self.replace(rows, **properties)
-        self._require_same_columns(version, rows)
+        version = self._ready_for(rows)
         *earlier, last = version.parts
         extended = _Part([*last.folders, self.stage(rows)], last.key, last.replaces)
         return self._publish_after(version, [*earlier, extended], properties)
@@ -127,12 +131,9 @@ class Table:
         With ``replacing``, its keys are the ones that go, whether or not ``rows`` has successors for
         them. It must then cover every key of ``rows`` that is already stored.
         """
-        version = self._latest()
-        if not version.number:
+        if not self.exists():
             return self.replace(rows, **properties)
-        self._require_same_columns(version, rows)
-        if len(version.parts) > MAX_UPSERTS:
-            version = self.compact()._latest()
+        version = self._ready_for(rows)
         folder = self.stage(rows)
         replaces = folder if replacing is None else self.stage(project(replacing, *key))
         return self._publish_after(version, [*version.parts, _Part([folder], list(key), replaces)], properties)
@@ -146,9 +147,8 @@ class Table:
         return Table(self.spark, f"{self.path}/{name}-{self._existing().origin}")
 
     def folders(self) -> list[str]:
-        """The folders holding the rows. Other tools can read them as plain Parquet if there was no upsert since
-        the last ``replace`` or ``compact``."""
-        return [f"{self.path}/{folder}" for part in self._existing().parts for folder in part.folders]
+        """The folders holding the rows. Unless upserts have superseded some, any Parquet reader can use them."""
+        return [f"{self.path}/{folder}" for folder in self._existing().folders]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, for a retention job to clear away."""
@@ -157,10 +157,9 @@ class Table:
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
 
     def _latest(self) -> _Version:
-        notes = [name for name in Location(self.spark, f"{self.path}/_versions").names() if name.endswith(".json")]
-        if not notes:
+        note = self._notes.latest()
+        if note is None:
             return _Version()
-        note = json.loads(Location(self.spark, f"{self.path}/_versions/{notes[-1]}").read_text())
         return _Version(**{**note, "parts": [_Part(**part) for part in note["parts"]]})
 
     def _existing(self) -> _Version:
@@ -175,16 +174,19 @@ class Table:
             return small_frame(self.spark, [], schema.toDDL())
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _require_same_columns(self, version: _Version, rows: DataFrame) -> None:
+    def _ready_for(self, rows: DataFrame) -> _Version:
+        """The version to add ``rows`` to, compacted if that is due."""
+        version = self._existing()
         stored = StructType.fromJson(version.schema)
         if {column.name: column.dataType.simpleString() for column in stored} != dict(rows.dtypes):
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+        is_due = len(version.parts) > MAX_UPSERTS or len(version.folders) > MAX_WRITES
+        return self.compact()._existing() if is_due else version
 
     def _publish_after(self, version: _Version, parts: list[_Part], properties: dict[str, Any]) -> "Table":
         merged = version.properties | properties
         return self._publish(_Version(version.number + 1, version.origin, version.schema, parts, merged))
 
     def _publish(self, version: _Version) -> "Table":
-        note = Location(self.spark, f"{self.path}/_versions/{version.number:012d}.json")
-        note.create_text(json.dumps(asdict(version)))
+        self._notes.add(version.number, asdict(version))
         return self

@@ -64,9 +64,11 @@ class LoggedBatch:
     """A batch of events, added to ``log`` unless it is there: its ``new`` events and ``all`` so far."""
 
     def __init__(self, log: Table, batch: DataFrame, batch_id: int, params: Params) -> None:
+        if log.properties.get("params", params.as_text()) != params.as_text():
+            raise ValueError(f"{log.path} was begun with other parameters: {log.properties['params']}")
         if lacks(log, batch_id):
             tagged = add_columns(batch, period=period_of("at", params), batch_id=f"{batch_id}L")
-            log.append(tagged.sortWithinPartitions("is_payment", "period"), batch_id=batch_id)
+            log.append(tagged.sortWithinPartitions("is_payment", "period"), batch_id=batch_id, params=params.as_text())
         self.new = log.last_written()
         self.all = log.read()
 

@@ -85,7 +85,10 @@ def first_deliveries(arrivals: DataFrame) -> DataFrame:
 
 def lacks(table: Table, batch_id: int) -> bool:
     """Whether the table has yet to be written with ``batch_id=batch_id``."""
-    return table.properties.get("batch_id", -1) < batch_id
+    reached = table.properties.get("batch_id", -1)
+    if reached > batch_id:
+        raise RuntimeError(f"{table.path} is at batch {reached} but the stream at {batch_id}: was its checkpoint lost?")
+    return reached < batch_id
 
 
 @contextmanager
