@@ -86,6 +86,8 @@ def test_job_loses_and_doubles_nothing_across_a_crash(spark, awkward, awkward_di
     stop(getattr(crashing, table))
     with pytest.raises(StreamingQueryException, match="Stopped"):
         crashing.catch_up(landing.stream())
+    # Maintenance while the job is down must not confuse it about which rows are new.
+    getattr(crashing, "log", getattr(crashing, table)).compact()
     assert_same_rows(restarted_with_third(2).catch_up(landing.stream()), defined(name, awkward_dir))
 
 

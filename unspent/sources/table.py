@@ -94,7 +94,7 @@ class Table:
         return rows.drop("_part")
 
     def last_written(self) -> DataFrame:
-        """The rows that the latest write added."""
+        """The rows that the latest write added; after a compaction, all of them."""
         version = self._existing()
         return self._scan(version, version.parts[-1].folders[-1:])
 

@@ -69,7 +69,7 @@ class LoggedBatch:
         if lacks(log, batch_id):
             tagged = add_columns(batch, period=period_of("at", params), batch_id=f"{batch_id}L")
             log.append(tagged.sortWithinPartitions("is_payment", "period"), batch_id=batch_id, params=params.as_text())
-        self.new = log.last_written()
+        self.new = log.last_written().filter(f"batch_id = {batch_id}")
         self.all = log.read()
 
 
