@@ -1,4 +1,4 @@
-"""Keeping or dropping rows by whether their key occurs elsewhere, even if one key holds most of the rows.
+"""Keeping, dropping or extending rows by what another frame holds for their key, even if one key has most rows.
 
 Few keys are broadcast. Otherwise the join is salted: the rows of a hot key are dealt out over many
 tasks, each of which gets a copy of that one key. Null equals null.
@@ -11,31 +11,44 @@ from pyspark.sql import functions as F
 
 from unspent.functions.columns import project
 from unspent.operators.relational import join_null_safe
-from unspent.operators.sizing import SkewProbe, is_small
+from unspent.operators.sizing import SkewProbe, is_broadcast, is_small
 
 
 def restricted(rows: DataFrame, to: DataFrame, *key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``to``. ``rows`` may be sampled, so it should be cheap to read."""
-    return _joined(rows, project(to, *key), key, "left_semi")
+    return _filtered(rows, project(to, *key), key, "left_semi")
 
 
 def excluding(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     """The rows whose ``key`` doesn't occur in ``others``. ``rows`` may be sampled, as for ``restricted``."""
-    return _joined(rows, project(others, *key), key, "left_anti")
+    return _filtered(rows, project(others, *key), key, "left_anti")
 
 
-def _joined(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def looked_up(
+    rows: DataFrame, table: DataFrame, *key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is ``inner`` or any kind of left join.
+
+    Hot keys are found by sampling ``rows`` or, if that is costly to compute, a frame ``like`` it in its keys.
+    """
+    slices = {} if is_broadcast(table) else _slices_of_hot_keys(rows if like is None else like, key)
+    return _salted(rows, table, key, how, slices)
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     if is_small(keys):
         return join_null_safe(rows, F.broadcast(keys), key, how)
-    slices = _slices_of_hot_keys(rows, key)
-    if not slices:
-        return join_null_safe(rows, keys.distinct(), key, how)
+    return _salted(rows, keys.distinct(), key, how, _slices_of_hot_keys(rows, key))
+
 
+def _salted(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, slices: dict[int, int]) -> DataFrame:
+    if not slices:
+        return join_null_safe(rows, table, key, how)
     is_hot, n_salts = F.xxhash64(*key).isin(list(slices)), max(slices.values())
     # A row's input partition also separates exact copies, and is the same again when a task is retried.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    return join_null_safe(salted, keys.distinct().withColumn("_salt", every_salt), [*key, "_salt"], how).drop("_salt")
+    return join_null_safe(salted, table.withColumn("_salt", every_salt), [*key, "_salt"], how).drop("_salt")
 
 
 def _slices_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:

@@ -1,5 +1,6 @@
 """Small additions to the DataFrame API."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from unspent.session import switched_on
 from unspent.sources.files import scratch_folder
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
@@ -25,15 +29,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into the shared folder, and read them back.
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute rows once, into the folder ``scratch`` or a new one in the shared folder, and read them back.
 
-    Unlike a cache, the result survives the loss of any executor. Spark also learns its true size,
-    and so broadcasts it in a join only if it is small.
+    Unlike a cache, the result survives the loss of any executor, so the shuffle files behind it are
+    given up at once. Spark also learns its true size, and broadcasts it in a join only if it is small.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{scratch or scratch_folder(spark, 'step')}/rows-{uuid.uuid4().hex}"
+    with switched_on(spark, SHUFFLE_CLEANUP_SETTING):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -33,6 +33,11 @@ def is_small(rows: DataFrame, n_pieces: int = 1) -> bool:
     return estimated_bytes(rows) <= n_pieces * int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the size up to which the session broadcasts a side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

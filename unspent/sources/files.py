@@ -4,6 +4,8 @@ import json
 import tempfile
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,12 +44,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, contents: bytes) -> None:
         """Create the file so that it appears whole or not at all. An existing file is an error."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
@@ -60,6 +62,11 @@ class Location:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove this folder now, provided that this application made it as a temporary one."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
 
 class VersionNotes:
     """JSON notes numbered from 1 in a folder's ``_versions``. The latest says what is current in the folder."""
@@ -82,7 +89,7 @@ class VersionNotes:
 
     def add(self, number: int, note: dict[str, Any]) -> None:
         """Write the next note. If another writer has taken its ``number``, that is an error."""
-        self._note(number).create_text(json.dumps(note))
+        self._note(number).create(json.dumps(note).encode())
 
     def _note(self, number: int) -> Location:
         return Location(self._spark, f"{self._folder}/_versions/{number:012d}.json")
@@ -109,3 +116,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     path = f"{shared_folder(spark).rstrip('/')}/unspent-{label}-{uuid.uuid4().hex}"
     Location(spark, path).create_temporary_folder()
     return path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that lasts only until the end of the ``with`` block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        Location(spark, folder).remove_temporary_folder()
