@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from unspent.functions.columns import project
 from unspent.operators.relational import join_null_safe
-from unspent.operators.sizing import SkewProbe, is_broadcast, is_small
+from unspent.operators.sizing import (
+    SLICES_PER_PARTITION,
+    SkewProbe,
+    is_broadcast,
+    is_small,
+    min_hot_rows,
+    shuffle_partitions,
+)
 
 
 def restricted(rows: DataFrame, to: DataFrame, *key: str) -> DataFrame:
@@ -35,6 +42,15 @@ def looked_up(
     return _salted(rows, table, key, how, slices)
 
 
+def joined_to_totals(rows: DataFrame, totals: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """``looked_up`` for a table that has the ``count`` of each key's rows, which spares sampling them."""
+    n_partitions, least = shuffle_partitions(rows.sparkSession), min_hot_rows(rows.sparkSession)
+    hot = totals.filter(F.col("count") >= least).select(F.xxhash64(*key), "count")
+    hottest = [] if is_broadcast(totals) else hot.orderBy(F.desc("count")).take(n_partitions)
+    slices = {key_hash: min(SLICES_PER_PARTITION * n_rows // least, n_partitions) for key_hash, n_rows in hottest}
+    return _salted(rows, totals, key, how, slices)
+
+
 def _filtered(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     if is_small(keys):
         return join_null_safe(rows, F.broadcast(keys), key, how)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from unspent.session import switched_on
+from unspent.session import setting
 from unspent.sources.files import scratch_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -37,7 +37,7 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch or scratch_folder(spark, 'step')}/rows-{uuid.uuid4().hex}"
-    with switched_on(spark, SHUFFLE_CLEANUP_SETTING):
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

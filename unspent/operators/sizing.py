@@ -44,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """The number of rows below which no key is split."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+
+
 @dataclass(frozen=True)
 class SkewProbe:
     """A sample in which to look for *hot* keys: those with more rows than a whole shuffle partition should get.
@@ -67,11 +72,11 @@ class SkewProbe:
     def of(cls, rows: DataFrame) -> "SkewProbe | None":
         """Count and sample the rows, unless they are too few to have a hot key."""
         spark = rows.sparkSession
-        min_hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-        if estimated_bytes(rows) <= min_hot_rows * ROW_BYTES or (n_rows := rows.count()) < min_hot_rows:
+        least = min_hot_rows(spark)
+        if estimated_bytes(rows) <= least * ROW_BYTES or (n_rows := rows.count()) < least:
             return None
-        tolerated = min(n_rows // spark.sparkContext.defaultParallelism, TOLERATED_MULTIPLE * min_hot_rows)
-        hot_rows = max(min_hot_rows, tolerated, n_rows // shuffle_partitions(spark))
+        tolerated = min(n_rows // spark.sparkContext.defaultParallelism, TOLERATED_MULTIPLE * least)
+        hot_rows = max(least, tolerated, n_rows // shuffle_partitions(spark))
         slice_rows = max(hot_rows // SLICES_PER_PARTITION, 1)
         rate = min(max(SAMPLES_PER_SLICE / slice_rows, MIN_SAMPLE / n_rows), 1.0)
         return cls(rows.sample(rate, seed=0), round(hot_rows * rate), round(slice_rows * rate), slice_rows)

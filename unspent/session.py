@@ -30,16 +30,16 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a boolean setting of the session on for the ``with`` block."""
-    was_off = spark.conf.get(setting) != "true"
-    if was_off:
-        spark.conf.set(setting, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session a value for the ``with`` block. Other threads see it, so it should only tune."""
+    earlier = spark.conf.get(name)
+    if earlier != value:
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(setting, "false")
+        if earlier != value:
+            spark.conf.set(name, earlier)
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
