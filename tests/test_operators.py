@@ -120,14 +120,23 @@ def test_exact_quantiles_equal_sorting(skewed):
     ]
 
 
-@pytest.mark.parametrize("max_direct_moves", [100, 1])
-def test_discounted_values_solve_their_equations_directly_and_by_iteration(spark, max_direct_moves):
+CHAIN = "state int, reward double, next_state int, chance double"
+
+
+def test_discounted_values_solve_their_equations(spark):
     moves = [(1, 10.0, 1, 0.05), (1, 10.0, 2, 0.5), (1, 10.0, None, 0.45), (2, 4.0, 7, 1.0)]
-    chain = small_frame(spark, moves, "state int, reward double, next_state int, chance double")
-    found = dict(values(discounted_values(chain, 0.5, max_direct_moves)))
+    found = dict(values(discounted_values(small_frame(spark, moves, CHAIN), 0.5)))
     assert found == pytest.approx({1: (10 + 0.5 * 0.5 * 4) / (1 - 0.5 * 0.05), 2: 4}, rel=1e-10)
 
 
+def test_thousands_of_moves_and_a_state_that_always_returns_are_solved_exactly(spark):
+    moves = [(0, 10.0, 0, 1.0), *((state, 10.0, to, 1 / 50) for state in range(1, 61) for to in range(50))]
+    chain = small_frame(spark, moves, CHAIN)
+    assert dict(values(discounted_values(chain, 0.99))) == pytest.approx(dict.fromkeys(range(61), 1000), rel=1e-10)
+    with pytest.raises(ValueError, match="more than 60 states"):
+        discounted_values(chain, 0.99, max_states=60)
+
+
 def test_a_rule_that_comes_out_null_is_not_broken(spark):
     rows = small_frame(spark, [(1, -1), (2, None), (3, 5), (4, -2)], "id int, amount int")
     assert values(checks.breaking(rows, "amount > 0"), "id") == [(1,), (4,)]

@@ -1,57 +1,37 @@
 """The discounted value of each state of a Markov chain with rewards."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from unspent.functions.columns import project, summarise
-from unspent.operators.relational import materialize, small_frame
+from unspent.operators.relational import small_frame
 
-# A chain with at most this many moves, and so at most as many states, is solved as a dense system.
-MAX_DIRECT_MOVES = 2000
+# The equations of this many states fill 200 MB.
+MAX_STATES = 5000
 
-# Iteration stops when no value can still be off by more than this share of the largest reward.
-PRECISION = 1e-12
 
+def discounted_values(chain: DataFrame, discount: float, max_states: int = MAX_STATES) -> DataFrame:
+    """Solve ``value(state) = reward + discount * sum(chance * value(next_state))`` for every ``state``, exactly.
 
-def discounted_values(chain: DataFrame, discount: float, max_direct_moves: int = MAX_DIRECT_MOVES) -> DataFrame:
-    """Solve ``value(state) = reward + discount * sum(chance * value(next_state))`` for every ``state``.
+    The states are a catalogue, such as plan sizes, that doesn't grow with the rows counted into the chain.
 
     Args:
         chain: One row per move, with ``state``, its ``reward``, ``next_state`` and ``chance``. A next
             state that is null or has no row of its own is worth nothing.
         discount: What a reward is worth one step later; below 1.
-        max_direct_moves: Larger chains stay on the cluster and are solved by iteration.
+        max_states: More states than this are an error.
     """
     if not 0 <= discount < 1:
         raise ValueError(f"discount must be at least 0 and below 1, not {discount}")
-    moves = chain.take(max_direct_moves + 1)
-    if len(moves) > max_direct_moves:
-        return _iterate(materialize(chain), discount)
-    state_type = chain.schema["state"].dataType.simpleString()
-    return small_frame(chain.sparkSession, _solve(moves, discount).items(), f"state {state_type}, value double")
-
-
-def _solve(moves: list[Row], discount: float) -> dict:
-    rewards = {move.state: move.reward for move in moves}
-    index = {state: n for n, state in enumerate(rewards)}
-    system = np.identity(len(index))
-    for move in moves:
-        if move.next_state in index:
-            system[index[move.state], index[move.next_state]] -= discount * move.chance
-    return dict(zip(rewards, np.linalg.solve(system, np.array(list(rewards.values()))).tolist(), strict=True))
-
-
-def _iterate(chain: DataFrame, discount: float) -> DataFrame:
-    """Add the reward expected one step further ahead, the ``gain``, until what remains is negligible."""
-
-    def largest_gain(states: DataFrame) -> float:
-        return summarise(states, [], largest="max(abs(gain))").first().largest
-
-    values = materialize(summarise(chain, ["state"], value="max(reward)", gain="max(reward)"))
-    allowed = PRECISION * largest_gain(values)
-    while largest_gain(values) * discount / (1 - discount) > allowed:
-        ahead = chain.join(project(values, "gain", next_state="state"), "next_state")
-        gains = summarise(ahead, ["state"], further=f"{discount}D * sum(chance * gain)")
-        gained = values.join(gains, "state", "left").fillna(0.0, ["further"])
-        values = materialize(project(gained, "state", value="value + further", gain="further"))
-    return values.drop("gain")
+    rewards = dict(summarise(chain, ["state"], reward="max(reward)").take(max_states + 1))
+    if len(rewards) > max_states:
+        raise ValueError(f"the chain has more than {max_states} states")
+
+    spark, state_type = chain.sparkSession, chain.schema["state"].dataType.simpleString()
+    numbers = small_frame(spark, enumerate(rewards), f"source int, state {state_type}")
+    moves = chain.join(numbers, "state").join(project(numbers, target="source", next_state="state"), "next_state")
+    source, target, chance = (column.to_numpy() for column in moves.select("source", "target", "chance").toArrow())
+    system = np.identity(len(rewards))
+    np.subtract.at(system, (source, target), discount * chance)
+    values = np.linalg.solve(system, np.array(list(rewards.values())))
+    return small_frame(spark, zip(rewards, values.tolist(), strict=True), f"state {state_type}, value double")
