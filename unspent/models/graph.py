@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.models import calendar, cycles, ledger, mart, staging, students, usage
+from unspent.operators.membership import looked_up
 from unspent.operators.ordered import Ranking, Timeline
 from unspent.params import DEFAULTS, Params
 from unspent.sources.raw import RawTables, Tables
@@ -186,6 +187,8 @@ class Models:
 
     def of_known_students(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of students that the mart covers, and add those students' attributes."""
+        if self.ranking.hot_keys:
+            return looked_up(rows, self.known_students, "student_id", like=self.windows)
         return rows.join(self.known_students, "student_id")
 
     def _splits(self, timeline: Timeline, lessons: DataFrame, paid: DataFrame) -> DataFrame:

@@ -53,18 +53,27 @@ def used_between(first_date: str, last_date: str) -> str:
 def with_usage(cycles: DataFrame, charges: DataFrame, params: Params) -> DataFrame:
     """The usable cycles with ``used_by_day``.
 
-    Cycles and charges are aggregated together instead of joined: that keeps their partitioning by
-    student, and the fixed-width sums shrink even the busiest cycle to one row per task.
+    Charges are first summed by day, which shrinks even the busiest cycle to a few rows per task.
+    Those are aggregated together with the cycles instead of joined, to keep the partitioning by student.
     """
-    spent = project(charges.filter(counts_as_usage(params)), *CYCLE_KEY, "charged", day_no=DAY_OF_CHARGE)
-    bought = project(cycles, *CYCLE_KEY, *_PAYMENT_COLUMNS, charged="0L", day_no="0")
-    through_each_day = ", ".join(f"sum(IF(day_no <= {day}, charged, 0))" for day in range(1, params.cycle_days + 1))
-    return summarise(
-        union_all([bought, spent]),
+    by_day = [*CYCLE_KEY, f"{DAY_OF_CHARGE} AS day_no"]
+    spent = summarise(charges.filter(counts_as_usage(params)), by_day, charged="sum(charged)")
+    gathered = summarise(
+        union_all([project(cycles, *CYCLE_KEY, *_PAYMENT_COLUMNS), spent]),
         CYCLE_KEY,
         **{name: f"max({name})" for name in _PAYMENT_COLUMNS},
-        used_by_day=f"array({through_each_day})",
+        busy_days="collect_list(IF(day_no IS NULL, NULL, (day_no, charged)))",
     )
+    latest = "coalesce(try_element_at(totals, -1), 0L)"
+    used_by_day = f"""
+        aggregate(
+            sort_array(busy_days),
+            CAST(array() AS ARRAY<BIGINT>),
+            (totals, busy) ->
+                concat(totals, array_repeat({latest}, busy.day_no - 1 - size(totals)), array({latest} + busy.charged)),
+            totals -> concat(totals, array_repeat({latest}, {params.cycle_days} - size(totals)))
+        )"""
+    return project(gathered, *CYCLE_KEY, *_PAYMENT_COLUMNS, used_by_day=used_by_day)
 
 
 def without_usage(cycles: DataFrame, params: Params) -> DataFrame:

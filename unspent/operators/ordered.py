@@ -67,7 +67,8 @@ class _KeyedOrder:
             **{carried[name]: f"{how}({name}) {earlier_slices}" for name in values},
         ).dropna(how="all", subset=list(carried.values()))
         merged = {name: F.expr(_MERGE[how].format(own=name, carried=carried[name])) for name in values}
-        with_carries = join_null_safe(in_slice, F.broadcast(carries), slices, "left")
+        # Stored, or the plan would hold the rows twice, and twice again for each running total on top of this one.
+        with_carries = join_null_safe(in_slice, F.broadcast(materialize(carries)), slices, "left")
         return with_carries.withColumns(merged).drop(*carried.values())
 
     def _is_hot(self) -> Column:
@@ -150,11 +151,15 @@ class Timeline(_KeyedOrder):
         return Ranking(self.key, (position,), self.without_null_key().hot_keys, self.slice_rows)
 
     def apart(self, job: Callable[..., DataFrame], *frames: DataFrame) -> DataFrame:
-        """Run ``job(timeline, *frames)`` for the hot keys and for the rest, so that the rest don't pay for slices."""
+        """Run ``job(timeline, *frames)`` for the hot keys and for the rest, so that the rest don't pay for slices.
+
+        The hot rows are set aside once, so that finding their carries scans nobody else's.
+        """
         if not self.hot_keys:
             return job(self, *frames)
         ordinary = job(Timeline(self.key, self.order), *(rows.filter(~self._is_hot()) for rows in frames))
-        return ordinary.unionByName(job(self, *(rows.filter(self._is_hot()) for rows in frames)).drop(SLICE))
+        hot = job(self, *(materialize(rows.filter(self._is_hot())) for rows in frames))
+        return ordinary.unionByName(hot.drop(SLICE))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows by key and slice.
