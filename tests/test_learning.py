@@ -5,13 +5,15 @@ from itertools import count
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from tests.support.compare import assert_same_rows, defined
-from tests.support.tables import models_of, student
+from tests.support.tables import models_of, student, values
 from unspent.catalog import QUERIES
 from unspent.functions.columns import project
-from unspent.learning import anomalies, predictors, regression
+from unspent.learning import anomalies, outlook, predictors, regression
 from unspent.learning.features import known_on_day
+from unspent.learning.store import ModelStore, Prior
 
 pytestmark = pytest.mark.side_by_side
 
@@ -80,6 +82,36 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, n_earlier):
     assert 0 <= predictors.forecast_renewal(models, date(2026, 1, 1)).first().renewal_probability <= 1
 
 
+def test_a_reused_folder_never_scores_with_a_fit_from_another_cutoff(spark, tmp_path):
+    models = models_of(spark, [(n, 1, datetime(2025, 1, 1) + timedelta(60 * n), 8, 10) for n in range(7)])
+    predictors.forecast_renewal(models, date(2025, 12, 1), str(tmp_path))
+    untrained = predictors.forecast_renewal(models, date(2024, 1, 1), str(tmp_path))
+    assert set(values(untrained, "renewal_probability")) == {(0.5,)}
+    store = ModelStore(spark, GeneralizedLinearRegressionModel, "renewal_model", str(tmp_path))
+    assert store.load(predictors.training_settings(models.params, date(2024, 1, 1))) == Prior("0.5D")
+    with pytest.raises(LookupError):
+        store.load(predictors.training_settings(models.params, date(2025, 12, 1)))
+
+
+def test_the_outlook_continues_a_steady_business_and_ignores_what_follows_the_origin(spark):
+    payments = [(day, day % 28, datetime(2025, 1, 1, 9) + timedelta(day), 8, 10) for day in range(290)]
+    lessons = [(day, payer, paid_at, 6) for day, payer, paid_at, _, _ in payments]
+    students, origin = [student(n) for n in range(28)], payments[-1][2].date()
+    later = {"payments": [*payments, (999, 1, "2025-10-18", 99, 9)], "lessons": [*lessons, (999, 2, "2025-10-18", 1)]}
+    for tables in ({"payments": payments, "lessons": lessons}, later):
+        rows = outlook.breakage_outlook(models_of(spark, students=students, **tables), [origin])
+        assert values(rows, "month(breakage_month)", "forecast_usd", "baseline_usd") == [
+            (1, 31 * 20, 30 * 20),
+            (11, 30 * 20, 30 * 20),
+            (12, 31 * 20, 30 * 20),
+        ]
+
+
+def test_the_outlook_of_empty_tables_is_zero(spark, empty_dir):
+    rows = values(QUERIES["breakage_outlook"](spark, empty_dir), "forecast_usd", "baseline_usd", "actual_usd")
+    assert rows == [(0, 0, None)] * 9 + [(0, 0, 0)] * 12
+
+
 @pytest.mark.parametrize("name", ["usage_shape_clusters", "unusual_account_scores", "plan_expected_value"])
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).count() == 0

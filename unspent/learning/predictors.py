@@ -1,24 +1,24 @@
 """Models that are trained on the cycles ended before a cutoff and score those started since.
 
 Both are linear in a few bent and crossed features. Such a fit needs only sums over the rows, so it
-takes one pass or a handful at any size. Where there is nothing to learn from and no stored fit, a
-plain rule stands in.
+takes one pass or a handful at any size. Where there is nothing to learn from, a plain rule is
+stored as the model.
 """
 
 import logging
 from datetime import date
 
-from pyspark.ml import Estimator
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 
-from unspent.functions.columns import add_columns, project
+from unspent.functions.columns import project
 from unspent.functions.dates import date_literal, date_of
 from unspent.learning.features import SEGMENT_INDICATORS, feature_array, hinges, known_on_day, with_vector
-from unspent.learning.store import ModelStore
+from unspent.learning.store import ModelStore, Prior
 from unspent.models.graph import Models
 from unspent.models.usage import CYCLE_KEY
 from unspent.operators.relational import materialize
+from unspent.params import Params
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def forecast_breakage(models: Models, cutoff: date, folder: str | None = None) -
     store = ModelStore(examples.sparkSession, GeneralizedLinearRegressionModel, "breakage_model", folder)
     least_squares = GeneralizedLinearRegression(family="gaussian", regParam=RIDGE)
     return project(
-        _train_and_score(examples, cutoff, least_squares, store, fallback="1 - 2 * used_share"),
+        _train_and_score(examples, models.params, cutoff, least_squares, store, Prior("1 - 2 * used_share")),
         *CYCLE_KEY,
         "hours_purchased",
         "rule_breakage",
@@ -84,22 +84,35 @@ def forecast_renewal(models: Models, cutoff: date, folder: str | None = None) ->
         inputs=feature_array(RENEWAL_FEATURES),
     )
     store = ModelStore(examples.sparkSession, GeneralizedLinearRegressionModel, "renewal_model", folder)
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=10, tol=0.01)
-    scored = _train_and_score(examples, cutoff, logistic, store, fallback="0.5D")
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, maxIter=100, tol=0.01)
+    scored = _train_and_score(examples, models.params, cutoff, logistic, store, Prior("0.5D"))
     return project(scored, *CYCLE_KEY, "prediction AS renewal_probability", "renewed")
 
 
+def training_settings(params: Params, cutoff: date) -> dict[str, str]:
+    """What a stored fit must have been made with to score these cycles."""
+    return {**params.as_text(), "cutoff": str(cutoff)}
+
+
 def _train_and_score(
-    examples: DataFrame, cutoff: date, estimator: Estimator, store: ModelStore, fallback: str
+    examples: DataFrame,
+    params: Params,
+    cutoff: date,
+    estimator: GeneralizedLinearRegression,
+    store: ModelStore,
+    prior: Prior,
 ) -> DataFrame:
     """Fit on the earlier examples and store the fit; give the later ones the stored model's ``prediction``."""
     examples = with_vector(materialize(examples))
     earlier = examples.filter(f"cycle_end_date < {date_literal(cutoff)} AND label IS NOT NULL")
     later = examples.filter(f"cycle_start_date >= {date_literal(cutoff)}")
-    if not earlier.isEmpty():
-        store.save(estimator.fit(earlier))
-    model = store.load()
-    if model is None:
+    if earlier.isEmpty():
         logger.warning("no closed cycle ended before %s, so nothing could be learned", cutoff)
-        return add_columns(later, prediction=fallback)
-    return model.transform(later)
+        model = prior
+    else:
+        model = estimator.fit(earlier)
+        if model.summary.numIterations >= estimator.getMaxIter():
+            logger.warning("the fit has not converged after %d iterations", estimator.getMaxIter())
+    settings = training_settings(params, cutoff)
+    store.save(model, settings)
+    return store.load(settings).transform(later)

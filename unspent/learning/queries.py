@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.learning import anomalies, predictors, regression, shapes
+from unspent.learning import anomalies, outlook, predictors, regression, shapes
 from unspent.models.graph import Models
 from unspent.params import DEFAULTS, Params
 
@@ -33,6 +33,12 @@ def learned_renewal_risk(
     return predictors.forecast_renewal(Models.read(spark, data_dir, params), cutoff, output)
 
 
+def breakage_outlook(spark: SparkSession, data_dir: str, params: Params = DEFAULTS, n_origins: int = 7) -> DataFrame:
+    """Forecast three months of breakage from the as-of date, and from the same day of earlier months as a test."""
+    origins = outlook.monthly_origins(params.as_of, n_origins)
+    return outlook.breakage_outlook(Models.read(spark, data_dir, params), origins)
+
+
 def usage_shape_clusters(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, n_clusters: int = 3
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Clustering cycles by when their hours get used."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
@@ -9,6 +11,9 @@ from unspent.models.usage import CYCLE_KEY, used_through
 from unspent.operators.relational import materialize
 from unspent.params import Params
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 300
 SHARES = ("week_1_share", "week_2_share", "week_3_share", "week_4_share")
 
 
@@ -34,9 +39,11 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int) -> DataFrame:
     distinct = materialize(summarise(shapes, SHARES, weight="CAST(count(*) AS DOUBLE)"))
     if distinct.isEmpty():
         return add_columns(shapes, cluster="0")
-    fitted = KMeans(k=n_clusters, weightCol="weight", maxIter=40, tol=1e-3, seed=0).fit(
+    fitted = KMeans(k=n_clusters, weightCol="weight", maxIter=MAX_ITERATIONS, tol=1e-3, seed=0).fit(
         with_vector(distinct, feature_array(SHARES))
     )
+    if fitted.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("the clusters have not settled after %d iterations", MAX_ITERATIONS)
     centres = sorted(fitted.clusterCenters(), key=lambda centre: centre @ range(len(SHARES)))
     distances = ", ".join(
         " + ".join(f"pow({name} - {float(at)}D, 2)" for name, at in zip(SHARES, centre, strict=True))

@@ -1,18 +1,32 @@
 """Keeping fitted models."""
 
 import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Generic, TypeVar
 
 from pyspark.ml import Model
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from unspent.functions.columns import add_columns
 from unspent.sources.files import VersionNotes, scratch_folder
 
 Fitted = TypeVar("Fitted", bound=Model)
 
 
+@dataclass(frozen=True)
+class Prior:
+    """The model that holds before anything has been learned: a fixed SQL expression."""
+
+    prediction: str
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction``."""
+        return add_columns(rows, prediction=self.prediction)
+
+
 class ModelStore(Generic[Fitted]):
-    """All fits of one model in a folder. A fit counts only once it has been saved in full."""
+    """All fits of one model in a folder, each with the ``settings`` behind it. A fit counts once saved in full."""
 
     def __init__(self, spark: SparkSession, kind: type[Fitted], name: str, folder: str | None = None) -> None:
         self.spark = spark
@@ -20,13 +34,20 @@ class ModelStore(Generic[Fitted]):
         self.path = f"{folder or scratch_folder(spark, 'model')}/{name}"
         self._notes = VersionNotes(spark, self.path)
 
-    def save(self, model: Fitted) -> None:
+    def save(self, model: Fitted | Prior, settings: Mapping[str, str]) -> None:
         """Make ``model`` the latest fit. Earlier ones stay."""
-        folder = f"fit-{uuid.uuid4().hex}"
-        model.write().session(self.spark).save(f"{self.path}/{folder}")
-        self._notes.add(self._notes.count() + 1, {"folder": folder})
-
-    def load(self) -> Fitted | None:
-        """The latest fit, if there is any."""
+        if isinstance(model, Prior):
+            note = {"prior": model.prediction}
+        else:
+            note = {"folder": f"fit-{uuid.uuid4().hex}"}
+            model.write().session(self.spark).save(f"{self.path}/{note['folder']}")
+        self._notes.add(self._notes.count() + 1, {**note, "settings": dict(settings)})
+
+    def load(self, settings: Mapping[str, str]) -> Fitted | Prior:
+        """The latest fit, which must have been made with these ``settings``."""
         note = self._notes.latest()
-        return self.kind.read().session(self.spark).load(f"{self.path}/{note['folder']}") if note else None
+        if note is None or note["settings"] != settings:
+            raise LookupError(f"the latest fit in {self.path} was not made with {dict(settings)}")
+        if "prior" in note:
+            return Prior(note["prior"])
+        return self.kind.read().session(self.spark).load(f"{self.path}/{note['folder']}")
