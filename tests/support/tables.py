@@ -53,6 +53,15 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Add one more file to the folder ``<name>.parquet`` of each table, and return the folder above them."""
+    for name, rows in tables.items():
+        files = folder / f"{name}.parquet"
+        files.mkdir(parents=True, exist_ok=True)
+        pq.write_table(as_arrow(name, rows), files / f"{len(list(files.iterdir()))}.parquet")
+    return str(folder)
+
+
 def student(student_id: int, country: str | None = "ES", persona: str | None = "relocator") -> tuple:
     """A row of ``raw_students``."""
     return student_id, "2025-01-01", country, "Paid", persona, "english"

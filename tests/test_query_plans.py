@@ -8,9 +8,13 @@ import pytest
 from tests.support.awkward import BULK_BOOKER, FREQUENT_PAYER
 from unspent.catalog import QUERIES
 from unspent.models.graph import Models
-from unspent.operators.relational import materialize
+from unspent.models.storage import MART, model_table
+from unspent.params import DEFAULTS, Params
+from unspent.plans.mart_upkeep import StoredMart
+from unspent.plans.revision import Revision
 from unspent.reports.dashboard import Dashboard
 from unspent.reports.selection import Selection
+from unspent.sources.raw import RawTables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -66,9 +70,33 @@ def test_busy_accounts_are_recognised(slicing_spark, awkward_dir):
     assert models.ranking.hot_keys == (FREQUENT_PAYER,)
 
 
-def test_dashboard_filters_reach_the_scan(unbroadcast, awkward_dir):
-    dashboard = Dashboard(materialize(Models.read(unbroadcast, awkward_dir).mart))
-    plan = plan_of(dashboard.latest_snapshot(Selection(month=date(2026, 4, 9), countries=["ES", "US"])))
-    assert "Exchange" not in plan
-    assert "GreaterThanOrEqual(cycle_end_date,2026-04-01)" in plan
+def test_a_busy_account_is_read_from_the_raw_lessons_once(slicing_spark, awkward_dir):
+    plan = plan_of(Models.read(slicing_spark, awkward_dir).ledger)
+    assert len(re.findall(r"FileScan parquet \[[^]]*lesson_id", plan)) == 2
+
+
+def test_longer_cycles_need_no_more_aggregates(unbroadcast, awkward_dir):
+    short, long = (Models.read(unbroadcast, awkward_dir, Params(cycle_days=days)).cycle_usage for days in (28, 365))
+    assert plan_of(short).count("sum(") == plan_of(long).count("sum(")
+
+
+def test_a_selection_drops_other_students_lessons_before_they_are_shuffled(unbroadcast, awkward_dir):
+    above_lessons = plan_of(QUERIES["filtered_snapshot"](unbroadcast, awkward_dir)).partition("raw_lessons")[0]
+    assert "LeftSemi" in above_lessons.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_the_nightly_step_reads_only_recent_lessons(unbroadcast, awkward_dir):
+    step = Revision(RawTables(unbroadcast, awkward_dir), {}, [], date(2026, 4, 16), DEFAULTS)
+    assert "GreaterThanOrEqual(booking_ts,2026-02-19T00:00)" in plan_of(step.running.cycle_usage)
+
+
+def test_dashboard_filters_reach_the_scan_of_an_advanced_mart(unbroadcast, awkward_dir, tmp_path):
+    mart = StoredMart(model_table(unbroadcast, MART, tmp_path), RawTables(unbroadcast, awkward_dir))
+    mart.build(Params(as_of=date(2026, 4, 16)))
+    mart.advance(DEFAULTS.as_of)
+    selection = Selection(month=date(2026, 4, 9), countries=["ES", "US"], plan_sizes=[4.0, 8, 6.001])
+    plan = plan_of(Dashboard.of(mart.table).latest_snapshot(selection))
+    assert not re.search("Exchange|Join", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*stored_month#\d+ >= 2026-04-01", plan)
     assert "In(country_code, [ES,US])" in plan
+    assert "In(hours_purchased, [4.00,8.00])" in plan

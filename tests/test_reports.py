@@ -118,6 +118,8 @@ def test_a_selection_gives_what_the_same_saved_view_gives(dashboard, awkward, aw
 
     assert_same_rows(dashboard.overview_kpis(selection).drop("cycle_end_month"), of_view("saved_view_kpis"))
     assert_same_rows(dashboard.cohort_evolution(selection).drop("cohort_week"), of_view("saved_view_cohorts"))
+    assert_same_rows(dashboard.segment_breakdown(selection).drop("cycle_end_month"), of_view("saved_view_segments"))
+    assert_same_rows(dashboard.overview_benchmarks(selection).drop("cycle_end_month"), of_view("saved_view_benchmarks"))
 
 
 def test_filters_do_not_move_the_current_month(dashboard):

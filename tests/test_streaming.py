@@ -6,15 +6,19 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, defined
 from tests.support.faults import stop_after_next_write, stop_before_next_write
-from tests.support.tables import as_arrow, models_of, values
+from tests.support.tables import as_arrow, deliver, models_of, values
+from unspent.catalog import QUERIES
 from unspent.models.graph import Models
 from unspent.params import DEFAULTS, Params
+from unspent.sources.files import Location
 from unspent.sources.raw import RawTables
+from unspent.sources.schemas import RAW_TABLES
 from unspent.streaming.arrivals import read_arrivals, replay
 from unspent.streaming.bookings import CorrectedUsage, DailyBookings, LessonIngest
 from unspent.streaming.breakage import BreakageAlerts, BreakageEstimates
 from unspent.streaming.events import as_events
 from unspent.streaming.job import STATE_SETTINGS
+from unspent.streaming.lookups import MAX_PUSHED_KEYS, Keys, LiveTable
 from unspent.streaming.payments import CycleBalances, CycleMatches, StudentStatus
 
 pytestmark = pytest.mark.side_by_side
@@ -91,6 +95,36 @@ def test_job_loses_and_doubles_nothing_across_a_crash(spark, awkward, awkward_di
     assert_same_rows(restarted_with_third(2).catch_up(landing.stream()), defined(name, awkward_dir))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_resumed_query_follows_an_input_that_grows_file_by_file(spark, awkward, awkward_dir, tmp_path, name):
+    feeds = JOBS[name][2]
+    folder = deliver(tmp_path / "raw", **{table: awkward[table] for table in RAW_TABLES if table not in feeds})
+    for part in (slice(2, None), slice(1, 2), slice(0, 1)):
+        deliver(tmp_path / "raw", **{feed: awkward[feed][part] for feed in feeds})
+        result = QUERIES[name](spark, folder, output=str(tmp_path / "job"))
+    assert_same_rows(result, defined(name, awkward_dir))
+
+
+def test_batches_leave_nothing_in_the_shared_folder(spark, tmp_path):
+    landing, job = Landing(spark, tmp_path, BOTH), CycleBalances(spark, tmp_path / "job", DEFAULTS)
+    absorb, used = job.absorb, []
+    job.absorb = lambda batch, batch_id, scratch: used.append(scratch) or absorb(batch, batch_id, scratch)
+    for lesson_id in range(2):
+        landing.deliver("raw_lessons", [(lesson_id, 1, "2026-01-02", 1)])
+    job.catch_up(landing.stream())
+    assert [Location(spark, scratch).exists() for scratch in used] == [False, False]
+
+
+@pytest.mark.parametrize("n_keys", [0, 3, MAX_PUSHED_KEYS, MAX_PUSHED_KEYS + 1])
+def test_a_live_table_gives_the_latest_rows_of_few_keys_or_many(spark, tmp_path, n_keys):
+    table = LiveTable(spark, tmp_path, ["id"])
+    table.begin(spark.range(1000).selectExpr("id", "'old' AS text"))
+    table.put(spark.range(2).selectExpr("id", "'new' AS text"), batch_id=0)
+    expected = [(key, "new" if key < 2 else "old") for key in range(n_keys)]
+    assert values(table.current(Keys(spark.range(n_keys), "id"))) == expected
+    assert table.compact().read().count() == 1000
+
+
 def test_late_records_reach_the_cycles_around_them_and_no_others(spark, tmp_path):
     landing, job = Landing(spark, tmp_path, BOTH), CycleBalances(spark, tmp_path / "job", DEFAULTS)
     columns = ("payment_id", "payment_rk", "hours_allocated")
@@ -149,4 +183,4 @@ def test_a_table_is_replayed_whole_in_three_batches(spark, awkward, awkward_dir,
     stored = job.catch_up(replay(raw, "raw_lessons", job.folder))
     assert_same_rows(stored, defined("stream_lesson_ingest", awkward_dir))
     assert job.lessons.properties["batch_id"] == 2
-    assert (tmp_path / "job" / "raw_lessons_arrivals").exists() != is_folder
+    assert (tmp_path / "job" / "raw_lessons_arrivals" / "rows").exists() != is_folder

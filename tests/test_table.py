@@ -1,5 +1,6 @@
 """Stored tables: whole or not at all, and never at the cost of anyone's files."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -48,21 +49,39 @@ def test_an_unfinished_first_write_is_no_table(table, rows):
 def test_upserts_by_different_keys_apply_in_order(table, rows):
     table.replace(rows((1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (None, 1, "d")))
     table.upsert(rows((1, 2, "B"), (None, 1, "D")), ["owner", "part"])
-    table.upsert(rows(), ["owner"], replacing=rows((2, 0, "")))
+    table.exchange(rows(), [rows((2, 0, "")).select("owner")])
     table.append(rows((2, 5, "e")))
     expected = [(None, 1, "D"), (1, 1, "a"), (1, 2, "B"), (2, 5, "e")]
     assert values(table.read()) == expected
     assert values(table.last_written()) == [(2, 5, "e")]
-    assert values(table.spark.read.parquet(*table.compact().folders())) == expected
-
-
-def test_many_upserts_are_compacted_without_losing_properties(table, rows, monkeypatch):
-    monkeypatch.setattr("unspent.sources.table.MAX_UPSERTS", 2)
-    table.replace(rows((0, 0, "kept")), origin="first")
-    for n in range(3):
-        table.upsert(rows((1, n, "changing")), ["owner"], last=n)
-    assert values(table.read()) == [(0, 0, "kept"), (1, 2, "changing")]
-    assert (len(table.folders()), table.properties) == (2, {"origin": "first", "last": 2})
+    assert values(table.spark.read.parquet(*table.folders())) == expected
+    assert values(table.spark.sql(table.as_sql())) == expected
+
+
+def test_appends_are_merged_without_losing_properties(table, rows, monkeypatch):
+    monkeypatch.setattr("unspent.sources.table.WRITES_PER_MERGE", 2)
+    (first,) = table.replace(rows((0, 0, "kept")), origin="first").folders()
+    for n in range(5):
+        table.append(rows((1, n, "added")), last=n)
+    assert values(table.read(), "part") == [(0,), (0,), (1,), (2,), (3,), (4,)]
+    assert (table.folders()[0], len(table.folders()), table.properties) == (first, 3, {"origin": "first", "last": 4})
+
+
+def test_an_upsert_rewrites_only_its_months_and_expiry_removes_only_what_this_run_superseded(spark, tmp_path):
+    def dated(*records):
+        return small_frame(spark, records, "id int, day date")
+
+    january, february, march = (date(2026, month, 9) for month in (1, 2, 3))
+    Table(spark, tmp_path, by_month_of="day").replace(dated((1, january), (2, february), (3, february), (4, None)))
+    table, strangers = Table(spark, tmp_path), [tmp_path / "notes", tmp_path / "write=of-an-earlier-run"]
+    before = set(table.folders())
+    for stranger in strangers:
+        stranger.mkdir()
+    table.upsert(dated((2, march), (4, march)), ["id"]).expire()
+    (untouched,) = [folder for folder in before if Path(folder).exists()]
+    assert untouched.endswith("2026-01-01") and untouched in table.folders()
+    assert values(spark.sql(table.as_sql())) == [(1, january), (2, march), (3, february), (4, march)]
+    assert table.unused_folders() == [str(strangers[1])] and strangers[0].exists()
 
 
 def test_a_companion_outlives_compaction_but_not_replacement(table, rows):

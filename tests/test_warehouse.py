@@ -47,10 +47,29 @@ def test_resumed_build_equals_an_uninterrupted_one(spark, awkward_dir, tmp_path)
     QUERIES["warehouse_build_resume"](spark, awkward_dir, output=str(tmp_path))
     for name in set(MODELS) - set(VIEWS):
         table = Table.named(spark, name, str(tmp_path))
-        assert table.version == 1
+        assert (table.version, len(table.unused_folders())) == (1, name == MART)
         assert_same_rows(table.read(), defined(name, awkward_dir))
 
 
+@pytest.mark.side_by_side
+def test_other_sessions_read_the_current_rows_by_name(spark, awkward_dir, tmp_path):
+    QUERIES["warehouse_sql_access"](spark, awkward_dir, output=str(tmp_path), database="offered")
+    reader = spark.newSession()
+    assert_same_rows(reader.sql(f"SELECT * FROM offered.{MART}"), defined("mart_late_refresh", awkward_dir))
+    assert not Table.named(spark, MART, str(tmp_path)).unused_folders()
+    for statement in max((tmp_path / "views").glob("0*.sql")).read_text().splitlines():
+        reader.sql(statement.replace(" offered", " elsewhere"))
+    assert_same_rows(reader.table("elsewhere.dim_student"), defined("corrected_dim_student", awkward_dir))
+
+
+@pytest.mark.side_by_side
+def test_a_payment_too_large_for_the_models_is_named_before_anything_is_built(spark, tmp_path):
+    folder = write_tables(tmp_path / "raw", {**CLEAN, "raw_payments": [(77, 1, "2026-01-01", 100_000_000, 10)]})
+    with pytest.raises(DataTestFailure, match="'payment_id': 77"):
+        QUERIES["warehouse_build"](spark, folder, output=str(tmp_path / "built"))
+    assert not (tmp_path / "built").exists()
+
+
 @pytest.mark.side_by_side
 def test_nothing_is_reused_after_parameters_or_inputs_change(spark, tmp_path):
     def action(params):
@@ -141,6 +160,17 @@ def test_command_line_builds_from_and_into_a_database(spark, tmp_path, monkeypat
     assert set(values(database.read(MART, "student_id"), "actual_total_revenue_usd")) == {(32,)}
 
 
+def test_the_database_computes_bounds_and_counts_itself(spark, monkeypatch):
+    database, asked, ask = Database.embedded(spark), [], Database._ask
+    monkeypatch.setattr(Database, "_ask", lambda self, query: asked.append(query) or ask(self, query))
+    database.replace("numbers", spark.range(10))
+    assert values(database.read("numbers", "id")) == values(spark.range(10))
+    assert asked == [
+        "SELECT count(*) AS n_rows FROM numbers",
+        'SELECT min("id") AS lowest, max("id") AS highest FROM numbers',
+    ]
+
+
 def test_command_line_lists_every_query(capsys):
     assert main(["list"]) == 0
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -10,10 +10,12 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from unspent.catalog import QUERIES
+from unspent.models.storage import MART, model_table
 from unspent.params import DEFAULTS, Params
-from unspent.plans import backfill, csv_load, database_sync
+from unspent.plans import backfill, csv_load, database_sync, sql_access
 from unspent.plans.mart_upkeep import StoredMart
-from unspent.plans.warehouse import MART, MODELS, VIEWS, WarehouseBuild, refresh_dashboard
+from unspent.plans.nightly import NightlyWarehouse
+from unspent.plans.warehouse import TABLES, WarehouseBuild, refresh_dashboard
 from unspent.quality.queries import data_test_suite
 from unspent.quality.suite import check_models
 from unspent.reports.dashboard import Dashboard
@@ -42,7 +44,7 @@ def _params(args: argparse.Namespace) -> Params:
 
 
 def _stored_mart(spark: SparkSession, args: argparse.Namespace) -> StoredMart:
-    return StoredMart(Table.named(spark, MART, args.output), RawTables(spark, args.input))
+    return StoredMart(model_table(spark, MART, args.output), RawTables(spark, args.input))
 
 
 def load_csv(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -66,20 +68,20 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store the dashboard's data sets beside the stored mart."""
-    refresh_dashboard(spark, Table.named(spark, MART, args.output).read(), args.output).show(truncate=False)
+    refresh_dashboard(spark, model_table(spark, MART, args.output), args.output).show(truncate=False)
     return 0
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show one of the dashboard's data sets for a selection, straight from the stored mart."""
     selection = Selection(**{field.name: getattr(args, field.name) for field in fields(Selection)})
-    data_set = getattr(Dashboard(Table.named(spark, MART, args.output).read()), args.data_set)
+    data_set = getattr(Dashboard.of(model_table(spark, MART, args.output)), args.data_set)
     data_set(selection).show(SHOWN_ROWS)
     return 0
 
 
 def advance(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Move the stored mart forward to a later date."""
+    """Move the stored mart forward to a later date, taking in raw rows that came late."""
     _stored_mart(spark, args).advance(args.to)
     return 0
 
@@ -90,6 +92,19 @@ def apply_updates(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def nightly(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run one night: take in new rows and corrections, update all tables, and store test results and figures."""
+    NightlyWarehouse(RawTables(spark, args.input), args.output).run(_params(args), args.take_all)
+    return 0
+
+
+def offer(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Offer the stored tables as SQL views, and list the superseded folders that a retention job may remove."""
+    sql_access.offer(spark, args.output, args.database)
+    print(*sql_access.expire(spark, args.output), sep="\n")
+    return 0
+
+
 def fill_month_ends(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store the breakage known at each month end that is still missing."""
     params = _params(args)
@@ -104,7 +119,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     database = Database.from_environment(spark)
     if args.seed:
         database_sync.seed(database, RawTables(spark, args.seed), RAW_TABLES)
-    tables = database_sync.publish(database, _params(args), RAW_TABLES, [name for name in MODELS if name not in VIEWS])
+    tables = database_sync.publish(database, _params(args), RAW_TABLES, TABLES)
     tests = check_models(tables, tables["dim_student"])
     tests.log()
     return 0 if tests.passed else 1
@@ -154,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--plan-sizes", type=float, nargs="+", default=(), metavar="HOURS")
     command(advance, "input", "output").add_argument("--to", type=date.fromisoformat, required=True, metavar="DATE")
     command(apply_updates, "input", "output").add_argument("--updates", help="folder of the feeds, if not the input")
+    options = command(nightly, "input", "output", with_params=True)
+    options.add_argument("--take-all", action="store_true", help="also take in the rows dated after the as-of date")
+    command(offer, "output").add_argument("--database", default="breakage", help="default %(default)s")
     options = command(fill_month_ends, "input", "output", with_params=True)
     options.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="default the calendar's start")
     options.add_argument("--redo", type=date.fromisoformat, nargs="*", default=(), metavar="DATE")

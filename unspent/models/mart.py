@@ -110,8 +110,8 @@ def daily_figures(cycles: DataFrame, which: str, params: Params) -> DataFrame:
 def build_mart(student_cycles: DataFrame, calendar: DataFrame, params: Params, which: str = EVERY_DAY) -> DataFrame:
     """The mart's rows, laid out for storage.
 
-    Reports filter by when a cycle ends or starts. Sorting the cycles before they become days costs
-    little and lets Parquet's statistics skip the other months.
+    The mart is stored by the month in which cycles end. Sorting the cycles before they become days
+    costs little, and lets each task write one month after the other.
     """
     days = daily_figures(student_cycles.sortWithinPartitions("cycle_end_date"), which, params)
     return project(with_periods(days, calendar), *MART_COLUMNS)

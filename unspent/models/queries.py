@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from unspent.functions.columns import project
 from unspent.models import ledger, mart, policies, usage
 from unspent.models.graph import Models
+from unspent.models.storage import BY_MONTH_OF, MART, model_table
 from unspent.operators.checks import repeated_days, require_identifier, require_none
 from unspent.params import DEFAULTS, Params
+from unspent.sources.raw import RawTables
 from unspent.sources.table import Table
 
 YEAR_END_WITH_LONGER_CYCLES = Params(as_of=date(2025, 12, 31), cycle_days=30)
@@ -26,8 +28,9 @@ def _staged_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, params: Params, output: str | None) -> DataFrame:
-    rows = Models.read(spark, data_dir, params).published(name)
-    return Table.named(spark, name, output).replace(rows, params=params.as_text()).read()
+    raw = RawTables(spark, data_dir)
+    rows = Models(raw, params).published(name)
+    return model_table(spark, name, output).replace(rows, params=params.as_text(), inputs=raw.manifest()).read()
 
 
 def stg_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +80,8 @@ def rebuild_with_parameters(
     spark: SparkSession, data_dir: str, params: Params = YEAR_END_WITH_LONGER_CYCLES, output: str | None = None
 ) -> DataFrame:
     """Store the mart for another as-of date and cycle length, in a table of its own named after them."""
-    table = Table.named(spark, f"student_breakage_daily_{params.as_of:%Y%m%d}_{params.cycle_days}d", output)
+    name = f"{MART}_{params.as_of:%Y%m%d}_{params.cycle_days}d"
+    table = Table.named(spark, name, output, by_month_of=BY_MONTH_OF[MART])
     return table.replace(Models.read(spark, data_dir, params).mart, params=params.as_text()).read()
 
 

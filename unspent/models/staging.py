@@ -28,6 +28,13 @@ def payment_deliveries(raw_payments: DataFrame) -> DataFrame:
     )
 
 
+def oversized_payments(raw_payments: DataFrame) -> DataFrame:
+    """The payments whose hours or amount don't fit the types of the cycle table. Each has a million hours or more."""
+    huge = raw_payments.filter("hours >= 1000000 OR hours <= -1000000")
+    hours, amount = "try_cast(hours AS DECIMAL(10, 2))", "hours * coalesce(price_per_hour_usd, 0)"
+    return huge.filter(f"{hours} IS NULL OR try_cast({amount} AS DECIMAL(18, 4)) IS NULL")
+
+
 def lesson_deliveries(raw_lessons: DataFrame) -> DataFrame:
     """One typed row per delivery of a lesson."""
     return project(

@@ -4,7 +4,9 @@ Each runs its job from start to end, storing its tables in ``output`` or else in
 and returns what was stored or a report on it.
 """
 
+import uuid
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -13,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from unspent.functions.columns import project
 from unspent.functions.dates import date_literal
 from unspent.models.graph import Models
-from unspent.models.mart import DAY_KEY, build_mart
+from unspent.models.mart import DAY_KEY
+from unspent.models.storage import CYCLES, MART, model_table
 from unspent.operators.changes import corrected
-from unspent.operators.relational import small_frame
+from unspent.operators.membership import looked_up
+from unspent.operators.relational import materialize, small_frame, union_all
 from unspent.params import DEFAULTS, Params
-from unspent.plans import backfill, csv_load, database_sync, merges
-from unspent.plans.mart_upkeep import StoredMart, records_of, students_concerned_by
-from unspent.plans.warehouse import LAYERS, MART, MODELS, VIEWS, WarehouseBuild, refresh_dashboard
+from unspent.plans import backfill, csv_load, database_sync, merges, sql_access
+from unspent.plans.mart_upkeep import StoredMart
+from unspent.plans.nightly import NightlyWarehouse
+from unspent.plans.revision import records_of, students_concerned_by
+from unspent.plans.warehouse import LAYERS, MODELS, TABLES, VIEWS, BuildStopped, WarehouseBuild, refresh_dashboard
 from unspent.reports.dashboard import Dashboard
 from unspent.reports.finance import restatement
 from unspent.sources.database import Database
@@ -30,6 +36,9 @@ from unspent.sources.table import Table
 
 PAST_MONTH_ENDS = tuple(backfill.month_ends(date(2025, 3, 1), DEFAULTS.as_of))
 
+# How many days before the as-of date the nightly runs take place. One night is missed.
+NIGHTS_AGO = (3, 2, 0)
+
 
 def _load_csv(spark: SparkSession, data_dir: str, table: str, output: str | None) -> DataFrame:
     rows = csv_load.loadable_rows(RawTables(spark, data_dir)["export_lines"], table)
@@ -64,7 +73,7 @@ def csv_to_monthly_breakage(
     folder = output or scratch_folder(spark, "warehouse")
     build = WarehouseBuild(csv_load.load_export(RawTables(spark, data_dir)["export_lines"], folder), folder, params)
     build.run()
-    return Dashboard(build.table(MART).read()).monthly_breakage_trend()
+    return Dashboard.of(build.table(MART)).monthly_breakage_trend()
 
 
 def warehouse_build(
@@ -100,27 +109,53 @@ def warehouse_build_gated(
 def warehouse_build_resume(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Rehearse recovery: abandon a build partway through the mart, resume it, and tell what was redone."""
+    """Rehearse recovery: stop a build just before it publishes the mart, resume it, and tell what was redone."""
     folder = output or scratch_folder(spark, "warehouse")
-    abandoned = WarehouseBuild(RawTables(spark, data_dir), folder, params)
-    for layer in LAYERS[:-1]:
-        abandoned.store(list(layer))
-    begun = build_mart(abandoned.models.student_cycles, abandoned.models.calendar, params, which="first_day")
-    abandoned.table(MART).stage(begun)
-
+    with suppress(BuildStopped):
+        WarehouseBuild(RawTables(spark, data_dir), folder, params, should_stop=lambda name: name == MART).run()
     report = WarehouseBuild(RawTables(spark, data_dir), folder, params, resume=True).run()
-    rows = ((name, report.actions[name], report.tests.models[name].row_count) for name in MODELS if name not in VIEWS)
+    rows = ((name, report.actions[name], report.tests.models[name].row_count) for name in TABLES)
     return small_frame(spark, rows, "model string, action string, row_count bigint")
 
 
+def warehouse_sql_access(
+    spark: SparkSession,
+    data_dir: str,
+    params: Params = DEFAULTS,
+    output: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Offer the tables as SQL views in ``database``, correct and tidy them, and count what a reader then sees."""
+    raw, folder = RawTables(spark, data_dir), output or scratch_folder(spark, "warehouse")
+    database = database or f"unspent_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex[:12]}"
+    build = WarehouseBuild(raw, folder, params)
+    for layer in LAYERS:
+        build.store([name for name in layer if name in TABLES])
+    sql_access.offer(spark, folder, database)
+    NightlyWarehouse(raw, folder).update(params, take_all=True)
+    sql_access.offer(spark, folder, database)
+    sql_access.expire(spark, folder)
+    return sql_access.rows_by_month(spark, database)
+
+
+def warehouse_nightly_run(
+    spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Run one warehouse through three nights, the last taking in all that is left, and give each night's figures."""
+    warehouse = NightlyWarehouse(RawTables(spark, data_dir), output or scratch_folder(spark, "warehouse"))
+    for days_ago in NIGHTS_AGO:
+        warehouse.run(replace(params, as_of=params.as_of - timedelta(days_ago)), take_all=not days_ago)
+    return warehouse.figures.read()
+
+
 def warehouse_database_sync(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Seed the database that the environment names, publish cycles and students there, and read them back."""
     database = Database.from_environment(spark, or_embedded=True)
     database_sync.seed(database, RawTables(spark, data_dir))
     database_sync.publish(database, params)
-    cycles = database.read("student_paid_hours", split_on="payment_id")
-    students = database.read("dim_student", split_on="student_id")
-    return project(cycles.join(students, "student_id", "left"), *cycles.columns, "student_status", "first_subject")
+    cycles = materialize(database.read("student_paid_hours", split_on="payment_id"))
+    students = database.read("dim_student", "student_id").select("student_id", "student_status", "first_subject")
+    return looked_up(cycles, materialize(students), "student_id", how="left")
 
 
 def dashboard_refresh(
@@ -128,14 +163,14 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Store the mart, then everything that the dashboard shows from it, so that pages load without computing."""
     folder = output or scratch_folder(spark, "dashboard")
-    mart = StoredMart(Table.named(spark, MART, folder), RawTables(spark, data_dir))
+    mart = StoredMart(model_table(spark, MART, folder), RawTables(spark, data_dir))
     mart.build(params)
-    return refresh_dashboard(spark, mart.table.read(), folder)
+    return refresh_dashboard(spark, mart.table, folder)
 
 
 def student_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the staged students and bring in the corrected and late ones from ``student_updates``."""
-    models, table = Models.read(spark, data_dir), Table.named(spark, "students", output)
+    models, table = Models.read(spark, data_dir), Table.named(spark, "students", output, by_month_of="joined_at")
     merges.start_records(table, models.staged_students)
     merges.merge_records(table, models.raw["student_updates"].withColumnRenamed("join_ts", "joined_at"), "student_id")
     return merges.live_records(table)
@@ -151,7 +186,7 @@ def student_history(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def lesson_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the staged lessons and bring in the late, corrected and cancelled ones from ``lesson_updates``."""
-    models, table = Models.read(spark, data_dir), Table.named(spark, "lessons", output)
+    models, table = Models.read(spark, data_dir), Table.named(spark, "lessons", output, by_month_of="booked_at")
     merges.start_records(table, models.staged_lessons)
     merges.merge_records(table, models.raw["lesson_updates"].withColumnRenamed("booking_ts", "booked_at"), "lesson_id")
     return merges.live_records(table)
@@ -161,7 +196,7 @@ def payment_merge(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Store the cycle table, apply ``payment_updates``, and give it with each payment's rank beforehand."""
-    models, table = Models.read(spark, data_dir, params), Table.named(spark, "student_paid_hours", output)
+    models, table = Models.read(spark, data_dir, params), model_table(spark, CYCLES, output)
     before = table.replace(models.cycles, params=params.as_text()).read()
     merges.merge_payments(table, models.raw["payment_updates"], params)
     return table.read().join(project(before, "payment_id", previous_payment_rk="payment_rk"), "payment_id", "left")
@@ -172,7 +207,7 @@ def mart_late_refresh(
 ) -> DataFrame:
     """Store the mart, then apply all three feeds of corrections by recomputing just the students concerned."""
     raw = RawTables(spark, data_dir)
-    mart = StoredMart(Table.named(spark, MART, output), raw)
+    mart = StoredMart(model_table(spark, MART, output), raw)
     mart.build(params)
     mart.apply_updates(raw)
     return mart.table.read()
@@ -182,7 +217,7 @@ def mart_daily_advance(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Store the mart as of the day before, run the nightly step, and list the rows that it wrote."""
-    mart = StoredMart(Table.named(spark, MART, output), RawTables(spark, data_dir))
+    mart = StoredMart(model_table(spark, MART, output), RawTables(spark, data_dir))
     mart.build(replace(params, as_of=params.as_of - timedelta(1)))
     mart.advance(params.as_of)
     return project(
@@ -216,6 +251,7 @@ def breakage_restatement(spark: SparkSession, data_dir: str, params: Params = DE
     """Preview what the pending payment and lesson corrections do to breakage that is already booked."""
     raw = RawTables(spark, data_dir)
     updates = {name: raw[UPDATES_OF[name]] for name in ("raw_payments", "raw_lessons")}
-    before = records_of(students_concerned_by(raw, updates), raw, list(updates), updates={})
+    students = materialize(union_all(students_concerned_by(raw, updates)).dropna().distinct())
+    before = records_of(students, raw, list(updates), updates={})
     after = {name: corrected(before[name], changes, id_of(name)) for name, changes in updates.items()}
     return restatement(Models(before, params).settled, Models(after, params).settled)

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from unspent.functions.columns import project
 from unspent.models.graph import Models
 from unspent.models.ledger import MAX_CYCLES_PER_LESSON
+from unspent.models.storage import LEDGER, MART
 from unspent.operators import checks
 from unspent.operators.relational import materialize, union_all
 from unspent.params import DEFAULTS, Params
 from unspent.quality import audits, suite
-from unspent.session import concurrently
 from unspent.sources.raw import RawTables
 from unspent.sources.schemas import KNOWN_VALUES
 
@@ -20,10 +20,11 @@ def data_test_suite(spark: SparkSession, data_dir: str, params: Params = DEFAULT
     If any test fails, an error is logged; with ``strict``, ``DataTestFailure`` is raised as well.
     """
     models = Models.read(spark, data_dir, params)
+    # Several tests read each model, so the costly ones are computed once, in just the columns needed later.
+    kept = sorted({*suite.DECLARED[LEDGER].columns, "booked_at", "valid_from", "hours_allocated"})
+    models.continue_from(LEDGER, materialize(project(models.ledger, *kept)))
     built = {name: project(models.published(name), *tests.columns) for name, tests in suite.DECLARED.items()}
-    # Several tests read each model, so the costly ones are computed once, in just the tested columns.
-    costly = ["lesson_allocations", "student_breakage_daily"]
-    built |= concurrently(spark, lambda name: materialize(built[name]), costly)
+    built[MART] = materialize(built[MART])
     report = suite.check_models(built, models.students)
     report.log()
     if strict and not report.passed:

@@ -16,6 +16,7 @@ from unspent.models.usage import CYCLE_KEY, TRAILING_WINDOWS
 from unspent.operators.ordered import number_within
 from unspent.operators.relational import materialize
 from unspent.reports.selection import EVERYTHING, Selection
+from unspent.sources.table import Table
 
 CYCLE_END_MONTH = f"{month_of('cycle_end_date')} AS cycle_end_month"
 COHORT_WEEK = f"{monday_of('cycle_start_date')} AS cohort_week"
@@ -33,6 +34,17 @@ KPI_SHARES = {
 }
 KPIS = {name: total(share) for name, share in KPI_SHARES.items()}
 
+# The amounts whose means over cycles are the trailing benchmarks.
+BENCHMARKS = {f"last_{n}_usd": f"avg_actual_breakage_usd_{ending}" for n, ending in TRAILING_WINDOWS.items()}
+
+# What a group of closed cycles contributes to a segment. All of it can be added up further.
+SEGMENT_SUMS = {
+    "n_cycles": "count(*)",
+    "n_priced": "count(actual_breakage_usd)",
+    "breakage": "sum(actual_breakage_usd)",
+    "plan_value": "sum(hours_purchased * price_per_hour_usd)",
+}
+
 _TEXT_DIMENSIONS = {name: name for name in ("country_code", "persona", "acquisition_channel")}
 
 
@@ -91,7 +103,7 @@ def snapshot_of(latest: DataFrame) -> DataFrame:
         "actual_breakage_usd",
         "actual_commission_usd",
         "actual_total_revenue_usd",
-        *(f"avg_actual_breakage_usd_{ending}" for ending in TRAILING_WINDOWS.values()),
+        *BENCHMARKS.values(),
     )
 
 
@@ -102,7 +114,7 @@ def overview_kpis(snapshot: DataFrame) -> DataFrame:
 
 def overview_benchmarks(snapshot: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each month's mean trailing breakage and, for the current month alone, the mean open estimate."""
-    trailing = {f"last_{n}_usd": f"avg(avg_actual_breakage_usd_{ending})" for n, ending in TRAILING_WINDOWS.items()}
+    trailing = {name: f"avg({amount})" for name, amount in BENCHMARKS.items()}
     months = summarise(
         snapshot,
         ["cycle_end_month"],
@@ -145,20 +157,25 @@ def cohort_evolution(days: DataFrame) -> DataFrame:
 
 def segment_breakdown(snapshot: DataFrame) -> DataFrame:
     """The segments of five dimensions, ranked within each month by the mean breakage of closed cycles."""
+    cell = ["cycle_end_month", *_TEXT_DIMENSIONS, "hours_purchased", "is_new_student"]
+    return ranked_segments(summarise(snapshot.filter("is_cycle_closed"), cell, **SEGMENT_SUMS), "cycle_end_month")
+
+
+def ranked_segments(cells: DataFrame, within: str) -> DataFrame:
+    """The ranked segments for each value of ``within``, from groups of closed cycles with their ``SEGMENT_SUMS``."""
     segments = {
         **_TEXT_DIMENSIONS,
         "hours_purchased": f"{plan_label('hours_purchased')} || ' hrs'",
         "is_new_student": "IF(is_new_student, 'New', 'Renewing')",
     }
-    closed = add_columns(snapshot.filter("is_cycle_closed"), plan_value="hours_purchased * price_per_hour_usd")
-    members = project(closed, "*", stacked("dimension", "segment", segments)).filter("segment IS NOT NULL")
+    members = project(cells, "*", stacked("dimension", "segment", segments)).filter("segment IS NOT NULL")
     figures = summarise(
         members,
-        ["cycle_end_month", "dimension", "segment"],
-        n_cycles="count(*)",
-        avg_breakage_usd="avg(actual_breakage_usd)",
-        breakage_pct="try_divide(sum(actual_breakage_usd), CAST(sum(plan_value) AS DOUBLE))",
-        chart="concat(cycle_end_month, dimension)",
+        [within, "dimension", "segment"],
+        n_cycles="sum(n_cycles)",
+        avg_breakage_usd="try_divide(sum(breakage), sum(n_priced))",
+        breakage_pct="try_divide(sum(breakage), CAST(sum(plan_value) AS DOUBLE))",
+        chart=f"concat({within}, dimension)",
     )
     highest_first = ["0 - round(avg_breakage_usd, 6) NULLS LAST", "segment"]
     return number_within(figures, "chart", highest_first, "position").drop("chart")
@@ -181,13 +198,19 @@ class Dashboard:
     )
     DATA_SETS = ("filter_options", "available_months", "cohort_weeks", *SELECTABLE)
 
-    def __init__(self, mart: DataFrame, for_many: bool = False) -> None:
+    def __init__(self, mart: DataFrame, for_many: bool = False, as_of: date | None = None) -> None:
         self.mart = mart
-        self.as_of: date | None = as_of_date(mart).first().as_of_date
+        self.as_of: date | None = as_of or as_of_date(mart).first().as_of_date
         # A cycle's latest row is on its own last day or the mart's, so a filter finds it without a shuffle.
         latest = mart.filter(f"date_day = least(cycle_end_date - 1, {date_literal(self.as_of or date.max)})")
         self.latest = materialize(latest) if for_many else latest
 
+    @classmethod
+    def of(cls, mart: Table, for_many: bool = False) -> "Dashboard":
+        """The dashboard of a stored table. A month opens only its own files, and the last one tells the date."""
+        as_of = as_of_date(mart.read(list(mart.parts())[-1:])).first().as_of_date
+        return cls(mart.read(with_month=True), for_many, as_of)
+
     def filter_options(self) -> DataFrame:
         """The values that the filters offer."""
         return filter_options(self.latest)

@@ -16,9 +16,12 @@ from unspent.models.mart import EVERY_DAY, LATEST_DAY, daily_figures
 from unspent.models.usage import used_between, used_through
 from unspent.operators.relational import small_frame, union_all
 from unspent.params import Params
-from unspent.reports.dashboard import KPIS
+from unspent.reports.dashboard import KPI_SHARES, KPIS
 from unspent.sources.raw import Tables
 
+# Dollar differences below this are rounding noise.
+NEGLIGIBLE_USD = 1e-6
+
 _FIRST_DATE = "date_add(cycle_start_date, first_day - 1)"
 _LAST_DATE = "date_add(cycle_start_date, last_day - 1)"
 
@@ -159,6 +162,37 @@ def breakage_as_of(raw: Tables, dates: Sequence[date], params: Params) -> DataFr
     )
 
 
+def change_bridge(snapshot: DataFrame, as_of: date) -> DataFrame:
+    """Each month's breakage dollars through that of ``as_of``, and why they differ from the month before.
+
+    Breakage is cycles times hours per cycle times price per hour times unused share. The factors take
+    their new values one after the other, so the four effects add up to the change. Only cycles with
+    positive hours and price count, and a month that follows one without any has no change.
+    """
+    so_far = snapshot.filter(f"cycle_end_month <= {date_literal(as_of)}")
+    months = summarise(
+        so_far.filter("hours_purchased > 0 AND price_per_hour_usd > 0"),
+        ["cycle_end_month AS breakage_month"],
+        cycles="double(count(*))",
+        hours="double(sum(hours_purchased))",
+        value="double(sum(hours_purchased * price_per_hour_usd))",
+        usd=f"sum({KPI_SHARES['total_breakage_usd']})",
+    )
+    factors = {"volume": "cycles", "plan": "hours / cycles", "price": "value / hours", "usage": "usd / value"}
+    fields = ", ".join(f"{factor} AS {name}" for name, factor in factors.items())
+    by_month = "OVER (ORDER BY breakage_month)"
+    paired = add_columns(
+        project(months, "breakage_month", new=f"struct(usd, {fields})"),
+        old=f"IF(lag(breakage_month) {by_month} = add_months(breakage_month, -1), lag(new) {by_month}, NULL)",
+    )
+    amounts, names = {"breakage_usd": "new.usd", "change_usd": "new.usd - old.usd"}, list(factors)
+    for place, name in enumerate(names):
+        others = [*(f"new.{done}" for done in names[:place]), *(f"old.{waiting}" for waiting in names[place + 1 :])]
+        amounts[f"{name}_effect_usd"] = " * ".join([f"(new.{name} - old.{name})", *others])
+    cleaned = {name: f"IF(abs({amount}) < {NEGLIGIBLE_USD}, 0D, {amount})" for name, amount in amounts.items()}
+    return project(paired, "breakage_month", **cleaned)
+
+
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """The payments whose breakage dollars differ between two versions of the settled cycles."""
 

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from unspent.models.graph import Models
 from unspent.models.mart import EVERY_DAY, daily_figures
 from unspent.models.students import attribute_versions
+from unspent.operators.membership import restricted
+from unspent.operators.relational import materialize
 from unspent.params import DEFAULTS, Params
 from unspent.reports import activity, dashboard, finance, forecasts, subscriptions, views
 from unspent.reports.selection import Selection
+from unspent.sources.raw import RawTables
 from unspent.sources.table import Table
 
 MAIN_MARKETS_IN_APRIL = Selection(
@@ -24,6 +27,10 @@ MAIN_MARKETS_IN_APRIL = Selection(
 )
 
 
+def _date_reached(models: Models) -> date:
+    return dashboard.as_of_date(models.roster).first().as_of_date or models.params.as_of
+
+
 def as_of_date(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Tell how far the mart's data reaches, the date that the dashboard shows as its own."""
     return dashboard.as_of_date(Models.read(spark, data_dir, params).roster)
@@ -53,7 +60,10 @@ def filtered_snapshot(
     spark: SparkSession, data_dir: str, params: Params = DEFAULTS, selection: Selection = MAIN_MARKETS_IN_APRIL
 ) -> DataFrame:
     """Give the cycles that one selection of month, countries, personas, channels and plan sizes shows."""
-    return dashboard.snapshot_of(selection.in_month(Models.read(spark, data_dir, params).latest_days))
+    raw = RawTables(spark, data_dir)
+    students = materialize(selection.of_students(raw["raw_students"]))
+    theirs = {name: restricted(raw[name], students, "student_id") for name in ("raw_payments", "raw_lessons")}
+    return dashboard.snapshot_of(selection.in_month(Models({"raw_students": students, **theirs}, params).latest_days))
 
 
 def overview_kpis(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
@@ -98,8 +108,27 @@ def saved_view_cohorts(spark: SparkSession, data_dir: str, params: Params = DEFA
 def saved_view_trends(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Compute the monthly trend of every saved dashboard view. The current month is the unfiltered mart's."""
     models = Models.read(spark, data_dir, params)
-    reached = dashboard.as_of_date(models.roster).first().as_of_date or params.as_of
-    return views.view_trends(dashboard.snapshot_of(models.latest_days), models.raw["dashboard_views"], reached)
+    snapshot = dashboard.snapshot_of(models.latest_days)
+    return views.view_trends(snapshot, models.raw["dashboard_views"], params.calendar_start, _date_reached(models))
+
+
+def saved_view_segments(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Rank the segments by actual breakage within the month and filters of every saved dashboard view."""
+    models = Models.read(spark, data_dir, params)
+    return views.view_segments(dashboard.snapshot_of(models.latest_days), models.raw["dashboard_views"])
+
+
+def saved_view_benchmarks(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Set the live estimate against trailing breakage for every saved view. Filters don't shorten any history."""
+    models = Models.read(spark, data_dir, params)
+    snapshot = dashboard.snapshot_of(models.latest_days)
+    return views.view_benchmarks(snapshot, models.raw["dashboard_views"], _date_reached(models))
+
+
+def breakage_change_bridge(spark: SparkSession, data_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """Split each month's change in breakage dollars into the effects of volume, plan size, price and usage."""
+    models = Models.read(spark, data_dir, params)
+    return finance.change_bridge(dashboard.snapshot_of(models.latest_days), _date_reached(models))
 
 
 def breakage_segment_cube(

@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unspent.sources.table import MONTH
+
 # Each filter list, and the column that it tests.
 FILTERED_COLUMNS = {
     "countries": "country_code",
@@ -36,18 +39,28 @@ class Selection:
     channels: Sequence[str] = ()
     plan_sizes: Sequence[float] = ()
 
+    def of_students(self, rows: DataFrame) -> DataFrame:
+        """The students, or their mart rows, that pass the three lists of attributes."""
+        for name in ("countries", "personas", "channels"):
+            if chosen := list(getattr(self, name)):
+                rows = rows.filter(F.col(FILTERED_COLUMNS[name]).isin(chosen))
+        return rows
+
     def in_segments(self, days: DataFrame) -> DataFrame:
         """The mart rows that pass all four lists."""
-        for name, column in FILTERED_COLUMNS.items():
-            if chosen := list(getattr(self, name)):
-                days = days.filter(F.col(column).isin(chosen))
-        return days
+        if self.plan_sizes:
+            # In the column's own type the sizes reach the scan. One that the type can't hold matches nothing.
+            possible = (size for size in self.plan_sizes if size is not None and abs(size) < 1e8)
+            sizes = [F.lit(Decimal(f"{size:.2f}")).cast("decimal(10,2)") for size in possible if round(size, 2) == size]
+            days = days.filter(F.col("hours_purchased").isin(sizes))
+        return self.of_students(days)
 
     def in_month(self, days: DataFrame) -> DataFrame:
         """The mart rows of the chosen segments whose cycle ends in the chosen month."""
         if self.month:
             first = F.lit(self.month.replace(day=1))
-            days = days.filter(F.col("cycle_end_date").between(first, F.last_day(first)))
+            is_stored = MONTH in days.columns
+            days = days.filter(F.col(MONTH if is_stored else "cycle_end_date").between(first, F.last_day(first)))
         return self.in_segments(days)
 
     def in_cohort(self, days: DataFrame) -> DataFrame:

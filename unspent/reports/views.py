@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from unspent.functions.columns import add_columns, named_columns, project, summarise, total
 from unspent.functions.dates import date_literal, monday_of, month_of
-from unspent.operators.relational import join_null_safe
-from unspent.reports.dashboard import COHORT_WEEK, KPIS
+from unspent.operators.relational import union_all
+from unspent.reports.dashboard import BENCHMARKS, COHORT_WEEK, KPI_SHARES, KPIS, SEGMENT_SUMS, ranked_segments
 from unspent.reports.selection import FILTERED_COLUMNS
 
 _SEGMENT = tuple(FILTERED_COLUMNS.values())
@@ -23,18 +23,38 @@ _CELL_IS_SELECTED = " AND ".join(
 )
 
 
-def _monthly_cells(snapshot: DataFrame) -> DataFrame:
-    return summarise(snapshot, ["cycle_end_month", *_SEGMENT], **KPIS)
+def _monthly_cells(snapshot: DataFrame, *finer: str, **sums: str) -> DataFrame:
+    return summarise(snapshot, ["cycle_end_month", *_SEGMENT, *finer], **sums)
+
+
+def _selected(cells: DataFrame, views: DataFrame, months: str = month_of("month_start")) -> DataFrame:
+    """Each view with the cells that pass its lists in the given ``months``, by default its own."""
+    dated = project(views, "view_id", *FILTERED_COLUMNS, cycle_end_month=months)
+    return cells.join(dated, "cycle_end_month").filter(_CELL_IS_SELECTED)
 
 
 def view_kpis(snapshot: DataFrame, views: DataFrame) -> DataFrame:
     """The headline figures of each saved view; zeros for one that selects nothing."""
-    dated = add_columns(views, cycle_end_month=month_of("month_start"))
-    selected = _monthly_cells(snapshot).join(dated, "cycle_end_month").filter(_CELL_IS_SELECTED)
-    every_view = project(selected, "view_id", *KPIS).unionByName(project(views, "view_id"), allowMissingColumns=True)
+    every_view = union_all([_selected(_monthly_cells(snapshot, **KPIS), views), project(views, "view_id")])
     return summarise(every_view, ["view_id"], **_KPIS_OF_CELLS)
 
 
+def view_segments(snapshot: DataFrame, views: DataFrame) -> DataFrame:
+    """The ranked segments of each saved view's closed cycles; none for a view without any."""
+    cells = _monthly_cells(snapshot.filter("is_cycle_closed"), "is_new_student", **SEGMENT_SUMS)
+    return ranked_segments(_selected(cells, views), "view_id")
+
+
+def view_benchmarks(snapshot: DataFrame, views: DataFrame, as_of: date) -> DataFrame:
+    """Each saved view's mean trailing breakage and, if its month is that of ``as_of``, its mean open estimate."""
+    is_current = f"cycle_end_month = {month_of(date_literal(as_of))}"
+    amounts = {"open_estimate_usd": f"IF({is_current}, {KPI_SHARES['estimated_breakage_usd']}, NULL)", **BENCHMARKS}
+    sums = {f"{how}_{name}": f"{how}({amount})" for name, amount in amounts.items() for how in ("sum", "count")}
+    every_view = union_all([_selected(_monthly_cells(snapshot, **sums), views), project(views, "view_id")])
+    means = {name: f"try_divide(sum(sum_{name}), sum(count_{name}))" for name in amounts}
+    return summarise(every_view, ["view_id"], **means)
+
+
 def view_cohorts(days: DataFrame, views: DataFrame) -> DataFrame:
     """The cohort curve of each saved view."""
     cells = summarise(
@@ -69,27 +89,22 @@ def segment_cube(snapshot: DataFrame) -> DataFrame:
     ``rolled_up`` has one bit per column, the first being the highest, set where the column is totalled over.
     """
     subsets = [["cycle_end_month", *kept] for size in range(len(_SEGMENT) + 1) for kept in combinations(_SEGMENT, size)]
-    grouped = _monthly_cells(snapshot).groupingSets(subsets, "cycle_end_month", *_SEGMENT)
+    grouped = _monthly_cells(snapshot, **KPIS).groupingSets(subsets, "cycle_end_month", *_SEGMENT)
     cube = grouped.agg(*named_columns(rolled_up="CAST(grouping_id() AS INT)", **_KPIS_OF_CELLS))
     return project(cube, "cycle_end_month", "rolled_up", *_SEGMENT, *KPIS)
 
 
-def view_trends(snapshot: DataFrame, views: DataFrame, as_of: date) -> DataFrame:
-    """Each saved view's cycles and breakage dollars in every month through that of ``as_of``.
+def view_trends(snapshot: DataFrame, views: DataFrame, since: date, as_of: date) -> DataFrame:
+    """Each saved view's cycles and breakage dollars in the months from that of ``since`` through that of ``as_of``.
 
-    A trend has no month to join on, so each combination of a view's choices is looked up in the cube.
+    A month in which no selected cycle has an amount has a null total, as in the unfiltered trend.
     """
-    current_month = month_of(date_literal(as_of))
-    bits = (f"IF(array_size({chosen}) > 0, 0, {2**bit})" for bit, chosen in enumerate(reversed(FILTERED_COLUMNS)))
-    choices = add_columns(views, rolled_up=" + ".join(bits))
-    for chosen, column in FILTERED_COLUMNS.items():
-        values = f"IF(array_size({chosen}) > 0, array_distinct(array_compact({chosen})), array(NULL))"
-        choices = add_columns(choices, **{column: f"explode({values})"})
-    cube = segment_cube(snapshot.filter(f"cycle_end_month <= {current_month}"))
+    first_month, current_month = month_of(date_literal(min(since, as_of))), month_of(date_literal(as_of))
+    cells = _monthly_cells(snapshot, n_cycles="count(*)", amount=f"sum({KPI_SHARES['total_breakage_usd']})")
     trends = summarise(
-        join_null_safe(cube, choices, ["rolled_up", *_SEGMENT], "inner"),
+        _selected(cells, views, f"explode(sequence({first_month}, {current_month}, INTERVAL 1 MONTH))"),
         ["view_id", "cycle_end_month AS breakage_month"],
         n_cycles="sum(n_cycles)",
-        total_breakage_usd="sum(total_breakage_usd)",
+        total_breakage_usd="sum(amount)",
     )
     return add_columns(trends, is_current_month=f"breakage_month = {current_month}")

@@ -32,9 +32,13 @@ class Location:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def stamp(self) -> str:
-        """Total size and modification time, which change when the contents are rewritten."""
-        size = self._files.getContentSummary(self._path).getLength()
-        return f"{size}@{self._files.getFileStatus(self._path).getModificationTime()}"
+        """The file's size and modification time, which change when it is rewritten."""
+        status = self._files.getFileStatus(self._path)
+        return f"{status.getLen()}@{status.getModificationTime()}"
+
+    def address(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
 
     def read_text(self) -> str:
         """The whole file as text."""
@@ -65,7 +69,11 @@ class Location:
     def remove_temporary_folder(self) -> None:
         """Remove this folder now, provided that this application made it as a temporary one."""
         if self._files.cancelDeleteOnExit(self._path):
-            self._files.delete(self._path, True)
+            self.remove()
+
+    def remove(self) -> None:
+        """Remove this folder, which the caller must have made in this same run."""
+        self._files.delete(self._path, True)
 
 
 class VersionNotes:

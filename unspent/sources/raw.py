@@ -1,7 +1,7 @@
 """The input tables of a run."""
 
-import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,9 @@ from unspent.sources.table import Table
 
 Tables = Mapping[str, DataFrame]
 
+# For each table its files, each with a stamp that changes when the file is rewritten.
+Manifest = Mapping[str, Mapping[str, str]]
+
 
 class RawTables(Mapping[str, DataFrame]):
     """The input tables in a folder by name, each opened with its declared schema on first use.
@@ -24,6 +27,7 @@ class RawTables(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._listed: dict[str, dict[str, str]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -48,10 +52,25 @@ class RawTables(Mapping[str, DataFrame]):
         stored = Table(self.spark, f"{self.folder}/{name}")
         return stored.path if stored.exists() else f"{stored.path}.parquet"
 
-    def fingerprint(self) -> str:
-        """A digest of the names, sizes and dates of the raw files, to tell whether they have changed."""
-        digest = hashlib.sha256()
-        for name in RAW_TABLES:
-            for detail in (*sorted(self[name].inputFiles()), Location(self.spark, self.path_of(name)).stamp()):
-                digest.update(detail.encode())
-        return digest.hexdigest()
+    def reopened(self) -> "RawTables":
+        """The tables as they are now. An opened table keeps to the files that it had then."""
+        return RawTables(self.spark, self.folder)
+
+    def manifest(self, names: Iterable[str] = RAW_TABLES) -> Manifest:
+        """The files of the named tables, for a job to record what it has taken in."""
+        return {name: self._files(name) for name in names}
+
+    def arrived_since(self, taken: Manifest, names: Iterable[str] = RAW_TABLES) -> Tables:
+        """The rows in files that are new or changed, for those of the named tables that have any."""
+        new = {name: [path for path, _ in self._files(name).items() - taken.get(name, {}).items()] for name in names}
+        return {name: self.spark.read.schema(schema_of(name)).parquet(*paths) for name, paths in new.items() if paths}
+
+    def has_lost(self, taken: Manifest) -> bool:
+        """Whether a file has gone or changed since, so that any row may have been taken back."""
+        return any(files.items() - self._files(name).items() for name, files in taken.items())
+
+    def _files(self, name: str) -> dict[str, str]:
+        if name not in self._listed:
+            paths = map(unquote, self[name].inputFiles())
+            self._listed[name] = {path: Location(self.spark, path).stamp() for path in paths}
+        return self._listed[name]

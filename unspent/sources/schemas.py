@@ -50,6 +50,14 @@ UPDATES_OF = {
 }
 RAW_TABLES = tuple(UPDATES_OF)
 
+# The column that dates the rows of each raw table and feed.
+TIME_OF = {
+    "raw_students": "join_ts",
+    "raw_payments": "payment_ts",
+    "raw_lessons": "booking_ts",
+    **dict.fromkeys(UPDATES_OF.values(), "changed_ts"),
+}
+
 # The documented values of each student attribute. The data may hold others.
 KNOWN_VALUES = {
     "country_code": ("ES", "US", "UK", "DE", "FR", "BR", "MX", "IT", "NL", "PL", "JP", "AR", "TR", "SE", "AU"),

@@ -2,36 +2,46 @@
 
 Overwriting a Parquet folder first deletes it, so a job that stops midway leaves nothing to read.
 Here every write goes to a new subfolder, and a small numbered note, created last, names the
-subfolders that make up the table. Readers follow the latest note and so see the old table or the
-new one. An upsert writes only the changed rows; reading hides the rows they replace.
-
-A table has one writer at a time. Nothing is ever deleted: see ``Table.unused_folders``.
+subfolders that make up the table. Those hold exactly the current rows, so reading is a plain scan,
+and a SQL view over them serves readers who don't have this library. A table has one writer at a time.
 """
 
+import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from unspent.functions.columns import add_columns, project
-from unspent.operators.relational import join_null_safe, small_frame, union_all
-from unspent.sources.files import Location, VersionNotes, scratch_folder
+from unspent.functions.dates import month_of
+from unspent.operators.membership import excluding, restricted
+from unspent.operators.relational import materialize, small_frame, union_all
+from unspent.sources.files import Location, VersionNotes, scratch_folder, scratch_space
+
+# The partition column of tables that are stored by month.
+MONTH = "stored_month"
+
+# So many appends are merged into one write, so many of those into one again, and so on.
+WRITES_PER_MERGE = 16
+
+# A sorted table has small pages, so that Parquet's page index leads close to a key.
+ROWS_PER_SORTED_PAGE = 256
 
-# Every write slows reading a little, an upsert more than an append. After this many, the table is rewritten.
-MAX_UPSERTS = 32
-MAX_WRITES = 1000
+# The folders that this process has written, which are the only ones that it may remove.
+_written_here: set[str] = set()
 
 
 @dataclass(frozen=True)
-class _Part:
-    """Folders of rows. With a ``key``, they supersede earlier rows whose key is in the folder ``replaces``."""
+class Write:
+    """A ``folder`` of rows, those of its month folders that count, and how many appends it unites."""
 
-    folders: list[str]
-    key: list[str] = field(default_factory=list)
-    replaces: str | None = None
+    folder: str
+    parts: list[str]
+    weight: int = 1
 
 
 @dataclass(frozen=True)
@@ -41,26 +51,32 @@ class _Version:
     number: int = 0
     origin: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    parts: list[_Part] = field(default_factory=list)
+    by_month_of: str | None = None
+    writes: list[Write] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def folders(self) -> list[str]:
-        return [folder for part in self.parts for folder in part.folders]
-
 
 class Table:
-    """A stored table. The ``properties`` given to a write are recorded together with its rows."""
+    """A stored table. The ``properties`` given to a write are recorded together with its rows.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Args:
+        by_month_of: A date or time column by whose month the rows are partitioned. Once stored, the table knows it.
+        sorted_by: The columns by which written files are sorted, for looking up single keys.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, by_month_of: str | None = None, sorted_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.sorted_by = sorted_by
+        self._by_month_of = by_month_of
         self._notes = VersionNotes(spark, self.path)
 
     @classmethod
-    def named(cls, spark: SparkSession, name: str, folder: str | None = None) -> "Table":
+    def named(cls, spark: SparkSession, name: str, folder: str | None = None, **layout: Any) -> Self:
         """The table ``name`` in ``folder``, or in a new scratch folder if none is given."""
-        return cls(spark, f"{folder or scratch_folder(spark, name)}/{name}")
+        return cls(spark, f"{folder or scratch_folder(spark, name)}/{name}", **layout)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -76,91 +92,162 @@ class Table:
         """What the writes since the last ``replace`` have recorded."""
         return self._latest().properties
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't affect the returned frame."""
+    def read(self, parts: Collection[str] | None = None, with_month: bool = False) -> DataFrame:
+        """The table as it is now, or some of its ``parts``. Later writes don't affect the returned frame.
+
+        ``with_month`` keeps the partition column, so that a filter on it skips the other months' files.
+        """
         version = self._existing()
-        keys = sorted({tuple(part.key) for part in version.parts if part.key})
-        if not keys:
-            return self._scan(version, version.folders)
-        numbered = list(enumerate(version.parts))
-        rows = union_all(add_columns(self._scan(version, part.folders), _part=str(n)) for n, part in numbered)
-        for key in keys:
-            replaced = union_all(
-                project(self._scan(version, [part.replaces]), *key, _replaced_by=str(n))
-                for n, part in numbered
-                if tuple(part.key) == key
-            )
-            rows = join_null_safe(rows, replaced, key, "left_anti", where="_replaced_by > _part")
-        return rows.drop("_part")
+        rows = self._scan(version, _narrowed(version.writes, parts))
+        return rows if with_month else rows.drop(MONTH)
 
     def last_written(self) -> DataFrame:
-        """The rows that the latest write added; after a compaction, all of them."""
+        """The rows that the latest write added; after ``compact``, all of them."""
         version = self._existing()
-        return self._scan(version, version.parts[-1].folders[-1:])
+        return self._scan(version, version.writes[-1:]).drop(MONTH)
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows where no reader sees them, the first half of every write. Returns the subfolder."""
-        folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
+    def parts(self) -> dict[str, list[str]]:
+        """The name of each month's folder, in order, with the writes that have rows there."""
+        writes = self._latest().writes
+        names = sorted({part for write in writes for part in write.parts})
+        return {name: [write.folder for write in writes if name in write.parts] for name in names}
 
-    def replace(self, rows: DataFrame, **properties: Any) -> "Table":
+    def stage(self, rows: DataFrame) -> Write:
+        """Write rows where no reader sees them, the first half of every write."""
+        return self._stage(rows, self._by_month_of or self._latest().by_month_of)
+
+    def switch_to(self, staged: Write, schema: StructType, **properties: Any) -> Self:
+        """Make staged rows the table's only contents."""
+        latest = self._latest()
+        number, by_month_of = latest.number + 1, self._by_month_of or latest.by_month_of
+        return self._publish(_Version(number, number, schema.jsonValue(), by_month_of, [staged], properties))
+
+    def replace(self, rows: DataFrame, **properties: Any) -> Self:
         """Make ``rows`` the table's only contents."""
-        number = self.version + 1
-        return self._publish(_Version(number, number, rows.schema.jsonValue(), [_Part([self.stage(rows)])], properties))
+        return self.switch_to(replace(self.stage(self._clustered(rows)), weight=0), rows.schema, **properties)
 
-    def create(self, schema: StructType | str) -> "Table":
+    def create(self, schema: StructType | str) -> Self:
         """Make the table an empty one, unless it exists."""
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self if self.exists() else self._publish(_Version(1, 1, struct.jsonValue(), [_Part([])]))
-
-    def append(self, rows: DataFrame, **properties: Any) -> "Table":
-        """Add rows, creating the table if necessary."""
-        if not self.exists():
-            return self.replace(rows, **properties)
-        version = self._ready_for(rows)
-        *earlier, last = version.parts
-        extended = _Part([*last.folders, self.stage(rows)], last.key, last.replaces)
-        return self._publish_after(version, [*earlier, extended], properties)
-
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None, **properties: Any
-    ) -> "Table":
-        """Add ``rows`` in place of the stored rows with the same ``key``; null equals null.
-
-        With ``replacing``, its keys are the ones that go, whether or not ``rows`` has successors for
-        them. It must then cover every key of ``rows`` that is already stored.
+        return self if self.exists() else self.switch_to(Write("", [], weight=0), struct)
+
+    def append(self, rows: DataFrame, **properties: Any) -> Self:
+        """Add rows, creating the table if necessary. Earlier appends are merged as they pile up."""
+        version = self.create(rows.schema)._ready_for(rows)
+        writes = version.writes
+        while [write.weight for write in writes[-WRITES_PER_MERGE:]] == [writes[-1].weight] * WRITES_PER_MERGE:
+            writes = [*writes[:-WRITES_PER_MERGE], self._merged(version, writes[-WRITES_PER_MERGE:])]
+        return self._publish_after(version, [*writes, self._stage(rows, version.by_month_of)], properties)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], **properties: Any) -> Self:
+        """Add ``rows`` in place of the stored rows with the same ``key``; null equals null."""
+        with scratch_space(self.spark, "upsert") as scratch:
+            rows = materialize(rows, scratch)
+            return self.create(rows.schema).exchange(rows, [project(rows, *key)], **properties)
+
+    def exchange(self, rows: DataFrame, replacing: Sequence[DataFrame], **properties: Any) -> Self:
+        """Add ``rows``, and drop the stored rows that agree with a row of any frame in ``replacing``.
+
+        Only the months that lose rows are rewritten. A frame that has the column which gives the
+        month tells them at once; for any other, the stored keys are searched.
         """
-        if not self.exists():
-            return self.replace(rows, **properties)
         version = self._ready_for(rows)
-        folder = self.stage(rows)
-        replaces = folder if replacing is None else self.stage(project(replacing, *key))
-        return self._publish_after(version, [*version.parts, _Part([folder], list(key), replaces)], properties)
-
-    def compact(self) -> "Table":
-        """Rewrite the table in one piece, without the rows that upserts have superseded."""
-        return self._publish_after(self._existing(), [_Part([self.stage(self.read())])], {})
+        touched = self._parts_holding(version, replacing)
+        kept = self.read(touched)
+        for keys in replacing:
+            kept = excluding(kept, keys, *keys.columns)
+        return self.replace_parts(touched, *([kept] if touched else []), rows, **properties)
+
+    def replace_parts(self, parts: Collection[str], *rows: DataFrame, **properties: Any) -> Self:
+        """Drop these ``parts`` and add the frames of ``rows``."""
+        version = self._ready_for(rows[-1])
+        others = [write for write in _narrowed(version.writes, self.parts().keys() - parts) if write.parts]
+        written = [self._stage(frame, version.by_month_of) for frame in rows]
+        return self._publish_after(version, [*others, *written], properties)
+
+    def compact(self) -> Self:
+        """Rewrite the table in one piece."""
+        version = self._existing()
+        return self._publish_after(version, [replace(self._merged(version, version.writes), weight=0)], {})
 
-    def companion(self, name: str) -> "Table":
+    def companion(self, name: str, **layout: Any) -> "Table":
         """A table for bookkeeping about this one, which starts afresh whenever this one is replaced."""
-        return Table(self.spark, f"{self.path}/{name}-{self._existing().origin}")
+        return Table(self.spark, f"{self.path}/{name}-{self._existing().origin}", **layout)
 
     def folders(self) -> list[str]:
-        """The folders holding the rows. Unless upserts have superseded some, any Parquet reader can use them."""
-        return [f"{self.path}/{folder}" for folder in self._existing().folders]
+        """The folders that hold the current rows, for any Parquet reader."""
+        return self._paths(self._existing().writes)
+
+    def as_sql(self) -> str:
+        """A plain Spark SQL query for the current rows."""
+        version = self._existing()
+        columns = StructType.fromJson(version.schema)
+        if not (folders := [path.removeprefix(f"{self.path}/") for path in self._paths(version.writes)]):
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in columns)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", Location(self.spark, self.path).address()).replace("`", "``")
+        return f"SELECT {', '.join(columns.names)} FROM parquet.`{root}/{{{','.join(folders)}}}`"
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and unfinished writes, for a retention job to clear away."""
-        used = {folder for part in self._latest().parts for folder in (*part.folders, part.replaces)}
-        names = Location(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
+        """Folders of superseded rows and of unfinished writes."""
+        in_use = {write.folder: write.parts for write in self._latest().writes}
+        unused = []
+        for folder in Location(self.spark, self.path).names():
+            if folder in in_use:
+                unused += [f"{folder}/{part}" for part in self._month_folders(folder) if part not in in_use[folder]]
+            elif folder.startswith("write="):
+                unused.append(folder)
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def expire(self) -> None:
+        """Remove the unused folders that this process wrote. Those of earlier runs are left to a retention job."""
+        unused = set(self.unused_folders())
+        for path in _written_here & unused:
+            Location(self.spark, path).remove()
+        _written_here.difference_update(unused)
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        """What is worth keeping of rows that are being merged."""
+        return rows
+
+    def _merged(self, version: _Version, writes: Sequence[Write]) -> Write:
+        rows = self._clustered(self._condensed(self._scan(version, writes).drop(MONTH)))
+        return replace(self._stage(rows, version.by_month_of), weight=sum(write.weight for write in writes))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.sorted_by) if self.sorted_by else rows
+
+    def _stage(self, rows: DataFrame, by_month_of: str | None) -> Write:
+        folder = f"write={uuid.uuid4().hex}"
+        options = {"parquet.page.row.count.limit": ROWS_PER_SORTED_PAGE} if self.sorted_by else {}
+        rows = rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
+        _written_here.add(f"{self.path}/{folder}")
+        if not by_month_of:
+            rows.write.options(**options).parquet(f"{self.path}/{folder}")
+            return Write(folder, [""])
+        dated = add_columns(rows, **{MONTH: month_of(by_month_of)})
+        dated.write.partitionBy(MONTH).options(**options).parquet(f"{self.path}/{folder}")
+        written = Write(folder, self._month_folders(folder))
+        _written_here.update(self._paths([written]))
+        return written
+
+    def _month_folders(self, folder: str) -> list[str]:
+        return [name for name in Location(self.spark, f"{self.path}/{folder}").names() if name.startswith(MONTH)]
+
+    def _parts_holding(self, version: _Version, replacing: Sequence[DataFrame]) -> set[str]:
+        if not version.by_month_of:
+            return set(self.parts())
+
+        def months(keys: DataFrame) -> DataFrame:
+            if version.by_month_of in keys.columns:
+                return project(keys, **{MONTH: month_of(version.by_month_of)})
+            return project(restricted(self.read(with_month=True), keys, *keys.columns), MONTH)
+
+        return {_part_of(month) for (month,) in union_all(map(months, replacing)).distinct().collect()}
 
     def _latest(self) -> _Version:
         note = self._notes.latest()
-        if note is None:
-            return _Version()
-        return _Version(**{**note, "parts": [_Part(**part) for part in note["parts"]]})
+        return _Version(**{**note, "writes": [Write(**write) for write in note["writes"]]}) if note else _Version()
 
     def _existing(self) -> _Version:
         version = self._latest()
@@ -168,25 +255,35 @@ class Table:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return version
 
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema).toNullable()
-        if not folders:
-            return small_frame(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _paths(self, writes: Sequence[Write]) -> list[str]:
+        return [f"{self.path}/{write.folder}/{part}".rstrip("/") for write in writes for part in write.parts]
+
+    def _scan(self, version: _Version, writes: Sequence[Write]) -> DataFrame:
+        schema = StructType.fromJson(version.schema).toNullable().add("write", "string")
+        columns = schema.toDDL() + (f", {MONTH} date" if version.by_month_of else "")
+        if paths := self._paths(writes):
+            return self.spark.read.schema(columns).option("basePath", self.path).parquet(*paths).drop("write")
+        return small_frame(self.spark, [], columns).drop("write")
 
     def _ready_for(self, rows: DataFrame) -> _Version:
-        """The version to add ``rows`` to, compacted if that is due."""
         version = self._existing()
         stored = StructType.fromJson(version.schema)
         if {column.name: column.dataType.simpleString() for column in stored} != dict(rows.dtypes):
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
-        is_due = len(version.parts) > MAX_UPSERTS or len(version.folders) > MAX_WRITES
-        return self.compact()._existing() if is_due else version
+        return version
 
-    def _publish_after(self, version: _Version, parts: list[_Part], properties: dict[str, Any]) -> "Table":
+    def _publish_after(self, version: _Version, writes: list[Write], properties: dict[str, Any]) -> Self:
         merged = version.properties | properties
-        return self._publish(_Version(version.number + 1, version.origin, version.schema, parts, merged))
+        return self._publish(replace(version, number=version.number + 1, writes=writes, properties=merged))
 
-    def _publish(self, version: _Version) -> "Table":
+    def _publish(self, version: _Version) -> Self:
         self._notes.add(version.number, asdict(version))
         return self
+
+
+def _part_of(month: date | None) -> str:
+    return f"{MONTH}={month or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def _narrowed(writes: Sequence[Write], parts: Collection[str] | None) -> list[Write]:
+    return [replace(write, parts=[part for part in write.parts if parts is None or part in parts]) for write in writes]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unspent.operators.sizing import estimated_bytes
+from unspent.sources.files import VersionNotes
 from unspent.sources.raw import RawTables
 from unspent.sources.schemas import id_of, schema_of
-from unspent.sources.table import Table
 
 REPLAY_BATCHES = 3
 BYTES_PER_FILE = 8 * 2**20
@@ -20,17 +20,26 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch:
 
 
 def replay(raw: RawTables, table: str, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A whole table as a stream of about ``n_batches`` batches, to bring a new job up to the present.
+    """A table as a stream of about ``n_batches`` batches. Started again on ``folder``, it brings what was added.
 
-    A Parquet folder of enough files is streamed where it lies. Anything else is first copied to
-    ``folder``, once and row for row, in ranges of ids, which follow the order of arrival.
+    A Parquet folder of enough files is streamed where it lies. Anything else goes through a copy in
+    ``folder``, cut into ranges of ids, which follow the order of arrival. A checkpoint is tied to its
+    source, so that choice is recorded and holds for good, and every start copies the files that are
+    new or changed. Rows may thus come twice, which all jobs allow for.
     """
-    rows, source = raw[table], raw.path_of(table)
-    if len(rows.inputFiles()) < n_batches or not source.endswith(".parquet"):
-        landing = Table.named(raw.spark, f"{table}_arrivals", folder)
-        if not landing.exists():
-            files_per_batch = estimated_bytes(rows) // (n_batches * BYTES_PER_FILE) + 1
-            # The input partition breaks ties, so that even the copies of one record can fill several files.
-            landing.replace(rows.repartitionByRange(n_batches * files_per_batch, id_of(table), F.spark_partition_id()))
-        rows, (source,) = landing.read(), landing.folders()
-    return read_arrivals(raw.spark, table, source, math.ceil(len(rows.inputFiles()) / n_batches))
+    raw, landing = raw.reopened(), f"{folder}/{table}_arrivals"
+    notes, source, n_files = VersionNotes(raw.spark, landing), raw.path_of(table), len(raw[table].inputFiles())
+    if not notes.count():
+        notes.add(1, {"is_copied": n_files < n_batches or not source.endswith(".parquet"), "taken": {}})
+    note = notes.latest()
+    if not note["is_copied"]:
+        return read_arrivals(raw.spark, table, source, max(math.ceil(n_files / n_batches), 1))
+
+    files_per_batch = estimated_bytes(raw[table]) // (n_batches * BYTES_PER_FILE) + 1
+    if note["taken"] != raw.manifest([table]):
+        rows = raw.arrived_since(note["taken"], [table]).get(table, raw[table].limit(0))
+        # The input partition breaks ties, so that even the copies of one record can fill several files.
+        pieces = rows.repartitionByRange(n_batches * files_per_batch, id_of(table), F.spark_partition_id())
+        pieces.write.parquet(f"{landing}/rows", mode="append")
+        notes.add(notes.count() + 1, {"is_copied": True, "taken": raw.manifest([table])})
+    return read_arrivals(raw.spark, table, f"{landing}/rows", files_per_batch)

@@ -8,10 +8,10 @@ from unspent.functions.columns import add_columns, project, summarise, total
 from unspent.functions.dates import date_of, month_of
 from unspent.functions.hours import HOURS
 from unspent.models.staging import lesson_deliveries
-from unspent.operators.membership import restricted
-from unspent.operators.relational import join_null_safe, union_all
+from unspent.operators.relational import join_null_safe, materialize, union_all
 from unspent.sources.schemas import COLUMNS
-from unspent.streaming.job import StreamJob, cached, first_deliveries, lacks
+from unspent.streaming.job import StreamJob, first_deliveries, lacks
+from unspent.streaming.lookups import Keys
 
 _PROBLEM = """
     CASE WHEN student_id IS NULL THEN 'no_student'
@@ -45,11 +45,11 @@ class LessonIngest(StreamJob):
         self.quarantine.create(judged.schema)
         return judged
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for table, belongs in ((self.lessons, "problem IS NULL"), (self.quarantine, "problem IS NOT NULL")):
-                if lacks(table, batch_id):
-                    table.append(batch.filter(belongs), batch_id=batch_id)
+    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+        batch = materialize(batch, scratch)
+        for table, belongs in ((self.lessons, "problem IS NULL"), (self.quarantine, "problem IS NOT NULL")):
+            if lacks(table, batch_id):
+                table.append(batch.filter(belongs), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.lessons.read().union(self.quarantine.read())
@@ -59,29 +59,31 @@ class DailyBookings(StreamJob):
     """Keeps the lessons and hours booked per date and country of the student."""
 
     KEY = ("booking_date", "country_code")
+    SCHEMA = f"booking_date date, country_code string, n_lessons bigint, hours_booked {HOURS}, batch_id bigint"
 
     def __init__(self, spark: SparkSession, folder: str, students: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.countries = project(students, "student_id", "country_code")
-        self.totals = self.table("daily_bookings")
+        self.countries = self.indexed("countries", project(students, "student_id", "country_code"), "student_id")
+        self.totals = self.live_table("daily_bookings", *self.KEY)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        self.totals.create(f"booking_date date, country_code string, n_lessons bigint, hours_booked {HOURS}")
+        self.totals.create(self.SCHEMA)
         return first_deliveries(arrivals.filter("booking_ts IS NOT NULL"))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         if not lacks(self.totals, batch_id):
             return
         # Adding up first leaves even the busiest account one row per date in the join.
         per_student = summarise(
             batch, ["student_id", f"{date_of('booking_ts')} AS booking_date"], n="count(*)", hours="sum(hours_booked)"
         )
-        located = per_student.join(self.countries, "student_id", "left")
+        per_student = materialize(per_student, scratch)
+        located = per_student.join(Keys(per_student, "student_id").among(self.countries), "student_id", "left")
         changes = summarise(located, self.KEY, n_lessons="sum(n)", hours_booked=total("hours"))
-        self.totals.upsert(_new_totals(self.totals.read(), changes, self.KEY), self.KEY, batch_id=batch_id)
+        self.totals.put(_new_totals(self.totals.current(), changes, self.KEY), batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.current()
 
 
 class CorrectedUsage(StreamJob):
@@ -95,21 +97,21 @@ class CorrectedUsage(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, raw_lessons: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.raw_lessons = raw_lessons
-        self.log = self.table("lesson_updates")
-        self.totals = self.table("monthly_usage")
+        self.raw_lessons = self.indexed("lessons", raw_lessons.distinct(), "lesson_id")
+        self.log = self.table("lesson_updates", "lesson_id", "update_id")
+        self.totals = self.live_table("monthly_usage", *self.KEY)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         if not self.totals.exists():
-            self.totals.replace(self._monthly(add_columns(self.raw_lessons.distinct(), sign="1")))
+            self.totals.begin(self._monthly(add_columns(self.raw_lessons, sign="1")))
         return arrivals
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         if lacks(self.log, batch_id):
             self.log.append(add_columns(batch, batch_id=f"{batch_id}L"), batch_id=batch_id)
         if not lacks(self.totals, batch_id):
             return
-        versions = restricted(union_all([self.raw_lessons, self.log.read()]), self.log.last_written(), "lesson_id")
+        versions = Keys(self.log.last_written(), "lesson_id").among(union_all([self.raw_lessons, self.log.read()]))
         # A raw row has no changed_ts, and so loses to every update.
         version = f"struct(changed_ts, update_id, is_deleted, {', '.join(COLUMNS['raw_lessons'])})"
         winners = summarise(
@@ -117,12 +119,11 @@ class CorrectedUsage(StreamJob):
         )
         moves = project(project(winners, "stack(2, -1, earlier, 1, now) AS (sign, version)"), "sign", "version.*")
         changes = self._monthly(moves.filter("is_deleted IS NOT TRUE"))
-        changed = _new_totals(self.totals.read(), changes.filter("n_lessons <> 0 OR hours_booked <> 0"), self.KEY)
-        with cached(changed):
-            self.totals.upsert(changed.filter("n_lessons > 0"), self.KEY, replacing=changed, batch_id=batch_id)
+        changes = materialize(changes.filter("n_lessons <> 0 OR hours_booked <> 0"), scratch)
+        self.totals.put(_new_totals(self.totals.current(Keys(changes, "student_id")), changes, self.KEY), batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.current().filter("n_lessons > 0")
 
     @staticmethod
     def _monthly(lessons: DataFrame) -> DataFrame:

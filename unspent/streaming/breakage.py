@@ -8,8 +8,9 @@ from unspent.models.mart import DAY_KEY, LATEST_DAY, daily_figures
 from unspent.models.usage import CYCLE_KEY, settle, with_historic_pace, without_usage
 from unspent.operators.membership import restricted
 from unspent.reports.forecasts import waste_alerts
-from unspent.streaming.events import LoggedBatch, Reach, as_events
+from unspent.streaming.events import LOG_ORDER, LoggedBatch, Reach, as_events
 from unspent.streaming.job import StreamJob, lacks
+from unspent.streaming.lookups import Keys
 
 
 class BreakageEstimates(StreamJob):
@@ -22,32 +23,32 @@ class BreakageEstimates(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, static: Models) -> None:
         super().__init__(spark, folder)
         self.static = static
-        self.log = self.table("lessons")
-        self.usage = self.table("cycle_usage")
-        self.estimates = self.table("breakage_estimates")
+        self.payments = self.indexed("payments", static.raw["raw_payments"], "student_id", "payment_id")
+        self.log = self.table("lessons", *LOG_ORDER)
+        self.usage = self.live_table("cycle_usage", *CYCLE_KEY)
+        self.estimates = self.live_table("breakage_estimates", *CYCLE_KEY)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         if not self.usage.exists():
             open_cycles = self.static.roster.filter("NOT is_cycle_closed")
             subscribed = restricted(self.static.usable_cycles, open_cycles, "student_id")
-            self.usage.replace(without_usage(subscribed, self.static.params))
+            self.usage.begin(without_usage(subscribed, self.static.params))
         if not self.estimates.exists():
-            self.estimates.replace(self._estimates(self.usage.read()))
+            self.estimates.begin(self._estimates(self.usage.current()))
         return as_events(arrivals)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         # Only students with an open cycle have an estimate that a lesson could change.
-        relevant = restricted(batch, self.estimates.read(), "student_id")
+        relevant = restricted(batch, Keys(batch, "student_id").among(self.estimates.read()), "student_id")
         events = LoggedBatch(self.log, relevant, batch_id, self.static.params)
         if lacks(self.usage, batch_id):
-            reach = Reach(events.new, events.all, self.static.raw["raw_payments"], self.static.params)
-            self.usage.upsert(reach.cycles_among(reach.models.cycle_usage), CYCLE_KEY, batch_id=batch_id)
+            reach = Reach(events.new, events.all, events.students.among(self.payments), self.static.params, scratch)
+            self.usage.put(reach.cycles_among(reach.models.cycle_usage), batch_id)
         if lacks(self.estimates, batch_id):
-            changed = self._estimates(restricted(self.usage.read(), events.new, "student_id"))
-            self.estimates.upsert(changed, CYCLE_KEY, batch_id=batch_id)
+            self.estimates.put(self._estimates(self.usage.current(events.students)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.estimates.read()
+        return self.estimates.current()
 
     def _estimates(self, usage: DataFrame) -> DataFrame:
         params = self.static.params
@@ -72,23 +73,23 @@ class BreakageAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, static: Models) -> None:
         super().__init__(spark, folder)
         self.static = static
-        self.log = self.table("lessons")
-        self.alerts = self.table("breakage_alerts")
+        self.payments = self.indexed("payments", static.raw["raw_payments"], "student_id", "payment_id")
+        self.log = self.table("lessons", *LOG_ORDER)
+        self.alerts = self.live_table("breakage_alerts", *CYCLE_KEY)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         if not self.alerts.exists():
-            self.alerts.replace(self._alerts(without_usage(self.static.usable_cycles, self.static.params)))
+            self.alerts.begin(self._alerts(without_usage(self.static.usable_cycles, self.static.params)))
         return as_events(arrivals)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.static.params)
         if lacks(self.alerts, batch_id):
-            reach = Reach(events.new, events.all, self.static.raw["raw_payments"], self.static.params)
-            judged = self._alerts(reach.cycles_among(reach.models.cycle_usage))
-            self.alerts.upsert(judged, CYCLE_KEY, batch_id=batch_id)
+            reach = Reach(events.new, events.all, events.students.among(self.payments), self.static.params, scratch)
+            self.alerts.put(self._alerts(reach.cycles_among(reach.models.cycle_usage)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().filter("alert_date IS NOT NULL")
+        return self.alerts.current().filter("alert_date IS NOT NULL")
 
     def _alerts(self, usage: DataFrame) -> DataFrame:
         return waste_alerts(settle(usage, self.static.params), self.static.params)

@@ -1,7 +1,7 @@
 """Payments and lessons as one stream of events, and what a batch of them can change.
 
-Time is cut into *periods* of one cycle length. A batch touches few periods, even with its late
-records, so a job reads those periods of its history and leaves the rest on disk.
+Time is cut into *periods* of one cycle length. Logs are sorted by student and period, so a job reads
+the batch's students in the periods concerned, and leaves the rest of its history on disk.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,9 @@ from unspent.operators.relational import materialize, union_all
 from unspent.params import Params
 from unspent.sources.table import Table
 from unspent.streaming.job import lacks
+from unspent.streaming.lookups import Keys
+
+LOG_ORDER = ("is_payment", "student_id", "period", "id")
 
 
 def as_events(raw_lessons: DataFrame, raw_payments: DataFrame | None = None) -> DataFrame:
@@ -61,16 +64,17 @@ def around(events: DataFrame, before: int, after: int) -> DataFrame:
 
 
 class LoggedBatch:
-    """A batch of events, added to ``log`` unless it is there: its ``new`` events and ``all`` so far."""
+    """A batch of events, added to ``log`` unless it is there: its ``new`` events, and ``all`` of its ``students``."""
 
     def __init__(self, log: Table, batch: DataFrame, batch_id: int, params: Params) -> None:
         if log.properties.get("params", params.as_text()) != params.as_text():
             raise ValueError(f"{log.path} was begun with other parameters: {log.properties['params']}")
         if lacks(log, batch_id):
             tagged = add_columns(batch, period=period_of("at", params), batch_id=f"{batch_id}L")
-            log.append(tagged.sortWithinPartitions("is_payment", "period"), batch_id=batch_id, params=params.as_text())
+            log.append(tagged, batch_id=batch_id, params=params.as_text())
         self.new = log.last_written().filter(f"batch_id = {batch_id}")
-        self.all = log.read()
+        self.students = Keys(self.new, "student_id")
+        self.all = self.students.among(log.read())
 
 
 class Reach:
@@ -81,17 +85,15 @@ class Reach:
     within one period of it, and those need the ``logged`` lessons within two.
     """
 
-    def __init__(self, changes: DataFrame, logged: DataFrame, raw_payments: DataFrame, params: Params) -> None:
+    def __init__(
+        self, changes: DataFrame, logged: DataFrame, their_payments: DataFrame, params: Params, scratch: str
+    ) -> None:
         self._params = params
         nearby = around(project(changes, "student_id", "period").distinct(), before=2, after=2)
-        self._periods = materialize(summarise(nearby, ["student_id", "period"], distance="min(abs(offset))"))
-
-        lessons = lessons_among(in_periods_of(logged, self._periods))
-        needed = {
-            "raw_payments": restricted(raw_payments, self._periods, "student_id"),
-            "raw_lessons": restricted(lessons, self._periods, "student_id", "period"),
-        }
-        self.models = Models(needed, params)
+        self._periods = materialize(summarise(nearby, ["student_id", "period"], distance="min(abs(offset))"), scratch)
+
+        lessons = restricted(lessons_among(in_periods_of(logged, self._periods)), self._periods, "student_id", "period")
+        self.models = Models({"raw_payments": their_payments, "raw_lessons": lessons}, params)
 
     def cycles_among(self, cycles: DataFrame) -> DataFrame:
         """The cycles within reach."""

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from unspent.functions.columns import add_columns, summarise
+from unspent.sources.files import scratch_space
 from unspent.sources.table import Table
+from unspent.streaming.lookups import LiveTable
 
 # State has an entry for every id ever seen, so it belongs on disk, with only its changes uploaded.
 STATE_SETTINGS = {
@@ -27,6 +29,9 @@ STATE_SETTINGS = {
 }
 _STARTING = Lock()
 
+# After so many batches a job removes the files that its own merges have superseded.
+BATCHES_PER_EXPIRY = 100
+
 
 class StreamJob(ABC):
     """A stream that maintains tables in ``folder``. Started again on that folder, it goes on where it stopped."""
@@ -36,18 +41,29 @@ class StreamJob(ABC):
         self.folder = str(folder)
         self._tables: list[Table] = []
 
-    def table(self, name: str) -> Table:
-        """Declare a table that this job writes."""
-        self._tables.append(Table.named(self.spark, name, self.folder))
+    def table(self, name: str, *sorted_by: str) -> Table:
+        """Declare a table that this job appends to."""
+        self._tables.append(Table.named(self.spark, name, self.folder, sorted_by=sorted_by))
         return self._tables[-1]
 
+    def live_table(self, name: str, *key: str) -> LiveTable:
+        """Declare a table that this job upserts into."""
+        table = LiveTable.named(self.spark, name, self.folder, key=key)
+        self._tables.append(table)
+        return table
+
+    def indexed(self, name: str, static: DataFrame, *sorted_by: str) -> DataFrame:
+        """Static rows as the job first saw them, from a copy that is sorted for looking up ``Keys``."""
+        copy = Table.named(self.spark, name, self.folder, sorted_by=sorted_by)
+        return (copy if copy.exists() else copy.replace(static)).read()
+
     @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """Give the tables their starting contents unless they exist, and return the stream to be batched."""
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Write a batch to each table that ``lacks`` it."""
+    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+        """Write a batch to each table that ``lacks`` it. The folder ``scratch`` goes when the batch is done."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -68,7 +84,11 @@ class StreamJob(ABC):
         if not all(lacks(table, batch_id) for table in self._tables):
             # The stream's state only advances when the batch is computed, which skipped writes wouldn't do.
             batch.write.format("noop").mode("append").save()
-        self.absorb(batch, batch_id)
+        with scratch_space(self.spark, "batch") as scratch:
+            self.absorb(batch, batch_id, scratch)
+        if (batch_id + 1) % BATCHES_PER_EXPIRY == 0:
+            for table in self._tables:
+                table.expire()
 
 
 def first_deliveries(arrivals: DataFrame) -> DataFrame:
@@ -91,16 +111,6 @@ def lacks(table: Table, batch_id: int) -> bool:
     return reached < batch_id
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep rows that several writes of one batch read. A lost copy is computed again."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open, just while a stream starts and copies them."""

@@ -10,10 +10,20 @@ from unspent.models.staging import lesson_deliveries, payment_deliveries
 from unspent.models.students import LATEST_CYCLE_END, student_status
 from unspent.models.usage import CYCLE_KEY
 from unspent.operators.membership import restricted
-from unspent.operators.relational import union_all
+from unspent.operators.relational import materialize, union_all
 from unspent.params import Params
-from unspent.streaming.events import LoggedBatch, Reach, around, in_periods_of, lessons_among, payments_among, period_of
+from unspent.streaming.events import (
+    LOG_ORDER,
+    LoggedBatch,
+    Reach,
+    around,
+    in_periods_of,
+    lessons_among,
+    payments_among,
+    period_of,
+)
 from unspent.streaming.job import StreamJob, first_deliveries, lacks
+from unspent.streaming.lookups import Keys
 
 
 class StudentStatus(StreamJob):
@@ -23,29 +33,29 @@ class StudentStatus(StreamJob):
         super().__init__(spark, folder)
         self.students = students
         self.params = params
-        self.statuses = self.table("student_status")
+        self.statuses = self.live_table("student_status", "student_id")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         if not self.statuses.exists():
             unpaid = {"n_payments": "0L", "latest_cycle_end_date": "CAST(NULL AS TIMESTAMP_NTZ)"}
-            self.statuses.replace(self._with_status(project(self.students, "student_id", **unpaid)))
+            self.statuses.begin(self._with_status(project(self.students, "student_id", **unpaid)))
         return cycle_windows(payment_deliveries(first_deliveries(arrivals)), self.params)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         if not lacks(self.statuses, batch_id):
             return
-        news = summarise(batch, ["student_id"], n_new="count(*)", new_end=LATEST_CYCLE_END)
+        news = materialize(summarise(batch, ["student_id"], n_new="count(*)", new_end=LATEST_CYCLE_END), scratch)
         end_is_unknown = "new_end IS NULL OR (n_payments > 0 AND latest_cycle_end_date IS NULL)"
         changed = project(
-            news.join(self.statuses.read(), "student_id"),
+            news.join(self.statuses.current(Keys(news, "student_id")), "student_id"),
             "student_id",
             n_payments="n_payments + n_new",
             latest_cycle_end_date=f"IF({end_is_unknown}, NULL, greatest(latest_cycle_end_date, new_end))",
         )
-        self.statuses.upsert(self._with_status(changed), ["student_id"], batch_id=batch_id)
+        self.statuses.put(self._with_status(changed), batch_id)
 
     def result(self) -> DataFrame:
-        return self.statuses.read()
+        return self.statuses.current()
 
     def _with_status(self, students: DataFrame) -> DataFrame:
         return add_columns(students, student_status=student_status(self.params))
@@ -65,18 +75,19 @@ class CycleMatches(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, params: Params) -> None:
         super().__init__(spark, folder)
         self.params = params
-        self.log = self.table("events")
+        self.log = self.table("events", *LOG_ORDER)
         self.pairs = self.table("lesson_cycle_pairs")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         self.pairs.create(self.SCHEMA)
         return first_deliveries(arrivals)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.params)
         if lacks(self.pairs, batch_id):
             payers = in_periods_of(events.all, around(lessons_among(events.new), before=1, after=0))
-            earlier = events.all.filter(f"batch_id < {batch_id}")
+            new_payers = Keys(payments_among(events.new), "student_id")
+            earlier = new_payers.among(self.log.read().filter(f"batch_id < {batch_id}"))
             waiting = in_periods_of(earlier, around(payments_among(events.new), before=0, after=1))
             completed = self._pairs(events.new, payers).union(self._pairs(waiting, events.new))
             self.pairs.append(completed, batch_id=batch_id)
@@ -105,24 +116,24 @@ class CycleBalances(StreamJob):
 
     SCHEMA = f"""
         payment_id bigint, student_id bigint, payment_rk bigint, hours_purchased decimal(10,2),
-        n_lessons bigint, hours_allocated {HOURS}, remaining_hours {HOURS}"""
+        n_lessons bigint, hours_allocated {HOURS}, remaining_hours {HOURS}, batch_id bigint"""
 
     def __init__(self, spark: SparkSession, folder: str, params: Params) -> None:
         super().__init__(spark, folder)
         self.params = params
-        self.log = self.table("events")
-        self.balances = self.table("cycle_balances")
+        self.log = self.table("events", *LOG_ORDER)
+        self.balances = self.live_table("cycle_balances", "student_id", "payment_id")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         self.balances.create(self.SCHEMA)
         return arrivals
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.params)
         if not lacks(self.balances, batch_id):
             return
         changes = union_all([events.new, self._renumbered(events)])
-        reach = Reach(changes, events.all, payments_among(events.all), self.params)
+        reach = Reach(changes, events.all, payments_among(events.all), self.params, scratch)
         cycles = summarise(
             union_all([reach.models.usable_cycles, project(reach.models.charges, *CYCLE_KEY, "charged")]),
             CYCLE_KEY,
@@ -139,10 +150,10 @@ class CycleBalances(StreamJob):
             hours_allocated=to_hours("spent"),
             remaining_hours=to_hours(f"{to_hundredths('hours_purchased')} - spent"),
         )
-        self.balances.upsert(changed, ["payment_id"], batch_id=batch_id)
+        self.balances.put(changed, batch_id)
 
     def result(self) -> DataFrame:
-        return self.balances.read()
+        return self.balances.current()
 
     @staticmethod
     def _renumbered(events: LoggedBatch) -> DataFrame:
