@@ -22,7 +22,8 @@ def by_id(rows):
 
 def overlapping_texts():
     rng, passage = random.Random(0), prose(80, 0, "abñ😀")
-    texts = [f"{prose(8, i)} {passage[rng.randrange(60) : rng.randrange(100, 400)]} {prose(8, -i)}" for i in range(1, 60)]
+    parts = [passage[rng.randrange(60) : rng.randrange(100, 400)] for _ in range(59)]
+    texts = [f"{prose(8, i)} {part} {prose(8, -i)}" for i, part in enumerate(parts, 1)]
     texts += ["x" + "q" * n + "y" for n in (99, 100, 101)] + [f"{prose(1, n)} " * n for n in range(12, 40)]
     texts += [prose(40, 99) * 3, *[prose(50, 98)] * 20, "<" + prose(60, 97)[:99] + ">", "[" + prose(60, 97)[:99] + "]"]
     rng.shuffle(texts)
@@ -55,7 +56,8 @@ def test_odd_rows(spark):
     rows = cut(odd_corpus(spark))
     expected = brute_force.cut_repeats(dict(enumerate(ODD_TEXTS)), 100)
     assert by_id(row for row in rows if row.doc_id in expected) == expected
-    assert [(row.doc_id, row.text) for row in rows if row.removed and row.doc_id not in expected] == [(None, prose(60, 21))]
+    others_cut = [(row.doc_id, row.text) for row in rows if row.removed and row.doc_id not in expected]
+    assert others_cut == [(None, prose(60, 21))]
     assert {(row.doc, row.version, row.row) for row in rows} == {("mine",) * 3}
 
 

@@ -12,34 +12,26 @@ The suffix array of the corpus is built in independent parts, for only suffixes
 Hashes only route the work; repeats are established by comparing bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.columns import add_columns, project, summarise
 from unspent.llm.corpus import LAST_ID, attach, id_or_last, text_or_empty
-from unspent.llm.ragged import enumerate_rows, offsets_of, records
+from unspent.llm.ragged import offsets_of, records
+from unspent.llm.repeat_groups import COVERAGE, OCCURRENCES, RepeatGroups, repeat_groups
 from unspent.llm.segments import MAX_WINDOWS, Segmenter
-from unspent.llm.suffix_array import maximal_repeats, sort_padded
-from unspent.llm.text import utf8_bytes
 from unspent.llm.workers import on_arrays
-from unspent.operators.membership import looked_up
+from unspent.operators.membership import joined_to_totals, looked_up
 from unspent.operators.relational import materialize
 from unspent.sources.files import scratch_space
 
-PIECES_PER_SORT = 1024
-
 _KEYS = "array<struct<key: long, within: boolean>>"
 _SEGMENTS = "array<struct<key: long, start: long, bytes: binary>>"
-_OCCURRENCE = (
-    "piece_key long, piece long, offset long, length long, n_occurrences long, "
-    "first struct<doc: long, version: long, start: long>"
-)
 _CUT = "struct<removed: array<struct<start: long, end: long>>, kept: binary>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -51,16 +43,16 @@ def _document() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Repeats:
-    """The repeats of a corpus, in factored form.
+    """The parts of a corpus that may hold repeats, ready to be searched.
 
     Attributes:
         min_length: The fewest bytes of a repeat.
-        in_segments: Each occurrence of a repeat in a distinct segment.
+        pieces: The pieces of each distinct segment.
         placements: Each place in a document where such a segment stands.
     """
 
     min_length: int
-    in_segments: DataFrame
+    pieces: DataFrame
     placements: DataFrame
 
     def occurrences(self) -> DataFrame:
@@ -70,15 +62,16 @@ class Repeats:
         number ``n_occurrences``. Repeats are maximal within pieces, so a long passage appears as a
         chain of overlapping ones. That keeps the output linear in the corpus.
         """
-        placed = looked_up(self.placements, self.in_segments, "key", "segment")
+        with scratch_space(self.pieces.sparkSession, "occurrences") as scratch:
+            in_segments = materialize(self._searched(RepeatGroups.occurrences, OCCURRENCES, scratch))
         return project(
-            placed,
+            looked_up(self.placements, in_segments, "key", "segment"),
             first_doc_id=f"nullif(first.doc, {LAST_ID})",
             first_start="first.start",
             length="length",
             n_occurrences="n_occurrences",
             doc_id=f"nullif(doc, {LAST_ID})",
-            start="start + offset",
+            start="start + shift + offset",
         )
 
     def remove_from(self, docs: DataFrame) -> DataFrame:
@@ -88,16 +81,16 @@ class Repeats:
         runs of bytes that go, and ``kept``, the other bytes; a cut may fall inside a character. Rows
         equal in id and text are one document. Different texts under one id are ordered by their hash.
         """
-        windows = f"shiftleft(shiftrightunsigned(-1L, int({MAX_WINDOWS + self.min_length - 1} - length)), int(offset))"
-        is_first = "first = (earliest.doc, earliest.version, earliest.start + offset)"
-        by_segment = summarise(
-            self.in_segments,
-            ["key", "segment", "earliest"],
-            at_earliest=f"bit_or(if({is_first}, 0, {windows}))",
-            elsewhere=f"bit_or({windows})",
-        )
+        is_first = "first = (earliest.doc, earliest.version, earliest.start + shift)"
         with scratch_space(docs.sparkSession, "cuts") as scratch:
-            placed = looked_up(self.placements, materialize(by_segment, scratch), "key", "segment")
+            by_segment = summarise(
+                self._searched(RepeatGroups.coverage, COVERAGE, scratch),
+                ["key", "segment", "earliest"],
+                at_earliest=f"bit_or(shiftleft(if({is_first}, at_first, elsewhere), shift))",
+                elsewhere="bit_or(shiftleft(elsewhere, shift))",
+                count="max(n)",
+            )
+            placed = joined_to_totals(self.placements, materialize(by_segment, scratch), "key", "segment")
             placed = add_columns(placed, windows="if(earliest = (doc, version, start), at_earliest, elsewhere)")
             by_document = summarise(
                 placed.filter("windows != 0"), ["doc", "version"], removed="collect_set((start, windows))"
@@ -109,6 +102,14 @@ class Repeats:
         cut = on_arrays(lambda texts, marks: _cut(texts, marks, min_length), _CUT, F.when(is_cut, whole), "removed")
         return marked.withColumns({"removed": cut.removed, "kept": F.when(is_cut, cut.kept).otherwise(whole)})
 
+    def _searched(self, report: Callable[[RepeatGroups], pa.RecordBatch], schema: str, scratch: str) -> DataFrame:
+        """The pieces, with what ``report`` says about them once the distinct ones have been searched."""
+        first = "min((earliest.doc, earliest.version, earliest.start + shift AS start))"
+        distinct = summarise(self.pieces, ["piece_key", "piece", "bytes"], n="sum(n)", first=first)
+        by_key, min_length = distinct.repartition("piece_key").sortWithinPartitions("piece_key"), self.min_length
+        found = by_key.mapInArrow(lambda batches: map(report, repeat_groups(batches, min_length)), schema)
+        return looked_up(self.pieces.drop("bytes"), materialize(found, scratch), "piece_key", "piece")
+
 
 @dataclass(frozen=True)
 class RepeatFinder:
@@ -126,21 +127,8 @@ class RepeatFinder:
         placed = self._candidate_segments(docs)
         with scratch_space(docs.sparkSession, "repeats") as scratch:
             segments = summarise(placed, ["key", "bytes"], n="count(*)", earliest="min((doc, version, start))")
-            pieces = materialize(self._pieces(materialize(segments, scratch), scratch), scratch)
-            distinct = summarise(
-                pieces,
-                ["piece_key", "piece", "bytes"],
-                n="sum(n)",
-                first="min((earliest.doc, earliest.version, earliest.start + shift AS start))",
-            )
-            found = distinct.repartition("piece_key").sortWithinPartitions("piece_key")
-            found = materialize(found.mapInArrow(self._scan, _OCCURRENCE), scratch)
-            in_segments = project(
-                looked_up(pieces.drop("bytes"), found, "piece_key", "piece"),
-                *("key", "segment", "earliest", "length", "n_occurrences", "first"),
-                offset="shift + offset",
-            )
-            return Repeats(self.min_length, materialize(in_segments), placed.drop("bytes"))
+            pieces = materialize(self._pieces(materialize(segments, scratch), scratch))
+        return Repeats(self.min_length, pieces, placed.drop("bytes"))
 
     def _candidate_segments(self, docs: DataFrame) -> DataFrame:
         """The segments whose key occurs more than once, with their places."""
@@ -152,74 +140,25 @@ class RepeatFinder:
             keys = texts.select("doc", "version", on_arrays(segmenter.keys, _KEYS, "text").alias("keys"))
             keys = materialize(keys, scratch).selectExpr("doc", "version", "posexplode(keys) AS (number, segment)")
             keys = keys.select("doc", "version", "number", "segment.*")
-            shared = summarise(keys, ["key"], recurs="count(*) > 1 OR bool_or(within)")
-            shared = materialize(shared.filter("recurs").select("key"), scratch)
-            wanted = summarise(looked_up(keys, shared, "key"), ["doc", "version"], numbers="collect_set(number)")
+            counted = summarise(keys, ["key"], count="sum(if(within, 2, 1))")
+            recurring = joined_to_totals(keys, materialize(counted.filter("count > 1"), scratch), "key")
+            wanted = summarise(recurring, ["doc", "version"], numbers="collect_set(number)")
             marked = looked_up(texts, materialize(wanted, scratch), "doc", "version")
             segments = F.inline(on_arrays(segmenter.extract, _SEGMENTS, "text", "numbers"))
             return materialize(add_columns(marked.select("doc", "version", segments), segment="xxhash64(bytes)"))
 
     def _pieces(self, segments: DataFrame, scratch: str) -> DataFrame:
         """The distinct segments as pieces, each ``shift`` bytes into its segment."""
-        crowded = segments.groupBy("key").count().filter(F.col("count") > self.max_segments)
-        crowded = materialize(project(crowded, "key", is_split="true"), scratch)
+        crowded = materialize(segments.groupBy("key").count().filter(F.col("count") > self.max_segments), scratch)
+        segments = joined_to_totals(segments, crowded, "key", how="left")
         shifted = add_columns(
-            add_columns(looked_up(segments, crowded, "key", how="left"), segment="xxhash64(bytes)"),
+            add_columns(segments, segment="xxhash64(bytes)", is_split="count IS NOT NULL").drop("count"),
             shift=f"explode(sequence(0, if(is_split, length(bytes) - {self.min_length}, 0)))",
         )
         window = f"substr(bytes, shift + 1, {self.min_length})"
         pieces = shifted.withColumn("bytes", F.expr(f"if(is_split, {window}, bytes)"))
         return add_columns(pieces, piece="xxhash64(bytes)", piece_key="if(is_split, piece, key)").drop("is_split")
 
-    def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Search pieces that arrive sorted by key, a few whole keys at a time."""
-        waiting = None
-        for batch in batches:
-            waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
-            while len(waiting) > PIECES_PER_SORT:
-                keys = waiting["piece_key"].to_numpy()
-                end = np.searchsorted(keys, keys[PIECES_PER_SORT - 1], "right")
-                if end == len(keys):
-                    break
-                yield self._occurrences(waiting[:end])
-                waiting = waiting[end:]
-        if waiting:
-            yield self._occurrences(waiting)
-
-    def _occurrences(self, pieces: pa.RecordBatch) -> pa.RecordBatch:
-        """The occurrences of all maximal repeats in these pieces."""
-        texts, n_copies = utf8_bytes(pieces["bytes"]), pieces["n"].to_numpy()
-        width = texts.lengths.max()
-        padded = np.full((len(texts), width + MAX_WINDOWS), 0xFF, np.uint8)
-        padded[np.arange(padded.shape[1]) < texts.lengths[:, None]] = texts.values
-
-        # One suffix per window. A piece with copies enters its first suffix twice, which makes all of it a repeat.
-        piece, offset = enumerate_rows(texts.lengths - self.min_length + 1)
-        n_windows, copied = len(piece), np.flatnonzero(n_copies > 1)
-        piece, offset = np.append(piece, copied), np.append(offset, np.zeros_like(copied))
-        suffixes = sliding_window_view(padded, width, axis=1)[piece, offset]
-        order, lcp = sort_padded(suffixes, texts.lengths[piece] - offset)
-        before = np.where(offset > 0, padded[piece, offset - 1].astype(np.int16), -1)
-        first, end, length = maximal_repeats(lcp, before[order], self.min_length)
-
-        repeat, member = enumerate_rows(end - first)
-        suffix = order[first[repeat] + member]
-        repeat, suffix = repeat[suffix < n_windows], suffix[suffix < n_windows]
-        piece, offset = piece[suffix], offset[suffix]
-        doc, version, start = (field.to_numpy()[piece] for field in pieces["first"].flatten())
-        groups = offsets_of(np.bincount(repeat))[:-1]
-        earliest = np.lexsort([start + offset, version, doc, repeat])[groups][repeat]
-        return pa.record_batch(
-            {
-                "piece_key": pieces["piece_key"].take(piece),
-                "piece": pieces["piece"].take(piece),
-                "offset": offset,
-                "length": length[repeat],
-                "n_occurrences": np.add.reduceat(n_copies[piece], groups)[repeat],
-                "first": records(doc=doc[earliest], version=version[earliest], start=(start + offset)[earliest]),
-            }
-        )
-
 
 def _cut(texts: pa.Array, marks: pa.ListArray, window: int) -> pa.Array:
     """Remove marked windows from texts. A mark is a segment's start and a bit for each of its windows that goes."""
