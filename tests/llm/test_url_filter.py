@@ -8,7 +8,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import prose
 from unspent.llm import queries
 from unspent.llm.boosted_trees import Booster
-from unspent.llm.url_filter import LEXICAL_FEATURES, UrlModel, apply_rules
+from unspent.llm.url_filter import LEXICAL_FEATURES, UrlModel, apply_rules, label_by_words
 from unspent.operators.relational import small_frame
 
 pytestmark = pytest.mark.side_by_side
@@ -69,7 +69,7 @@ def test_a_stump_takes_one_newton_step(spark):
 
 def test_odd_rows(spark):
     urls = [*RULED, *RULED, "http://long.example/" + prose(30_000, 0)]
-    odd = pages(spark, urls).withColumns({name: F.lit("mine") for name in ("host", "verdict", "entropy", "row", "query")})
+    odd = pages(spark, urls).withColumns(dict.fromkeys(["host", "verdict", "entropy", "row", "query"], F.lit("mine")))
     rows = UrlModel.fit(apply_rules(odd, queries.URL_RULES)).judge(odd, queries.URL_RULES).collect()
     assert len(rows) == len(urls) and {(row.entropy, row.row, row.query) for row in rows} == {("mine",) * 3}
     for row in rows:
@@ -80,3 +80,10 @@ def test_odd_rows(spark):
 def test_without_labels_everything_is_allowed(spark, urls):
     judged = UrlModel.fit(apply_rules(pages(spark, urls), [])).judge(pages(spark, urls))
     assert judged.select("verdict", "block_score").collect() == [("allow", 0.5)] * len(urls)
+
+
+def test_on_the_sample_the_trees_block_unsafe_hosts_and_few_others(spark, sample_dir):
+    labelled = label_by_words(queries.read_table(spark, sample_dir, "pages")).selectExpr("page_id", "verdict AS label")
+    judged = queries.url_filter(spark, sample_dir).filter("rule IS NULL").join(labelled, "page_id")
+    blocked = dict(judged.groupBy("label").agg(F.expr("avg(int(verdict = 'block'))")).collect())
+    assert blocked["block"] >= 0.5 and blocked["allow"] <= 0.02

@@ -13,7 +13,7 @@ from unspent.llm.secret_scan import ENTROPY_KIND, PATTERNS, SecretScanner
 from unspent.llm.sentence_pieces import PieceTokenizer
 from unspent.llm.substring_dedup import RepeatFinder
 from unspent.llm.token_counts import LengthHistogram
-from unspent.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, apply_rules
+from unspent.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, label_by_words
 
 # Losing a good document is worse than keeping a doubtful one.
 MIN_QUALITY_SCORE = 0.3
@@ -109,9 +109,9 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict on every page's URL. The trees learn from the URLs that the rules decide, and judge the rest."""
+    """A verdict on every URL. Where no rule fits, trees decide that have learned from hosts with unsafe words."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    judged = UrlModel.fit(apply_rules(pages, URL_RULES)).judge(pages, URL_RULES)
+    judged = UrlModel.fit(label_by_words(pages)).judge(pages, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

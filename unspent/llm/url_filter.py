@@ -21,6 +21,9 @@ from unspent.operators.relational import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words by which the hosts of pornography, gambling, drug sales, piracy and spam commonly advertise themselves.
+UNSAFE_WORDS = tuple("adult bets betting casino escort gambling pills poker porn spam viagra warez xxx".split())
+
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
 # Suffixes are hashed into so many buckets, which bounds the tables of their statistics.
@@ -87,6 +90,12 @@ def apply_rules(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": decision[0], "verdict": decision[1]})
 
 
+def label_by_words(pages: DataFrame, words: Iterable[str] = UNSAFE_WORDS) -> DataFrame:
+    """Add a ``verdict`` to learn from where nobody has labelled the URLs: block if the host has one of the words."""
+    is_unsafe = F.arrays_overlap(F.split(_parsed()["host"], "[^a-z]+"), F.lit(list(words)))
+    return pages.withColumn("verdict", F.when(is_unsafe, BLOCK).otherwise(ALLOW))
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Boosted trees, and for each kind of suffix the ``statistics`` of the labelled URLs."""
