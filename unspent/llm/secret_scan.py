@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,13 +90,17 @@ class SecretScanner:
     def _spans(self, text: Column) -> Column:
         found = [_matches(text, pattern.regex, _is_long_enough(pattern)) for pattern in self.patterns]
         if self.classes:
-            found.append(F.array_distinct(F.concat(*(self._random_runs(text, group) for group in self.classes))))
+            found.append(F.concat(*(self._random_runs(text, group) for group in self.classes)))
         kinds = F.lit([*(pattern.kind for pattern in self.patterns), ENTROPY_KIND])
 
         def ranked(rank: int, spans: Column) -> Column:
             return F.transform(spans, lambda span: _record(start=span.start, rank=F.lit(rank), end=span.end))
 
-        ordered = F.sort_array(F.concat(*(ranked(rank, spans) for rank, spans in enumerate(found))))
+        # Two classes may find the same run. On structs, array_distinct would compare all pairs.
+        def once_each(spans: Column) -> Column:
+            return F.filter(spans, lambda span, i: ~span.eqNullSafe(F.get(spans, i - 1)))
+
+        ordered = _let(F.sort_array(F.concat(*(ranked(rank, spans) for rank, spans in enumerate(found)))), once_each)
         return F.transform(ordered, lambda span: _record(kind=kinds[span.rank], start=span.start, end=span.end))
 
     def _random_runs(self, text: Column, group: CharacterClass) -> Column:
@@ -115,7 +120,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     a filler with code 0, and counts from the step at which the last filler has left.
     """
     terms = [0.0, *(count * math.log2(count) for count in range(1, window + 1))]
-    rise = F.lit([after - before for before, after in zip(terms, terms[1:], strict=False)])
+    rise = F.lit([after - before for before, after in pairwise(terms)])
 
     def moves(codes: Column) -> Column:
         return F.transform(codes, lambda code, i: _record(enters=code, leaves=_at(codes, i - window)))
