@@ -41,8 +41,8 @@ def test_quality_is_learned_and_judged_on_the_whole_text(spark):
 
 def test_quality_of_odd_rows(spark):
     docs = odd_corpus(spark)
-    odd_labels = labels(spark, [(0, 0), (1, 0), (6, 0), (20, 1), (20, 1), (21, 1), (21, None), (None, 1), (3, 7), (99, 1)])
-    scores = docs.select("text", QUICK.fit(docs, odd_labels).score()).collect()
+    odd_labels = [(0, 0), (1, 0), (6, 0), (20, 1), (20, 1), (21, 1), (21, None), (None, 1), (3, 7), (99, 1)]
+    scores = docs.select("text", QUICK.fit(docs, labels(spark, odd_labels)).score()).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[None] == dict(scores)[""] < 0.5 < dict(scores)[prose(60, 20)]
 

@@ -1,6 +1,7 @@
 """The numpy routines that run inside tasks."""
 
 from collections import Counter
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -34,7 +35,8 @@ def test_blocks_keep_every_character(texts, size):
 @given(TEXTS, st.integers(1, 4))
 def test_word_ngrams_hash_alike_exactly_when_they_are_equal(texts, n):
     hashes = word_hashes(utf8_bytes(pa.array(texts, pa.string()))).ngrams(n)
-    ngrams = [[tuple(words[i : i + n]) for i in range(len(words) - n + 1)] for words in map(brute_force.words_of, texts)]
+    worded = map(brute_force.words_of, texts)
+    ngrams = [[tuple(words[i : i + n]) for i in range(len(words) - n + 1)] for words in worded]
     assert hashes.lengths.tolist() == list(map(len, ngrams))
     flat = [ngram for row in ngrams for ngram in row]
     assert len(set(zip(flat, hashes.values, strict=True))) == len(set(flat)) == len(set(hashes.values))
@@ -46,7 +48,7 @@ def test_the_interval_scan_finds_all_maximal_repeats_with_all_occurrences(symbol
     ended = [*symbols, -1]
     order, lcp = sort_by_doubling(np.array(ended))
     assert order.tolist() == sorted(range(len(ended)), key=lambda start: ended[start:])
-    assert lcp[1:].tolist() == [len(commonprefix([ended[a:], ended[b:]])) for a, b in zip(order, order[1:], strict=False)]
+    assert lcp[1:].tolist() == [len(commonprefix([ended[a:], ended[b:]])) for a, b in pairwise(order)]
 
     intervals = zip(*maximal_repeats(lcp, np.array(ended)[order - 1], min_length), strict=True)
     found = {tuple(ended[order[first] :][:length]): sorted(order[first:end]) for first, end, length in intervals}

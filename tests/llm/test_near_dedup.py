@@ -45,7 +45,8 @@ def test_classes_equal_those_from_all_pairs(slicing_spark, make):
 
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     texts = [prose(104, 1), prose(84, 1), prose(104, 2), prose(83, 2)]
-    assert sorted(row.doc_id for row in NearDuplicates().keep_one(corpus(spark, enumerate(texts))).collect()) == [0, 2, 3]
+    kept = NearDuplicates().keep_one(corpus(spark, enumerate(texts)))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
 
 
 def test_odd_rows(spark):

@@ -25,7 +25,8 @@ def test_each_stage_acts_on_its_own_case(spark, sample_dir):
     first, second, third = (" ".join(row.text.split()[::-1]) for row in good.take(3))
     item = read_table(spark, sample_dir, "benchmark").first().text
     # The password and the junk are made up for the test.
-    texts = [first, first.replace(" ", "### "), first, edited(first, [50], 0), f"{second} {item}", f"password=k3Jx9Qm2Zt7w {third}"]
+    junk, with_secret = first.replace(" ", "### "), f"password=k3Jx9Qm2Zt7w {third}"
+    texts = [first, junk, first, edited(first, [50], 0), f"{second} {item}", with_secret]
     docs = corpus(spark, enumerate(texts)).withColumn("n_chars", F.length("text").cast("long"))
 
     results = after_each_stage(spark, docs, sample_dir)
