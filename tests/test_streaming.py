@@ -9,6 +9,7 @@ from tests.support.faults import stop_after_next_write, stop_before_next_write
 from tests.support.tables import as_arrow, deliver, models_of, values
 from unspent.catalog import QUERIES
 from unspent.models.graph import Models
+from unspent.operators.relational import materialize
 from unspent.params import DEFAULTS, Params
 from unspent.sources.files import Location
 from unspent.sources.raw import RawTables
@@ -106,13 +107,13 @@ def test_a_resumed_query_follows_an_input_that_grows_file_by_file(spark, awkward
 
 
 def test_batches_leave_nothing_in_the_shared_folder(spark, tmp_path):
-    landing, job = Landing(spark, tmp_path, BOTH), CycleBalances(spark, tmp_path / "job", DEFAULTS)
-    absorb, used = job.absorb, []
-    job.absorb = lambda batch, batch_id, scratch: used.append(scratch) or absorb(batch, batch_id, scratch)
+    landing, job = Landing(spark, tmp_path, LESSONS), LessonIngest(spark, tmp_path / "job")
+    written = []
+    job.absorb = lambda batch, _: written.extend(materialize(batch.coalesce(1)).inputFiles())
     for lesson_id in range(2):
         landing.deliver("raw_lessons", [(lesson_id, 1, "2026-01-02", 1)])
     job.catch_up(landing.stream())
-    assert [Location(spark, scratch).exists() for scratch in used] == [False, False]
+    assert [Location(spark, path).exists() for path in written] == [False, False]
 
 
 @pytest.mark.parametrize("n_keys", [0, 3, MAX_PUSHED_KEYS, MAX_PUSHED_KEYS + 1])

@@ -29,8 +29,8 @@ def _staged_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _stored(spark: SparkSession, data_dir: str, name: str, params: Params, output: str | None) -> DataFrame:
     raw = RawTables(spark, data_dir)
-    rows = Models(raw, params).published(name)
-    return model_table(spark, name, output).replace(rows, params=params.as_text(), inputs=raw.manifest()).read()
+    rows, inputs = Models(raw, params).published(name), raw.manifest() if name == MART else {}
+    return model_table(spark, name, output).replace(rows, params=params.as_text(), inputs=inputs).read()
 
 
 def stg_students(spark: SparkSession, data_dir: str) -> DataFrame:

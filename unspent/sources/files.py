@@ -6,12 +6,15 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_enclosing_scratch: ContextVar[str | None] = ContextVar("enclosing_scratch", default=None)
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -120,7 +123,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder inside the shared one. It lasts as long as the application."""
+    """Make a new folder inside the shared one. It lasts as long as the application, or the ``scratch_scope``."""
+    if enclosing := _enclosing_scratch.get():
+        return f"{enclosing}/{label}-{uuid.uuid4().hex}"
     path = f"{shared_folder(spark).rstrip('/')}/unspent-{label}-{uuid.uuid4().hex}"
     Location(spark, path).create_temporary_folder()
     return path
@@ -134,3 +139,14 @@ def scratch_space(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
     finally:
         Location(spark, folder).remove_temporary_folder()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, label: str) -> Iterator[None]:
+    """Let all scratch folders that this thread asks for in the ``with`` block last only until its end."""
+    with scratch_space(spark, label) as folder:
+        token = _enclosing_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_scratch.reset(token)

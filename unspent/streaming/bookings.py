@@ -45,8 +45,8 @@ class LessonIngest(StreamJob):
         self.quarantine.create(judged.schema)
         return judged
 
-    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
-        batch = materialize(batch, scratch)
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         for table, belongs in ((self.lessons, "problem IS NULL"), (self.quarantine, "problem IS NOT NULL")):
             if lacks(table, batch_id):
                 table.append(batch.filter(belongs), batch_id=batch_id)
@@ -70,14 +70,14 @@ class DailyBookings(StreamJob):
         self.totals.create(self.SCHEMA)
         return first_deliveries(arrivals.filter("booking_ts IS NOT NULL"))
 
-    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks(self.totals, batch_id):
             return
         # Adding up first leaves even the busiest account one row per date in the join.
         per_student = summarise(
             batch, ["student_id", f"{date_of('booking_ts')} AS booking_date"], n="count(*)", hours="sum(hours_booked)"
         )
-        per_student = materialize(per_student, scratch)
+        per_student = materialize(per_student)
         located = per_student.join(Keys(per_student, "student_id").among(self.countries), "student_id", "left")
         changes = summarise(located, self.KEY, n_lessons="sum(n)", hours_booked=total("hours"))
         self.totals.put(_new_totals(self.totals.current(), changes, self.KEY), batch_id)
@@ -106,7 +106,7 @@ class CorrectedUsage(StreamJob):
             self.totals.begin(self._monthly(add_columns(self.raw_lessons, sign="1")))
         return arrivals
 
-    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if lacks(self.log, batch_id):
             self.log.append(add_columns(batch, batch_id=f"{batch_id}L"), batch_id=batch_id)
         if not lacks(self.totals, batch_id):
@@ -119,7 +119,7 @@ class CorrectedUsage(StreamJob):
         )
         moves = project(project(winners, "stack(2, -1, earlier, 1, now) AS (sign, version)"), "sign", "version.*")
         changes = self._monthly(moves.filter("is_deleted IS NOT TRUE"))
-        changes = materialize(changes.filter("n_lessons <> 0 OR hours_booked <> 0"), scratch)
+        changes = materialize(changes.filter("n_lessons <> 0 OR hours_booked <> 0"))
         self.totals.put(_new_totals(self.totals.current(Keys(changes, "student_id")), changes, self.KEY), batch_id)
 
     def result(self) -> DataFrame:

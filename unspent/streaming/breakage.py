@@ -37,12 +37,12 @@ class BreakageEstimates(StreamJob):
             self.estimates.begin(self._estimates(self.usage.current()))
         return as_events(arrivals)
 
-    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Only students with an open cycle have an estimate that a lesson could change.
         relevant = restricted(batch, Keys(batch, "student_id").among(self.estimates.read()), "student_id")
         events = LoggedBatch(self.log, relevant, batch_id, self.static.params)
         if lacks(self.usage, batch_id):
-            reach = Reach(events.new, events.all, events.students.among(self.payments), self.static.params, scratch)
+            reach = Reach(events.new, events.all, events.students.among(self.payments), self.static.params)
             self.usage.put(reach.cycles_among(reach.models.cycle_usage), batch_id)
         if lacks(self.estimates, batch_id):
             self.estimates.put(self._estimates(self.usage.current(events.students)), batch_id)
@@ -82,10 +82,10 @@ class BreakageAlerts(StreamJob):
             self.alerts.begin(self._alerts(without_usage(self.static.usable_cycles, self.static.params)))
         return as_events(arrivals)
 
-    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.static.params)
         if lacks(self.alerts, batch_id):
-            reach = Reach(events.new, events.all, events.students.among(self.payments), self.static.params, scratch)
+            reach = Reach(events.new, events.all, events.students.among(self.payments), self.static.params)
             self.alerts.put(self._alerts(reach.cycles_among(reach.models.cycle_usage)), batch_id)
 
     def result(self) -> DataFrame:

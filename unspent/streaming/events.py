@@ -85,12 +85,10 @@ class Reach:
     within one period of it, and those need the ``logged`` lessons within two.
     """
 
-    def __init__(
-        self, changes: DataFrame, logged: DataFrame, their_payments: DataFrame, params: Params, scratch: str
-    ) -> None:
+    def __init__(self, changes: DataFrame, logged: DataFrame, their_payments: DataFrame, params: Params) -> None:
         self._params = params
         nearby = around(project(changes, "student_id", "period").distinct(), before=2, after=2)
-        self._periods = materialize(summarise(nearby, ["student_id", "period"], distance="min(abs(offset))"), scratch)
+        self._periods = materialize(summarise(nearby, ["student_id", "period"], distance="min(abs(offset))"))
 
         lessons = restricted(lessons_among(in_periods_of(logged, self._periods)), self._periods, "student_id", "period")
         self.models = Models({"raw_payments": their_payments, "raw_lessons": lessons}, params)

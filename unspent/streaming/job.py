@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from unspent.functions.columns import add_columns, summarise
-from unspent.sources.files import scratch_space
+from unspent.sources.files import scratch_scope
 from unspent.sources.table import Table
 from unspent.streaming.lookups import LiveTable
 
@@ -62,8 +62,8 @@ class StreamJob(ABC):
         """Give the tables their starting contents unless they exist, and return the stream to be batched."""
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
-        """Write a batch to each table that ``lacks`` it. The folder ``scratch`` goes when the batch is done."""
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Write a batch to each table that ``lacks`` it. Whatever is materialised on the way goes afterwards."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -84,8 +84,8 @@ class StreamJob(ABC):
         if not all(lacks(table, batch_id) for table in self._tables):
             # The stream's state only advances when the batch is computed, which skipped writes wouldn't do.
             batch.write.format("noop").mode("append").save()
-        with scratch_space(self.spark, "batch") as scratch:
-            self.absorb(batch, batch_id, scratch)
+        with scratch_scope(self.spark, "batch"):
+            self.absorb(batch, batch_id)
         if (batch_id + 1) % BATCHES_PER_EXPIRY == 0:
             for table in self._tables:
                 table.expire()

@@ -41,10 +41,10 @@ class StudentStatus(StreamJob):
             self.statuses.begin(self._with_status(project(self.students, "student_id", **unpaid)))
         return cycle_windows(payment_deliveries(first_deliveries(arrivals)), self.params)
 
-    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if not lacks(self.statuses, batch_id):
             return
-        news = materialize(summarise(batch, ["student_id"], n_new="count(*)", new_end=LATEST_CYCLE_END), scratch)
+        news = materialize(summarise(batch, ["student_id"], n_new="count(*)", new_end=LATEST_CYCLE_END))
         end_is_unknown = "new_end IS NULL OR (n_payments > 0 AND latest_cycle_end_date IS NULL)"
         changed = project(
             news.join(self.statuses.current(Keys(news, "student_id")), "student_id"),
@@ -82,7 +82,7 @@ class CycleMatches(StreamJob):
         self.pairs.create(self.SCHEMA)
         return first_deliveries(arrivals)
 
-    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.params)
         if lacks(self.pairs, batch_id):
             payers = in_periods_of(events.all, around(lessons_among(events.new), before=1, after=0))
@@ -128,12 +128,12 @@ class CycleBalances(StreamJob):
         self.balances.create(self.SCHEMA)
         return arrivals
 
-    def absorb(self, batch: DataFrame, batch_id: int, scratch: str) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.params)
         if not lacks(self.balances, batch_id):
             return
         changes = union_all([events.new, self._renumbered(events)])
-        reach = Reach(changes, events.all, payments_among(events.all), self.params, scratch)
+        reach = Reach(changes, events.all, payments_among(events.all), self.params)
         cycles = summarise(
             union_all([reach.models.usable_cycles, project(reach.models.charges, *CYCLE_KEY, "charged")]),
             CYCLE_KEY,
