@@ -16,7 +16,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from unspent.functions.columns import add_columns, project, summarise
 from unspent.llm.bag_minhash import signatures
@@ -25,7 +24,7 @@ from unspent.llm.corpus import LAST_ID, attach, id_or_last, packed, text_digest
 from unspent.llm.ragged import GOLDEN, TALLY_BITS, Ragged, enumerate_rows, mix, offsets_of
 from unspent.llm.text import word_hashes
 from unspent.llm.workers import on_texts
-from unspent.operators.membership import looked_up
+from unspent.operators.membership import joined_to_totals, looked_up
 from unspent.operators.relational import materialize
 from unspent.sources.files import scratch_space
 
@@ -69,27 +68,28 @@ class NearDuplicates:
             roots = project(self._roots(docs, texts, scratch), digest="node.digest", root="root.digest")
             texts = project(texts.join(roots, "digest", "left"), "digest", "doc", "n", root="coalesce(root, digest)")
             texts = materialize(texts, scratch)
-            classes = materialize(summarise(texts, ["root"], first="min((doc, digest))", size="sum(n)"), scratch)
-            return materialize(looked_up(texts, classes, "root").select("digest", "first", "size"))
+            classes = summarise(texts, ["root"], first="min((doc, digest))", size="sum(n)", count="count(*)")
+            classified = joined_to_totals(texts, materialize(classes, scratch), "root")
+            return materialize(classified.select("digest", "first", "size"))
 
     def _roots(self, docs: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
         """Each text that shares a bucket, as a ``node``, with the ``root`` of its class."""
         nodes = _in_shared_buckets(texts, scratch)
         bags = materialize(self._bags(docs, nodes), scratch)
         members = project(nodes, "node", band="explode(bands)")
-        leaders = materialize(summarise(members, ["band"], leader="min(node)"), scratch)
-        pairs = project(looked_up(members, leaders, "band"), a="leader", b="node").filter("a != b")
+        leaders = materialize(summarise(members, ["band"], leader="min(node)", count="count(*)"), scratch)
+        pairs = project(joined_to_totals(members, leaders, "band"), a="leader", b="node").filter("a != b")
         settled = connected_components(self._verified(pairs, bags, scratch), scratch)
         nodes = project(nodes.join(settled, "node", "left"), "node", "bands", root="coalesce(root, node)")
         nodes = materialize(nodes, scratch)
 
         # The only pair of a bucket of two has been verified.
         members = project(nodes, "node", "root", band="explode(bands)")
-        buckets = summarise(members, ["band"], is_mixed="count(*) > 2 AND min(root) != max(root)")
-        mixed = materialize(buckets.filter("is_mixed").select("band"), scratch)
+        buckets = summarise(members, ["band"], count="count(*)", is_mixed="min(root) != max(root)")
+        mixed = materialize(buckets.filter("is_mixed AND count > 2"), scratch)
         if mixed.isEmpty():
             return nodes
-        unsettled = looked_up(members, mixed, "band").select("node", "root").distinct().join(bags, "node")
+        unsettled = joined_to_totals(members, mixed, "band").select("node", "root").distinct().join(bags, "node")
         pairs = self._pairs_across_classes(materialize(unsettled, scratch), scratch)
         merged = connected_components(project(self._verified(pairs, bags, scratch), a="root_a", b="root_b"), scratch)
         nodes = looked_up(nodes, project(merged, new_root="root", root="node"), "root", how="left")
@@ -121,7 +121,7 @@ class NearDuplicates:
         tokens = project(bags, "node", "root", size="size(tokens)", token="explode(tokens)")
         shared = materialize(tokens.groupBy("token").count().filter("count > 1"), scratch)
         commonest_first = summarise(
-            looked_up(tokens, shared, "token"),
+            joined_to_totals(tokens, shared, "token"),
             ["node", "root", "size"],
             tokens="sort_array(collect_list((count, token)), false).token",
         )
@@ -171,6 +171,6 @@ def _in_shared_buckets(texts: DataFrame, scratch: str) -> DataFrame:
     members = project(texts, "digest", "doc", band="explode(bands)")
     shared = materialize(members.groupBy("band").count().filter("count > 1"), scratch)
     grouped = summarise(
-        looked_up(members, shared, "band"), ["digest", "doc"], company="sum(count)", bands="collect_list(band)"
+        joined_to_totals(members, shared, "band"), ["digest", "doc"], company="sum(count)", bands="collect_list(band)"
     )
     return materialize(project(grouped, "doc", "bands", node="(-company AS rank, digest)"), scratch)
