@@ -13,13 +13,13 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_ROWS, corpus, odd_corpus
 from unspent.llm import queries
-from unspent.llm.sentence_pieces import DEFAULT_MODEL, PieceTokenizer
+from unspent.llm.sentence_pieces import DEFAULT_MODEL, NO_CHUNKS, PieceTokenizer
 from unspent.llm.token_counts import LengthHistogram
 from unspent.operators.relational import small_frame
 
 pytestmark = pytest.mark.side_by_side
 
-FRAGMENTS = [" ", " ", " " * 17, "▁", "\n", "\r", "\t", "the", "ing", "ción", "42", ";", "😀", "\0", "<s>", "<0x41>", "語"]
+FRAGMENTS = [" ", " ", " " * 17, "▁", "\n", "\r", "\t", "\0", *"the ing ción 42 ; 😀 <s> <0x41> 語".split()]
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +29,10 @@ def library():
 
 def assert_like_library(docs, table, library):
     tokenizer = PieceTokenizer.load()
-    rows = docs.withColumn("ids", tokenizer.encode(table=table)).select("text", "ids", tokenizer.decode()).collect()
-    for text, ids, decoded in rows:
+    encoded = docs.withColumn("ids", tokenizer.encode(table=table))
+    rows = encoded.select("text", "ids", tokenizer.decode(), tokenizer.round_trip(table=table)).collect()
+    for text, ids, decoded, both in rows:
+        assert both == (ids, decoded)
         assert ids == library.encode(text or "")
         assert decoded == library.decode(ids) == (text or "").replace("▁", " ")
     return len(rows)
@@ -39,14 +41,15 @@ def assert_like_library(docs, table, library):
 @pytest.mark.parametrize("max_rows", [0, 30, 10_000])
 def test_ids_are_the_librarys_whatever_the_table_holds(spark, library, max_rows):
     rng = random.Random(0)
-    docs = corpus(spark, enumerate("".join(rng.choices(FRAGMENTS, k=rng.randrange(25))) for _ in range(1000))).repartition(4)
+    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(25))) for _ in range(1000)]
+    docs = corpus(spark, enumerate(texts)).repartition(4)
     table = PieceTokenizer.load().chunk_table(docs, max_rows)
     assert min(max_rows, 1) <= len(table) == len(set(table["chunk"].to_pylist())) <= max_rows
     assert assert_like_library(docs, table, library) == 1000
 
 
 def test_odd_rows(spark, library):
-    assert assert_like_library(odd_corpus(spark), None, library) == len(ODD_ROWS)
+    assert assert_like_library(odd_corpus(spark), NO_CHUNKS, library) == len(ODD_ROWS)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

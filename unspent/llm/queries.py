@@ -98,9 +98,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
     docs, tokenizer = read_table(spark, folder, "documents"), PieceTokenizer.load()
-    encoded = docs.select("doc_id", tokenizer.encode(table=tokenizer.chunk_table(docs)).alias("ids"))
+    tokens = tokenizer.round_trip(table=tokenizer.chunk_table(docs))
     return project(
-        encoded.withColumn("decoded", tokenizer.decode()),
+        docs.select("doc_id", tokens.ids.alias("ids"), tokens.decoded.alias("decoded")),
         "doc_id",
         n_tokens="bigint(size(ids))",
         ids_sha256="sha2(array_join(CAST(ids AS array<string>), ','), 256)",

@@ -7,6 +7,7 @@ wherever it stands. So each distinct chunk is segmented once, and its ids are pu
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from unspent.llm.ragged import Ragged
+from unspent.llm.ragged import Ragged, records
 from unspent.llm.text import binaries, utf8_bytes
 from unspent.llm.workers import on_arrays, on_texts, scan_texts
 from unspent.operators.relational import materialize
@@ -26,7 +27,7 @@ MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The larger a block, the fewer of its chunks are distinct.
-CHUNK_BLOCK_BYTES = 2**22
+CHUNK_BLOCK_BYTES = 2**21
 
 # The bounds of a chunk table, which every task gets a copy of.
 MAX_TABLE_ROWS = 2**19
@@ -37,6 +38,8 @@ MAX_TABLE_CHUNK_BYTES = 32
 _WITHOUT_NORMALISER = bytes.fromhex("1a06 1200 1800 2000")
 _IDS = pa.list_(pa.int32())
 
+NO_CHUNKS = pa.schema({"chunk": pa.binary(), "ids": _IDS}).empty_table()
+
 
 class PieceTokenizer:
     """Encodes and decodes exactly as the sentencepiece library does, without sampling or begin and end ids."""
@@ -73,37 +76,44 @@ class PieceTokenizer:
             sizes = np.cumsum([n_chunks for _, n_chunks in histogram])
             grades = [grade for (grade, _), size in zip(histogram, sizes, strict=True) if size <= max_rows]
             ids = on_arrays(self._segment, "array<int>", "chunk").alias("ids")
-            return graded.filter(F.col("grade").isin(grades)).select("chunk", ids).toArrow()
+            return graded.filter(F.col("grade").isin(grades)).select("chunk", ids).toArrow().combine_chunks()
 
-    def encode(self, text: Column | str = "text", table: pa.Table | None = None) -> Column:
+    def encode(self, text: Column | str = "text", table: pa.Table = NO_CHUNKS) -> Column:
         """The ids of the text; none if it is null or empty.
 
         Chunks are looked up in ``table``, a ``chunk_table``. Each block of texts segments the distinct
         chunks that it doesn't find there, so the table saves time and never changes a result.
         """
-        known = pa.array([], pa.binary()) if table is None else table["chunk"].combine_chunks()
-        known_ids = pa.array([], _IDS) if table is None else table["ids"].combine_chunks().cast(_IDS)
-
-        def encode_block(texts: Ragged) -> pa.Array:
-            chunks, offsets = self._chunks(texts)
-            coded = chunks.dictionary_encode()
-            distinct = coded.dictionary.cast(pa.binary())
-            row = pc.index_in(distinct, known).fill_null(-1).to_numpy().copy()
-            missing = np.flatnonzero(row < 0)
-            row[missing] = len(known) + np.arange(len(missing))
-            ids = pa.concat_arrays([known_ids, self._segment(distinct.take(missing))])
-            in_place = ids.take(row[coded.indices.to_numpy()])
-            return pa.ListArray.from_arrays(in_place.offsets.take(offsets), in_place.values)
-
-        return on_texts(encode_block, "array<int>", text, CHUNK_BLOCK_BYTES)
+        return on_texts(partial(self._encode, table=table), "array<int>", text, CHUNK_BLOCK_BYTES)
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The text that the ids stand for; empty if they are null. An id that the model lacks is an error."""
+        return on_arrays(self._decode, "string", ids)
+
+    def round_trip(self, text: Column | str = "text", table: pa.Table = NO_CHUNKS) -> Column:
+        """A struct of the ``ids`` and what they are ``decoded`` to. Asked for apart, Spark would encode twice."""
+
+        def both_ways(texts: Ragged) -> pa.Array:
+            ids = self._encode(texts, table)
+            return records(ids=ids, decoded=self._decode(ids))
+
+        return on_texts(both_ways, "struct<ids: array<int>, decoded: string>", text, CHUNK_BLOCK_BYTES)
 
-        def decode_batch(lists: pa.ListArray) -> pa.Array:
-            return pa.array([self._model.decode(row) for row in Ragged.of_lists(lists)], pa.string())
+    def _encode(self, texts: Ragged, table: pa.Table) -> pa.ListArray:
+        chunks, offsets = self._chunks(texts)
+        coded = chunks.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary())
+        code_in_block = pc.index_in(table["chunk"], distinct)
+        known = code_in_block.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), known)
+        known_ids = table["ids"].filter(code_in_block.is_valid()).cast(_IDS)
+        ids = pa.concat_arrays([*known_ids.chunks, self._segment(distinct.take(missing))])
+        row_of_code = np.argsort(np.concatenate([known, missing]))
+        in_place = ids.take(row_of_code[coded.indices.to_numpy()])
+        return pa.ListArray.from_arrays(in_place.offsets.take(offsets), in_place.values)
 
-        return on_arrays(decode_batch, "string", ids)
+    def _decode(self, ids: pa.ListArray) -> pa.Array:
+        return pa.array([self._model.decode(row) for row in Ragged.of_lists(ids)], pa.string())
 
     def _chunks(self, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
         """The chunks of the normalised texts in order, and the number of each text's first one."""
@@ -117,4 +127,4 @@ class PieceTokenizer:
         return binaries(Ragged(marked.values, edges.values)), edges.offsets
 
     def _segment(self, chunks: pa.Array) -> pa.Array:
-        return pa.array([self._segmenter.encode(chunk) for chunk in chunks.to_pylist()], _IDS)
+        return pa.array(self._segmenter.encode(chunks.to_numpy(zero_copy_only=False).tolist(), num_threads=1), _IDS)

@@ -54,11 +54,12 @@ def on_texts(
     function: Callable[[Ragged], pa.Array], returns: str, text: Column | str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
     """A column of type ``returns``, computed by ``function`` from blocks of texts. Broken UTF-8 becomes U+FFFD."""
+    ship_library()
 
-    def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(block) for block in utf8_bytes(texts).blocks(block_bytes)])
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(block) for texts in batches for block in utf8_bytes(texts).blocks(block_bytes))
 
-    return on_arrays(by_block, returns, F.make_valid_utf8(text))
+    return F.arrow_udf(by_block, returns)(F.make_valid_utf8(text))
 
 
 def scan_texts(
