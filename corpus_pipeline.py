@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given, and an empty corpus stays empty.
+
+Run it as ``spark-submit corpus_pipeline.py INPUT OUTPUT``, where ``OUTPUT`` is a new Parquet folder.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from unspent.llm.queries import MIN_QUALITY_SCORE, quality_model, read_table
 from unspent.llm.secret_scan import REDACTED, SecretScanner
 from unspent.llm.sentence_pieces import PieceTokenizer
 from unspent.operators.relational import materialize
+from unspent.session import get_spark
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +48,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, none for a null or empty text, and whether they decode to the text again."""
     tokenizer = PieceTokenizer.load()
-    encoded = docs.select("doc_id", "text", tokenizer.encode(table=tokenizer.chunk_table(docs)).alias("ids"))
-    round_trips = (tokenizer.decode() == text_or_empty()).alias("round_trips")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trips)
+    tokens = tokenizer.round_trip(table=tokenizer.chunk_table(docs))
+    return docs.select(
+        "doc_id",
+        F.size(tokens.ids).cast("long").alias("n_tokens"),
+        tokens.ids.alias("ids"),
+        (tokens.decoded == text_or_empty()).alias("round_trips"),
+    )
 
 
 STAGES = [
@@ -64,3 +73,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    source, target = sys.argv[1:]
+    run(get_spark(), source).write.parquet(target)
