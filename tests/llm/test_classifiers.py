@@ -44,7 +44,9 @@ def test_quality_of_odd_rows(spark):
     odd_labels = [(0, 0), (1, 0), (6, 0), (20, 1), (20, 1), (21, 1), (21, None), (None, 1), (3, 7), (99, 1)]
     scores = docs.select("text", QUICK.fit(docs, labels(spark, odd_labels)).score()).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
-    assert dict(scores)[None] == dict(scores)[""] < 0.5 < dict(scores)[prose(60, 20)]
+    score_of = dict(scores)
+    assert score_of[None] == score_of[""] == pytest.approx((3 + 1) / (5 + 2))
+    assert score_of["ha " * 20_000] < 0.1 and score_of[prose(60, 20)] > 0.9
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
@@ -60,6 +62,11 @@ def test_held_out_quality_on_the_sample(spark, sample_dir):
     assert accepted[1] >= 0.98 and accepted[0] <= 0.15
 
 
+def test_unfamiliar_words_alone_do_not_condemn_a_text(spark, sample_dir):
+    unfamiliar = corpus(spark, [(seed, prose(300, seed)) for seed in range(20)])
+    assert unfamiliar.filter(queries.quality_model(spark, sample_dir).score() < 0.5).isEmpty()
+
+
 def test_close_languages_are_told_apart_by_few_weights(spark):
     rows = [(i, prose(25, i, letters), lang) for i, (lang, letters) in enumerate([*ALPHABETS.items()] * 120)]
     docs = small_frame(spark, rows, "doc_id long, text string, lang string")

@@ -30,14 +30,13 @@ class SubwordFeatures:
     bits: int = 18
 
     def of(self, texts: Ragged) -> list[Ragged]:
-        """The buckets of each kind of n-gram. Every text also has an end mark, so that none is without features."""
+        """The buckets of each kind of n-gram."""
         words, letters = word_hashes(texts), characters(texts)
         # A pair hashes to its words' difference. All doubled words thus share a vector, also those never seen.
         first = words.places(np.diff(words.owners(), append=-1) == 0)
         pairs = first.with_values(np.diff(words.values)[first.values])
         ngrams = [words, pairs, *map(letters.ngrams, self.character_ngrams)]
-        end_mark = Ragged(np.ones(len(texts), np.int64), np.arange(len(texts) + 1))
-        return [end_mark, *(hashes.buckets(self.bits) for hashes in ngrams)]
+        return [hashes.buckets(self.bits) for hashes in ngrams]
 
 
 @dataclass(frozen=True)
@@ -50,14 +49,14 @@ class QualityModel:
     bias: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that the text is good. Null and empty texts are scored by their end mark."""
+        """The probability that the text is good. A null or empty one gets the smoothed share of good examples."""
         # The output layer is linear, so it is applied once to the table instead of to each text's mean vector.
         features, bias, tables = self.features, self.bias, (self.embeddings @ self.output).T.copy()
 
         def probability(texts: Ragged) -> pa.Array:
             kinds = features.of(texts)
             sums = [sum(kind.reduce(np.add, table.take(kind.values)) for kind in kinds) for table in tables]
-            means = np.stack(sums) / sum(kind.lengths for kind in kinds)
+            means = np.stack(sums) / np.maximum(sum(kind.lengths for kind in kinds), 1)
             return pa.array(softmax(means.T + bias)[:, GOOD])
 
         return on_texts(probability, "double", text)
@@ -90,7 +89,8 @@ class QualityClassifier:
         random = np.random.default_rng(self.seed)
         embeddings = np.zeros((2**self.features.bits, self.dimensions), np.float32)
         output = random.normal(0, self.dimensions**-0.5, (self.dimensions, len(CLASSES))).astype(np.float32)
-        bias = np.zeros(len(CLASSES), np.float32)
+        # The bias stays at the classes' frequencies, so that a text isn't rejected merely for unfamiliar words.
+        bias = np.log([1 + classes.count(label) for label in CLASSES], dtype=np.float32)
 
         examples = [example for block in texts.blocks(BLOCK_BYTES) for example in self._shares(block)]
         visits = np.resize(random.permutation(len(examples)), self.n_steps if examples else 0)
@@ -104,7 +104,6 @@ class QualityClassifier:
             # Scaled so that a step moves the mean of a long text as far as that of a short one.
             embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), output @ error)
             output -= np.outer(mean, error)
-            bias -= error
         return QualityModel(self.features, embeddings, output, bias)
 
     def _shares(self, texts: Ragged) -> list[tuple[np.ndarray, np.ndarray]]:
