@@ -32,6 +32,7 @@ from unspent.sources.files import scratch_space
 
 _KEYS = "array<struct<key: long, within: boolean>>"
 _SEGMENTS = "array<struct<key: long, start: long, bytes: binary>>"
+_FIRST_PLACE = "(earliest.doc, earliest.version, earliest.start + shift AS start)"
 _CUT = "struct<removed: array<struct<start: long, end: long>>, kept: binary>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -81,12 +82,11 @@ class Repeats:
         runs of bytes that go, and ``kept``, the other bytes; a cut may fall inside a character. Rows
         equal in id and text are one document. Different texts under one id are ordered by their hash.
         """
-        is_first = "first = (earliest.doc, earliest.version, earliest.start + shift)"
         with scratch_space(docs.sparkSession, "cuts") as scratch:
             by_segment = summarise(
                 self._searched(RepeatGroups.coverage, COVERAGE, scratch),
                 ["key", "segment", "earliest"],
-                at_earliest=f"bit_or(shiftleft(if({is_first}, at_first, elsewhere), shift))",
+                at_earliest=f"bit_or(shiftleft(if(first = {_FIRST_PLACE}, at_first, elsewhere), shift))",
                 elsewhere="bit_or(shiftleft(elsewhere, shift))",
                 count="max(n)",
             )
@@ -104,8 +104,9 @@ class Repeats:
 
     def _searched(self, report: Callable[[RepeatGroups], pa.RecordBatch], schema: str, scratch: str) -> DataFrame:
         """The pieces, with what ``report`` says about them once the distinct ones have been searched."""
-        first = "min((earliest.doc, earliest.version, earliest.start + shift AS start))"
-        distinct = summarise(self.pieces, ["piece_key", "piece", "bytes"], n="sum(n)", first=first)
+        placed = add_columns(self.pieces, first=_FIRST_PLACE)
+        windows = summarise(placed.filter("is_split"), ["piece_key", "piece", "bytes"], n="sum(n)", first="min(first)")
+        distinct = placed.filter("NOT is_split").select(windows.columns).union(windows)
         by_key, min_length = distinct.repartition("piece_key").sortWithinPartitions("piece_key"), self.min_length
         found = by_key.mapInArrow(lambda batches: map(report, repeat_groups(batches, min_length)), schema)
         return looked_up(self.pieces.drop("bytes"), materialize(found, scratch), "piece_key", "piece")
@@ -157,7 +158,7 @@ class RepeatFinder:
         )
         window = f"substr(bytes, shift + 1, {self.min_length})"
         pieces = shifted.withColumn("bytes", F.expr(f"if(is_split, {window}, bytes)"))
-        return add_columns(pieces, piece="xxhash64(bytes)", piece_key="if(is_split, piece, key)").drop("is_split")
+        return add_columns(pieces, piece="xxhash64(bytes)", piece_key="if(is_split, piece, key)")
 
 
 def _cut(texts: pa.Array, marks: pa.ListArray, window: int) -> pa.Array:
