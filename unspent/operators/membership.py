@@ -38,17 +38,25 @@ def looked_up(
 
     Hot keys are found by sampling ``rows`` or, if that is costly to compute, a frame ``like`` it in its keys.
     """
-    slices = {} if is_broadcast(table) else _slices_of_hot_keys(rows if like is None else like, key)
-    return _salted(rows, table, key, how, slices)
+    if is_broadcast(table):
+        return join_null_safe(rows, table, key, how)
+    return _salted(rows, _hashed_if_small(table), key, how, _slices_of_hot_keys(rows if like is None else like, key))
 
 
 def joined_to_totals(rows: DataFrame, totals: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """``looked_up`` for a table that has the ``count`` of each key's rows, which spares sampling them."""
+    if is_broadcast(totals):
+        return join_null_safe(rows, totals, key, how)
     n_partitions, least = shuffle_partitions(rows.sparkSession), min_hot_rows(rows.sparkSession)
     hot = totals.filter(F.col("count") >= least).select(F.xxhash64(*key), "count")
-    hottest = [] if is_broadcast(totals) else hot.orderBy(F.desc("count")).take(n_partitions)
+    hottest = hot.orderBy(F.desc("count")).take(n_partitions)
     slices = {key_hash: min(SLICES_PER_PARTITION * n_rows // least, n_partitions) for key_hash, n_rows in hottest}
-    return _salted(rows, totals, key, how, slices)
+    return _salted(rows, _hashed_if_small(totals), key, how, slices)
+
+
+def _hashed_if_small(table: DataFrame) -> DataFrame:
+    """A table with few rows per key spreads evenly. If a task can hold its share, neither side needs sorting."""
+    return table.hint("shuffle_hash") if is_small(table, shuffle_partitions(table.sparkSession)) else table
 
 
 def _filtered(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
