@@ -61,6 +61,11 @@ def test_odd_rows(spark):
     assert {(row.doc, row.version, row.row) for row in rows} == {("mine",) * 3}
 
 
+def test_texts_that_share_keys_but_no_window_are_left_alone(spark):
+    texts = [f"{mark}{prose(30, 1)[:99]}{mark}" for mark in "<>"]
+    assert [row.removed for row in cut(corpus(spark, enumerate(texts)))] == [[], []]
+
+
 def test_an_empty_corpus(spark):
     assert cut(corpus(spark, [])) == []
 

@@ -11,10 +11,10 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from unspent.llm.ragged import enumerate_rows, offsets_of, records, starts_run
+from unspent.llm.ragged import GOLDEN, Ragged, enumerate_rows, mix, offsets_of, records, starts_run
 from unspent.llm.segments import MAX_WINDOWS
 from unspent.llm.suffix_array import maximal_repeats, sort_padded
-from unspent.llm.text import utf8_bytes
+from unspent.llm.text import eight_bytes, utf8_bytes
 
 PIECES_PER_SORT = 1024
 
@@ -49,7 +49,10 @@ class RepeatGroups:
 
         # One suffix per window. A piece with copies enters its first suffix twice, which makes all of it a repeat.
         piece, offset = enumerate_rows(texts.lengths - min_length + 1)
-        n_windows, copied = len(piece), np.flatnonzero(pieces["n"].to_numpy() > 1)
+        has_copies = pieces["n"].to_numpy() > 1
+        may_repeat = _has_lookalike(texts, piece, offset, min_length) | (has_copies[piece] & (offset == 0))
+        piece, offset = piece[may_repeat], offset[may_repeat]
+        n_windows, copied = len(piece), np.flatnonzero(has_copies)
         piece, offset = np.append(piece, copied), np.append(offset, np.zeros_like(copied))
         suffixes = sliding_window_view(padded, width, axis=1)[piece, offset]
         order, lcp = sort_padded(suffixes, texts.lengths[piece] - offset)
@@ -111,6 +114,14 @@ def repeat_groups(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
         yield RepeatGroups.of(waiting, min_length)
 
 
+def _has_lookalike(texts: Ragged, piece: np.ndarray, offset: np.ndarray, window: int) -> np.ndarray:
+    """Which windows begin and end like another. The rest are leaves outside all intervals, and needn't be sorted."""
+    parts, start = eight_bytes(texts.values), texts.offsets[piece] + offset
+    bits = len(piece).bit_length() + 3
+    slot = (mix(parts[start] * GOLDEN + parts[start + window - 8]) >> (64 - bits)).view(np.int64)
+    return np.bincount(slot)[slot] > 1
+
+
 def _places(pieces: pa.RecordBatch) -> np.ndarray:
     """The pieces' first places as integers in the order of the corpus. No Spark string reaches 2 ** 32 bytes."""
     doc, version, start = (field.to_numpy() for field in pieces["first"].flatten())

@@ -39,7 +39,9 @@ def sort_padded(suffixes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     suffixes, lengths = suffixes[order], lengths[order]
     differs = suffixes[1:] != suffixes[:-1]
     agreeing = np.where(differs.any(axis=1), differs.argmax(axis=1), suffixes.shape[1])
-    return order, np.append(0, np.minimum(agreeing, np.minimum(lengths[1:], lengths[:-1])))
+    lcp = np.zeros(len(order), np.int64)
+    lcp[1:] = np.minimum(agreeing, np.minimum(lengths[1:], lengths[:-1]))
+    return order, lcp
 
 
 def maximal_repeats(lcp: np.ndarray, before: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
