@@ -4,7 +4,10 @@ Every word n-gram and character n-gram is hashed to a learned vector. A text is
 vectors, and a softmax layer turns that into the probability of being good.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -92,22 +95,22 @@ class QualityClassifier:
         # The bias stays at the classes' frequencies, so that a text isn't rejected merely for unfamiliar words.
         bias = np.log([1 + classes.count(label) for label in CLASSES], dtype=np.float32)
 
-        examples = [example for block in texts.blocks(BLOCK_BYTES) for example in self._shares(block)]
-        visits = np.resize(random.permutation(len(examples)), self.n_steps if examples else 0)
-        for step, index in enumerate(visits):
-            buckets, shares = examples[index]
+        n_epochs = math.ceil(self.n_steps / len(texts)) if len(texts) else 0
+        epochs = (zip(self._shares(texts), classes, strict=True) for _ in range(n_epochs))
+        for step, ((buckets, shares), true_class) in enumerate(islice(chain.from_iterable(epochs), self.n_steps)):
             vectors = embeddings.take(buckets, axis=0)
             mean = shares @ vectors
             error = softmax(mean @ output + bias)
-            error[classes[index]] -= 1
-            error *= self.learning_rate * (1 - step / len(visits))
+            error[true_class] -= 1
+            error *= self.learning_rate * (1 - step / self.n_steps)
             # Scaled so that a step moves the mean of a long text as far as that of a short one.
             embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), output @ error)
             output -= np.outer(mean, error)
         return QualityModel(self.features, embeddings, output, bias)
 
-    def _shares(self, texts: Ragged) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each text, its distinct buckets and the share of its n-grams in each."""
-        buckets, counts = Ragged.tally(*self.features.of(texts))
-        shares = buckets.with_values(counts / buckets.reduce(np.add, counts)[buckets.owners()])
-        return [(row.astype(np.int32), share.astype(np.float32)) for row, share in zip(buckets, shares, strict=True)]
+    def _shares(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's distinct buckets and the share of its n-grams in each. Kept, they would dwarf the texts."""
+        for block in texts.blocks(BLOCK_BYTES):
+            buckets, counts = Ragged.tally(*self.features.of(block))
+            shares = counts / np.repeat(buckets.reduce(np.add, counts), buckets.lengths)
+            yield from zip(buckets, buckets.with_values(shares.astype(np.float32)), strict=True)
