@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from tests.llm import brute_force
@@ -34,6 +36,18 @@ def test_edited_copies_are_found_with_the_score_of_a_full_alignment(slicing_spar
     assert (found[0].item_id, found[0].start, found[0].end, found[0].similarity) == (7, 300, 340, 1.0)
 
 
+def test_copies_without_three_words_in_a_row_are_found_by_bridging_seeds(spark):
+    words = ITEM.split()
+    replaced = edited(ITEM, range(2, 40, 3), "new")
+    dropped = " ".join(word for i, word in enumerate(words) if i % 3 != 2)
+    added = " ".join(f"{word} indeed" if i % 2 else word for i, word in enumerate(words))
+    texts = [f"{prose(200, 10 + i)} {text} {prose(200, 30 + i)}" for i, text in enumerate([replaced, dropped, added])]
+    docs, items = corpus(spark, enumerate([*texts, None, "two words", prose(90, 5)])), benchmark(spark, [(7, ITEM)])
+    found = dict(Decontaminator().matches(docs.coalesce(1), items).select("doc_id", "score").collect())
+    assert found == {i: brute_force.alignment_score(words, text.split()) for i, text in enumerate(texts)}
+    assert Decontaminator(bridging_bits=math.inf).matches(docs, items).isEmpty()
+
+
 def test_case_and_punctuation_hide_nothing(spark):
     text = "«" + "”, —".join(ITEM.upper().split()) + " ÉTÉ»"
     row = Decontaminator().flag(corpus(spark, [(1, text)]), benchmark(spark, [(7, f"{ITEM} été")])).first()

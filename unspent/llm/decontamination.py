@@ -1,6 +1,6 @@
 """Finding test items of a benchmark in training documents, even where they were edited.
 
-1. Each item's rare word n-grams become its *seeds*.
+1. Each item's rare word n-grams become its *seeds*. The rarest also match across one edited word.
 2. A Bloom filter of the seeds picks out the *passages* worth a look, so the corpus is never shuffled.
 3. Passages are joined to items by seed, and each pair is scored by Smith-Waterman alignment.
 
@@ -8,7 +8,9 @@ Words are runs of letters and digits, compared in lower case.
 """
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,9 @@ from unspent.sources.files import scratch_space
 # Words are counted in 2 ** WORD_BITS buckets. Sharing a bucket can only make a word seem more common.
 WORD_BITS = 16
 
-# The Bloom filter has two 64-bit blocks per seed, up to 64 MB. Beyond that it merely lets more passages through.
+# The Bloom filter has four 64-bit blocks per seed, up to 64 MB. Beyond that it merely lets more passages through.
 MAX_FILTER_BLOCKS = 2**23
-_BIT_SHIFTS = (40, 46, 52)
+_BIT_SHIFTS = (40, 46, 52, 58)
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
 _ITEM = "struct<words: array<long>, seeds: array<long>>"
@@ -51,6 +53,7 @@ class Decontaminator:
     Attributes:
         seed_words: The length of a seed.
         rare_bits: An n-gram is rare if its words' frequencies in the corpus multiply to ``2 ** -rare_bits`` or less.
+        bridging_bits: An n-gram this rare is still a seed if a word was added, dropped or replaced before its last.
         seed_spacing: The rarest of so many neighbouring n-grams is a seed in any case, so that an item
             can't hide by being copied until its words are common.
         template_items: An n-gram that so many more items share than the item's most particular one is
@@ -63,6 +66,7 @@ class Decontaminator:
     aligner: Aligner = Aligner()
     seed_words: int = 3
     rare_bits: float = 28.0
+    bridging_bits: float = 32.0
     seed_spacing: int = 4
     template_items: int = 32
     min_similarity: float = 0.5
@@ -120,19 +124,29 @@ class Decontaminator:
         def describe(texts: Ragged) -> pa.Array:
             words = _words(texts)
             bits = words.with_values(bits_of_word[words.buckets(WORD_BITS).values])
-            seeds = [self._rare(*item) for item in zip(words.ngrams(self.seed_words), bits, strict=True)]
+            seeds = [self._rare(*item) for item in zip(*self._ngrams(words), bits, strict=True)]
             return records(words=words.lists(), seeds=pa.array(seeds, pa.list_(pa.int64())))
 
         return items.select("item", on_texts(describe, _ITEM, "text").alias("described")).select("item", "described.*")
 
-    def _rare(self, ngrams: np.ndarray, word_bits: np.ndarray) -> np.ndarray:
+    def _ngrams(self, words: Ragged) -> tuple[Ragged, Ragged]:
+        """The plain n-grams, and those with a gap of one word before their last. A gap inverts the hash."""
+        gapped = words.ngrams(self.seed_words + 1, without=self.seed_words - 1)
+        return words.ngrams(self.seed_words), gapped.with_values(~gapped.values)
+
+    def _rare(self, ngrams: np.ndarray, gapped: np.ndarray, word_bits: np.ndarray) -> np.ndarray:
+        """An item's seeds, hashed as they would stand in a document."""
         if not len(ngrams):
             return np.zeros(0, np.int64)
         bits = sliding_window_view(word_bits, self.seed_words).sum(axis=1)
         is_seed = bits >= self.rare_bits
         neighbours = sliding_window_view(bits, min(self.seed_spacing, len(bits)))
         is_seed[np.arange(len(neighbours)) + neighbours.argmax(axis=1)] = True
-        return np.unique(ngrams[is_seed]).view(np.int64)
+
+        gapped_bits = bits[:-1] + np.diff(word_bits[self.seed_words - 1 :])
+        replaced = gapped[gapped_bits >= self.bridging_bits]
+        added, dropped = ~ngrams[bits >= self.bridging_bits], ~replaced
+        return np.unique(np.concatenate([ngrams[is_seed], added, dropped, replaced])).view(np.int64)
 
     def _without_templates(self, seeds: DataFrame) -> DataFrame:
         counted = looked_up(seeds, summarise(seeds, ["seed"], n_items="count(*)"), "seed")
@@ -142,20 +156,17 @@ class Decontaminator:
     def _passages(self, docs: DataFrame, seeds: "_SeedFilter", reach: int) -> DataFrame:
         """The words within ``reach`` of possible seeds. Hits in the same stretch of ``reach`` words share a passage."""
 
-        def passages_of(words: np.ndarray, ngrams: np.ndarray, hits: np.ndarray) -> list[dict]:
+        def passages_of(words: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> list[dict]:
             found = []
-            for near in np.split(hits, np.flatnonzero(starts_run(hits // reach)))[1:]:
-                start = max(near[0] - reach, 0)
-                passage = words[start : near[-1] + reach].view(np.int64)
-                found.append({"first_word": start, "words": passage, "seeds": np.unique(ngrams[near]).view(np.int64)})
+            for first, end in pairwise([*np.flatnonzero(starts_run(places // reach)), len(places)]):
+                start = max(places[first] - reach, 0)
+                passage = words[start : places[end - 1] + reach].view(np.int64)
+                found.append({"first_word": start, "words": passage, "seeds": np.unique(hashes[first:end])})
             return found
 
         def search(texts: Ragged) -> pa.Array:
             words = _words(texts)
-            ngrams = words.ngrams(self.seed_words)
-            hits = ngrams.places(seeds.may_hold(ngrams.values))
-            hits = hits.with_values(hits.values - ngrams.offsets[hits.owners()])
-            rows = zip(words, ngrams, hits, strict=True)
+            rows = zip(words, *seeds.hits(words, self._ngrams(words)), strict=True)
             return pa.array([passages_of(*row) if len(row[-1]) else [] for row in rows], _PASSAGES_IN_ARROW)
 
         found = docs.select(text_digest().alias("digest"), F.inline(on_texts(search, _PASSAGES, "text")))
@@ -182,13 +193,13 @@ class Decontaminator:
 
 @dataclass(frozen=True)
 class _SeedFilter:
-    """A Bloom filter in which a seed sets three bits of one 64-bit block."""
+    """A Bloom filter in which a seed sets four bits of one 64-bit block."""
 
     blocks: np.ndarray
 
     @classmethod
     def of(cls, seeds: DataFrame) -> "_SeedFilter":
-        blocks = np.zeros(min(2 << seeds.count().bit_length(), MAX_FILTER_BLOCKS), np.int64)
+        blocks = np.zeros(min(4 << seeds.count().bit_length(), MAX_FILTER_BLOCKS), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BIT_SHIFTS)
         filled = summarise(seeds, [f"seed & {len(blocks) - 1}"], bits=f"bit_or({bits})").toArrow()
         blocks[filled[0].to_numpy()] = filled[1].to_numpy()
@@ -199,6 +210,21 @@ class _SeedFilter:
         bits = np.bitwise_or.reduce([1 << (seeds >> shift & 63) for shift in _BIT_SHIFTS])
         return self.blocks[seeds & (len(self.blocks) - 1)] & bits == bits
 
+    def hits(self, words: Ragged, kinds: Iterable[Ragged]) -> tuple[Ragged, Ragged]:
+        """Text by text and in order, the word at which each possible seed starts, and its hash.
+
+        ``kinds`` are the hashes of n-grams of the ``words``.
+        """
+        places, hashes = [], []
+        for ngrams in kinds:
+            found = ngrams.places(self.may_hold(ngrams.values))
+            places.append(found.values + (words.offsets - ngrams.offsets)[found.owners()])
+            hashes.append(ngrams.values[found.values].view(np.int64))
+        places, hashes = np.concatenate(places), np.concatenate(hashes)
+        order = np.argsort(places)
+        seeds = Ragged(hashes[order], np.searchsorted(places[order], words.offsets))
+        return seeds.with_values(places[order] - words.offsets[seeds.owners()]), seeds
+
 
 def _words(texts: Ragged) -> Ragged:
     """The hashes of the words. Outside ASCII, everything but Latin-1, general and CJK punctuation is a letter."""

@@ -99,12 +99,16 @@ class Ragged:
         result[filled] = operation.reduceat(values, self.offsets[:-1][filled], dtype=result.dtype)
         return result
 
-    def ngrams(self, n: int) -> "Ragged":
-        """A hash of every ``n`` consecutive values of a row. Both are unsigned 64-bit integers."""
+    def ngrams(self, n: int, without: int | None = None) -> "Ragged":
+        """A hash of every ``n`` consecutive values of a row. Both are unsigned 64-bit integers.
+
+        The value that stands ``without`` places after the first is left out, as if it weren't there.
+        """
         hashes, fits = self.values * GOLDEN, np.ones(len(self.values), bool)
         for step in range(1, n):
-            hashes[:-step] ^= self.values[step:]
-            hashes *= GOLDEN
+            if step != without:
+                hashes[:-step] ^= self.values[step:]
+                hashes *= GOLDEN
             fits[self.offsets[1:][self.lengths >= step] - step] = False
         return Ragged(hashes[fits], offsets_of(np.maximum(self.lengths - n + 1, 0)))
 
