@@ -42,6 +42,18 @@ def test_word_ngrams_hash_alike_exactly_when_they_are_equal(texts, n):
     assert len(set(zip(flat, hashes.values, strict=True))) == len(set(flat)) == len(set(hashes.values))
 
 
+@repeatable
+@given(st.lists(SYMBOLS, min_size=1, max_size=4), st.integers(1, 3))
+def test_an_ngram_with_a_gap_hashes_like_its_other_values_in_a_row(rows, gap):
+    def ragged(lists):
+        return Ragged(np.array(sum(lists, []), np.uint64), offsets_of(list(map(len, lists))))
+
+    closed_up = [row[i : i + gap] + row[i + gap + 1 : i + 4] for row in rows for i in range(len(row) - 3)]
+    hashes = ragged(rows).ngrams(4, without=gap)
+    assert hashes.lengths.tolist() == [max(len(row) - 3, 0) for row in rows]
+    assert hashes.values.tolist() == ragged(closed_up).ngrams(3).values.tolist()
+
+
 @repeatable
 @given(SYMBOLS, st.integers(1, 4))
 def test_the_interval_scan_finds_all_maximal_repeats_with_all_occurrences(symbols, min_length):
