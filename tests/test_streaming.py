@@ -1,5 +1,8 @@
 """Streaming jobs reach the batch result through shuffled arrivals, far-apart copies, crashes and restarts."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +14,6 @@ from unspent.catalog import QUERIES
 from unspent.models.graph import Models
 from unspent.operators.relational import materialize
 from unspent.params import DEFAULTS, Params
-from unspent.sources.files import Location
 from unspent.sources.raw import RawTables
 from unspent.sources.schemas import RAW_TABLES
 from unspent.streaming.arrivals import read_arrivals, replay
@@ -107,13 +109,21 @@ def test_a_resumed_query_follows_an_input_that_grows_file_by_file(spark, awkward
 
 
 def test_batches_leave_nothing_in_the_shared_folder(spark, tmp_path):
-    landing, job = Landing(spark, tmp_path, LESSONS), LessonIngest(spark, tmp_path / "job")
-    written = []
-    job.absorb = lambda batch, _: written.extend(materialize(batch.coalesce(1)).inputFiles())
-    for lesson_id in range(2):
+    session, n_batches = spark.newSession(), 50
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    landing, job = Landing(session, tmp_path, LESSONS), LessonIngest(session, tmp_path / "job")
+    written, n_present = [], []
+
+    def absorb(batch, _):
+        written.extend(Path(urlparse(address).path) for address in materialize(batch).inputFiles())
+        n_present.append(sum(path.exists() for path in written))
+
+    job.absorb = absorb
+    for lesson_id in range(n_batches):
         landing.deliver("raw_lessons", [(lesson_id, 1, "2026-01-02", 1)])
     job.catch_up(landing.stream())
-    assert [Location(spark, path).exists() for path in written] == [False, False]
+    assert n_present == [1] * n_batches
+    assert not any(path.exists() for path in written)
 
 
 @pytest.mark.parametrize("n_keys", [0, 3, MAX_PUSHED_KEYS, MAX_PUSHED_KEYS + 1])
