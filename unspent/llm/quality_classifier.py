@@ -24,6 +24,10 @@ from unspent.sources.files import scratch_space
 
 BAD, GOOD = CLASSES = (0, 1)
 
+# In character n-grams all markup symbols count as one, so that what is learned about some holds for the others.
+MARKUP = b"#*$%&|<>"
+_FOLDED = np.frombuffer(bytes.maketrans(MARKUP, b"#" * len(MARKUP)), np.uint8)
+
 
 @dataclass(frozen=True)
 class SubwordFeatures:
@@ -34,7 +38,7 @@ class SubwordFeatures:
 
     def of(self, texts: Ragged) -> list[Ragged]:
         """The buckets of each kind of n-gram."""
-        words, letters = word_hashes(texts), characters(texts)
+        words, letters = word_hashes(texts), characters(texts.with_values(_FOLDED.take(texts.values)))
         # A pair hashes to its words' difference. All doubled words thus share a vector, also those never seen.
         first = words.places(np.diff(words.owners(), append=-1) == 0)
         pairs = first.with_values(np.diff(words.values)[first.values])
