@@ -67,6 +67,37 @@ def test_a_template_that_all_items_share_contaminates_nothing(spark):
     assert Decontaminator().matches(docs, benchmark(spark, items)).select("doc_id", "item_id").collect() == [(2, 9)]
 
 
+@pytest.mark.parametrize("n_items", [32, 33, 100])
+def test_a_passage_is_found_however_many_items_share_it(slicing_spark, n_items):
+    # The passage, its questions and the damaged copies are made up for the test.
+    passage = prose(50, 6)
+    items = [(i, f"{passage} {prose(8, 100 + i)}") for i in range(n_items)]
+    copies = [passage, edited(passage, range(2, 50, 4), "new"), " ".join(passage.split()[10:23])]
+    texts = [f"{prose(30, 10 + i)} {text} {prose(30, 30 + i)}" for i, text in enumerate(copies)]
+    docs = corpus(slicing_spark, enumerate([*texts, " ".join(passage.split()[10:22]), prose(90, 5)]))
+    found = Decontaminator().matches(docs, benchmark(slicing_spark, items)).select("doc_id", "item_id", "score")
+    assert sorted(found.collect()) == [
+        (doc_id, item_id, brute_force.alignment_score(item.split(), text.split()))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in items
+    ]
+
+
+def test_a_template_counts_together_with_text_of_the_item_itself(spark):
+    # The template, the items and the damaged copies are made up for the test.
+    template = prose(15, 3)
+    items = {i: f"{template} {prose(20 if i < 25 else 80, 100 + i)}" for i in range(50)}
+    copies = {
+        9: edited(items[9], [15, *range(16, 35, 2)], "new"),
+        30: edited(items[30], [15, *range(16, 95, 2)], "new"),
+        40: " ".join(items[40].split()[:23]),
+    }
+    found = Decontaminator().matches(corpus(spark, [*copies.items(), (99, template)]), benchmark(spark, items.items()))
+    assert sorted(found.select("doc_id", "item_id", "score").collect()) == [
+        (i, i, brute_force.alignment_score(items[i].split(), text.split())) for i, text in copies.items()
+    ]
+
+
 def test_odd_rows(spark):
     items = [(1, LONG_TEXT[-200:]), (1, LONG_TEXT[-200:]), (2, None), (3, ""), (4, "ha"), (None, prose(30, 23))]
     rows = Decontaminator().flag(odd_corpus(spark), benchmark(spark, items)).collect()

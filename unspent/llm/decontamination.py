@@ -3,6 +3,7 @@
 1. Each item's rare word n-grams become its *seeds*. The rarest also match across one edited word.
 2. A Bloom filter of the seeds picks out the *passages* worth a look, so the corpus is never shuffled.
 3. Passages are joined to items by seed, and each pair is scored by Smith-Waterman alignment.
+4. Text that many items share is a *template* where it is the lesser part of an item. Alone it makes no match.
 
 Words are runs of letters and digits, compared in lower case.
 """
@@ -35,8 +36,11 @@ WORD_BITS = 16
 MAX_FILTER_BLOCKS = 2**23
 _BIT_SHIFTS = (40, 46, 52, 58)
 
+# The items that share a seed are joined in slices of about this many, so that no task pairs off all of them.
+ITEMS_PER_SLICE = 32
+
 _IN_WORD = np.array([byte >= 0x80 or chr(byte) in string.ascii_letters + string.digits for byte in range(256)])
-_ITEM = "struct<words: array<long>, seeds: array<long>>"
+_ITEM = "struct<words: array<long>, ngrams: array<long>, seeds: array<long>>"
 _PASSAGES = "array<struct<first_word: long, words: array<long>, seeds: array<long>>>"
 _ALIGNMENT = "struct<score: long, start: long, end: long>"
 _PASSAGES_IN_ARROW = pa.list_(
@@ -56,11 +60,12 @@ class Decontaminator:
         bridging_bits: An n-gram this rare is still a seed if a word was added, dropped or replaced before its last.
         seed_spacing: The rarest of so many neighbouring n-grams is a seed in any case, so that an item
             can't hide by being copied until its words are common.
-        template_items: An n-gram that so many more items share than the item's most particular one is
-            template text, and no seed.
+        template_items: An n-gram that so many more items share than the item's most particular one is shared
+            text. If that is less than ``min_similarity`` of the item, it is a template.
         min_similarity: An alignment counts if it earns this share of a perfect copy's score,
         min_words: but never below the score of so many equal words, or of the whole item if that is shorter,
-        sure_words: and always from the score of so many equal words on.
+        sure_words: and always from the score of so many equal words on. Where a passage has no seeds of
+            the item but its template's, these words must come on top of the template's.
     """
 
     aligner: Aligner = Aligner()
@@ -103,29 +108,30 @@ class Decontaminator:
         named = benchmark.select("item_id", text_digest().alias("item"), "text")
         with scratch_space(docs.sparkSession, "decontamination") as scratch:
             items = materialize(self._items(named.dropDuplicates(["item"]), docs), scratch)
-            seeds = materialize(self._without_templates(project(items, "item", seed="explode(seeds)")), scratch)
+            seeds = materialize(self._with_sharing(project(items, "item", seed="explode(seeds)")), scratch)
             longest = items.selectExpr("coalesce(max(size(words)), 1)").first()[0]
             passages = materialize(self._passages(docs, _SeedFilter.of(seeds), reach=2 * longest + 1), scratch)
 
-            hits = looked_up(project(passages, "digest", "first_word", seed="explode(seeds)"), seeds, "seed")
-            pairs = materialize(hits.select("digest", "first_word", "item").distinct(), scratch)
-            pairs = looked_up(pairs, project(items, "item", item_words="words"), "item")
+            pairs = materialize(_pairs(passages, seeds, scratch), scratch)
+            pairs = looked_up(pairs, materialize(self._with_templates(items), scratch), "item")
             pairs = pairs.join(passages.drop("seeds"), ["digest", "first_word"])
             aligned = pairs.withColumn("found", on_arrays(self._align, _ALIGNMENT, "item_words", "words"))
-            aligned = project(aligned, "digest", "item", "first_word", "found.*", n_words="size(item_words)")
+            sizes = {"n_words": "size(item_words)", "n_discounted": "IF(is_shared, n_template_words, 0)"}
+            aligned = project(aligned, "digest", "item", "first_word", "found.*", **sizes)
             best = materialize(self._best(materialize(aligned, scratch)), scratch)
             return materialize(looked_up(best, named.select("item", "item_id").distinct(), "item").drop("item"))
 
     def _items(self, items: DataFrame, docs: DataFrame) -> DataFrame:
-        """Each item's ``words`` and ``seeds``, rarity being judged over all of ``docs``."""
+        """Each item's ``words``, ``ngrams`` and ``seeds``, rarity being judged over all of ``docs``."""
         counts = bucket_counts(docs, lambda texts: _words(texts).buckets(WORD_BITS).values, 2**WORD_BITS) + 1
         bits_of_word = np.log2(counts.sum() / counts)
 
         def describe(texts: Ragged) -> pa.Array:
             words = _words(texts)
             bits = words.with_values(bits_of_word[words.buckets(WORD_BITS).values])
-            seeds = [self._rare(*item) for item in zip(*self._ngrams(words), bits, strict=True)]
-            return records(words=words.lists(), seeds=pa.array(seeds, pa.list_(pa.int64())))
+            ngrams, gapped = self._ngrams(words)
+            seeds = [self._rare(*item) for item in zip(ngrams, gapped, bits, strict=True)]
+            return records(words=words.lists(), ngrams=ngrams.lists(), seeds=pa.array(seeds, pa.list_(pa.int64())))
 
         return items.select("item", on_texts(describe, _ITEM, "text").alias("described")).select("item", "described.*")
 
@@ -148,10 +154,20 @@ class Decontaminator:
         added, dropped = ~ngrams[bits >= self.bridging_bits], ~replaced
         return np.unique(np.concatenate([ngrams[is_seed], added, dropped, replaced])).view(np.int64)
 
-    def _without_templates(self, seeds: DataFrame) -> DataFrame:
-        counted = looked_up(seeds, summarise(seeds, ["seed"], n_items="count(*)"), "seed")
-        counted = add_columns(counted, excess="n_items - min(n_items) OVER (PARTITION BY item)")
-        return counted.filter(F.col("excess") < self.template_items).select("seed", "item")
+    def _with_sharing(self, seeds: DataFrame) -> DataFrame:
+        """Add the ``n_items`` that have each ``seed``, and whether it ``is_shared`` text of its ``item``."""
+        counted = looked_up(seeds, summarise(seeds, ["seed"], n_items="count(DISTINCT item)"), "seed")
+        excess = "n_items - min(n_items) OVER (PARTITION BY item)"
+        return add_columns(counted, is_shared=f"{excess} >= {self.template_items}")
+
+    def _with_templates(self, items: DataFrame) -> DataFrame:
+        """Each item's words, and how many of them are a template."""
+        ngrams = self._with_sharing(project(items, "item", "posexplode(ngrams) AS (place, seed)"))
+        places = f"explode(sequence(place, place + {self.seed_words - 1}))"
+        covered = project(ngrams.filter("is_shared"), "item", word=places)
+        items = items.join(summarise(covered, ["item"], n_shared="count(DISTINCT word)"), "item", "left")
+        is_template = f"n_shared < {self.min_similarity} * size(words)"
+        return project(items, "item", item_words="words", n_template_words=f"IF({is_template}, n_shared, 0)")
 
     def _passages(self, docs: DataFrame, seeds: "_SeedFilter", reach: int) -> DataFrame:
         """The words within ``reach`` of possible seeds. Hits in the same stretch of ``reach`` words share a passage."""
@@ -180,7 +196,7 @@ class Decontaminator:
     def _best(self, aligned: DataFrame) -> DataFrame:
         """The best alignment of each text and item, if it is good enough."""
         at_least = f"greatest({self.min_similarity} * n_words, least(n_words, {self.min_words}))"
-        good = aligned.filter(f"score >= {self.aligner.match} * least({at_least}, {self.sure_words})")
+        good = aligned.filter(f"score >= {self.aligner.match} * least({at_least}, {self.sure_words} + n_discounted)")
         best = summarise(
             good,
             ["digest", "item", "n_words"],
@@ -226,6 +242,16 @@ class _SeedFilter:
         return seeds.with_values(places[order] - words.offsets[seeds.owners()]), seeds
 
 
+def _pairs(passages: DataFrame, seeds: DataFrame, scratch: str) -> DataFrame:
+    """Each passage and item that have a seed in common, and whether every such seed ``is_shared`` text."""
+    seeds = add_columns(seeds, n_slices=f"ceil(n_items / {ITEMS_PER_SLICE})", slice="pmod(xxhash64(item), n_slices)")
+    sizes = materialize(seeds.select("seed", "n_slices").distinct(), scratch)
+    hits = looked_up(project(passages, "digest", "first_word", seed="explode(seeds)"), sizes, "seed")
+    hits = project(hits, "digest", "first_word", "seed", slice="explode(sequence(0L, n_slices - 1))")
+    hits = looked_up(materialize(hits, scratch), seeds.select("seed", "slice", "item", "is_shared"), "seed", "slice")
+    return summarise(hits, ["digest", "first_word", "item"], is_shared="every(is_shared)")
+
+
 def _words(texts: Ragged) -> Ragged:
     """The hashes of the words. Outside ASCII, everything but Latin-1, general and CJK punctuation is a letter."""
     texts = lower_case(texts)
