@@ -1,9 +1,15 @@
 """How large a frame is and what counts as a hot key in it, for operators that choose their plan by that."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from unspent.session import setting
+
+# The size up to which adaptive execution merges shuffle partitions into one task.
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 # What one task can safely hold. The default is Spark's for broadcasts, and it is measured in the same way.
 SMALL_BYTES_SETTING = "spark.unspent.smallBytes"
 SMALL_BYTES = 10 * 2**20
@@ -44,6 +50,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_of_at_most(spark: SparkSession, n_bytes: int) -> AbstractContextManager[None]:
+    """A ``with`` block in which shuffle partitions are merged only up to ``n_bytes``, or the session's smaller size."""
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(TASK_BYTES_SETTING))
+    return setting(spark, TASK_BYTES_SETTING, str(min(usual, n_bytes)))
+
+
 def min_hot_rows(spark: SparkSession) -> int:
     """The number of rows below which no key is split."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))

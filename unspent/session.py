@@ -1,8 +1,10 @@
 """Starting a Spark session and running independent jobs in it."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # With a file open for each month, Spark needn't sort the rows of a partitioned table to write them.
-    "spark.sql.maxConcurrentOutputFileWriters": "48",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +24,11 @@ MAX_CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For each session and setting, how many ``setting`` blocks are open and the value from before the first.
+_open_blocks: Counter[tuple[str, str]] = Counter()
+_earlier_values: dict[tuple[str, str], str] = {}
+_CHANGING = Lock()
+
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -33,15 +38,24 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting of the session a value for the ``with`` block. Other threads see it, so it should only tune."""
-    earlier = spark.conf.get(name)
-    if earlier != value:
+    """Give a setting of the session a value for the ``with`` block. Other threads see it, so it should only tune.
+
+    Where the blocks of several threads overlap, the earlier value returns once the last of them has ended.
+    """
+    key = (spark._jsparkSession.sessionUUID(), name)
+    with _CHANGING:
+        if not _open_blocks[key]:
+            _earlier_values[key] = spark.conf.get(name)
         spark.conf.set(name, value)
+        _open_blocks[key] += 1
     try:
         yield
     finally:
-        if earlier != value:
-            spark.conf.set(name, earlier)
+        with _CHANGING:
+            _open_blocks[key] -= 1
+            if not _open_blocks[key]:
+                del _open_blocks[key]
+                spark.conf.set(name, _earlier_values.pop(key))
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

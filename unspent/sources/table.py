@@ -20,17 +20,31 @@ from unspent.functions.columns import add_columns, project
 from unspent.functions.dates import month_of
 from unspent.operators.membership import excluding, restricted
 from unspent.operators.relational import materialize, small_frame, union_all
+from unspent.operators.sizing import tasks_of_at_most
+from unspent.session import setting
 from unspent.sources.files import Location, VersionNotes, scratch_folder, scratch_space
 
 # The partition column of tables that are stored by month.
 MONTH = "stored_month"
 
+# Zstandard's fastest level leaves clearly smaller files than Spark's default, Snappy.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 # So many appends are merged into one write, so many of those into one again, and so on.
 WRITES_PER_MERGE = 16
 
 # A sorted table has small pages, so that Parquet's page index leads close to a key.
 ROWS_PER_SORTED_PAGE = 256
 
+# With a file open for each month, Spark needn't sort a task's rows to write them; it sorts only further months.
+# An open file holds its row group in memory, so those are kept short.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_MONTHS = 120
+ROWS_PER_MONTHLY_GROUP = 200_000
+
+# A task that computes a model sorts its share several times over and may multiply it, so it gets a small one.
+SHUFFLED_BYTES_PER_WRITER = 24 * 2**20
+
 # The folders that this process has written, which are the only ones that it may remove.
 _written_here: set[str] = set()
 
@@ -219,14 +233,17 @@ class Table:
 
     def _stage(self, rows: DataFrame, by_month_of: str | None) -> Write:
         folder = f"write={uuid.uuid4().hex}"
-        options = {"parquet.page.row.count.limit": ROWS_PER_SORTED_PAGE} if self.sorted_by else {}
+        options = COMPRESSION | ({"parquet.page.row.count.limit": ROWS_PER_SORTED_PAGE} if self.sorted_by else {})
         rows = rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
         _written_here.add(f"{self.path}/{folder}")
         if not by_month_of:
             rows.write.options(**options).parquet(f"{self.path}/{folder}")
             return Write(folder, [""])
         dated = add_columns(rows, **{MONTH: month_of(by_month_of)})
-        dated.write.partitionBy(MONTH).options(**options).parquet(f"{self.path}/{folder}")
+        options["parquet.block.row.count.limit"] = ROWS_PER_MONTHLY_GROUP
+        spark = rows.sparkSession
+        with setting(spark, OPEN_FILES_SETTING, str(OPEN_MONTHS)), tasks_of_at_most(spark, SHUFFLED_BYTES_PER_WRITER):
+            dated.write.partitionBy(MONTH).options(**options).parquet(f"{self.path}/{folder}")
         written = Write(folder, self._month_folders(folder))
         _written_here.update(self._paths([written]))
         return written
