@@ -1,10 +1,19 @@
 """What storing, revising and streaming sort and shuffle, which decides their cost on large tables."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 
+from tests.support.compare import assert_same_rows, defined
 from tests.support.plans import plain_session, plans_run
 from unspent.catalog import QUERIES
+from unspent.models.storage import MART, model_table
+from unspent.params import DEFAULTS
+from unspent.plans.mart_upkeep import StoredMart
+from unspent.plans.revision import Revision
 from unspent.session import setting
+from unspent.sources.raw import RawTables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -32,3 +41,20 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
         first.__exit__(None, None, None)
         assert session.conf.get(name) == "5"
     assert session.conf.get(name) == "0"
+
+
+def test_advancing_replaces_whole_cycles_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    raw, table, reached = RawTables(spark, awkward_dir), model_table(spark, MART, tmp_path), date(2026, 4, 10)
+    StoredMart(table, raw).build(replace(DEFAULTS, as_of=reached))
+    exchange, n_keys = table.exchange, []
+
+    def counting_keys(rows, replacing):
+        n_keys.append(sum(keys.count() for keys in replacing))
+        exchange(rows, replacing)
+
+    table.exchange = counting_keys
+    for _ in range(2):
+        Revision(raw, {}, [], reached, DEFAULTS).write_mart(table)
+        assert_same_rows(table.read(), defined(MART, awkward_dir))
+    rewritten = table.last_written().filter(f"date_day <= '{reached}'").select("student_id", "payment_rk").distinct()
+    assert n_keys[0] == rewritten.count() > 0
