@@ -6,9 +6,11 @@ from datetime import date
 import pytest
 
 from tests.support.compare import assert_same_rows, defined
-from tests.support.plans import plain_session, plans_run
+from tests.support.plans import plain_session, plans_run, shuffle_keys
 from unspent.catalog import QUERIES
 from unspent.models.storage import MART, model_table
+from unspent.operators.membership import excluding, restricted
+from unspent.operators.relational import small_frame
 from unspent.params import DEFAULTS
 from unspent.plans.mart_upkeep import StoredMart
 from unspent.plans.revision import Revision
@@ -58,3 +60,15 @@ def test_advancing_replaces_whole_cycles_and_can_be_repeated(spark, awkward_dir,
         assert_same_rows(table.read(), defined(MART, awkward_dir))
     rewritten = table.last_written().filter(f"date_day <= '{reached}'").select("student_id", "payment_rk").distinct()
     assert n_keys[0] == rewritten.count() > 0
+
+
+@pytest.mark.parametrize("extremes", [[None, -(2**63)], [2**63 - 1]])
+def test_many_whole_numbers_are_matched_exactly_without_a_shuffle(spark, extremes):
+    session = plain_session(spark, small_bytes=2000)
+    listed, ids = [*range(-999, 999, 3), 0, *extremes], [*range(-1100, 1100), 3, None, -(2**63), 2**63 - 1]
+    rows = small_frame(session, enumerate(ids), "n int, id bigint")
+    keys = small_frame(session, zip(listed), "id bigint")
+    for operator, is_kept in ((restricted, True), (excluding, False)):
+        found = operator(rows, keys, "id")
+        assert shuffle_keys(found) == []
+        assert sorted(map(tuple, found.collect())) == [row for row in enumerate(ids) if (row[1] in listed) == is_kept]
