@@ -45,6 +45,12 @@ def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
     assert session.conf.get(name) == "0"
 
 
+def test_a_nightly_step_corrects_the_recent_lessons_only_once(spark, awkward_dir):
+    raw = RawTables(plain_session(spark), awkward_dir)
+    step = Revision(raw, {"raw_lessons": raw["lesson_updates"]}, [], date(2026, 4, 16), DEFAULTS)
+    assert set(shuffle_keys(step.running.ledger)) == {"student_id"}
+
+
 def test_advancing_replaces_whole_cycles_and_can_be_repeated(spark, awkward_dir, tmp_path):
     raw, table, reached = RawTables(spark, awkward_dir), model_table(spark, MART, tmp_path), date(2026, 4, 10)
     StoredMart(table, raw).build(replace(DEFAULTS, as_of=reached))
