@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, defined
 from tests.support.plans import plain_session, plans_run, shuffle_keys
+from tests.support.tables import as_frame, student, values
 from unspent.catalog import QUERIES
 from unspent.models.storage import MART, model_table
 from unspent.operators.membership import excluding, restricted
@@ -16,6 +17,10 @@ from unspent.plans.mart_upkeep import StoredMart
 from unspent.plans.revision import Revision
 from unspent.session import setting
 from unspent.sources.raw import RawTables
+from unspent.sources.table import Table
+from unspent.streaming.events import as_events
+from unspent.streaming.lookups import MAX_PUSHED_KEYS
+from unspent.streaming.payments import CycleBalances
 
 pytestmark = pytest.mark.side_by_side
 
@@ -78,3 +83,38 @@ def test_many_whole_numbers_are_matched_exactly_without_a_shuffle(spark, extreme
         found = operator(rows, keys, "id")
         assert shuffle_keys(found) == []
         assert sorted(map(tuple, found.collect())) == [row for row in enumerate(ids) if (row[1] in listed) == is_kept]
+
+
+def test_replacing_many_students_leaves_the_other_stored_rows_unshuffled(spark, tmp_path):
+    session = plain_session(spark, small_bytes=2000)
+    rows = session.range(3000).selectExpr("id AS student_id", "date_add(DATE '2026-01-01', int(id % 90)) AS day")
+    table = Table(session, tmp_path, by_month_of="day").replace(rows)
+    with plans_run(session) as plans:
+        table.exchange(rows.filter("student_id = 0"), [rows.filter("student_id % 2 = 0").select("student_id")])
+    assert not any("student_id" in keys for plan in plans for keys in shuffle_keys(plan))
+    assert_same_rows(session.sql(table.as_sql()), rows.filter("student_id % 2 = 1 OR student_id = 0"))
+
+
+def many_students(session):
+    ids = range(MAX_PUSHED_KEYS + 1)
+    tables = {
+        "raw_students": [student(n) for n in ids],
+        "raw_payments": [(n, n, "2026-04-01", 8, 10) for n in ids],
+        "raw_lessons": [(n, n, "2026-04-02", 1) for n in ids],
+    }
+    return {name: as_frame(session, name, rows) for name, rows in tables.items()}
+
+
+def shuffles_of_batch(job, arrivals):
+    batch = job.prepare(arrivals)
+    with plans_run(job.spark) as plans:
+        job.absorb(batch, 0)
+    return {keys for plan in plans for keys in shuffle_keys(plan)}
+
+
+def test_balances_shuffle_no_history_just_to_cut_it_down(spark, tmp_path):
+    job = CycleBalances(plain_session(spark), tmp_path, DEFAULTS)
+    raw = many_students(job.spark)
+    shuffles = shuffles_of_batch(job, as_events(raw["raw_lessons"], raw["raw_payments"]))
+    assert "student_id" in shuffles and not any("isnull" in keys for keys in shuffles)
+    assert values(job.result(), "remaining_hours") == [(7,)] * (MAX_PUSHED_KEYS + 1)

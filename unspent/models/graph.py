@@ -187,9 +187,13 @@ class Models:
 
     def of_known_students(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of students that the mart covers, and add those students' attributes."""
+        return self.of_students(rows, self.known_students)
+
+    def of_students(self, rows: DataFrame, listed: DataFrame) -> DataFrame:
+        """Join cycles to a frame with one row per student."""
         if self.ranking.hot_keys:
-            return looked_up(rows, self.known_students, "student_id", like=self.windows)
-        return rows.join(self.known_students, "student_id")
+            return looked_up(rows, listed, "student_id", like=self.windows)
+        return rows.join(listed, "student_id")
 
     def _splits(self, timeline: Timeline, lessons: DataFrame, paid: DataFrame) -> DataFrame:
         return ledger.split_lessons(lessons, ledger.cycle_turns(paid, self.ranking), timeline)

@@ -39,6 +39,12 @@ def excluding(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return _filtered(rows, project(others, *key), key, "left_anti")
 
 
+def narrowed(rows: DataFrame, to: DataFrame, *key: str) -> DataFrame:
+    """``restricted`` if that takes no shuffle of the rows, or else all of them. For steps that ignore the others."""
+    kept = _filtered_in_place(rows, project(to, *key), key, "left_semi")
+    return rows if kept is None else kept
+
+
 def looked_up(
     rows: DataFrame, table: DataFrame, *key: str, how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:

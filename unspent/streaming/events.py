@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from unspent.functions.columns import add_columns, project, summarise
 from unspent.functions.dates import date_of
 from unspent.models.graph import Models
-from unspent.operators.membership import restricted
 from unspent.operators.relational import materialize, union_all
+from unspent.operators.sizing import is_broadcast
 from unspent.params import Params
 from unspent.sources.table import Table
 from unspent.streaming.job import lacks
@@ -64,7 +64,10 @@ def around(events: DataFrame, before: int, after: int) -> DataFrame:
 
 
 class LoggedBatch:
-    """A batch of events, added to ``log`` unless it is there: its ``new`` events, and ``all`` of its ``students``."""
+    """A batch of events, added to ``log`` unless it is there: its ``new`` events, and ``all`` of its ``students``.
+
+    For a large batch, ``all`` may hold other students' events too.
+    """
 
     def __init__(self, log: Table, batch: DataFrame, batch_id: int, params: Params) -> None:
         if log.properties.get("params", params.as_text()) != params.as_text():
@@ -74,7 +77,7 @@ class LoggedBatch:
             log.append(tagged, batch_id=batch_id, params=params.as_text())
         self.new = log.last_written().filter(f"batch_id = {batch_id}")
         self.students = Keys(self.new, "student_id")
-        self.all = self.students.among(log.read())
+        self.all = self.students.covering(log.read())
 
 
 class Reach:
@@ -82,18 +85,26 @@ class Reach:
 
     A cycle's charges depend on the lessons in its own window and its predecessor's, all of which
     lie at most one period from its start. So a change reaches the student's cycles that start
-    within one period of it, and those need the ``logged`` lessons within two.
+    within one period of it, and those need the ``logged`` lessons within two. Further lessons and
+    payments do no harm, so they are dropped only where that takes no shuffle.
     """
 
     def __init__(self, changes: DataFrame, logged: DataFrame, their_payments: DataFrame, params: Params) -> None:
         self._params = params
-        nearby = around(project(changes, "student_id", "period").distinct(), before=2, after=2)
-        self._periods = materialize(summarise(nearby, ["student_id", "period"], distance="min(abs(offset))"))
+        self._changed = materialize(summarise(changes, ["student_id"], changed_periods="collect_set(period)"))
+        nearby = around(project(self._changed, "student_id", period="explode(changed_periods)"), before=2, after=2)
 
-        lessons = restricted(lessons_among(in_periods_of(logged, self._periods)), self._periods, "student_id", "period")
+        lessons = lessons_among(in_periods_of(logged, nearby))
+        if is_broadcast(self._changed):
+            changed = F.broadcast(self._changed.withColumnRenamed("student_id", "changed_id"))
+            lessons = lessons.join(changed, F.expr(f"student_id = changed_id AND {_is_near('period', 2)}"), "left_semi")
         self.models = Models({"raw_payments": their_payments, "raw_lessons": lessons}, params)
 
     def cycles_among(self, cycles: DataFrame) -> DataFrame:
         """The cycles within reach."""
-        started = add_columns(cycles, period=period_of("valid_from", self._params))
-        return started.join(self._periods.filter("distance <= 1"), ["student_id", "period"], "left_semi").drop("period")
+        is_reached = _is_near(period_of("valid_from", self._params), 1)
+        return self.models.of_students(cycles, self._changed).filter(is_reached).select(cycles.columns)
+
+
+def _is_near(period: str, distance: int) -> str:
+    return f"arrays_overlap(changed_periods, sequence({period} - {distance}, {period} + {distance}))"

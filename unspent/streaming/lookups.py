@@ -1,12 +1,13 @@
 """Reading and changing a few keys of a large table at a cost that follows the keys, not the table."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.functions.columns import add_columns, project
+from unspent.functions.columns import add_columns, project, summarise
 from unspent.operators.changes import best_per_key
-from unspent.operators.membership import restricted
+from unspent.operators.membership import narrowed, restricted
 from unspent.sources.table import Table
 
 MAX_PUSHED_KEYS = 256
@@ -21,15 +22,29 @@ class Keys:
 
     def __init__(self, rows: DataFrame, column: str) -> None:
         self._column = column
-        self._all = project(rows, column).dropna()
+        self._with_null = project(rows, column)
+        self._all = self._with_null.dropna()
         self._first = [value for (value,) in self._all.distinct().take(MAX_PUSHED_KEYS + 1)]
 
     def among(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""
         if len(self._first) > MAX_PUSHED_KEYS:
             return restricted(stored, self._all, self._column)
+        return stored.filter(self._condition)
+
+    def covering(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the values, even null, and any others that only a shuffle could drop."""
+        candidates = stored.filter(f"{self._column} IS NULL OR {self._condition}")
+        return narrowed(candidates, self._with_null, self._column) if len(self._first) > MAX_PUSHED_KEYS else candidates
+
+    @cached_property
+    def _condition(self) -> str:
+        """What the scan is told: each of few keys, or the range of many."""
+        if len(self._first) > MAX_PUSHED_KEYS:
+            bounds = summarise(self._all, [], lowest=f"min({self._column})", highest=f"max({self._column})").first()
+            return f"{self._column} >= {bounds.lowest:d}L AND {self._column} <= {bounds.highest:d}L"
         # Parquet narrows an IN list only to the range of its values, but follows each branch of an OR.
-        return stored.filter(" OR ".join(f"{self._column} = {value:d}L" for value in self._first) or "false")
+        return " OR ".join(f"{self._column} = {value:d}L" for value in self._first) or "false"
 
 
 class LiveTable(Table):

@@ -9,7 +9,7 @@ from unspent.models.ledger import LESSON_COLUMNS, lesson_timeline
 from unspent.models.staging import lesson_deliveries, payment_deliveries
 from unspent.models.students import LATEST_CYCLE_END, student_status
 from unspent.models.usage import CYCLE_KEY
-from unspent.operators.membership import restricted
+from unspent.operators.membership import narrowed
 from unspent.operators.relational import materialize, union_all
 from unspent.params import Params
 from unspent.streaming.events import (
@@ -159,6 +159,6 @@ class CycleBalances(StreamJob):
     def _renumbered(events: LoggedBatch) -> DataFrame:
         """The students and periods of the cycles whose rank a new payment may shift: all from its own period on."""
         new_payments = payments_among(events.new)
-        paid = project(restricted(payments_among(events.all), new_payments, "student_id"), "student_id", "period")
+        paid = project(narrowed(payments_among(events.all), new_payments, "student_id"), "student_id", "period")
         earliest = summarise(new_payments, ["student_id"], first_new="min(period)")
         return paid.distinct().join(earliest, "student_id").filter("period >= first_new")
