@@ -9,6 +9,7 @@ from tests.support.compare import assert_same_rows, defined
 from tests.support.plans import plain_session, plans_run, shuffle_keys
 from tests.support.tables import as_frame, student, values
 from unspent.catalog import QUERIES
+from unspent.models.graph import Models
 from unspent.models.storage import MART, model_table
 from unspent.operators.membership import excluding, restricted
 from unspent.operators.relational import small_frame
@@ -18,6 +19,7 @@ from unspent.plans.revision import Revision
 from unspent.session import setting
 from unspent.sources.raw import RawTables
 from unspent.sources.table import Table
+from unspent.streaming.breakage import BreakageAlerts
 from unspent.streaming.events import as_events
 from unspent.streaming.lookups import MAX_PUSHED_KEYS
 from unspent.streaming.payments import CycleBalances
@@ -118,3 +120,10 @@ def test_balances_shuffle_no_history_just_to_cut_it_down(spark, tmp_path):
     shuffles = shuffles_of_batch(job, as_events(raw["raw_lessons"], raw["raw_payments"]))
     assert "student_id" in shuffles and not any("isnull" in keys for keys in shuffles)
     assert values(job.result(), "remaining_hours") == [(7,)] * (MAX_PUSHED_KEYS + 1)
+
+
+def test_alerts_shuffle_a_large_batch_only_by_student(spark, tmp_path):
+    raw = many_students(session := plain_session(spark))
+    job = BreakageAlerts(session, tmp_path, Models(raw))
+    assert shuffles_of_batch(job, raw["raw_lessons"]) == {"student_id"}
+    assert values(job.result(), "day(alert_date)", "hours_used") == [(15, 1)] * (MAX_PUSHED_KEYS + 1)

@@ -120,8 +120,9 @@ def waste_alerts(settled: DataFrame, params: Params) -> DataFrame:
         bought=to_hundredths("hours_purchased"),
         trusted_days=f"sequence(greatest(first_day, {params.pace_switch_day}), last_day)",
     )
+    # Named twice, ``bought`` is computed once per cycle. Spark would otherwise move it into the loop over the days.
     return project(
-        add_columns(watched, risky_days=f"filter(trusted_days, day -> {is_at_risk})"),
+        add_columns(watched, risky_days=f"IF(bought > 0, filter(trusted_days, day -> {is_at_risk}), NULL)"),
         *CYCLE_KEY,
         alert_date="date_add(cycle_start_date, array_min(risky_days) - 1)",
         hours_used=to_hours("get(used_by_day, array_min(risky_days) - 1)"),

@@ -85,7 +85,7 @@ class BreakageAlerts(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         events = LoggedBatch(self.log, batch, batch_id, self.static.params)
         if lacks(self.alerts, batch_id):
-            reach = Reach(events.new, events.all, events.students.among(self.payments), self.static.params)
+            reach = Reach(events.new, events.all, events.students.covering(self.payments), self.static.params)
             self.alerts.put(self._alerts(reach.cycles_among(reach.models.cycle_usage)), batch_id)
 
     def result(self) -> DataFrame:
