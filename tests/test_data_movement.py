@@ -10,9 +10,9 @@ from tests.support.plans import plain_session, plans_run, shuffle_keys
 from tests.support.tables import as_frame, student, values
 from unspent.catalog import QUERIES
 from unspent.models.graph import Models
-from unspent.models.storage import MART, model_table
+from unspent.models.storage import CYCLES, LEDGER, MART, model_table
 from unspent.operators.membership import excluding, restricted
-from unspent.operators.relational import small_frame
+from unspent.operators.relational import materialize, small_frame
 from unspent.params import DEFAULTS
 from unspent.plans.mart_upkeep import StoredMart
 from unspent.plans.revision import Revision
@@ -97,6 +97,14 @@ def test_replacing_many_students_leaves_the_other_stored_rows_unshuffled(spark,
     assert_same_rows(session.sql(table.as_sql()), rows.filter("student_id % 2 = 1 OR student_id = 0"))
 
 
+def test_the_mart_of_a_stored_ledger_is_shuffled_only_by_student(spark, awkward_dir):
+    models = Models.read(plain_session(spark), awkward_dir)
+    for name in (CYCLES, LEDGER):
+        models.continue_from(name, materialize(models.published(name)))
+    assert shuffle_keys(models.mart) == ["student_id"] * 3
+    assert_same_rows(models.mart, defined(MART, awkward_dir))
+
+
 def many_students(session):
     ids = range(MAX_PUSHED_KEYS + 1)
     tables = {

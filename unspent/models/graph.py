@@ -33,6 +33,7 @@ class Models:
     def __init__(self, raw: Tables, params: Params = DEFAULTS) -> None:
         self.raw = raw
         self.params = params
+        self._has_stored_ledger = False
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, params: Params = DEFAULTS) -> "Models":
@@ -53,7 +54,8 @@ class Models:
             self.known_students = stored
         elif name == "lesson_allocations":
             self.charges = ledger.charges_in(stored)
-            self.cycle_usage = usage.with_usage(self.usable_cycles, self.charges, self.params)
+            self._has_stored_ledger = True
+            vars(self).pop("cycle_usage", None)
 
     @cached_property
     def staged_students(self) -> DataFrame:
@@ -148,6 +150,9 @@ class Models:
     @cached_property
     def cycle_usage(self) -> DataFrame:
         """One row per usable cycle, with its usage through each day."""
+        if self._has_stored_ledger:
+            timeline = Timeline.measure(self.charges, "student_id", ["booked_at"])
+            return timeline.apart(self._stored_usage, self.charges, self.usable_cycles)
         return self.lesson_timeline.apart(self._usage, self.lessons, self.usable_cycles)
 
     @cached_property
@@ -205,6 +210,15 @@ class Models:
         return ledger.build_ledger(self._charges(timeline, lessons, paid), timeline, self.params)
 
     def _usage(self, timeline: Timeline, lessons: DataFrame, paid: DataFrame) -> DataFrame:
-        used = usage.with_usage(paid, self._charges(timeline, lessons, paid), self.params)
+        return self._usage_of(timeline, self._charges(timeline, lessons, paid), paid)
+
+    def _stored_usage(self, timeline: Timeline, charges: DataFrame, paid: DataFrame) -> DataFrame:
+        """Once placed by student, stored rows need no further shuffle on their way to the mart."""
+        if not timeline.hot_keys and not self.ranking.hot_keys:
+            charges, paid = timeline.spread(charges), timeline.spread(paid)
+        return self._usage_of(timeline, charges, paid)
+
+    def _usage_of(self, timeline: Timeline, charges: DataFrame, paid: DataFrame) -> DataFrame:
+        used = usage.with_usage(paid, charges, self.params)
         # A busy account is down to its few cycles by now. Placing those by student spares all others a shuffle.
         return used.repartition("student_id") if timeline.hot_keys and not self.ranking.hot_keys else used
