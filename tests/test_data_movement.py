@@ -19,7 +19,7 @@ from unspent.plans.revision import Revision
 from unspent.session import setting
 from unspent.sources.raw import RawTables
 from unspent.sources.table import Table
-from unspent.streaming.breakage import BreakageAlerts
+from unspent.streaming.breakage import BreakageAlerts, BreakageEstimates
 from unspent.streaming.events import as_events
 from unspent.streaming.lookups import MAX_PUSHED_KEYS
 from unspent.streaming.payments import CycleBalances
@@ -135,3 +135,11 @@ def test_alerts_shuffle_a_large_batch_only_by_student(spark, tmp_path):
     job = BreakageAlerts(session, tmp_path, Models(raw))
     assert shuffles_of_batch(job, raw["raw_lessons"]) == {"student_id"}
     assert values(job.result(), "day(alert_date)", "hours_used") == [(15, 1)] * (MAX_PUSHED_KEYS + 1)
+
+
+def test_estimates_shuffle_stored_usage_by_student_and_not_by_cycle_too(spark, tmp_path):
+    raw = many_students(session := plain_session(spark, small_bytes=2000))
+    job = BreakageEstimates(session, tmp_path, Models(raw))
+    shuffles = shuffles_of_batch(job, raw["raw_lessons"])
+    assert {keys for keys in shuffles if "student_id" in keys} == {"student_id"}
+    assert values(job.result(), "cumulative_hours_used") == [(1,)] * (MAX_PUSHED_KEYS + 1)

@@ -39,13 +39,14 @@ class BreakageEstimates(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Only students with an open cycle have an estimate that a lesson could change.
-        relevant = restricted(batch, Keys(batch, "student_id").among(self.estimates.read()), "student_id")
+        relevant = restricted(batch, Keys(batch, "student_id").covering(self.estimates.read()), "student_id")
         events = LoggedBatch(self.log, relevant, batch_id, self.static.params)
         if lacks(self.usage, batch_id):
-            reach = Reach(events.new, events.all, events.students.among(self.payments), self.static.params)
+            reach = Reach(events.new, events.all, events.students.covering(self.payments), self.static.params)
             self.usage.put(reach.cycles_among(reach.models.cycle_usage), batch_id)
         if lacks(self.estimates, batch_id):
-            self.estimates.put(self._estimates(self.usage.current(events.students)), batch_id)
+            usage = self.usage.current(events.students, placed=not self.static.ranking.hot_keys)
+            self.estimates.put(self._estimates(usage), batch_id)
 
     def result(self) -> DataFrame:
         return self.estimates.current()

@@ -64,9 +64,13 @@ class LiveTable(Table):
         """Upsert the rows of a batch."""
         self.append(add_columns(rows, batch_id=f"{batch_id}L"), batch_id=batch_id)
 
-    def current(self, keys: Keys | None = None) -> DataFrame:
-        """The rows that count, or those of them with the given ``keys``."""
-        return self._condensed(keys.among(self.read()) if keys else self.read()).drop("batch_id")
+    def current(self, keys: Keys | None = None, placed: bool = False) -> DataFrame:
+        """The rows that count, or those of them with the given ``keys``.
+
+        If ``placed``, they are shuffled by the key's first column alone, so that windows over it need no other shuffle.
+        """
+        rows = keys.among(self.read()) if keys else self.read()
+        return self._condensed(rows.repartition(self.sorted_by[0]) if placed else rows).drop("batch_id")
 
     def _condensed(self, rows: DataFrame) -> DataFrame:
         return best_per_key(rows, self.sorted_by, "batch_id DESC")
