@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, defined
 from tests.support.plans import plain_session, plans_run, shuffle_keys
-from tests.support.tables import as_frame, student, values
+from tests.support.tables import as_frame, deliver, student, values
 from unspent.catalog import QUERIES
 from unspent.models.graph import Models
 from unspent.models.storage import CYCLES, LEDGER, MART, model_table
@@ -143,3 +143,18 @@ def test_estimates_shuffle_stored_usage_by_student_and_not_by_cycle_too(spark, t
     shuffles = shuffles_of_batch(job, raw["raw_lessons"])
     assert {keys for keys in shuffles if "student_id" in keys} == {"student_id"}
     assert values(job.result(), "cumulative_hours_used") == [(1,)] * (MAX_PUSHED_KEYS + 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("stream_daily_bookings", [(MAX_PUSHED_KEYS + 2,)]),
+    ],
+)
+def test_copies_in_any_batch_count_once_without_state_for_every_row(spark, tmp_path, name, expected):
+    lessons = [(n, 1, "2026-04-02", 1) for n in [None, *range(MAX_PUSHED_KEYS + 1)]]
+    deliver(tmp_path, raw_students=[student(1)])
+    for batch in (lessons[:100] * 2, lessons, lessons[:5]):
+        folder = deliver(tmp_path, raw_lessons=batch, raw_payments=[(1, 1, "2026-04-01", 8, 10)])
+    assert values(QUERIES[name](spark, folder, output=str(tmp_path / "job")), "hours_booked") == expected
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()

@@ -10,7 +10,7 @@ from unspent.functions.hours import HOURS
 from unspent.models.staging import lesson_deliveries
 from unspent.operators.relational import join_null_safe, materialize, union_all
 from unspent.sources.schemas import COLUMNS
-from unspent.streaming.job import StreamJob, first_deliveries, lacks
+from unspent.streaming.job import StreamJob, first_deliveries, first_deliveries_after, lacks
 from unspent.streaming.lookups import Keys
 
 _PROBLEM = """
@@ -64,18 +64,24 @@ class DailyBookings(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, students: DataFrame) -> None:
         super().__init__(spark, folder)
         self.countries = self.indexed("countries", project(students, "student_id", "country_code"), "student_id")
+        self.log = self.table("lessons", "lesson_id")
         self.totals = self.live_table("daily_bookings", *self.KEY)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         self.totals.create(self.SCHEMA)
-        return first_deliveries(arrivals.filter("booking_ts IS NOT NULL"))
+        self.log.create(add_columns(arrivals, batch_id="0L").schema)
+        return arrivals.filter("booking_ts IS NOT NULL")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if lacks(self.log, batch_id):
+            unseen = first_deliveries_after(batch, self.log.read(), "lesson_id")
+            self.log.append(add_columns(unseen, batch_id=f"{batch_id}L"), batch_id=batch_id)
         if not lacks(self.totals, batch_id):
             return
+        new = self.log.last_written().filter(f"batch_id = {batch_id}")
         # Adding up first leaves even the busiest account one row per date in the join.
         per_student = summarise(
-            batch, ["student_id", f"{date_of('booking_ts')} AS booking_date"], n="count(*)", hours="sum(hours_booked)"
+            new, ["student_id", f"{date_of('booking_ts')} AS booking_date"], n="count(*)", hours="sum(hours_booked)"
         )
         per_student = materialize(per_student)
         located = per_student.join(Keys(per_student, "student_id").among(self.countries), "student_id", "left")

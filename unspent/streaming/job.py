@@ -14,10 +14,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from unspent.functions.columns import add_columns, summarise
+from unspent.functions.columns import add_columns, project, summarise
 from unspent.sources.files import scratch_scope
 from unspent.sources.table import Table
-from unspent.streaming.lookups import LiveTable
+from unspent.streaming.lookups import Keys, LiveTable
 
 # State has an entry for every id ever seen, so it belongs on disk, with only its changes uploaded.
 STATE_SETTINGS = {
@@ -103,6 +103,16 @@ def first_deliveries(arrivals: DataFrame) -> DataFrame:
     return seen.filter("is_new").drop("is_new")
 
 
+def first_deliveries_after(batch: DataFrame, logged: DataFrame, id_column: str) -> DataFrame:
+    """What ``first_deliveries`` leaves of a batch, for a job that has the rows of earlier batches ``logged``.
+
+    Grouping the batch with the logged rows of its ids costs far less than reading and writing state row by row.
+    """
+    earlier = project(Keys(batch, id_column).covering(logged), *batch.columns, is_new="false")
+    seen = summarise(add_columns(batch, is_new="true").union(earlier), batch.columns, is_new="bool_and(is_new)")
+    return seen.filter("is_new").drop("is_new")
+
+
 def lacks(table: Table, batch_id: int) -> bool:
     """Whether the table has yet to be written with ``batch_id=batch_id``."""
     reached = table.properties.get("batch_id", -1)
