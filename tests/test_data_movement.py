@@ -148,6 +148,7 @@ def test_estimates_shuffle_stored_usage_by_student_and_not_by_cycle_too(spark, t
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
+        ("stream_lesson_cycle_matches", [(1,)] * (MAX_PUSHED_KEYS + 2)),
         ("stream_daily_bookings", [(MAX_PUSHED_KEYS + 2,)]),
     ],
 )

@@ -20,8 +20,8 @@ USABLE_HUNDREDTHS = f"greatest({to_hundredths('hours_purchased')}, 0)"
 _EXPIRY, _START, _EVENT = range(3)
 
 
-def cycle_windows(payments: DataFrame, params: Params) -> DataFrame:
-    """Each staged payment with its window and amount, not yet numbered."""
+def cycle_windows(payments: DataFrame, params: Params, *carried: str) -> DataFrame:
+    """Each staged payment with its window, its amount and any ``carried`` columns, not yet numbered."""
     return project(
         payments,
         "payment_id",
@@ -31,6 +31,7 @@ def cycle_windows(payments: DataFrame, params: Params) -> DataFrame:
         "hours_purchased",
         "price_per_hour_usd",
         "CAST(hours_purchased * price_per_hour_usd AS DECIMAL(18, 4)) AS payment_amount_usd",
+        *carried,
     )
 
 

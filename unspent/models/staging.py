@@ -16,12 +16,13 @@ def stage_students(raw_students: DataFrame) -> DataFrame:
     return project(raw_students, "student_id", "CAST(join_ts AS TIMESTAMP_NTZ) AS joined_at", *STUDENT_ATTRIBUTES)
 
 
-def payment_deliveries(raw_payments: DataFrame) -> DataFrame:
-    """One typed row per delivery of a payment."""
+def payment_deliveries(raw_payments: DataFrame, *carried: str) -> DataFrame:
+    """One typed row per delivery of a payment, with any ``carried`` columns."""
     return project(
         raw_payments,
         "payment_id",
         "student_id",
+        *carried,
         paid_at="CAST(payment_ts AS TIMESTAMP_NTZ)",
         hours_purchased="CAST(hours AS DECIMAL(10, 2))",
         price_per_hour_usd="CAST(price_per_hour_usd AS DECIMAL(12, 4))",
@@ -35,12 +36,13 @@ def oversized_payments(raw_payments: DataFrame) -> DataFrame:
     return huge.filter(f"{hours} IS NULL OR try_cast({amount} AS DECIMAL(18, 4)) IS NULL")
 
 
-def lesson_deliveries(raw_lessons: DataFrame) -> DataFrame:
-    """One typed row per delivery of a lesson."""
+def lesson_deliveries(raw_lessons: DataFrame, *carried: str) -> DataFrame:
+    """One typed row per delivery of a lesson, with any ``carried`` columns."""
     return project(
         raw_lessons,
         "lesson_id",
         "student_id",
+        *carried,
         booked_at="CAST(booking_ts AS TIMESTAMP_NTZ)",
         hours_booked="CAST(hours_booked AS DECIMAL(10, 2))",
     )

@@ -14,7 +14,7 @@ from unspent.operators.relational import materialize, union_all
 from unspent.operators.sizing import is_broadcast
 from unspent.params import Params
 from unspent.sources.table import Table
-from unspent.streaming.job import lacks
+from unspent.streaming.job import first_deliveries_after, lacks
 from unspent.streaming.lookups import Keys
 
 LOG_ORDER = ("is_payment", "student_id", "period", "id")
@@ -80,6 +80,12 @@ class LoggedBatch:
         self.all = self.students.covering(log.read())
 
 
+def first_events(batch: DataFrame, log: Table) -> DataFrame:
+    """Each distinct event of a batch once, unless the log has it."""
+    logged = Keys(batch, "student_id").covering(log.read()) if log.exists() else batch.limit(0)
+    return first_deliveries_after(batch, logged, "id")
+
+
 class Reach:
     """The cycles that new events may have changed, and ``models`` whose figures are right for just those.
 

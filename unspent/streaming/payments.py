@@ -17,6 +17,7 @@ from unspent.streaming.events import (
     LoggedBatch,
     Reach,
     around,
+    first_events,
     in_periods_of,
     lessons_among,
     payments_among,
@@ -65,7 +66,8 @@ class CycleMatches(StreamJob):
     """Stores each pair of a lesson and a cycle that it falls in, with the batch that completes the pair.
 
     Takes both streams ``as_events``. Earlier events wait in a table rather than in the state of a
-    stream-stream join, which would keep all of a busy account's lessons under one key.
+    stream-stream join, which would keep all of a busy account's lessons under one key. That table
+    also tells which events are copies.
     """
 
     SCHEMA = """
@@ -80,31 +82,32 @@ class CycleMatches(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         self.pairs.create(self.SCHEMA)
-        return first_deliveries(arrivals)
+        return arrivals
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        events = LoggedBatch(self.log, batch, batch_id, self.params)
+        events = LoggedBatch(self.log, first_events(batch, self.log), batch_id, self.params)
         if lacks(self.pairs, batch_id):
-            payers = in_periods_of(events.all, around(lessons_among(events.new), before=1, after=0))
             new_payers = Keys(payments_among(events.new), "student_id")
-            earlier = new_payers.among(self.log.read().filter(f"batch_id < {batch_id}"))
+            earlier = new_payers.covering(self.log.read().filter(f"batch_id < {batch_id}"))
             waiting = in_periods_of(earlier, around(payments_among(events.new), before=0, after=1))
-            completed = self._pairs(events.new, payers).union(self._pairs(waiting, events.new))
-            self.pairs.append(completed, batch_id=batch_id)
+            payers = in_periods_of(events.all, around(events.new, before=1, after=0))
+            self.pairs.append(self._pairs(events.new.unionByName(waiting), payers, batch_id), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
-    def _pairs(self, lessons_from: DataFrame, payments_from: DataFrame) -> DataFrame:
-        """A lesson meets only the student's cycles that touch its period."""
+    def _pairs(self, lessons_from: DataFrame, payments_from: DataFrame, batch_id: int) -> DataFrame:
+        """The pairs that a batch completes. A lesson meets only the student's cycles that touch its period."""
         own_period, start_period = period_of("booked_at", self.params), period_of("valid_from", self.params)
-        lessons = add_columns(lesson_deliveries(lessons_among(lessons_from)), period=own_period)
+        lessons = lesson_deliveries(lessons_among(lessons_from), f"batch_id = {batch_id} AS is_new_lesson")
+        lessons = add_columns(lessons, period=own_period)
         windows = add_columns(
-            cycle_windows(payment_deliveries(payments_among(payments_from)), self.params),
+            cycle_windows(payment_deliveries(payments_among(payments_from), "batch_id"), self.params, "batch_id"),
             period=f"explode(array({start_period}, {start_period} + 1))",
         )
         candidates = lesson_timeline(lessons).join(lessons, windows, ["period"])
-        matches = candidates.filter("booked_at >= valid_from AND booked_at < valid_to")
+        unlisted = candidates.filter(f"is_new_lesson OR batch_id = {batch_id}")
+        matches = unlisted.filter("booked_at >= valid_from AND booked_at < valid_to")
         return project(matches, *LESSON_COLUMNS, "payment_id", "valid_from", "valid_to", "price_per_hour_usd")
 
 
