@@ -31,6 +31,7 @@ pytestmark = pytest.mark.side_by_side
     "name",
     [
         "student_breakage_daily",
+        "dashboard_refresh",
     ],
 )
 def test_months_are_written_without_a_sort_in_any_session(spark, awkward_dir, name):
