@@ -32,6 +32,7 @@ pytestmark = pytest.mark.side_by_side
     [
         "student_breakage_daily",
         "dashboard_refresh",
+        "warehouse_build_resume",
     ],
 )
 def test_months_are_written_without_a_sort_in_any_session(spark, awkward_dir, name):
