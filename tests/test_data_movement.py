@@ -33,6 +33,7 @@ pytestmark = pytest.mark.side_by_side
         "student_breakage_daily",
         "dashboard_refresh",
         "warehouse_build_resume",
+        "rebuild_with_parameters",
     ],
 )
 def test_months_are_written_without_a_sort_in_any_session(spark, awkward_dir, name):
