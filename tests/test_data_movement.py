@@ -16,6 +16,7 @@ from unspent.operators.relational import materialize, small_frame
 from unspent.params import DEFAULTS
 from unspent.plans.mart_upkeep import StoredMart
 from unspent.plans.revision import Revision
+from unspent.quality.suite import DECLARED, check_model
 from unspent.session import setting
 from unspent.sources.raw import RawTables
 from unspent.sources.table import Table
@@ -162,3 +163,12 @@ def test_copies_in_any_batch_count_once_without_state_for_every_row(spark, tmp_p
         folder = deliver(tmp_path, raw_lessons=batch, raw_payments=[(1, 1, "2026-04-01", 8, 10)])
     assert values(QUERIES[name](spark, folder, output=str(tmp_path / "job")), "hours_booked") == expected
     assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+def test_the_ledgers_occurrence_tests_look_only_at_repeated_lessons(spark):
+    charges = [(1, 1), (2, 1), (2, 2), (3, 1), (3, 1), (4, 1), (4, 2), (4, 3), (None, 1), (None, 1)]
+    ledger = small_frame(spark, charges, "lesson_id bigint, payment_rk bigint")
+    ledger = ledger.selectExpr("*", "1L AS student_id", "0 AS remaining_cycle_hours")
+    assert DECLARED[LEDGER].suspects(ledger).count() == len(charges) - 1
+    failures = {outcome.test_name: outcome.failures for outcome in check_model(LEDGER, ledger, ledger).outcomes}
+    assert (failures["unique_combination"], failures["max_occurrences"]) == (2, 1)

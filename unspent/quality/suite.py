@@ -12,7 +12,8 @@ from unspent.models.ledger import MAX_CYCLES_PER_LESSON
 from unspent.models.mart import DAY_KEY
 from unspent.models.usage import CYCLE_KEY
 from unspent.operators import checks
-from unspent.operators.relational import small_frame, union_all
+from unspent.operators.membership import narrowed
+from unspent.operators.relational import materialize, small_frame, union_all
 from unspent.session import concurrently
 
 logger = logging.getLogger(__name__)
@@ -68,6 +69,13 @@ class ModelTests:
         in_rules = {name for rule in self.row_rules for name in (rule.column, rule.other_column) if name}
         return sorted(in_rules.union(*(test.columns for test in self.occurrences)))
 
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """The rows worth testing for occurrences. Tests that share columns can fail only where those repeat."""
+        shared = [name for name in self.columns if all(name in test.columns for test in self.occurrences)]
+        if len(self.occurrences) < 2 or not shared:
+            return rows
+        return narrowed(rows, materialize(checks.repeated(rows, shared)), *shared)
+
 
 DECLARED = {
     "stg_students": ModelTests.of_identifier("student_id"),
@@ -140,13 +148,14 @@ class ModelReport:
 
 
 def check_model(name: str, rows: DataFrame, students: DataFrame) -> ModelReport:
-    """Run all tests declared on a model as one job, whatever any of them finds."""
+    """Run all tests declared on a model, whatever any of them finds."""
     tests = DECLARED[name]
     rules = ", ".join(_outcome(rule.name, rule.column, f"count_if(NOT ({rule.holds}))") for rule in tests.row_rules)
     summaries = [summarise(rows, [], row_count="count(*)", outcomes=f"array({rules})")]
+    suspects = tests.suspects(rows)
     for test in tests.occurrences:
         outcome = _outcome(test.name, ",".join(test.columns), "count(*)")
-        summaries.append(summarise(test.failing(rows), [], outcomes=f"array({outcome})"))
+        summaries.append(summarise(test.failing(suspects), [], outcomes=f"array({outcome})"))
     if tests.refers_to_students:
         outcome = _outcome("relationships", "student_id", total("n_rows"))
         summaries.append(summarise(checks.orphans(rows, "student_id", students), [], outcomes=f"array({outcome})"))
