@@ -41,3 +41,10 @@ def shuffle_keys(plan: str | DataFrame) -> list[str]:
     """The columns of each shuffle by key, without Spark's numbering."""
     text = plan if isinstance(plan, str) else plan._jdf.queryExecution().executedPlan().toString()
     return [re.sub(r"#\w+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\), [A-Z]", text)]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that went through any shuffle on the way."""
+    rows.collect()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return sum(int(float(count)) for count in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan))

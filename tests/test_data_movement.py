@@ -3,10 +3,11 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows, defined
-from tests.support.plans import plain_session, plans_run, shuffle_keys
+from tests.support.plans import plain_session, plans_run, shuffle_keys, shuffled_rows
 from tests.support.tables import as_frame, deliver, student, values
 from unspent.catalog import QUERIES
 from unspent.models.graph import Models
@@ -172,3 +173,37 @@ def test_the_ledgers_occurrence_tests_look_only_at_repeated_lessons(spark):
     assert DECLARED[LEDGER].suspects(ledger).count() == len(charges) - 1
     failures = {outcome.test_name: outcome.failures for outcome in check_model(LEDGER, ledger, ledger).outcomes}
     assert (failures["unique_combination"], failures["max_occurrences"]) == (2, 1)
+
+
+@pytest.mark.parametrize("key", [("code",), ("code", "label")])
+def test_scattered_keys_are_matched_exactly_and_most_other_rows_stay_unshuffled(spark, key):
+    session = plain_session(spark, small_bytes=2000)
+    columns = ("id", "IF(id < 3, NULL, xxhash64(id)) AS code", "IF(id % 2 = 0, NULL, string(id)) AS label")
+    rows = session.range(10_000).selectExpr(*columns)
+    keys = session.range(0, 10_000, 20).selectExpr(*columns).select(*key)
+    listed = set(map(tuple, keys.collect()))
+    for operator, is_kept in ((restricted, True), (excluding, False)):
+        found = operator(rows.union(rows), keys, *key)
+        expected = [row.id for row in rows.collect() if (tuple(row[name] for name in key) in listed) == is_kept]
+        assert sorted(row.id for row in found.collect()) == sorted(expected * 2)
+        assert 0 < shuffled_rows(found) < 3000
+
+
+def test_a_correction_reallocates_other_students_only_if_they_booked_ahead(spark, tmp_path):
+    raw = many_students(spark)
+    ahead = as_frame(spark, "raw_lessons", [(-1, 2, "2026-04-20", 3)])
+    raw["raw_lessons"] = raw["raw_lessons"].union(ahead)
+    table = model_table(spark, LEDGER, tmp_path).replace(Models(many_students(spark)).ledger)
+    step = Revision(raw, {}, [small_frame(spark, [(1,)], "student_id bigint")], DEFAULTS.as_of, DEFAULTS)
+    step.write_ledger(table)
+    assert_same_rows(table.read(), Models(raw).ledger)
+    assert "running" not in vars(step)
+    assert set(values(step._booked_ahead.lessons, "student_id")) == {(2,)}
+
+
+def test_ids_and_instants_are_stored_without_dictionaries(spark, tmp_path):
+    columns = ("id DIV 50 AS student_id", "timestamp_ntz '2026-01-01 08:00:00' AS valid_from", "id % 3 AS plan")
+    Table(spark, tmp_path, by_month_of="valid_from").replace(spark.range(1000, numPartitions=1).selectExpr(*columns))
+    (written,) = tmp_path.rglob("*.parquet")
+    group = pq.read_metadata(written).row_group(0)
+    assert [group.column(n).has_dictionary_page for n in range(3)] == [False, False, True]
