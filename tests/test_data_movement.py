@@ -14,6 +14,7 @@ from unspent.models.graph import Models
 from unspent.models.storage import CYCLES, LEDGER, MART, model_table
 from unspent.operators.membership import excluding, restricted
 from unspent.operators.relational import materialize, small_frame
+from unspent.operators.sizing import PARTITIONS_SETTING, TASK_BYTES_SETTING, shuffle_partitions, small_tasks
 from unspent.params import DEFAULTS
 from unspent.plans.mart_upkeep import StoredMart
 from unspent.plans.revision import Revision
@@ -207,3 +208,32 @@ def test_ids_and_instants_are_stored_without_dictionaries(spark, tmp_path):
     (written,) = tmp_path.rglob("*.parquet")
     group = pq.read_metadata(written).row_group(0)
     assert [group.column(n).has_dictionary_page for n in range(3)] == [False, False, True]
+
+
+def session_of_one_partition(spark, task_bytes):
+    session = plain_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    session.conf.set(TASK_BYTES_SETTING, str(task_bytes))
+    return session
+
+
+def test_more_students_make_more_tasks_for_the_dashboard_and_not_larger_ones(spark, tmp_path):
+    session = session_of_one_partition(spark, task_bytes=64_000)
+
+    def most_students_in_a_task(n_students):
+        ids, folder = range(n_students), tmp_path / str(n_students)
+        payments, lessons = [(n, n, "2026-04-15", 8, 10) for n in ids], [(n, n, "2026-04-16", 1) for n in ids]
+        raw = deliver(folder, raw_students=map(student, ids), raw_payments=payments, raw_lessons=lessons)
+        sizes = QUERIES["dashboard_refresh"](session, raw, output=str(folder))
+        assert ("latest_snapshot", n_students) in values(sizes, "dataset", "row_count")
+        return max(len(pq.read_table(path)["student_id"].unique()) for path in (folder / MART).rglob("*.parquet"))
+
+    assert most_students_in_a_task(8000) < 2 * most_students_in_a_task(2000)
+
+
+def test_a_small_write_leaves_a_larger_one_its_partitions_and_the_session_as_it_was(spark):
+    session = session_of_one_partition(spark, task_bytes=1600)
+    with small_tasks(session.range(5000)), small_tasks(session.range(500)):
+        assert (session.conf.get(PARTITIONS_SETTING), shuffle_partitions(session)) == ("50", 1)
+    assert session.conf.get(PARTITIONS_SETTING) is None

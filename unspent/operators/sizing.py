@@ -1,15 +1,26 @@
 """How large a frame is and what counts as a hot key in it, for operators that choose their plan by that."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.session import setting
+from unspent.session import setting, usual_value
 
 # The size up to which adaptive execution merges shuffle partitions into one task.
 TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
+# How many partitions a shuffle starts with. Adaptive execution merges them, but never splits them for a window.
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# A task that computes a model sorts its share several times over and may multiply it, so it gets a small one.
+SHUFFLED_BYTES_PER_TASK = 24 * 2**20
+
+# Rows take about this many times the room in a shuffle that they take in Parquet.
+SHUFFLE_EXPANSION = 2
+
 # What one task can safely hold. The default is Spark's for broadcasts, and it is measured in the same way.
 SMALL_BYTES_SETTING = "spark.unspent.smallBytes"
 SMALL_BYTES = 10 * 2**20
@@ -34,6 +45,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the frame reads, as far as Spark knows it. Unlike an estimate, no join inflates it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return sum(size for size in sizes if size < rows.sparkSession._jconf.defaultSizeInBytes())
+
+
 def small_bytes(spark: SparkSession) -> int:
     """How many bytes a task can safely hold."""
     return int(spark.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
@@ -51,14 +69,30 @@ def is_broadcast(rows: DataFrame) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges small ones."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(usual_value(spark, PARTITIONS_SETTING) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_of_at_most(spark: SparkSession, n_bytes: int) -> AbstractContextManager[None]:
-    """A ``with`` block in which shuffle partitions are merged only up to ``n_bytes``, or the session's smaller size."""
+def task_bytes(spark: SparkSession) -> int:
+    """How many shuffled bytes a task should get at most. The session may ask for fewer than usual."""
     usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(TASK_BYTES_SETTING))
-    return setting(spark, TASK_BYTES_SETTING, str(min(usual, n_bytes)))
+    return min(usual, SHUFFLED_BYTES_PER_TASK)
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or more if the frame's input would overfill their tasks."""
+    spark = rows.sparkSession
+    return max(shuffle_partitions(spark), ceil(SHUFFLE_EXPANSION * input_bytes(rows) / task_bytes(spark)))
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """A ``with`` block for computing ``rows``, in which a larger input makes for more tasks and not larger ones."""
+    spark, needed = rows.sparkSession, partitions_for(rows)
+    with (
+        setting(spark, TASK_BYTES_SETTING, str(task_bytes(spark))),
+        setting(spark, PARTITIONS_SETTING, lambda in_force: str(max(needed, int(in_force or 0)))),
+    ):
+        yield
 
 
 def min_hot_rows(spark: SparkSession) -> int:

@@ -26,7 +26,7 @@ Result = TypeVar("Result")
 
 # For each session and setting, how many ``setting`` blocks are open and the value from before the first.
 _open_blocks: Counter[tuple[str, str]] = Counter()
-_earlier_values: dict[tuple[str, str], str] = {}
+_earlier_values: dict[tuple[str, str], str | None] = {}
 _CHANGING = Lock()
 
 
@@ -37,16 +37,17 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str | Callable[[str | None], str]) -> Iterator[None]:
     """Give a setting of the session a value for the ``with`` block. Other threads see it, so it should only tune.
 
     Where the blocks of several threads overlap, the earlier value returns once the last of them has ended.
+    ``value`` may be a function of the value in force, so that a block can respect what the others need.
     """
     key = (spark._jsparkSession.sessionUUID(), name)
     with _CHANGING:
         if not _open_blocks[key]:
             _earlier_values[key] = spark.conf.get(name)
-        spark.conf.set(name, value)
+        spark.conf.set(name, value(spark.conf.get(name)) if callable(value) else value)
         _open_blocks[key] += 1
     try:
         yield
@@ -55,7 +56,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             _open_blocks[key] -= 1
             if not _open_blocks[key]:
                 del _open_blocks[key]
-                spark.conf.set(name, _earlier_values.pop(key))
+                if (earlier := _earlier_values.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)
+
+
+def usual_value(spark: SparkSession, name: str) -> str | None:
+    """The value that a setting of the session has outside all ``setting`` blocks."""
+    with _CHANGING:
+        return _earlier_values.get((spark._jsparkSession.sessionUUID(), name), spark.conf.get(name))
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

@@ -20,7 +20,7 @@ from unspent.functions.columns import add_columns, project
 from unspent.functions.dates import month_of
 from unspent.operators.membership import excluding, restricted
 from unspent.operators.relational import materialize, small_frame, union_all
-from unspent.operators.sizing import tasks_of_at_most
+from unspent.operators.sizing import small_tasks
 from unspent.session import setting
 from unspent.sources.files import Location, VersionNotes, scratch_folder, scratch_space
 
@@ -49,9 +49,6 @@ MONTHLY_FILES = {
     "parquet.compression.codec.zstd.level": 6,
 }
 
-# A task that computes a model sorts its share several times over and may multiply it, so it gets a small one.
-SHUFFLED_BYTES_PER_WRITER = 24 * 2**20
-
 # The folders that this process has written, which are the only ones that it may remove.
 _written_here: set[str] = set()
 
@@ -248,8 +245,7 @@ class Table:
             rows.write.options(**options).parquet(f"{self.path}/{folder}")
             return Write(folder, [""])
         dated = add_columns(rows, **{MONTH: month_of(by_month_of)})
-        spark = rows.sparkSession
-        with setting(spark, OPEN_FILES_SETTING, str(OPEN_MONTHS)), tasks_of_at_most(spark, SHUFFLED_BYTES_PER_WRITER):
+        with setting(rows.sparkSession, OPEN_FILES_SETTING, str(OPEN_MONTHS)), small_tasks(rows):
             dated.write.partitionBy(MONTH).options(**options).parquet(f"{self.path}/{folder}")
         written = Write(folder, self._month_folders(folder))
         _written_here.update(self._paths([written]))
