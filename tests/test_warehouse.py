@@ -11,7 +11,7 @@ from unspent.cli import main
 from unspent.operators.checks import DataTestFailure
 from unspent.params import DEFAULTS, Params
 from unspent.plans import database_sync
-from unspent.plans.warehouse import MART, MODELS, TEST_RESULTS, VIEWS, WarehouseBuild
+from unspent.plans.warehouse import MART, MODELS, TEST_RESULTS, VIEWS, BuildStopped, WarehouseBuild
 from unspent.quality.suite import DECLARED, check_model
 from unspent.sources.database import Database
 from unspent.sources.raw import RawTables
@@ -51,6 +51,28 @@ def test_resumed_build_equals_an_uninterrupted_one(spark, awkward_dir, tmp_path)
         assert_same_rows(table.read(), defined(name, awkward_dir))
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("meanwhile", ["nothing", "other_parameters", "clean_up"])
+def test_a_restart_keeps_the_written_instalments_of_the_mart_while_they_hold(spark, awkward_dir, tmp_path, meanwhile):
+    def build(params, **options):
+        run = WarehouseBuild(RawTables(spark, awkward_dir), str(tmp_path), params, instalment_bytes=1, **options)
+        return run.store([MART])
+
+    with pytest.raises(BuildStopped):
+        build(Params(cycle_days=30) if meanwhile == "other_parameters" else DEFAULTS, should_stop=lambda name: True)
+    table = Table.named(spark, MART, str(tmp_path))
+    (begun,) = table.unused_folders()
+    n_begun = spark.read.parquet(begun).count()
+    assert not table.exists()
+    if meanwhile == "clean_up":
+        table.expire()
+
+    assert build(DEFAULTS, resume=True) == {MART: "built"}
+    assert any(folder.startswith(begun) for folder in table.folders()) == (meanwhile == "nothing")
+    assert_same_rows(table.read(), defined(MART, awkward_dir))
+    assert 0 < n_begun < table.last_written().count() == spark.sql(table.as_sql()).count() == table.read().count()
+
+
 @pytest.mark.side_by_side
 def test_other_sessions_read_the_current_rows_by_name(spark, awkward_dir, tmp_path):
     QUERIES["warehouse_sql_access"](spark, awkward_dir, output=str(tmp_path), database="offered")
