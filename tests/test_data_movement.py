@@ -11,10 +11,17 @@ from tests.support.plans import plain_session, plans_run, shuffle_keys, shuffled
 from tests.support.tables import as_frame, deliver, student, values
 from unspent.catalog import QUERIES
 from unspent.models.graph import Models
+from unspent.models.queries import YEAR_END_WITH_LONGER_CYCLES
 from unspent.models.storage import CYCLES, LEDGER, MART, model_table
 from unspent.operators.membership import excluding, restricted
 from unspent.operators.relational import materialize, small_frame
-from unspent.operators.sizing import PARTITIONS_SETTING, TASK_BYTES_SETTING, shuffle_partitions, small_tasks
+from unspent.operators.sizing import (
+    HOT_ROWS_SETTING,
+    PARTITIONS_SETTING,
+    TASK_BYTES_SETTING,
+    shuffle_partitions,
+    small_tasks,
+)
 from unspent.params import DEFAULTS
 from unspent.plans.mart_upkeep import StoredMart
 from unspent.plans.revision import Revision
@@ -237,3 +244,16 @@ def test_a_small_write_leaves_a_larger_one_its_partitions_and_the_session_as_it_
     with small_tasks(session.range(5000)), small_tasks(session.range(500)):
         assert (session.conf.get(PARTITIONS_SETTING), shuffle_partitions(session)) == ("50", 1)
     assert session.conf.get(PARTITIONS_SETTING) is None
+
+
+def test_a_rebuild_splits_an_account_too_large_for_a_task_however_few_partitions_the_session_has(spark, tmp_path):
+    session = session_of_one_partition(spark, task_bytes=8000)
+    session.conf.set(HOT_ROWS_SETTING, "100")
+    payments = [(n, n, "2025-11-01", 5000, 10) for n in (0, 1)]
+    lessons = [(n, n % 2, f"2025-11-{n % 29 + 1:02d}", 1) for n in range(8000)]
+    folder = deliver(tmp_path, raw_students=map(student, (0, 1)), raw_payments=payments, raw_lessons=lessons)
+    models = Models.read(session, folder, YEAR_END_WITH_LONGER_CYCLES)
+    tasks = models.lesson_timeline.spread(models.lessons).selectExpr("spark_partition_id() AS task")
+    assert max(values(tasks.groupBy("task").count(), "count")) < (2000,)
+    whole = Models.read(spark, folder, YEAR_END_WITH_LONGER_CYCLES).mart
+    assert_same_rows(QUERIES["rebuild_with_parameters"](session, folder), whole)

@@ -7,8 +7,8 @@ afterwards, so results are exactly those of the plain window. Where no key is ho
 ``Timeline`` cuts at points that it finds by sampling and suits any order. ``Ranking`` cuts rows that
 are already numbered, and can therefore also look at a row's neighbours.
 
-Slices grow with the input, so their number follows from ``spark.sql.shuffle.partitions`` alone. That
-bounds everything which is fetched or broadcast here: the sample, the cut points and the carries.
+There are a fixed few slices to a shuffle partition, and as many partitions as keep a task's share small.
+That bounds everything which is fetched or broadcast here: the sample, the cut points and the carries.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.columns import add_columns, project, summarise
 from unspent.operators.relational import join_null_safe, materialize
-from unspent.operators.sizing import SkewProbe, shuffle_partitions
+from unspent.operators.sizing import SkewProbe, partitions_for
 
 SLICE = "_slice"
 NULLS_LAST = " NULLS LAST"
@@ -114,11 +114,13 @@ class Timeline(_KeyedOrder):
     cuts: DataFrame | None = None
     most_cuts: int = 0
     has_hot_copies: bool = False
+    n_partitions: int = 1
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Timeline":
         """Find the hot keys of ``rows`` and where to cut them. Unless they are few, they are counted and sampled."""
-        plain, probe = cls(key, tuple(order)), SkewProbe.of(rows)
+        n_partitions = partitions_for(rows)
+        plain, probe = cls(key, tuple(order)), SkewProbe.of(rows, n_partitions)
         if probe is None:
             return plain
         sampled = summarise(probe.sample, [key], points=f"sort_array(collect_list({plain._point()}))")
@@ -139,6 +141,7 @@ class Timeline(_KeyedOrder):
             cuts=F.broadcast(project(rows.sparkSession.createDataFrame(found, cuts.schema), key, "_cuts")),
             most_cuts=max(found["n_cuts"].to_pylist()),
             has_hot_copies=any(found["has_copies"].to_pylist()),
+            n_partitions=n_partitions,
         )
 
     def without_null_key(self) -> "Timeline":
@@ -170,7 +173,7 @@ class Timeline(_KeyedOrder):
             return rows.repartition(self.key)
         sliced = self._with_slice(rows.distinct() if self.has_hot_copies else rows)
         # One key's rows compress so well that adaptive execution, left to choose, would merge the slices again.
-        return sliced.repartition(shuffle_partitions(rows.sparkSession), *self.groups)
+        return sliced.repartition(self.n_partitions, *self.groups)
 
     def drop_copies(self, rows: DataFrame, identity: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
         """Keep one of the spread rows that share the ``identity`` columns and must therefore be copies."""

@@ -120,14 +120,14 @@ class SkewProbe:
     slice_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "SkewProbe | None":
-        """Count and sample the rows, unless they are too few to have a hot key."""
+    def of(cls, rows: DataFrame, n_partitions: int | None = None) -> "SkewProbe | None":
+        """Count and sample rows bound for ``n_partitions``, or the session's, unless too few to have a hot key."""
         spark = rows.sparkSession
         least = min_hot_rows(spark)
         if estimated_bytes(rows) <= least * ROW_BYTES or (n_rows := rows.count()) < least:
             return None
         tolerated = min(n_rows // spark.sparkContext.defaultParallelism, TOLERATED_MULTIPLE * least)
-        hot_rows = max(least, tolerated, n_rows // shuffle_partitions(spark))
+        hot_rows = max(least, tolerated, n_rows // (n_partitions or shuffle_partitions(spark)))
         slice_rows = max(hot_rows // SLICES_PER_PARTITION, 1)
         rate = min(max(SAMPLES_PER_SLICE / slice_rows, MIN_SAMPLE / n_rows), 1.0)
         return cls(rows.sample(rate, seed=0), round(hot_rows * rate), round(slice_rows * rate), slice_rows)
