@@ -27,6 +27,11 @@ _OUTCOME = pytest.StashKey[Future]()
 
 def pytest_configure(config: pytest.Config) -> None:
     config.addinivalue_line("markers", "side_by_side: may run at the same time as the module's other such tests")
+    config.addinivalue_line("markers", "alone: runs by itself, even if its module is marked side_by_side")
+
+
+def _runs_side_by_side(item: pytest.Item) -> bool:
+    return bool(item.get_closest_marker("side_by_side")) and not item.get_closest_marker("alone")
 
 
 @pytest.hookimpl(tryfirst=True)
@@ -36,7 +41,7 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
     A job on a few rows keeps one core busy at most. Such tests may use ``tmp_path``, their
     parameters and fixtures of module or session scope.
     """
-    if not pyfuncitem.get_closest_marker("side_by_side"):
+    if not _runs_side_by_side(pyfuncitem):
         return None
     if _OUTCOME not in pyfuncitem.stash:
         shared = pyfuncitem._request.getfixturevalue
@@ -49,7 +54,7 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
 
         with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
             for item in pyfuncitem.session.items:
-                if item.parent is pyfuncitem.parent and item.get_closest_marker("side_by_side"):
+                if item.parent is pyfuncitem.parent and _runs_side_by_side(item):
                     arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
                     item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
     pyfuncitem.stash[_OUTCOME].result()

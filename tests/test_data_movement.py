@@ -209,7 +209,9 @@ def test_a_correction_reallocates_other_students_only_if_they_booked_ahead(spark
     assert set(values(step._booked_ahead.lessons, "student_id")) == {(2,)}
 
 
+@pytest.mark.alone
 def test_ids_and_instants_are_stored_without_dictionaries(spark, tmp_path):
+    # Parquet shares its dictionary settings within a process, so a write beside this one would override them.
     columns = ("id DIV 50 AS student_id", "timestamp_ntz '2026-01-01 08:00:00' AS valid_from", "id % 3 AS plan")
     Table(spark, tmp_path, by_month_of="valid_from").replace(spark.range(1000, numPartitions=1).selectExpr(*columns))
     (written,) = tmp_path.rglob("*.parquet")
